@@ -1,12 +1,14 @@
 """Reading, rounding and showing amounts. All of it is exact decimal arithmetic."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimbook.functions.text import WHITE_SPACE
+from claimbook.functions.text import STRIPPED_TEXT
 from claimbook.schemas import MONEY
 
-_PLAIN_NOTATION = rf"^[{WHITE_SPACE}]*+[0-9.-]*+[{WHITE_SPACE}]*+\z"
+_PLAIN_NOTATION = r"(?U)^\s*+[0-9.-]*+\s*+\z"
 _USUAL_NUMBER = r"^-?[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -23,7 +25,7 @@ def with_decimal_point(amount: Column) -> Column:
 
 def to_money(number: Column) -> Column:
     """Read plain notation to six places. Null if it is no decimal number or reaches 10^18."""
-    bare = F.btrim(number, F.lit(WHITE_SPACE))
+    bare = F.regexp_extract(number, STRIPPED_TEXT, 0)
     # Wild exponents are settled as doubles: a decimal cast would spell out all their zeros.
     magnitude = F.abs(bare.try_cast("double"))
     return (
@@ -70,8 +72,8 @@ def _roundable_quotient(dividend: Column, divisor: Column) -> Column:
     Spark's own quotient is already rounded, which can turn "just below a half" into a half. Here
     the third place is 4, 5 or 6 as the remainder is below, at or above half of the divisor.
     """
-    hundredfold = F.abs(dividend) * 100
+    hundredfold, divisor = F.abs(dividend) * 100, F.when(divisor > 0, divisor)
     remainder = hundredfold % divisor
     third_place = 5 + F.signum(remainder * 2 - divisor).cast("int")
     thousandths = (hundredfold - remainder) / divisor * 10 + third_place
-    return F.when(divisor > 0, F.signum(dividend).cast("int") * thousandths / 1000)
+    return F.signum(dividend).cast("int") * thousandths * F.lit(Decimal("0.001"))

@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Everything from the first to the last character that is not Unicode white space.
+STRIPPED_TEXT = r"(?Us)\S(?:.*\S)?"
 
 # The ways in which spreadsheets and data tools write "no value" into a CSV field.
 NULL_MARKERS = (
@@ -38,26 +35,25 @@ _PLAIN_CAPITALS = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED_
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends."""
-    # Trimming a set of characters is slow, and needless between two visible ASCII bytes.
+    # Most texts start and end with a visible ASCII byte, and are spared the pattern.
     first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
     is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_bare, text).otherwise(F.regexp_extract(text, STRIPPED_TEXT, 0))
 
 
 def has_value(text: Column) -> Column:
     """Tell whether a text is neither null nor, as a whole and unstripped, a null marker."""
-    return text.isNotNull() & ~text.isin(*NULL_MARKERS)
+    return text.isNotNull() & ~_is_marker(text)
 
 
 def null_if_marker(text: Column) -> Column:
-    return F.when(has_value(text), text)
+    return F.when(~_is_marker(text), text)
 
 
 def wording(text: Column) -> Column:
     """Strip and upper-case a text and make each run of white space one space."""
-    unusual = WHITE_SPACE.replace(" ", "")
-    untidy_run = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]++|(?<=[{unusual}]))"
-    return F.trim(F.regexp_replace(F.upper(text), untidy_run, " "))
+    any_run_but_one_space = r"(?U)\s(?:\s++|(?<! ))"
+    return F.trim(F.regexp_replace(F.upper(text), any_run_but_one_space, " "))
 
 
 def plain_capitals(text: Column) -> Column:
@@ -104,3 +100,8 @@ def repair_garbled(text: Column) -> Column:
     attempts = F.sequence(F.lit(0), F.log2(F.length(text) + 1).cast("int"))
     untouched = F.struct(text.alias("repaired"), F.lit(0).alias("n_repairs"))
     return F.aggregate(attempts, untouched, repair_once)
+
+
+def _is_marker(text: Column) -> Column:
+    # One literal rather than one per marker keeps wide plans small; Spark splits it only once.
+    return F.array_contains(F.split(F.lit(",".join(NULL_MARKERS)), ","), text)

@@ -3,7 +3,7 @@
 import logging
 import posixpath
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators import ingestion, star
@@ -25,11 +25,10 @@ def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFram
     extract = stored_extract(archive_scan(files))
     save_table(ingestion.ingest_report(extract), posixpath.join(output, "file_report"))
     enriched = star.enrich_ledger(ingestion.extracted_claims(extract), star.company_lookup(companies))
-    coverage = Observation()
-    observed = enriched.observe(coverage, *coverage_counts())
-    csv_export(star.consolidated_columns(observed), posixpath.join(output, "consolidated"))
-    log.info("%(unmatched)d of %(total)d claims match no company", coverage.get)
-    return star.consolidated_columns(enriched)
+    consolidated = star.consolidated_columns(enriched)
+    csv_export(consolidated, posixpath.join(output, "consolidated"))
+    log.info("%d of %d claims match no company", *enriched.agg(*coverage_counts()).first())
+    return consolidated
 
 
 def inspect_archives(files: DataFrame, quarantine: str) -> DataFrame:

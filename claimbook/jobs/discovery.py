@@ -4,12 +4,15 @@ import logging
 import posixpath
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimbook.operators import discovery
-from claimbook.storage import save_counted, save_table
+from claimbook.storage import save_table
 
 log = logging.getLogger(__name__)
 
+FETCH_LIST = ("root_url", "target", "url")
+
 
 def discover_archives(
     pages: DataFrame, landed: DataFrame, output: str, n_years: int = 2, n_archives: int = 3
@@ -21,10 +24,10 @@ def discover_archives(
     """
     latest = discovery.latest_archives(discovery.site_tree(pages), n_years, n_archives)
     archives = save_table(discovery.flag_pending(latest, landed), posixpath.join(output, "archives"))
-    fetch_list = archives.filter("pending").select("root_url", "target", "url").distinct()
-    n_pending = save_counted(fetch_list, posixpath.join(output, "fetch_list"))
+    fetch_list = archives.filter("pending").select(*FETCH_LIST).distinct()
+    n_pending = save_table(fetch_list, posixpath.join(output, "fetch_list")).count()
     empty_roots = discovery.roots_without_archives(pages, archives)
-    n_empty = save_counted(empty_roots, posixpath.join(output, "empty_roots"))
+    n_empty = save_table(empty_roots, posixpath.join(output, "empty_roots")).count()
     log.info("%d archives to fetch; %d roots offer none (see %s)", n_pending, n_empty, output)
     return archives
 
@@ -33,3 +36,10 @@ def plan_backfill(pages: DataFrame, landed: DataFrame, fetch_list: str) -> DataF
     """Write and return the list of all archives on offer, of any year, that have not landed."""
     manifest = discovery.archive_manifest(discovery.site_tree(pages))
     return save_table(discovery.pending_archives(manifest, landed), fetch_list)
+
+
+def plan_registry_fetch(pages: DataFrame, fetch_list: str) -> DataFrame:
+    """Write and return each site's current registry file, which replaces the one fetched before."""
+    files = discovery.registry_link(pages).dropna(subset="abs_url")
+    target = F.lit("registry.csv")
+    return save_table(files.select("url", target, "abs_url").toDF(*FETCH_LIST), fetch_list)

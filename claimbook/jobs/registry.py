@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimbook import schemas
 from claimbook.operators.registry import dedupe_registry
 from claimbook.sources.registry_files import registry_blocks, registry_scan, resolve_columns
-from claimbook.storage import checkpointed, save_counted
+from claimbook.storage import checkpointed, save_table
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +28,10 @@ def load_registry(files: DataFrame, output: str) -> DataFrame:
     """
     blocks = checkpointed(registry_blocks(files))
     unusable = resolve_columns(blocks).filter(~F.col("usable"))
-    n_unusable = save_counted(unusable, posixpath.join(output, "unusable_files"))
-    n_companies = save_counted(registry_companies(blocks), posixpath.join(output, "companies"))
-    log.info("%d companies loaded; %d files are unusable (see %s)", n_companies, n_unusable, output)
-    return read_companies(files.sparkSession, output)
+    unusable = save_table(unusable, posixpath.join(output, "unusable_files"))
+    companies = save_table(registry_companies(blocks), posixpath.join(output, "companies"))
+    log.info("%d companies loaded; %d files are unusable", companies.count(), unusable.count())
+    return companies
 
 
 def read_companies(spark: SparkSession, output: str) -> DataFrame:

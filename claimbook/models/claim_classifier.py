@@ -3,7 +3,7 @@
 The keyword rule misses abbreviations and takes provisions and promotional "events" for claims.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.text import is_claim, null_if_marker, plain_capitals, trigrams
 from claimbook.operators.joins import lookup
-from claimbook.storage import checkpointed
+from claimbook.storage import checkpointed, work_folder
 
 _N_FEATURES = 1 << 14
 
@@ -66,7 +66,10 @@ def _score(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
     if examples.select("label").distinct().count() < 2:
         return descriptions.withColumn("probability", F.col("keyword_match").cast("double"))
     regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=10)
-    scored = regression.fit(_with_features(examples)).transform(_with_features(descriptions))
+    # A freshly fitted model drags its training session into every task; a stored one does not.
+    stored = work_folder(examples.sparkSession, "claim-model")
+    regression.fit(_with_features(examples)).save(stored)
+    scored = LogisticRegressionModel.load(stored).transform(_with_features(descriptions))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return scored.select(*descriptions.columns, probability)
 

@@ -6,7 +6,7 @@ with the companies; only sums per calendar quarter are collected.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.moments import band_of, moments_of
@@ -14,7 +14,7 @@ from claimbook.functions.periods import quarter_label
 from claimbook.operators.reports import MIN_GROWTH_BASE
 from claimbook.storage import checkpointed
 
-_BANDS = pa.schema(
+_INTERVALS = pa.schema(
     {"trimestre": pa.string(), "low": pa.decimal128(38, 6), "high": pa.decimal128(38, 6)}
 )
 _CLIPPED_MEANS = pa.schema(
@@ -38,27 +38,20 @@ def clipped_market_average(totals: DataFrame, n_deviations: float = 3) -> DataFr
     if n_deviations < 1:
         raise ValueError("Clipping at less than one deviation could discard every total")
     spark, total = totals.sparkSession, F.col("total")
-    totals = checkpointed(totals.select("trimestre", total))
-    quarters, remaining = {}, totals
+    moments, is_inside = moments_of(total), total.between(F.col("low"), F.col("high"))
+    remaining = totals = checkpointed(totals.select("trimestre", total))
+    quarters = {}
     while True:
         unsettled = []
-        for label, moments in remaining.groupBy("trimestre").agg(moments_of(total)).collect():
-            n, mean, band = moments.n, float(moments.total / moments.n), band_of(moments, n_deviations)
-            start = {"trimestre": label, "n_companies": n, "plain_mean": mean, "n_rounds": -1}
-            quarter = quarters.setdefault(label, {**start, **band})
-            if n != quarter.get("n_kept"):
-                quarter.update(
-                    n_kept=n,
-                    clipped_mean=mean,
-                    n_rounds=quarter["n_rounds"] + 1,
-                    low=max(quarter["low"], band["low"]),
-                    high=min(quarter["high"], band["high"]),
-                )
-                unsettled.append(quarter)
+        for label, sums in remaining.groupBy("trimestre").agg(moments).collect():
+            before = quarters.get(label)
+            if before is None or sums.n < before["n_kept"]:
+                quarters[label] = {"trimestre": label, **_clipped(before, sums, n_deviations)}
+                unsettled.append(quarters[label])
         if not unsettled:
             return spark.createDataFrame(pa.Table.from_pylist([*quarters.values()], _CLIPPED_MEANS))
-        bands = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(unsettled, _BANDS)))
-        remaining = totals.join(bands, "trimestre").filter(total.between(F.col("low"), F.col("high")))
+        intervals = spark.createDataFrame(pa.Table.from_pylist(unsettled, _INTERVALS))
+        remaining = totals.join(F.broadcast(intervals), "trimestre").filter(is_inside)
 
 
 def market_index(totals: DataFrame, min_total: float = MIN_GROWTH_BASE) -> DataFrame:
@@ -93,6 +86,16 @@ def market_index(totals: DataFrame, min_total: float = MIN_GROWTH_BASE) -> DataF
     return index.select(label, "n_companies", "index_value")
 
 
+def _clipped(before: dict | None, moments: Row, n_deviations: float) -> dict:
+    """Return a quarter's figures after a pass that found the ``moments`` of its remaining totals."""
+    mean, band = float(moments.total / moments.n), band_of(moments, n_deviations)
+    kept = {"n_kept": moments.n, "clipped_mean": mean}
+    if before is None:
+        return {"n_companies": moments.n, "plain_mean": mean, "n_rounds": 0, **kept, **band}
+    interval = {"low": max(before["low"], band["low"]), "high": min(before["high"], band["high"])}
+    return {**before, "n_rounds": before["n_rounds"] + 1, **kept, **interval}
+
+
 def _solve_index(links: pa.Table) -> pa.Table:
     """Solve the normal equations of the quarters linked to the earliest, whose effect is 0."""
     sums = {name: links.sort_by("quarter")[name].to_numpy() for name in links.column_names}

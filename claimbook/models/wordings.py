@@ -35,23 +35,15 @@ def harmonize_descriptions(
             F.sum("valor_despesa").cast("double").alias("total"),
         )
     )
-    clauses = checkpointed(
-        descriptions.select(
-            "descricao", "n_companies", F.posexplode(_clauses(F.col("descricao"))).alias("level", "clause")
-        )
-    )
-    all_uses = descriptions.agg(F.sum("n_companies")).scalar()
-    matches = _best_matches(clauses.select("clause").distinct(), _terms(clauses, all_uses * min_share))
-    # Common clauses are hot keys, so the levels are fanned out first and then looked up one by one.
-    close = checkpointed(matches.filter(F.col("match.similarity") >= min_similarity))
-    spans = close.groupBy("clause").agg(F.min("level").alias("first"), F.max("level").alias("last"))
-    wanted = lookup(clauses, spans, ["clause"]).select(
-        "descricao", "clause", F.explode(F.sequence("first", "last")).alias("level")
-    )
+    chained = F.posexplode(_clauses(F.col("descricao"))).alias("level", "clause")
+    clauses = checkpointed(descriptions.select("descricao", "n_companies", chained))
+    terms = _terms(clauses, min_uses=descriptions.agg(F.sum("n_companies")).scalar() * min_share)
+    matches = _best_matches(clauses.select("clause").distinct(), terms)
+    close = matches.filter(F.col("match.similarity") >= min_similarity)
     first_level = F.max(F.when(F.col("level") == 0, F.col("match")))
     chain = F.sort_array(F.collect_list(F.struct("level", "match.term")))["term"]
     standard = (
-        lookup(wanted, close, ["clause", "level"])
+        lookup(clauses.drop("level"), close, ["clause"])
         .groupBy("descricao", "level")
         .agg(F.max("match").alias("match"))
         .groupBy("descricao")
@@ -90,18 +82,15 @@ def _best_matches(clauses: DataFrame, terms: DataFrame) -> DataFrame:
     term's trigrams that the clause holds, which forgives notes run into it.
     """
     clause, term = F.col("clause"), F.col("term")
-    shared = (
-        clauses.withColumn("trigram", F.explode(_padded_trigrams(clause)))
-        .join(terms.withColumn("trigram", F.explode(_padded_trigrams(term))), "trigram")
-        .groupBy(clause, *terms.columns)
-        .count()
-    )
+    clause_trigrams = clauses.withColumn("trigram", F.explode(_padded_trigrams(clause)))
+    term_trigrams = terms.withColumn("trigram", F.explode(_padded_trigrams(term)))
+    shared = lookup(clause_trigrams, term_trigrams, ["trigram"]).groupBy(clause, *terms.columns)
     by_edits = 1 - F.levenshtein(clause, term) / F.greatest(F.length(clause), F.length(term))
     by_trigrams = F.col("count") / F.size(_padded_trigrams(term))
     match = F.struct(
         F.greatest(by_edits, by_trigrams).alias("similarity"), by_edits.alias("by_edits"), "n_uses", term
     )
-    return shared.groupBy(clause, "level").agg(F.max(match).alias("match"))
+    return shared.count().groupBy(clause, "level").agg(F.max(match).alias("match"))
 
 
 def _padded_trigrams(text: Column) -> Column:

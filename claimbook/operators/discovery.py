@@ -37,6 +37,17 @@ def site_tree(pages: DataFrame) -> DataFrame:
     return checkpointed(listing_links(pages).filter(leads_on))
 
 
+def year_urls(pages: DataFrame) -> DataFrame:
+    """Return the ``url`` of each year page that a root among ``pages`` links to."""
+    return _years(listing_links(pages)).select(_year_url().alias("url"))
+
+
+def folder_urls(pages: DataFrame) -> DataFrame:
+    """Return the ``url`` of each folder that ``pages`` link to."""
+    folders = listing_links(pages).filter(F.col("href").endswith("/"))
+    return folders.select(F.col("abs_url").alias("url"))
+
+
 def latest_years(tree: DataFrame, n_years: int = 2) -> DataFrame:
     """Return each root's first years in descending text order. A year linked twice counts twice."""
     return top_per_group(_years(tree), ["root_url"], [F.desc("ano")], n_years, place="year_place")
@@ -107,6 +118,10 @@ def _target() -> Column:
     return F.concat("ano", F.lit("_"), "identificador", F.lit("/"), "nome_arquivo")
 
 
+def _year_url() -> Column:
+    return F.concat("root_url", "ano", F.lit("/"))
+
+
 def _years(links: DataFrame) -> DataFrame:
     return (
         links.filter(F.col("url").endswith(ROOT_SUFFIX))
@@ -133,7 +148,7 @@ def _archives_of(years: DataFrame, links: DataFrame, zips: DataFrame) -> DataFra
     is_folder = entry.endswith("/")
     name = F.when(is_folder, F.replace(entry, F.lit("/"))).otherwise(F.substring_index(entry, ".", 1))
     return (
-        years.withColumn("year_url", F.concat("root_url", "ano", F.lit("/")))
+        years.withColumn("year_url", _year_url())
         .join(entries, "year_url")
         .join(folder_zips, (F.col("entry_url") == F.col("folder_url")) & is_folder, "left")
         .filter(_is_zip(entry) | F.col("zip").isNotNull())

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from claimbook.functions.money import sum_or_zero
 from claimbook.storage import checkpointed
 
 # Session settings: the largest table to broadcast, and the rows of one key that a task may take.
@@ -19,7 +20,7 @@ _FIELD_BYTES = 24
 
 
 class LookupTable:
-    """A table with one row per key, computed once, measured, and ready to be joined.
+    """A table with one or a few rows per key, computed once, measured, and ready to be joined.
 
     If it proves small it is broadcast, and the other side isn't shuffled at all. If not, the other
     side's hot keys are salted: their rows spread over as many tasks as they need, and only the
@@ -27,11 +28,9 @@ class LookupTable:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        size = Observation()
-        n_bytes = F.sum(_bytes_of(F.struct(*rows.columns), rows.schema)).alias("n_bytes")
-        self.rows = checkpointed(rows.observe(size, F.count("*").alias("n_rows"), n_bytes))
-        self.keys = list(keys)
-        self.n_rows, self.n_bytes = size.get["n_rows"], size.get["n_bytes"] or 0
+        self.rows, self.keys = checkpointed(rows), list(keys)
+        row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema)
+        self.n_rows, self.n_bytes = self.rows.agg(F.count("*"), sum_or_zero(row_bytes)).first()
 
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -44,7 +43,7 @@ class LookupTable:
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a ``table`` with one row per key; see :class:`LookupTable`."""
+    """Join ``facts`` to a ``table`` with one or a few rows per key; see :class:`LookupTable`."""
     return LookupTable(table, keys).attach_to(facts, how)
 
 

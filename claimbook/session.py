@@ -1,18 +1,28 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+No result depends on these settings; the jobs also run in a session made elsewhere.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; the jobs also run in a session made elsewhere.
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to any value that the caller or the cluster has set.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state grows with the companies and claims, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -23,7 +33,18 @@ def build_session(
     builder = SparkSession.builder.appName("claimbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session like ``spark`` but for ``settings``, leaving the caller's as it is."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
 
 
 def task_count(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimbook import storage
 from claimbook.schemas import INPUT_TABLES
-from claimbook.session import task_count
+from claimbook.session import sibling_session, task_count
 from claimbook.sources.tables import read_table
 
 
@@ -24,7 +24,9 @@ def file_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFra
     As always in Spark, names that start with a dot or an underscore count as still being written.
     """
     root = storage.qualified(spark, root).rstrip("/")
-    landed = spark.readStream.load(
+    # Left to itself, Spark lists with one task per folder or file, for every batch.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    landed = sibling_session(spark, listing).readStream.load(
         root,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
