@@ -5,34 +5,31 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimbook.functions.text import STRIPPED_TEXT
 from claimbook.schemas import MONEY
 
-_PLAIN_NOTATION = r"(?U)^\s*+[0-9.-]*+\s*+\z"
 _USUAL_NUMBER = r"^-?[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def with_decimal_point(amount: Column) -> Column:
-    """Rewrite Brazilian notation (``1.234,56``) as plain (``1234.56``).
+    """Rewrite a stripped amount in Brazilian notation (``1.234,56``) as plain (``1234.56``).
 
     Text of only digits, dots and minus signs is taken to be plain already: ``1.234`` stays.
     """
-    is_plain = ~amount.contains(",") & amount.rlike(_PLAIN_NOTATION)
+    is_brazilian = amount.contains(",") | amount.rlike("[^0-9.-]")
     rewritten = F.replace(F.replace(amount, F.lit(".")), F.lit(","), F.lit("."))
-    return F.when(is_plain, amount).otherwise(rewritten)
+    return F.when(is_brazilian, rewritten).otherwise(amount)
 
 
 def to_money(number: Column) -> Column:
     """Read plain notation to six places. Null if it is no decimal number or reaches 10^18."""
-    bare = F.regexp_extract(number, STRIPPED_TEXT, 0)
     # Wild exponents are settled as doubles: a decimal cast would spell out all their zeros.
-    magnitude = F.abs(bare.try_cast("double"))
+    magnitude = F.abs(number.try_cast("double"))
     return (
         F.when(number.rlike(_USUAL_NUMBER), number)
-        .when(~bare.rlike(_ANY_NUMBER), None)
+        .when(~number.rlike(_ANY_NUMBER), None)
         .when(magnitude < 1e-7, "0")
-        .when(magnitude < 1e19, bare)
+        .when(magnitude < 1e19, number)
         .try_cast(MONEY)
     )
 

@@ -12,7 +12,7 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 # Everything from the first to the last character that is not Unicode white space.
-STRIPPED_TEXT = r"(?Us)\S(?:.*\S)?"
+_STRIPPED_TEXT = r"(?Us)\S(?:.*\S)?"
 
 # The ways in which spreadsheets and data tools write "no value" into a CSV field.
 NULL_MARKERS = (
@@ -38,7 +38,7 @@ def strip(text: Column) -> Column:
     # Most texts start and end with a visible ASCII byte, and are spared the pattern.
     first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
     is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.regexp_extract(text, STRIPPED_TEXT, 0))
+    return F.when(is_bare, text).otherwise(F.regexp_extract(text, _STRIPPED_TEXT, 0))
 
 
 def has_value(text: Column) -> Column:

@@ -45,7 +45,8 @@ def unpack_archives(files: DataFrame, output: str) -> DataFrame:
     list is kept as the table ``<output>/members``.
     """
     members = unpack_members(archive_scan(files), posixpath.join(output, "files"))
-    flagged = members.withColumn("damaged", F.col("error").isNotNull())
+    listed = members.dropna(how="all", subset=["member", "error"])
+    flagged = listed.withColumn("damaged", F.col("error").isNotNull())
     return save_table(flagged, posixpath.join(output, "members"))
 
 

@@ -36,7 +36,7 @@ def segment_companies(
     points = profiles.withColumn("point", array_to_vector(F.array(*FEATURES)))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=0.01).fit(scaled)
+    model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=0.01, solver="row").fit(scaled)
     by_size = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1][0])
     segment = F.array_position(F.lit([number for number, _ in by_size]), F.col("prediction")) - 1
     return model.transform(scaled).select("reg_ans", *FEATURES, segment.cast("int").alias("segment"))

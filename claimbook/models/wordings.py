@@ -22,9 +22,9 @@ def harmonize_descriptions(
 
     A clause is a standard term if it appears in ``min_share`` of all uses, where a company uses
     a description once however often it books it. A term's level is its usual place in the chain.
-    For each level, a description gets the term that any of its clauses resembles most, if by at
-    least ``min_similarity``. ``category`` is the term of the first level, with its ``similarity``,
-    and ``harmonized`` chains those of all levels. They are null where nothing is close enough.
+    Of the terms that resemble any of its clauses by ``min_similarity``, a description gets, for
+    each level, the one that explains most text. ``category`` is the term of the first level, with
+    its ``similarity``, and ``harmonized`` chains all levels. They are null where no term is close.
     """
     descriptions = checkpointed(
         consolidated.dropna(subset="descricao")
@@ -38,12 +38,11 @@ def harmonize_descriptions(
     chained = F.posexplode(_clauses(F.col("descricao"))).alias("level", "clause")
     clauses = checkpointed(descriptions.select("descricao", "n_companies", chained))
     terms = _terms(clauses, min_uses=descriptions.agg(F.sum("n_companies")).scalar() * min_share)
-    matches = _best_matches(clauses.select("clause").distinct(), terms)
-    close = matches.filter(F.col("match.similarity") >= min_similarity)
+    matches = _best_matches(clauses.select("clause").distinct(), terms, min_similarity)
     first_level = F.max(F.when(F.col("level") == 0, F.col("match")))
     chain = F.sort_array(F.collect_list(F.struct("level", "match.term")))["term"]
     standard = (
-        lookup(clauses.drop("level"), close, ["clause"])
+        lookup(clauses.drop("level"), matches, ["clause"])
         .groupBy("descricao", "level")
         .agg(F.max("match").alias("match"))
         .groupBy("descricao")
@@ -71,26 +70,31 @@ def _terms(clauses: DataFrame, min_uses: Column) -> DataFrame:
             F.max_by("level", F.struct("n_uses", -F.col("level"))).alias("level"),
             F.sum("n_uses").alias("n_uses"),
         )
-        .filter(F.col("n_uses") >= min_uses)
+        .filter((F.col("n_uses") >= min_uses) & (F.col("n_uses") > 0))
     )
 
 
-def _best_matches(clauses: DataFrame, terms: DataFrame) -> DataFrame:
-    """Find, per clause and level, the closest term among those that share a trigram with it.
+def _best_matches(clauses: DataFrame, terms: DataFrame, min_similarity: float) -> DataFrame:
+    """Find, per clause and level, the best term among those that share a trigram with it.
 
     Similarity is the better of two: by edit distance, which forgives typos, and the share of the
     term's trigrams that the clause holds, which forgives notes run into it.
     """
-    clause, term = F.col("clause"), F.col("term")
+    clause, term, similarity = F.col("clause"), F.col("term"), F.col("similarity")
     clause_trigrams = clauses.withColumn("trigram", F.explode(_padded_trigrams(clause)))
     term_trigrams = terms.withColumn("trigram", F.explode(_padded_trigrams(term)))
-    shared = lookup(clause_trigrams, term_trigrams, ["trigram"]).groupBy(clause, *terms.columns)
     by_edits = 1 - F.levenshtein(clause, term) / F.greatest(F.length(clause), F.length(term))
-    by_trigrams = F.col("count") / F.size(_padded_trigrams(term))
-    match = F.struct(
-        F.greatest(by_edits, by_trigrams).alias("similarity"), by_edits.alias("by_edits"), "n_uses", term
+    by_trigrams = F.col("n_shared") / F.size(_padded_trigrams(term))
+    match = F.struct((F.col("n_shared") * similarity).alias("explained"), similarity, term)
+    return (
+        lookup(clause_trigrams, term_trigrams, ["trigram"])
+        .groupBy(clause, term, "level")
+        .agg(F.count("*").alias("n_shared"))
+        .withColumn("similarity", F.greatest(by_edits, by_trigrams))
+        .filter(similarity >= min_similarity)
+        .groupBy(clause, "level")
+        .agg(F.max(match).alias("match"))
     )
-    return shared.count().groupBy(clause, "level").agg(F.max(match).alias("match"))
 
 
 def _padded_trigrams(text: Column) -> Column:

@@ -50,8 +50,10 @@ def normalize_amounts(
     if status:
         failure = F.when(has_value(text), "unreadable").otherwise("missing")
         outputs[status] = F.when(amount.isNotNull(), AMOUNT_OK).otherwise(failure)
+    # Each step reads its input several times, so each is a projection of its own.
     return (
-        df.withColumn("_amount", with_decimal_point(text))
+        df.withColumn("_amount", strip(text))
+        .withColumn("_amount", with_decimal_point(amount))
         .withColumn("_amount", to_money(amount))
         .withColumns(outputs)
         .drop("_amount")

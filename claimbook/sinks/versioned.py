@@ -41,8 +41,11 @@ class VersionedTable:
         writer.parquet(self.folder(version), mode="overwrite")
 
     def commit(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows`` as ``version`` unless that is complete already, as after a replay."""
-        if not storage.exists(self.spark, posixpath.join(self.folder(version), "_SUCCESS")):
+        """Store a stream's batch as ``version``, unless that is complete and this is a replay."""
+        if storage.exists(self.spark, posixpath.join(self.folder(version), "_SUCCESS")):
+            # A stream's state advances only as its batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             self.write(rows, version)
 
     def read(self, versions: Sequence[int] | None = None, version_as: str = "") -> DataFrame:
