@@ -207,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("claimbook").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         result.show(args.show, truncate=False)

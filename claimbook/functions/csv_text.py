@@ -11,10 +11,12 @@ from claimbook.functions.text import strip
 
 # A quote opens a field only at its start, and an unclosed one runs to the end of the text. The
 # patterns never backtrack, and mean the same to Java and to Python.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:;{_FIELD})*+"
 
+# A quoted field reads as quoted runs in a row, "a" and "b" in "a""b", with a quote between them.
+_QUOTED_RUN = r'\G"([^"]*+)(?:(")(?=")|"?)'
+
 
 def split_records(text: Column) -> Column:
     """Split a text at line ends outside quotes. Empty lines are no records."""
@@ -29,14 +31,8 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove a field's enclosing quotes and undouble those within."""
-    parts = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    without_quotes = F.replace(field, F.lit('"'))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(field == F.concat(F.lit('"'), without_quotes, F.lit('"')), without_quotes)
-        .otherwise(F.concat(inside, F.regexp_extract(field, parts, 2)))
-    )
+    unquoted = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def header_names(header: Column) -> Column:

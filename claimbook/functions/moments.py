@@ -13,7 +13,7 @@ import sys
 from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
-from math import ceil, floor, isqrt, sqrt
+from math import isqrt, sqrt
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,6 +26,7 @@ from claimbook.functions.money import sum_or_zero
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MILLION = 1_000_000
+_HALF_CENT = _MILLION // 200
 _SUM_TYPES = {
     "n": "bigint",
     "total": "decimal(38,6)",
@@ -82,32 +83,38 @@ def band_of(moments: Mapping, n_deviations: float) -> dict:
 
     These are the least and the greatest six-place amount within ``n_deviations`` of the mean.
     """
-    n, variance = moments["n"], _variance(moments)
-    # Counted in millionths and multiplied by n, every distance from the mean is a whole number.
-    centre = Fraction(moments["total"]) * _MILLION
-    reach = isqrt(floor(variance * (Fraction(n_deviations) * n * _MILLION) ** 2))
+    n, total = moments["n"], _whole(moments["total"], 6)
+    spread, divisor = _variance(moments)
+    # Multiplied by n, every distance from the mean is a whole number of millionths.
+    times, over = n_deviations.as_integer_ratio()
+    reach = isqrt(spread * (times * n) ** 2 // (divisor * over**2))
     return {
-        "deviation": sqrt(variance),
-        "low": Decimal(f"{ceil((centre - reach) / n)}e-6"),
-        "high": Decimal(f"{floor((centre + reach) / n)}e-6"),
+        "deviation": sqrt(spread / divisor) / _MILLION,
+        "low": Decimal(f"{-((reach - total) // n)}e-6"),
+        "high": Decimal(f"{(total + reach) // n}e-6"),
     }
 
 
-def _variance(moments: Mapping) -> Fraction:
+def _rounded_deviation(moments: Mapping) -> Decimal:
+    spread, divisor = _variance(moments)
+    squared_half_cents, remainder = divmod(spread, divisor * _HALF_CENT**2)
+    half_cents = isqrt(squared_half_cents)
+    is_exact = remainder == 0 and half_cents**2 == squared_half_cents
+    cents = round(Fraction(half_cents, 2)) if is_exact else (half_cents + 1) // 2
+    return Decimal(f"{cents}e-2")
+
+
+def _variance(moments: Mapping) -> tuple[int, int]:
+    """Return the sample variance, in squared millionths, as a numerator and a denominator."""
     n = moments["n"]
-    if n < 2:
-        return Fraction(0)
     squares = (
-        Fraction(moments["millions_squared"]) * _MILLION**2
-        + Fraction(moments["millions_by_rest"]) * 2 * _MILLION
-        + Fraction(moments["rest_squared"])
+        _whole(moments["millions_squared"], 12) * _MILLION**2
+        + _whole(moments["millions_by_rest"], 12) * 2 * _MILLION
+        + _whole(moments["rest_squared"], 12)
     )
-    return (squares - Fraction(moments["total"]) ** 2 / n) / (n - 1)
+    return n * squares - _whole(moments["total"], 6) ** 2, max(n * (n - 1), 1)
 
 
-def _rounded_deviation(moments: Mapping) -> Decimal:
-    squared_half_cents = _variance(moments) * 200**2
-    half_cents = isqrt(floor(squared_half_cents))
-    is_exact = half_cents**2 == squared_half_cents
-    cents = round(Fraction(half_cents, 2)) if is_exact else (half_cents + 1) // 2
-    return Decimal(f"{cents}e-2")
+def _whole(number: Decimal, places: int) -> int:
+    numerator, denominator = number.as_integer_ratio()
+    return numerator * 10**places // denominator

@@ -3,7 +3,7 @@
 import operator
 import unicodedata
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,18 +36,18 @@ _PLAIN_CAPITALS = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED_
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends."""
     # Most texts start and end with a visible ASCII byte, and are spared the pattern.
-    first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
-    is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
     return F.when(is_bare, text).otherwise(F.regexp_extract(text, _STRIPPED_TEXT, 0))
 
 
 def has_value(text: Column) -> Column:
     """Tell whether a text is neither null nor, as a whole and unstripped, a null marker."""
-    return text.isNotNull() & ~_is_marker(text)
+    return text.isNotNull() & ~text.isin(*_marker_literals())
 
 
 def null_if_marker(text: Column) -> Column:
-    return F.when(~_is_marker(text), text)
+    return F.when(~text.isin(*_marker_literals()), text)
 
 
 def wording(text: Column) -> Column:
@@ -102,6 +102,7 @@ def repair_garbled(text: Column) -> Column:
     return F.aggregate(attempts, untouched, repair_once)
 
 
-def _is_marker(text: Column) -> Column:
-    # One literal rather than one per marker keeps wide plans small; Spark splits it only once.
-    return F.array_contains(F.split(F.lit(",".join(NULL_MARKERS)), ","), text)
+@cache
+def _marker_literals() -> tuple[Column, ...]:
+    """Build the literals once; nearly every plan tests several columns against them."""
+    return tuple(map(F.lit, NULL_MARKERS))

@@ -11,7 +11,7 @@ from claimbook.operators.quality import coverage_counts
 from claimbook.sinks.handover import csv_export
 from claimbook.sources.archives import archive_scan, ledger_records
 from claimbook.sources.unpacking import unpack_members
-from claimbook.storage import save_table, work_folder
+from claimbook.storage import save_table
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +19,10 @@ log = logging.getLogger(__name__)
 def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFrame:
     """Select, clean and enrich the claims in each folder's archive, and return them.
 
-    Replaces two outputs below ``output``: the CSV hand-over ``consolidated``, and the table
-    ``file_report`` with each file's kept rows or its error.
+    Replaces, below ``output``, the CSV hand-over ``consolidated``, the table ``file_report`` with
+    each file's kept rows or its error, and the ``extract`` that ties each claim to its record.
     """
-    extract = stored_extract(archive_scan(files))
+    extract = _stored_extract(files, output)
     save_table(ingestion.ingest_report(extract), posixpath.join(output, "file_report"))
     enriched = star.enrich_ledger(ingestion.extracted_claims(extract), star.company_lookup(companies))
     consolidated = star.consolidated_columns(enriched)
@@ -31,10 +31,10 @@ def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFram
     return consolidated
 
 
-def inspect_archives(files: DataFrame, quarantine: str) -> DataFrame:
-    """Report on every ledger file, and write its over-long records to the table ``quarantine``."""
-    extract = stored_extract(archive_scan(files))
-    save_table(ingestion.skipped_records(extract), quarantine)
+def inspect_archives(files: DataFrame, output: str) -> DataFrame:
+    """Report on every ledger file, and write over-long records to ``<output>/quarantine``."""
+    extract = _stored_extract(files, output)
+    save_table(ingestion.skipped_records(extract), posixpath.join(output, "quarantine"))
     return ingestion.ingest_report(extract)
 
 
@@ -50,7 +50,7 @@ def unpack_archives(files: DataFrame, output: str) -> DataFrame:
     return save_table(flagged, posixpath.join(output, "members"))
 
 
-def stored_extract(archives: DataFrame) -> DataFrame:
-    """Unpack and parse the archives once, into a work table that several outputs can read."""
-    extract = ingestion.ledger_extract(ledger_records(archives))
-    return save_table(extract, work_folder(archives.sparkSession, "extract"))
+def _stored_extract(files: DataFrame, output: str) -> DataFrame:
+    """Unpack and parse each folder's archive once, into a table that several outputs can read."""
+    extract = ingestion.ledger_extract(ledger_records(archive_scan(files)))
+    return save_table(extract, posixpath.join(output, "extract"))

@@ -62,7 +62,7 @@ def filing_gaps(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """List the registered companies that lack a calendar quarter which others have filed."""
     quarter = quarter_index(F.col("trimestre"))
     labels = ledger.select(*COMPANY_QUARTER).distinct()
-    filed = checkpointed(labels.groupBy("reg_ans").agg(F.collect_set(quarter).alias("filed")))
+    filed = checkpointed(labels.groupBy("reg_ans").agg(F.collect_list(quarter).alias("filed")))
     expected = filed.select(F.explode("filed").alias("quarter")).agg(F.collect_set("quarter"))
     missing = F.col("missing")
     return (
@@ -97,6 +97,7 @@ def leaf_account_totals(ledger: DataFrame) -> DataFrame:
     is_itself = F.col("length") == F.length(code)
     judged = (
         accounts.withColumn("length", F.explode(lengths))
+        .filter(~is_itself | (F.col("n_claims") > 0))
         .groupBy(*FILING, F.left(code, F.col("length")))
         .agg(
             F.sum(F.when(is_itself, F.col("total"))).alias("total"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import is_claim
-from claimbook.operators.ledger import clean_ledger
+from claimbook.operators.ledger import clean_fields
 from claimbook.schemas import FACT_COLUMNS, FACTS
 
 ORIGIN = ("path", "member", "record_no")
@@ -25,7 +25,7 @@ def ledger_extract(records: DataFrame) -> DataFrame:
         .when(is_claim(F.col("descricao")), "claim")
         .when(F.col("ends_block"), "tally")
     )
-    notable = clean_ledger(records.withColumn("kind", kind).dropna(subset="kind"))
+    notable = clean_fields(records.withColumn("kind", kind).dropna(subset="kind"))
     raw_record = F.when(F.col("is_overlong"), F.col("record")).alias("record")
     return notable.select("kind", "folder", *ORIGIN, "status", "error", *FACT_COLUMNS, raw_record)
 

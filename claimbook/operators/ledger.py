@@ -65,17 +65,20 @@ def claim_rows(ledger: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> D
     return ledger.filter(is_claim(F.col("descricao"), keywords))
 
 
-def clean_ledger(ledger: DataFrame) -> DataFrame:
-    """Give every row its key, period, ``valor_despesa``, ``amount_status`` and ``is_claim``."""
+def clean_fields(rows: DataFrame) -> DataFrame:
+    """Clean key and description, and add ``valor_despesa``, ``amount_status`` and ``is_claim``."""
     description = F.col("descricao")
-    cleaned = {
+    described = {
         "is_claim": is_claim(description),
         "descricao": F.when(has_value(description), strip(description)),
     }
-    if "cd_conta_contabil" in ledger.columns:
-        cleaned["cd_conta_contabil"] = null_if_marker(F.col("cd_conta_contabil"))
-    keyed = normalize_keys(tag_period(ledger))
-    return normalize_amounts(keyed, status="amount_status").withColumns(cleaned)
+    return normalize_amounts(normalize_keys(rows), status="amount_status").withColumns(described)
+
+
+def clean_ledger(ledger: DataFrame) -> DataFrame:
+    """Apply :func:`clean_fields` to a table of raw ledger rows, and add each row's period."""
+    account = null_if_marker(F.col("cd_conta_contabil"))
+    return clean_fields(tag_period(ledger)).withColumn("cd_conta_contabil", account)
 
 
 def ledger_claims(ledger: DataFrame, keywords: Sequence[str] = CLAIM_KEYWORDS) -> DataFrame:

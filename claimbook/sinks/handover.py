@@ -21,6 +21,7 @@ def csv_export(df: DataFrame, path: str) -> None:
 
     Texts are written as they are. Pass measures as decimals, which never get an exponent.
     """
+    storage.check_replaceable(df.sparkSession, path)
     df.toDF(*(name.upper() for name in df.columns)).write.options(
         **_DIALECT,
         lineSep="\n",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions.periods import folder_of, folder_quarter
 from claimbook.operators.ledger import tag_period
-from claimbook.sources.csv_files import normalize_headers, read_records
+from claimbook.sources.csv_files import normalize_headers, read_records, well_formed
 from claimbook.sources.unpacking import zipped_blocks
 
 LEDGER_FIELDS = ("reg_ans", "descricao", "vl_saldo_final")
@@ -33,8 +33,8 @@ def ledger_records(archives: DataFrame) -> DataFrame:
     """Read the archives' CSV members, each by its own header, into raw ledger records.
 
     Beside the columns of :func:`~claimbook.sources.csv_files.read_records`, rows have ``path``,
-    ``member``, ``folder`` and the file's ``status`` and ``error``. A file that can't be used gives
-    a row that says so, and costs no other file its records.
+    ``member``, ``folder``, its period, and the file's ``status`` and ``error``. A file that can't
+    be used gives a row that says so, and costs no other file its records.
     """
     status = (
         F.when(F.col("error").isNotNull(), BAD_ARCHIVE)
@@ -50,14 +50,13 @@ def ledger_records(archives: DataFrame) -> DataFrame:
         .withColumn("error", error)
     )
     headers = {field: F.lit(field.upper()) for field in LEDGER_FIELDS}
-    return read_records(blocks, headers, usable=F.col("status") == OK)
+    return read_records(tag_period(blocks), headers, usable=F.col("status") == OK)
 
 
 def ledger_scan(archives: DataFrame) -> DataFrame:
     """Return every well-formed ledger record as written, with its origin and period."""
-    records = ledger_records(archives).filter(F.col("record_no").isNotNull() & ~F.col("is_overlong"))
     origin = ("path", "member", "record_no", "trimestre", "ano")
-    return tag_period(records).select(*origin, *LEDGER_FIELDS)
+    return well_formed(ledger_records(archives)).select(*origin, *LEDGER_FIELDS)
 
 
 def header_layouts(archives: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def read_records(blocks: DataFrame, headers: Mapping[str, Column], usable: Colum
     )
 
 
+def well_formed(records: DataFrame) -> DataFrame:
+    """Keep the rows of :func:`read_records` that are records and fit their header."""
+    return records.filter(F.col("record_no").isNotNull() & ~F.col("is_overlong"))
+
+
 def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator, since a pushed-down filter would repeat a projection."""
     values = F.struct(*(value.alias(name) for name, value in columns.items()))

@@ -102,8 +102,13 @@ def create_file(root: str, path: str) -> Iterator[BinaryIO]:
     folder = posixpath.dirname(target)
     unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED_SUFFIX}")
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
+    stream = file_system.open_output_stream(unfinished, compression=None)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, target)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.schemas import COMPANY_COLUMNS, NOT_DETERMINED
-from claimbook.sources.csv_files import normalize_headers, read_records
+from claimbook.sources.csv_files import normalize_headers, read_records, well_formed
 from claimbook.sources.unpacking import plain_blocks
 
 # For each company column, in their order, the test that its header name must pass.
@@ -40,9 +40,5 @@ def registry_scan(blocks: DataFrame) -> DataFrame:
         column: F.when(headers[column].isNull(), NOT_DETERMINED).otherwise(F.col(column))
         for column in ("uf", "modalidade")
     }
-    return (
-        read_records(blocks, headers, usable=F.col("usable"))
-        .filter(F.col("record_no").isNotNull() & ~F.col("is_overlong"))
-        .withColumns(optional)
-        .select("path", "record_no", *COMPANY_COLUMNS)
-    )
+    records = well_formed(read_records(blocks, headers, usable=F.col("usable")))
+    return records.withColumns(optional).select("path", "record_no", *COMPANY_COLUMNS)

@@ -43,11 +43,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
+    check_replaceable(df.sparkSession, path)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds something Spark didn't write, such as a mistyped one."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        _, output_parts = _locate(spark, posixpath.join(path, "{_SUCCESS,_temporary,part-*,*=*}"))
+        if not file_system.globStatus(output_parts):
+            raise FileExistsError(f"Not replacing {path}, which holds no earlier output")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell out the file system and the working folder that Spark would assume for ``path``."""
     file_system, location = _locate(spark, path)

@@ -19,6 +19,7 @@ from claimbook.sinks.handover import csv_export, staged_scan
 from claimbook.sinks.versioned import KeyedTable
 from claimbook.sinks.warehouse import COMPANIES, FACTS, Warehouse, read_facts
 from claimbook.sources.files import list_files
+from claimbook.storage import save_table
 from tests import small_market
 from tests.support import (
     assert_same_rows,
@@ -87,9 +88,9 @@ def test_without_claims_an_empty_handover_replaces_the_old_one(spark, tmp_path):
 
 def test_skipped_records_and_members_are_written_out(spark, tmp_path):
     files = frame(spark, "path string, content binary", small_market.ARCHIVES.items())
-    consolidation.inspect_archives(files, f"{tmp_path}/skipped")
+    consolidation.inspect_archives(files, str(tmp_path))
     skipped = ("2025_2T2025/a.zip", "a.csv", 6, "505;EVENTOS;1,00;one field too many")
-    assert spark.read.parquet(f"{tmp_path}/skipped").collect() == [skipped]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").collect() == [skipped]
     consolidation.unpack_archives(files, str(tmp_path))
     assert (tmp_path / "files/2025_1T2025/a.zip/a.csv").read_text() == small_market.FIRST_QUARTER
 
@@ -133,6 +134,15 @@ def test_a_wrong_handover_stops_the_job(spark, tmp_path, content):
         handover.collect()
 
 
+@pytest.mark.parametrize("write", [csv_export, save_table])
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
+    write_tree(tmp_path, {"notes.txt": b"keep"})
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_bytes() == b"keep"
+
+
 def test_summary_needs_its_input(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Hand-over not found"):
         summary.summarize_expenses(spark, f"{tmp_path}/absent", f"{tmp_path}/summary")
