@@ -29,7 +29,7 @@ def clean_tax_id(tax_id: Column) -> Column:
 
 
 def tax_id_status(digits: Column) -> Column:
-    """Judge a cleaned tax ID: missing, bad_format, repeated, bad_check_digit or valid."""
+    """Classify a cleaned tax ID: missing, bad_format, repeated, bad_check_digit or valid."""
     checks_hold = _check_holds(digits, FIRST_CHECK_WEIGHTS) & _check_holds(
         digits, SECOND_CHECK_WEIGHTS
     )

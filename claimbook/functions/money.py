@@ -39,7 +39,7 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:
-    """Divide as doubles, since a decimal quotient keeps only six places. Null for a divisor of 0."""
+    """Divide as doubles, as a decimal quotient keeps only six places. Null for a divisor of 0."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 

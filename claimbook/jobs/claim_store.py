@@ -36,9 +36,9 @@ class ClaimStore:
         Finished and failed archives are not opened again; the others are entered under the number
         ``run``, and counted in the result. With several ``n_steps``, a stop costs only one step.
         """
-        done = self.archives()
+        unfinished = archive_scan(files).join(self.archives(), "path", "left_anti")
         step = F.pmod(F.xxhash64("path"), F.lit(n_steps)).alias("step")
-        pending = checkpointed(archive_scan(files).join(done, "path", "left_anti").select("path", step))
+        pending = checkpointed(unfinished.select("path", step))
         steps = dict(pending.groupBy("step").count().collect())
         for number in sorted(steps):
             paths = pending.filter(F.col("step") == number)

@@ -24,7 +24,8 @@ def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFram
     """
     extract = _stored_extract(files, output)
     save_table(ingestion.ingest_report(extract), posixpath.join(output, "file_report"))
-    enriched = star.enrich_ledger(ingestion.extracted_claims(extract), star.company_lookup(companies))
+    claims = ingestion.extracted_claims(extract)
+    enriched = star.enrich_ledger(claims, star.company_lookup(companies))
     consolidated = star.consolidated_columns(enriched)
     csv_export(consolidated, posixpath.join(output, "consolidated"))
     log.info("%d of %d claims match no company", *enriched.agg(*coverage_counts()).first())

@@ -23,7 +23,8 @@ def discover_archives(
     pending ones, and ``empty_roots`` with the sites that offer no archive.
     """
     latest = discovery.latest_archives(discovery.site_tree(pages), n_years, n_archives)
-    archives = save_table(discovery.flag_pending(latest, landed), posixpath.join(output, "archives"))
+    flagged = discovery.flag_pending(latest, landed)
+    archives = save_table(flagged, posixpath.join(output, "archives"))
     fetch_list = archives.filter("pending").select(*FETCH_LIST).distinct()
     n_pending = save_table(fetch_list, posixpath.join(output, "fetch_list")).count()
     empty_roots = discovery.roots_without_archives(pages, archives)

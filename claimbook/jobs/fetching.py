@@ -44,7 +44,9 @@ def open_url(url: str) -> BinaryIO:
     return urllib.request.urlopen(encoded, timeout=TIMEOUT_SECONDS)
 
 
-def crawl_listings(starts: DataFrame, n_connections: int = 4, opener: Opener = open_url) -> DataFrame:
+def crawl_listings(
+    starts: DataFrame, n_connections: int = 4, opener: Opener = open_url
+) -> DataFrame:
     """Fetch each ``url`` of ``starts``, the year pages of the roots among them, and their folders.
 
     Returns ``url, html, error``, with a null ``html`` where the request failed.
@@ -76,8 +78,8 @@ def download_files(
 ) -> DataFrame:
     """Stream each ``url`` of a fetch list to ``<root>/<site>/<target>``.
 
-    ``site`` is the host of ``root_url``, so that each site has a raw zone of its own. A file appears
-    only once it is whole. Returns ``root_url, target, n_bytes, error, landed_at``.
+    ``site`` is the host of ``root_url``, so that each site has a raw zone of its own. A file
+    appears only once it is whole. Returns ``root_url, target, n_bytes, error, landed_at``.
     """
     root = storage.qualified(fetch_list.sparkSession, root)
 

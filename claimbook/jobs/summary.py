@@ -42,9 +42,9 @@ class SummaryStore:
         applied = (storage.read_note(self._spark, self._note(version - 1)) or "").splitlines()
         if name in applied:
             return False
-        merged = summary.merge_stats(self._stats.latest(), summary.company_state_stats(consolidated))
+        batch = summary.company_state_stats(consolidated)
         storage.write_note(self._spark, self._note(version), "\n".join([*applied, name]))
-        self._stats.write(merged, version)
+        self._stats.write(summary.merge_stats(self._stats.latest(), batch), version)
         return True
 
     def summary(self) -> DataFrame:

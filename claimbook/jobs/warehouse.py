@@ -78,9 +78,14 @@ def replace_quarters(batch: DataFrame, path: str) -> DataFrame:
     origin = F.when(F.count("*") > 1, "replaced").otherwise(F.min("origin")).alias("origin")
     origins = storage.checkpointed(stored.unionByName(delivered).groupBy("period").agg(origin))
     replace_periods(batch, path)
-    after = read_facts(spark, path).groupBy(*PERIOD)
-    totals = after.agg(F.count("*").alias("n_rows"), F.sum("valor_despesa").cast("double").alias("total"))
-    return totals.select("*", period).join(origins, "period").select(*PERIOD, "origin", "n_rows", "total")
+    return (
+        read_facts(spark, path)
+        .groupBy(*PERIOD)
+        .agg(F.count("*").alias("n_rows"), F.sum("valor_despesa").cast("double").alias("total"))
+        .select("*", period)
+        .join(origins, "period")
+        .select(*PERIOD, "origin", "n_rows", "total")
+    )
 
 
 def upsert_companies(batch: DataFrame, path: str) -> DataFrame:
@@ -101,10 +106,9 @@ def quarantine_invalid_tax_ids(claims: DataFrame, companies: DataFrame, path: st
     """
     judged = companies.withColumn("cnpj_status", tax_id_status(F.col("cnpj")))
     enriched = star.enrich_ledger(claims, star.company_lookup(judged, "cnpj_status"))
+    status = F.coalesce("cnpj_status", F.lit("unmatched"))
+    destination = F.when(status == VALID, "accepted").otherwise("quarantine")
     routed = star.consolidated_columns(enriched, "row_id", "cnpj_status").withColumns(
-        {
-            "cnpj_status": F.coalesce("cnpj_status", F.lit("unmatched")),
-            "destination": F.when(F.col("cnpj_status") == VALID, "accepted").otherwise("quarantine"),
-        }
+        {"cnpj_status": status, "destination": destination}
     )
     return storage.save_table(routed, path, partition_by=["destination"])

@@ -77,7 +77,7 @@ def anomalous_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _expected_totals(filings: DataFrame) -> DataFrame:
-    """Project the median pace of a company's previous quarters, as last filed, onto each quarter."""
+    """Project onto each quarter the median pace of the company's earlier ones, as last filed."""
     quarters_so_far = quarter_of_year(F.col("quarter"))
     before = Window.partitionBy("reg_ans").orderBy("quarter").rowsBetween(-_HISTORY_QUARTERS, -1)
     pace = F.percentile(F.col("total") / quarters_so_far, 0.5).over(before)

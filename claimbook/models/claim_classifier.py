@@ -33,18 +33,19 @@ def classify_claims(ledger: DataFrame, verdicts: DataFrame, hold_out_every: int
     rows = ledger.select(
         "row_id", F.coalesce(null_if_marker(F.col("descricao")), F.lit("")).alias("description")
     )
+    labels = majority_labels(verdicts)
     held_out = F.col("label").isNotNull() & (F.col("row_id") % hold_out_every == 0)
-    labelled = rows.join(majority_labels(verdicts), "row_id", "left").withColumn("held_out", held_out)
     examples = checkpointed(
-        labelled.filter(F.col("label").isNotNull() & ~held_out)
+        rows.join(labels.filter(~held_out), "row_id")
         .groupBy(description, F.col("label").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    scores = _score(rows.select(description).distinct(), examples)
-    return lookup(labelled, scores, ["description"]).select(
+    # Scores replace the descriptions before the rows are shuffled to meet their labels.
+    scored = lookup(rows, _score(rows.select(description).distinct(), examples), ["description"])
+    return scored.join(labels, "row_id", "left").select(
         "row_id",
         "label",
-        "held_out",
+        held_out.alias("held_out"),
         "keyword_match",
         "probability",
         (F.col("probability") >= 0.5).alias("predicted"),
@@ -76,5 +77,7 @@ def _score(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _with_features(df: DataFrame) -> DataFrame:
     letters = F.regexp_replace(plain_capitals(F.col("description")), r"\P{L}+|^|\z", " ")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     return hashing.transform(df.withColumn("terms", trigrams(letters)))

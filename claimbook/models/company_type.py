@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import plain_capitals
@@ -35,8 +35,8 @@ def infer_company_type(
     else:
         types = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
         model = NaiveBayes().fit(types.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-        predicted = naming.transform(model.transform(profiles))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_type")
+        predicted = naming.setLabels(types.labels).transform(model.transform(profiles))
     return predicted.select("reg_ans", "known_type", "held_out", "predicted_type")
 
 
@@ -61,19 +61,20 @@ def _account_mix(ledger: DataFrame) -> DataFrame:
     """
     accounts = identified(ledger).groupBy("reg_ans", "cd_conta_contabil", "descricao").count()
     words = F.regexp_extract_all(plain_capitals(F.col("descricao")), F.lit(r"\p{L}{3,}"), 0)
-    terms = F.array_append(F.coalesce(F.array_distinct(words), F.array()), F.col("cd_conta_contabil"))
-    usage = (
+    terms = F.concat(F.coalesce(F.array_distinct(words), F.array()), F.array("cd_conta_contabil"))
+    uses = F.collect_list(F.struct("slot", "n_rows"))
+
+    def by_share(use: Column) -> Column:
+        steps = F.round(use["n_rows"] / F.col("most") * _SHARE_STEPS)
+        return F.array_repeat(use["slot"], steps.cast("int"))
+
+    slots = (
         accounts.withColumn("term", F.explode(terms))
         .groupBy("reg_ans", F.pmod(F.hash("term"), F.lit(_N_FEATURES)).alias("slot"))
         .agg(F.sum("count").alias("n_rows"))
         .groupBy("reg_ans")
-        .agg(F.collect_list(F.struct("slot", "n_rows")).alias("uses"), F.max("n_rows").alias("most"))
-    )
-    repeated = F.transform(
-        "uses",
-        lambda use: F.array_repeat(
-            use["slot"], F.round(use["n_rows"] / F.col("most") * _SHARE_STEPS).cast("int")
-        ),
+        .agg(uses.alias("uses"), F.max("n_rows").alias("most"))
+        .select("reg_ans", F.flatten(F.transform("uses", by_share)).alias("slots"))
     )
     counting = HashingTF(inputCol="slots", outputCol="features", numFeatures=_N_FEATURES)
-    return counting.transform(usage.select("reg_ans", F.flatten(repeated).alias("slots"))).drop("slots")
+    return counting.transform(slots).drop("slots")

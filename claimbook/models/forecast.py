@@ -31,14 +31,12 @@ def forecast_expenses(totals: DataFrame, target: str) -> DataFrame:
     if training.count() < MIN_TRAINING_CASES:
         return current.select("reg_ans", "baseline", "actual", F.col("baseline").alias("forecast"))
 
-    regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-    model = regression.fit(training.withColumn("weight", F.lit(1.0)))
-    residual = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALLEST_RESIDUAL))
+    fitted = _weighted_fit(training, F.lit(1.0))
     for _ in range(_REWEIGHTINGS):
-        reweighted = model.transform(training).withColumn("weight", 1 / residual)
-        model = regression.fit(reweighted.drop("prediction"))
-    forecast = (_limited(F.col("prediction")) * F.col("usual")).alias("forecast")
-    return model.transform(current).select("reg_ans", "baseline", "actual", forecast)
+        residual = F.greatest(F.abs(F.col("label") - fitted), F.lit(_SMALLEST_RESIDUAL))
+        fitted = _weighted_fit(training, 1 / residual)
+    forecast = (_limited(fitted) * F.col("usual")).alias("forecast")
+    return current.select("reg_ans", "baseline", "actual", forecast)
 
 
 def forecast_errors(forecasts: DataFrame, min_actual: float = 1000) -> DataFrame:
@@ -51,12 +49,23 @@ def forecast_errors(forecasts: DataFrame, min_actual: float = 1000) -> DataFrame
     return forecasts.filter(actual > min_actual).agg(F.count("*").alias("n_companies"), *errors)
 
 
+def _weighted_fit(training: DataFrame, weight: Column) -> Column:
+    """Fit ``label`` to ``shape`` by least squares, and return the fitted value as an expression."""
+    points = training.withColumns({"features": array_to_vector(F.col("shape")), "weight": weight})
+    model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(points)
+    # Six places drop the noise that the order of summing leaves, so forecasts repeat exactly.
+    intercept, *slopes = (round(float(c), 6) for c in (model.intercept, *model.coefficients))
+    terms = F.zip_with("shape", F.lit(slopes), lambda value, slope: value * slope)
+    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+
+
 def _cases(totals: DataFrame, target: Column) -> DataFrame:
     """Describe each company as seen from the target and from its season in each earlier year."""
     quarter, origin, total = F.col("quarter"), F.col("origin"), F.col("total").cast("double")
     next_origin = quarter + F.pmod(target - quarter, F.lit(4))
+    origins = F.sequence(next_origin, quarter + _HISTORY_QUARTERS, F.lit(4))
     histories = (
-        totals.withColumn("origin", F.explode(F.sequence(next_origin, quarter + _HISTORY_QUARTERS, F.lit(4))))
+        totals.withColumn("origin", F.explode(origins))
         .filter(origin <= target)
         .groupBy("reg_ans", "origin")
         .agg(F.map_from_entries(F.collect_list(F.struct(origin - quarter, total))).alias("back"))
@@ -72,6 +81,10 @@ def _cases(totals: DataFrame, target: Column) -> DataFrame:
     shape = F.concat("rates", F.array(F.array_min(last_year), F.array_max(last_year), year_before))
     usual_rate = F.col("usual_rate")
     usual = usual_rate * quarter_of_year(origin)
+
+    def as_multiple(rate: Column) -> Column:
+        return F.coalesce(_limited(F.try_divide(rate, usual_rate)), F.lit(1.0))
+
     return (
         histories.filter(back[1].isNotNull() & back[4].isNotNull())
         .withColumn("rates", rates)
@@ -83,9 +96,7 @@ def _cases(totals: DataFrame, target: Column) -> DataFrame:
             back[0].alias("actual"),
             usual.alias("usual"),
             _limited(F.try_divide(back[0], usual)).alias("label"),
-            array_to_vector(
-                F.transform(shape, lambda r: F.nvl(_limited(F.try_divide(r, usual_rate)), F.lit(1)))
-            ).alias("features"),
+            F.transform(shape, as_multiple).alias("shape"),
         )
     )
 

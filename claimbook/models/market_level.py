@@ -87,7 +87,7 @@ def market_index(totals: DataFrame, min_total: float = MIN_GROWTH_BASE) -> DataF
 
 
 def _clipped(before: dict | None, moments: Row, n_deviations: float) -> dict:
-    """Return a quarter's figures after a pass that found the ``moments`` of its remaining totals."""
+    """Update a quarter's figures from the ``moments`` of its remaining totals."""
     mean, band = float(moments.total / moments.n), band_of(moments, n_deviations)
     kept = {"n_kept": moments.n, "clipped_mean": mean}
     if before is None:

@@ -39,7 +39,8 @@ def segment_companies(
     model = KMeans(k=n_segments, seed=seed, maxIter=200, tol=0.01, solver="row").fit(scaled)
     by_size = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1][0])
     segment = F.array_position(F.lit([number for number, _ in by_size]), F.col("prediction")) - 1
-    return model.transform(scaled).select("reg_ans", *FEATURES, segment.cast("int").alias("segment"))
+    assigned = model.transform(scaled).withColumn("segment", segment.cast("int"))
+    return assigned.select("reg_ans", *FEATURES, "segment")
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:

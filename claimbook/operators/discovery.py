@@ -99,10 +99,10 @@ def roots_without_archives(pages: DataFrame, archives: DataFrame) -> DataFrame:
 def registry_link(pages: DataFrame) -> DataFrame:
     """Find, on each registry page, the first link to a CSV file other than the metadata."""
     registries = pages.filter(F.col("url").endswith(REGISTRY_SUFFIX))
-    name = F.lower("href")
+    href = F.col("href")
     first = (
         page_links(registries)
-        .filter(name.endswith(".csv") & ~name.contains("metadados"))
+        .filter(href.rlike(r"(?i)\.csv\z") & ~href.rlike("(?i)metadados"))
         .groupBy("url")
         .agg(F.min_by(F.struct("href", "abs_url"), "pos").alias("link"))
     )
@@ -131,7 +131,7 @@ def _years(links: DataFrame) -> DataFrame:
 
 
 def _archives_of(years: DataFrame, links: DataFrame, zips: DataFrame) -> DataFrame:
-    """Follow each year to the ZIPs among its page's ``links``, and to the ``zips`` of its folders."""
+    """Follow each year to the ZIPs among its page's ``links`` and its folders' ``zips``."""
     entry = F.col("entry")
     entries = links.select(
         F.col("url").alias("year_url"),
@@ -145,8 +145,8 @@ def _archives_of(years: DataFrame, links: DataFrame, zips: DataFrame) -> DataFra
         F.col("pos").alias("zip_pos"),
         F.col("abs_url").alias("zip_url"),
     )
-    is_folder = entry.endswith("/")
-    name = F.when(is_folder, F.replace(entry, F.lit("/"))).otherwise(F.substring_index(entry, ".", 1))
+    is_folder, stem = entry.endswith("/"), F.substring_index(entry, ".", 1)
+    name = F.when(is_folder, F.replace(entry, F.lit("/"))).otherwise(stem)
     return (
         years.withColumn("year_url", _year_url())
         .join(entries, "year_url")

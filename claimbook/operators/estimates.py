@@ -10,6 +10,7 @@ from claimbook.operators.joins import lookup
 from claimbook.schemas import MONEY, NOT_DETERMINED
 from claimbook.storage import checkpointed
 
+SKETCH_BITS = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Below this, an amount has at most 15 digits and comes back unchanged from a double.
@@ -17,19 +18,20 @@ _EXACT_AS_DOUBLE = 1e9
 _LOT_BITS = 16
 
 
-def company_sketches(consolidated: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Summarise the companies of each state and year as a HyperLogLog ``sketch``.
+def company_sketches(consolidated: DataFrame, precision_bits: int = SKETCH_BITS) -> DataFrame:
+    """Summarise the companies of each state and year as a theta ``sketch``.
 
-    With 14 bits, a sketch takes at most 16 KiB and has a standard error of 0.8%.
+    It keeps the smallest hashes of the keys, so neither repeats nor the order of rows affect it.
+    With 14 bits it takes at most 128 KiB, and its standard error is 0.8%.
     """
     known = consolidated.dropna(subset=["reg_ans", "ano"]).filter(F.col("uf") != NOT_DETERMINED)
-    sketch = F.hll_sketch_agg("reg_ans", precision_bits)
+    sketch = F.theta_sketch_agg("reg_ans", precision_bits)
     return known.groupBy("uf", "ano").agg(sketch.alias("sketch"))
 
 
-def estimate_companies(sketches: DataFrame) -> DataFrame:
+def estimate_companies(sketches: DataFrame, precision_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimate distinct companies per state and year; null in either column means all of them."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", precision_bits))
     return sketches.cube("uf", "ano").agg(estimate.alias("n_companies"))
 
 
@@ -59,14 +61,13 @@ def expense_quantiles(consolidated: DataFrame, rank_error: float = 0.0005) -> Da
 def frequent_descriptions(
     ledger: DataFrame, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """Find the wordings on at least ``min_share`` of the rows, in one pass and without a shuffle
-    of the wordings themselves.
+    """Find the wordings on at least ``min_share`` of the rows, shuffling only sketches.
 
     Counts are off by less than ``tolerance`` of all rows, and no wording appears whose share falls
     short by more than that.
     """
     description = F.col("descricao")
-    # The sketch's error stays below 3.5 rows per tracked item, which leaves half the tolerance.
+    # A sketch of m items errs by less than 3.5 / m of all rows; here, by half the tolerance.
     n_reported, n_tracked = ceil(1 / (min_share - tolerance)), ceil(7 / tolerance)
     top = F.call_function("approx_top_k", F.col("wording"), F.lit(n_reported), F.lit(n_tracked))
     return (
@@ -83,7 +84,7 @@ def audit_sample(consolidated: DataFrame, one_in: int = 100, seed: int = 0) -> D
     """Draw exactly one row in ``one_in``, rounded up, from every state and quarter.
 
     Every row holds a ticket, a hash of its ``line_no``, and the lowest tickets win, so the sample
-    doesn't depend on how the rows are stored. ``weight`` is the number of rows that each stands for.
+    doesn't depend on how the rows are stored. Each drawn row stands for ``weight`` rows.
 
     No stratum is sorted. Tickets are counted by lot, a narrow range of their values, and only the
     rows of the winning lots are ranked, each within its lot.

@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     folder = work_folder(edges.sparkSession, "components")
-    downward = edges.select(F.greatest(node, parent).alias("node"), F.least(node, parent).alias("parent"))
+    downward = edges.select(F.greatest(node, parent), F.least(node, parent)).toDF("node", "parent")
     for step in itertools.count():
         unique = downward.filter(node != parent).distinct()
         stored = save_table(unique, posixpath.join(folder, f"step-{step}"))

@@ -42,7 +42,9 @@ class LookupTable:
         return salted_join(facts, self.rows, self.keys, how, rows_per_task)
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``facts`` to a ``table`` with one or a few rows per key; see :class:`LookupTable`."""
     return LookupTable(table, keys).attach_to(facts, how)
 

@@ -26,10 +26,12 @@ _COMPANIES_PER_TILE = 1000
 
 def repair_company_names(consolidated: DataFrame) -> DataFrame:
     """Restore each distinct name that was garbled by reading UTF-8 as Latin-1, once or more."""
-    names = consolidated.dropna(subset="razao_social").groupBy("razao_social")
-    repair = repair_garbled(F.col("razao_social")).alias("repair")
-    return names.agg(F.count("*").alias("n_rows")).select("*", repair).select(
-        "razao_social", "repair.*", "n_rows"
+    return (
+        consolidated.dropna(subset="razao_social")
+        .groupBy("razao_social")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("repair", repair_garbled(F.col("razao_social")))
+        .select("razao_social", "repair.*", "n_rows")
     )
 
 
@@ -94,8 +96,9 @@ def _buckets(profiles: DataFrame, threshold: Fraction, bucket_size: int) -> Data
         tiles = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_size).alias("n_tiles"))
         crowded = LookupTable(tiles.filter(F.col("n_tiles") > 1), ["bucket"])
         # A very short name may have no further trigram to share, so it also stays where it is.
-        stays = F.col("n_tiles").isNull() | (min_shared <= depth) | F.lit(depth == _MAX_BUCKET_DEPTH)
-        settled.append(crowded.attach_to(entries.drop("trigrams"), "left").filter(stays))
+        stays = F.col("n_tiles").isNull() | (min_shared <= depth)
+        placed = crowded.attach_to(entries.drop("trigrams"), "left")
+        settled.append(placed if depth == _MAX_BUCKET_DEPTH else placed.filter(stays))
         if crowded.n_rows == 0:
             break
         crowded_entries = crowded.attach_to(entries, "left_semi")

@@ -15,7 +15,7 @@ CLAIM_IDENTITY = ("reg_ans", "trimestre", "cd_conta_contabil", "descricao", "val
 
 
 def validation_report(consolidated: DataFrame) -> DataFrame:
-    """Count rows and companies per tax-ID status. A company's tax ID is judged once, not per row."""
+    """Count rows and companies per tax-ID status. Each company's tax ID is checked just once."""
     uses = consolidated.groupBy("reg_ans", "cnpj").agg(F.count("*").alias("n_rows"))
     return (
         validate_tax_ids(uses)

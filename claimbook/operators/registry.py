@@ -10,6 +10,7 @@ from claimbook.functions.text import null_if_marker
 from claimbook.operators.joins import lookup
 from claimbook.operators.ledger import markers_to_null, normalize_keys
 from claimbook.schemas import COMPANY_ATTRIBUTES
+from claimbook.storage import checkpointed
 
 
 def clean_tax_ids(df: DataFrame, column: str = "cnpj") -> DataFrame:
@@ -51,21 +52,26 @@ def registry_conflicts(lines: DataFrame) -> DataFrame:
     """
     attributes = F.struct(*COMPANY_ATTRIBUTES)
     all_equal = F.min(attributes) == F.max(attributes)
-    repeated = (
+    companies = checkpointed(
         clean_registry(lines)
         .groupBy("reg_ans")
         .agg(
+            F.max_by(attributes, "line_no").alias("last"),
             F.when(all_equal, "repeated_key").otherwise("conflicting_key").alias("problem"),
             F.count("*").alias("n_involved"),
         )
-        .filter(F.col("n_involved") > 1)
     )
-    companies = dedupe_registry(lines)
-    with_tax_id = companies.filter(F.col("cnpj").rlike(r"^[0-9]{14}\z"))
-    with_name = companies.dropna(subset=["razao_social", "uf"])
-    shared_tax_ids = _sharing(with_tax_id, ["cnpj"], "shared_tax_id")
-    shared_names = _sharing(with_name, ["razao_social", "uf"], "shared_name")
-    return repeated.unionByName(shared_tax_ids).unionByName(shared_names)
+    tax_id, name, state = (F.col("last")[column] for column in ("cnpj", "razao_social", "uf"))
+    shareable = [
+        F.when(tax_id.rlike(r"^[0-9]{14}\z"), F.array(tax_id)).alias("shared_tax_id"),
+        F.when(name.isNotNull() & state.isNotNull(), F.array(name, state)).alias("shared_name"),
+    ]
+    traits = companies.select("reg_ans", *shareable).unpivot("reg_ans", None, "problem", "trait")
+    traits = traits.dropna().withColumn("trait", F.to_json("trait"))
+    counts = traits.groupBy("problem", "trait").agg(F.count("*").alias("n_involved"))
+    several = F.col("n_involved") > 1
+    sharing = lookup(traits, counts.filter(several), ["problem", "trait"])
+    return companies.filter(several).drop("last").unionByName(sharing.drop("trait"))
 
 
 def registry_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -102,12 +108,6 @@ def merge_companies(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.select("reg_ans", "current.*", outcome.alias("outcome"))
 
 
-def _sharing(companies: DataFrame, columns: Sequence[str], problem: str) -> DataFrame:
-    counts = companies.groupBy(*columns).agg(F.count("*").alias("n_involved"))
-    involved = lookup(companies, counts.filter(F.col("n_involved") > 1), columns)
-    return involved.select("reg_ans", F.lit(problem).alias("problem"), "n_involved")
-
-
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pair each key's attributes as the structs ``before`` and ``after``, null where absent."""
     attributes = F.struct(*COMPANY_ATTRIBUTES)

@@ -46,7 +46,7 @@ def as_doubles(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def format_currency(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add a text such as ``R$ 1,234.50`` under each key of ``columns``, from the column it names."""
+    """Add a text such as ``R$ 1,234.50`` under each key of ``columns``, from its source column."""
     return df.withColumns({text: currency_text(F.col(source)) for text, source in columns.items()})
 
 

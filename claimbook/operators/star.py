@@ -83,7 +83,7 @@ def numbered_facts(claims: DataFrame) -> DataFrame:
 
 
 def company_dimension(consolidated: DataFrame, order: Sequence[str] = ("line_no",)) -> DataFrame:
-    """Return one row per key, null included, with the attributes of its first claim in ``order``."""
+    """Give each key, null included, the attributes of its first claim in ``order``."""
     rows = consolidated.select(*COMPANY_COLUMNS, *order)
     return first_per_key(rows, ["reg_ans"], order).drop(*order)
 

@@ -32,7 +32,7 @@ def company_state_stats(consolidated: DataFrame) -> DataFrame:
 
 
 def merge_stats(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's statistics to stored ones; ``outcome`` is ``added``, ``updated`` or ``kept``."""
+    """Add a batch's statistics to stored ones; ``outcome`` is added, updated or kept."""
     old, new = (
         side.select(*SUMMARY_KEYS, "moments", F.lit(outcome).alias("outcome"))
         for side, outcome in ((stored, "kept"), (batch, "added"))
@@ -89,7 +89,7 @@ def ranked_spenders(consolidated: DataFrame, n_headline: int = 5) -> DataFrame:
 
 
 def expense_outliers(consolidated: DataFrame, n_deviations: float = 3) -> DataFrame:
-    """Return the claims strictly more than ``n_deviations`` from the mean of their name and state."""
+    """Return the claims more than ``n_deviations`` from the mean of their name and state."""
     amount, moments = F.col("valor_despesa"), F.col("moments")
     bands = (
         company_state_stats(consolidated.filter(amount.isNotNull()))

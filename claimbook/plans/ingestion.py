@@ -79,9 +79,11 @@ def resume_consolidation(
     """The claims stored per folder by two runs, the second taking only what has landed since."""
     files = read_table(spark, data_dir, "raw_archives")
     store = ClaimStore(spark, work_folder(spark, "claim-store"))
-    store.update(files.filter(F.col("landed_at") < F.lit(first_run_on).cast("timestamp_ntz")), run=1)
+    landed_early = F.col("landed_at") < F.lit(first_run_on).cast("timestamp_ntz")
+    store.update(files.filter(landed_early), run=1)
     store.update(files, run=2)
-    totals = store.claims().groupBy("folder", "path", "loaded_in").agg(
+    claims = store.claims()
+    totals = claims.groupBy("folder", "path", "loaded_in").agg(
         F.count("*").alias("n_rows"), F.sum("valor_despesa").cast("double").alias("total")
     )
     return totals.select("folder", "path", "n_rows", "total", "loaded_in")

@@ -12,11 +12,13 @@ from claimbook.operators.registry import dedupe_registry
 from claimbook.operators.reports import quarter_totals
 from claimbook.operators.star import expense_fact
 from claimbook.operators.trends import calendar_totals
+from claimbook.schemas import COMPANY_COLUMNS
 from claimbook.sources.files import write_files
 from claimbook.sources.tables import read_table
 from claimbook.storage import work_folder
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
+_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def sql_value(text: str) -> str:
@@ -43,7 +45,7 @@ def sql_amount(text: str) -> str:
     bare = sql_strip(text)
     number = f"""CASE WHEN regexp_full_match({bare}, '[0-9.-]*') THEN {bare}
         ELSE replace(replace({bare}, '.', ''), ',', '.') END"""
-    return f"""CASE WHEN regexp_full_match({number}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    return f"""CASE WHEN regexp_full_match({number}, '{_NUMBER}')
         THEN TRY_CAST({number} AS DECIMAL(24, 6)) END"""
 
 
@@ -56,7 +58,7 @@ def sql_tax_status(tax_id: str) -> str:
     digits = f"regexp_replace({tax_id}, '[^0-9]', '', 'g')"
 
     def holds(weights: tuple[int, ...]) -> str:
-        terms = (f"{w} * TRY_CAST(substr({digits}, {i}, 1) AS INT)" for i, w in enumerate(weights, 1))
+        terms = (f"{w} * TRY_CAST({digits}[{i}] AS INT)" for i, w in enumerate(weights, 1))
         expected = f"substr('00987654321', 1 + ({' + '.join(terms)}) % 11, 1)"
         return f"substr({digits}, {len(weights) + 1}, 1) = {expected}"
 
@@ -135,8 +137,7 @@ COMPANIES_CTE = f"""registry AS (
     SELECT * REPLACE (
         ltrim({sql_strip("reg_ans")}, '0') AS reg_ans,
         coalesce(nullif(regexp_replace(cnpj, '[^0-9]', '', 'g'), ''), {sql_strip("cnpj")}) AS cnpj)
-    FROM (SELECT {sql_values("reg_ans", "cnpj", "razao_social", "uf", "modalidade")}, line_no
-        FROM registry_rows)),
+    FROM (SELECT {sql_values(*COMPANY_COLUMNS)}, line_no FROM registry_rows)),
 companies AS (
     SELECT *, count(*) OVER (PARTITION BY reg_ans) AS n_lines
     FROM registry WHERE reg_ans IS NOT NULL
@@ -149,8 +150,7 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGED_CTE = f"""staged AS (
-    SELECT * REPLACE (
-        {sql_values("reg_ans", "cnpj", "razao_social", "uf", "modalidade", "trimestre", "descricao")})
+    SELECT * REPLACE ({sql_values(*COMPANY_COLUMNS, "trimestre", "descricao")})
     FROM staged_claims)"""
 
 

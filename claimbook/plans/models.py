@@ -15,6 +15,7 @@ from claimbook.models import (
 )
 from claimbook.plans import inputs
 from claimbook.sources.tables import read_table
+from claimbook.storage import save_table, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,7 @@ def classify_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row scored as claim expense or not, by a model trained on ``claim_labels``."""
     ledger = read_table(spark, data_dir, "ledger_rows")
     scored = claim_classifier.classify_claims(ledger, read_table(spark, data_dir, "claim_labels"))
+    scored = save_table(scored, work_folder(spark, "claim-scores"))
     log.info("Held-out accuracy: %s", claim_classifier.held_out_accuracy(scored).first())
     return scored
 

@@ -24,7 +24,8 @@ def stream_archives(spark: SparkSession, data_dir: str, n_batches: int = 3) -> D
 
 def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated table, appended to as ledger rows arrive."""
-    ledger, companies = replay_table(spark, data_dir, "ledger_rows"), inputs.companies(spark, data_dir)
+    ledger = replay_table(spark, data_dir, "ledger_rows")
+    companies = inputs.companies(spark, data_dir)
     return claims.consolidated_claims(ledger, companies, work_folder(spark, "claims")).catch_up()
 
 
@@ -69,7 +70,8 @@ FROM facts GROUP BY ALL
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by state, kept current as ledger rows arrive."""
-    ledger, companies = replay_table(spark, data_dir, "ledger_rows"), inputs.companies(spark, data_dir)
+    ledger = replay_table(spark, data_dir, "ledger_rows")
+    companies = inputs.companies(spark, data_dir)
     return totals.state_report(ledger, companies, work_folder(spark, "state-report")).catch_up()
 
 

@@ -84,7 +84,8 @@ FROM facts
 def fact_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims restated with the dimension's one set of attributes per company."""
     claims = inputs.staged(spark, data_dir)
-    return star.fact_with_company(claims.select(*schemas.FACT_COLUMNS), star.company_dimension(claims))
+    facts = claims.select(*schemas.FACT_COLUMNS)
+    return star.fact_with_company(facts, star.company_dimension(claims))
 
 
 FACT_WITH_COMPANY_SQL = f"""
@@ -108,7 +109,8 @@ UNION ALL SELECT reg_ans, trimestre, ano, valor_despesa, descricao FROM facts
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, keys and money of the three warehouse tables, loaded from the CSV hand-overs."""
-    consolidated_csv, summary_csv = work_folder(spark, "consolidated"), work_folder(spark, "summary")
+    consolidated_csv = work_folder(spark, "consolidated")
+    summary_csv = work_folder(spark, "summary")
     in_file_order = read_table(spark, data_dir, "staged_claims").orderBy("line_no")
     csv_export(star.consolidated_columns(in_file_order), consolidated_csv)
     summarize_expenses(spark, consolidated_csv, summary_csv)

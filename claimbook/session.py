@@ -4,9 +4,12 @@ No result depends on these settings; the jobs also run in a session made elsewhe
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import SparkSession
 
+_FILE_BYTES_PER_TASK = 32 << 20
+
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -48,7 +51,6 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
-def task_count(spark: SparkSession) -> int:
-    """Return the number of tasks for work whose size Spark can't see, such as unpacking files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Return the number of tasks for work on files, whose size Spark can't see for itself."""
+    return max(spark.sparkContext.defaultParallelism, ceil(n_bytes / _FILE_BYTES_PER_TASK))

@@ -41,9 +41,8 @@ def staged_scan(spark: SparkSession, path: str, schema: str, in_order: bool = Fa
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"Hand-over not found: {path}. Run the stage that writes it first.")
     fields = StructType.fromDDL(schema).fields
-    texts = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(
-        path, schema=", ".join(f"{field.name} string" for field in fields)
-    )
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    texts = reader.csv(path, schema=", ".join(f"{field.name} string" for field in fields))
     columns = [_typed(field).alias(field.name) for field in fields]
     if in_order:
         # Shorter names come first, so that part-100000 follows part-99999.

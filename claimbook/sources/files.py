@@ -62,8 +62,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def write_files(files: DataFrame, root: str) -> str:
     """Write each ``content`` of a table of files to ``<root>/<path>``, and return ``root``."""
-    spark = files.sparkSession
-    root = storage.qualified(spark, root)
+    root = storage.qualified(files.sparkSession, root)
     file_system, folder = _locate(root)
     file_system.create_dir(folder)
 
@@ -74,8 +73,8 @@ def write_files(files: DataFrame, root: str) -> str:
                     target.write(file["content"])
             yield batch.select(["path"])
 
-    spread = files.select("path", "content").repartition(task_count(spark), "path")
-    spread.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    written = files.select("path", "content").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()
     return root
 
 

@@ -99,29 +99,32 @@ def unpack_members(archives: DataFrame, root: str) -> DataFrame:
     The files are written as the result is computed. Other rows are as in :func:`zipped_blocks`.
     """
     spark = archives.sparkSession
+    if "content" not in archives.columns:
+        (n_bytes,) = archives.agg(F.sum("n_bytes")).first()
+        archives = archives.repartition(task_count(spark, n_bytes or 0), "path")
     copy = partial(_copy_member, root=storage.qualified(spark, root))
-    spread = archives.repartition(task_count(spark), "path")
-    return _map_files(spread, partial(_read_archive, read_member=copy), _MEMBERS)
+    return _map_files(archives, partial(_read_archive, read_member=copy), _MEMBERS)
 
 
 def _spread_blocks(files: DataFrame, read: FileReader) -> DataFrame:
     """Read files into blocks, and deal out the blocks of large files to the whole cluster.
 
     Only one task can inflate a member, but it need not parse it too. Listed files that are known
-    to be small skip the shuffle.
+    to be small skip that shuffle.
     """
-    n_tasks = task_count(files.sparkSession)
-
-    def dealt_out(part: DataFrame) -> DataFrame:
-        blocks = _map_files(part, read, _BLOCKS)
-        return blocks.repartition(n_tasks, "path", "member", "records_before")
-
+    spark, block = files.sparkSession, ("path", "member", "records_before")
     if "content" in files.columns:
-        return dealt_out(files)
-    spread = files.repartition(n_tasks, "path")
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return _map_files(files, read, _BLOCKS).repartition(n_partitions, *block)
+
     is_large = F.col("n_bytes") > LARGE_FILE_BYTES
-    small = _map_files(spread.filter(~is_large), read, _BLOCKS)
-    return small.unionByName(dealt_out(spread.filter(is_large)))
+    sizes = dict(files.groupBy(is_large).sum("n_bytes").collect())
+    n_small, n_large = (task_count(spark, sizes.get(large, 0)) for large in (False, True))
+    blocks = _map_files(files.filter(~is_large).repartition(n_small, "path"), read, _BLOCKS)
+    if True not in sizes:
+        return blocks
+    large = _map_files(files.filter(is_large).repartition(n_large, "path"), read, _BLOCKS)
+    return blocks.unionByName(large.repartition(n_large, *block))
 
 
 def _map_files(files: DataFrame, read: FileReader, schema: pa.Schema) -> DataFrame:

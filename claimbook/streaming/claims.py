@@ -20,7 +20,8 @@ def archive_claims(files: DataFrame, folder: str) -> StreamJob:
     Maintains ``claims``, and ``problems`` with the damaged archives and unusable members. Both are
     parts of one stored extract, so they can't get out of step.
     """
-    extracts = VersionedTable(files.sparkSession, posixpath.join(folder, "extracts"), ingestion.EXTRACT)
+    spark = files.sparkSession
+    extracts = VersionedTable(spark, posixpath.join(folder, "extracts"), ingestion.EXTRACT)
 
     def write_batch(archives: DataFrame, batch_id: int) -> None:
         extracts.commit(ingestion.ledger_extract(ledger_records(archives)), batch_id)
@@ -72,8 +73,8 @@ def distinct_claims(ledger: DataFrame, folder: str) -> StreamJob:
 
     The state holds a 32-byte digest per claim, whatever the length of its description.
     """
-    identities = ledger_claims(ledger).select(*CLAIM_IDENTITY)
+    spark, identities = ledger.sparkSession, ledger_claims(ledger).select(*CLAIM_IDENTITY)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*CLAIM_IDENTITY)), 256))
     first_seen = identities.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    claims = VersionedTable(ledger.sparkSession, posixpath.join(folder, "claims"), identities.schema)
+    claims = VersionedTable(spark, posixpath.join(folder, "claims"), identities.schema)
     return StreamJob(first_seen, folder, claims.commit, claims=claims.read)

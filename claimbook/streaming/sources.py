@@ -49,5 +49,6 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     folder = posixpath.join(data_dir, f"{table}.parquet")
     if len(rows.inputFiles()) < max(n_batches, 2):
         folder = storage.work_folder(spark, f"{table}-replay")
-        rows = storage.save_table(rows.repartition(n_batches * task_count(spark), rows[0]), folder)
+        pieces = rows.repartition(n_batches * task_count(spark), rows.columns[0])
+        rows = storage.save_table(pieces, folder)
     return row_stream(spark, folder, table, max(1, ceil(len(rows.inputFiles()) / n_batches)))

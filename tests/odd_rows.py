@@ -17,6 +17,7 @@ AMOUNTS = (
     None, "", "nan", " ", "0", "-0,0000005", "1.234", "1.234,5", "1,234.56", "+1.5", ",5", "5.",
     "1e3", "1.234.567", "100-", "R$ 5", "\xa012,5\n", "١٢", "1e18", "1000", "-2.000,00",
 )
+BALANCES = (None, *map(Decimal, ("0", "-5", "0.005", "0.015", "1000", "1000.000001", "7654321.5")))
 DESCRIPTIONS = (
     None, "", "NULL", " ", "Eventos", " eventos\t", "SINISTRALIDADE", "Convento", "ſinistro",
     'sinistro; "a"\r\nb\\', "Receita  de\xa0prêmios", "evento " * 2000,
@@ -57,8 +58,12 @@ ARCHIVES = {
     "loose.zip": SOUND,
 }
 REGISTRY_FILES = {
-    "z/late.csv": b"NOME_FANTASIA;RAZAO_SOCIAL;SG_UF;REGISTRO_CNPJ\nB;A;SP;0901\n;;;902\nC;D;E;F;G\n",
-    "_early.csv": b"DATA_REGISTRO;REGISTRO;CNPJ;NOME;UF\n1;901; ISENTO ;SA\xdaDE;SP\n1;000\n1;;2;X\n",
+    "z/late.csv": (
+        b"NOME_FANTASIA;RAZAO_SOCIAL;SG_UF;REGISTRO_CNPJ\nB;A;SP;0901\n;;;902\nC;D;E;F;G\n"
+    ),
+    "_early.csv": (
+        b"DATA_REGISTRO;REGISTRO;CNPJ;NOME;UF\n1;901; ISENTO ;SA\xdaDE;SP\n1;000\n1;;2;X\n"
+    ),
     "accent.csv": "REGISTRO;CNPJ;RAZÃO\n903;1;X\n".encode(),
     "marks.csv": b"\xef\xbb\xbf\xef\xbb\xbfUF;REGISTRO;CNPJ;NOME\nSP;904;1;\xf0\x9f\x98\x80\n",
     "mark_in_latin.csv": b"\xef\xbb\xbfA\xed\xa0\x80",
@@ -84,7 +89,6 @@ PAGES = {
 def for_table(name, columns):
     """Return the odd rows of a table as dictionaries."""
     pick, ids = random.Random(name).choice, range(FIRST_ID, FIRST_ID + 600)
-    amounts = (None, *map(Decimal, ("0", "-5", "0.005", "0.015", "1000", "1000.000001", "7654321.5")))
 
     def company():
         return pick(KEYS), pick(TAX_IDS), pick(NAMES), pick(STATES), pick(TYPES)
@@ -93,7 +97,7 @@ def for_table(name, columns):
         return map(pick, (FOLDERS, TIMES, KEYS, CODES, DESCRIPTIONS, AMOUNTS, AMOUNTS))
 
     def claim():
-        return pick(LABELS), pick((None, 2022, 2023)), pick(amounts), pick(DESCRIPTIONS)
+        return pick(LABELS), pick((None, 2022, 2023)), pick(BALANCES), pick(DESCRIPTIONS)
 
     rows = {
         "ledger_rows": ((row_id, *ledger_row()) for row_id in (-1, *ids)),

@@ -88,8 +88,8 @@ def csv_file(content):
 
 
 def archives(files):
-    shaped = (file for file in files if file["path"].count("/") == 1)
-    return {file["path"]: file["content"] for file in shaped if file["path"].lower().endswith(".zip")}
+    contents = {file["path"]: file["content"] for file in files if file["path"].count("/") == 1}
+    return {path: content for path, content in contents.items() if path.lower().endswith(".zip")}
 
 
 def chosen_archives(files):

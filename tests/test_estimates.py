@@ -36,12 +36,14 @@ def test_company_estimates_are_close_in_every_combination(spark, data_dir, table
         assert estimate == pytest.approx(len(companies[state, year]), rel=0.05, abs=2)
 
 
-def test_sketches_stay_small_for_many_companies(spark):
+def test_sketches_of_many_companies_are_bounded_and_ignore_repeats_and_order(spark):
     claims = spark.range(400_000).selectExpr("string(id % 200001) reg_ans", "'SP' uf", "id % 2 ano")
     sketches = estimates.company_sketches(claims)
-    assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
+    assert sketches.agg(F.max(F.length("sketch"))).first()[0] <= 128 * 1024
     overall = estimates.estimate_companies(sketches).filter("uf IS NULL AND ano IS NULL").first()
     assert overall.n_companies == pytest.approx(200_001, rel=0.05)
+    repeated = estimates.company_sketches(claims.union(claims).repartition(7))
+    assert_same_rows(estimates.estimate_companies(repeated), estimates.estimate_companies(sketches))
 
 
 def test_quantiles_are_amounts_of_about_the_right_rank(spark, data_dir, tables):
@@ -92,7 +94,7 @@ def test_audit_sample_has_exact_sizes_and_no_bias(spark, data_dir, tables):
     assert mean(places) == pytest.approx(0.5, abs=2 / sqrt(len(sample)))
 
 
-def test_audit_sample_takes_the_lowest_tickets_however_rows_are_stored(spark, data_dir, as_at_scale):
+def test_the_lowest_tickets_win_however_rows_are_stored(spark, data_dir, as_at_scale):
     claims = inputs.staged(spark, data_dir)
     lowest = claims.selectExpr(
         "line_no",

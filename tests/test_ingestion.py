@@ -19,7 +19,8 @@ def chosen(tables):
 
 @pytest.fixture(scope="module")
 def published(tables):
-    return plain.companies(record[2:] for record in plain.registry_records(tables["registry_files"]))
+    records = plain.registry_records(tables["registry_files"])
+    return plain.companies(record[2:] for record in records)
 
 
 def test_decode_files(spark, data_dir, tables):
@@ -49,8 +50,9 @@ def test_load_registry(spark, data_dir, published):
 def test_registry_changes(spark, data_dir, tables, published):
     lines = sorted(tables["registry_rows"], key=lambda line: line["line_no"])
     earlier = plain.companies([line[column] for column in COMPANY_COLUMNS] for line in lines)
-    expected = [(key, "added", None, None, published[key][1]) for key in published.keys() - earlier]
-    expected += [(key, "removed", None, earlier[key][1], None) for key in earlier.keys() - published]
+    added, removed = published.keys() - earlier, earlier.keys() - published
+    expected = [(key, "added", None, None, published[key][1]) for key in added]
+    expected += [(key, "removed", None, earlier[key][1], None) for key in removed]
     for key in earlier.keys() & published.keys():
         old, new = earlier[key], published[key]
         fields = [c for c, a, b in zip(COMPANY_ATTRIBUTES, old, new, strict=True) if a != b]
@@ -85,8 +87,9 @@ def test_ledger_header_drift(spark, data_dir, chosen):
         for data in (plain.members(content) or {}).values():
             names = tuple(plain.csv_file(data)[0])
             paths[plain.period(path)[0], names, plain.decoded(data)[0]].append(path)
+    required = set(plain.LEDGER_HEADERS)
     expected = [
-        (label, ";".join(names), encoding, len(found), min(found), {*names} >= {*plain.LEDGER_HEADERS})
+        (label, ";".join(names), encoding, len(found), min(found), required <= set(names))
         for (label, names, encoding), found in paths.items()
     ]
     assert_same_rows(ingestion.ledger_header_drift(spark, data_dir), expected)

@@ -121,7 +121,8 @@ def test_claim_store_survives_a_stop_and_opens_no_archive_twice(spark, tmp_path)
 def test_handover_keeps_awkward_texts_and_extreme_amounts(spark, tmp_path):
     texts = ["a\r\nb", "\r", "\n", " x ", "\\", 'a\\"b', '"', '";"', "#x", "\0a", "007", "😀" * 9000]
     amounts = [Decimal("0.000001"), Decimal("-999999999999999999.999999"), Decimal(0), None] * 3
-    schema, rows = "a string, amount decimal(24,6), z string", [*zip(texts, amounts, texts, strict=True)]
+    schema = "a string, amount decimal(24,6), z string"
+    rows = [*zip(texts, amounts, texts, strict=True)]
     csv_export(frame(spark, schema, [*rows, (None, None, None), ("N/A", None, "")]), str(tmp_path))
     assert_same_rows(staged_scan(spark, str(tmp_path), schema), rows + [(None, None, None)] * 2)
     assert ";0.000001;" in csv_text(tmp_path) and ";0.000000;" in csv_text(tmp_path)
@@ -129,9 +130,9 @@ def test_handover_keeps_awkward_texts_and_extreme_amounts(spark, tmp_path):
 
 @pytest.mark.parametrize("content", [b"AMOUNT;ANO\n1;2\n", b"ANO;AMOUNT\n2025;1,5\n"])
 def test_a_wrong_handover_stops_the_job(spark, tmp_path, content):
-    handover = staged_scan(spark, write_tree(tmp_path, {"a.csv": content}), "ano int, amount double")
+    folder = write_tree(tmp_path, {"a.csv": content})
     with pytest.raises(Exception, match="header does not conform|Unreadable AMOUNT"):
-        handover.collect()
+        staged_scan(spark, folder, "ano int, amount double").collect()
 
 
 @pytest.mark.parametrize("write", [csv_export, save_table])
@@ -155,7 +156,8 @@ def test_summary_files_are_in_order_of_the_unrounded_total(spark, tmp_path, as_a
     summary.summarize_expenses(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     lines = csv_text(tmp_path / "out").splitlines()[1:]
     assert [line[0] for line in lines] == [*totals]
-    assert lines[0] == "E;SP;123456789012.50;123456789012.50;0.00;1" and lines[4] == "F;SP;0.00;;0.00;0"
+    assert lines[0] == "E;SP;123456789012.50;123456789012.50;0.00;1"
+    assert lines[4] == "F;SP;0.00;;0.00;0"
 
 
 def test_a_summary_batch_counts_once_even_after_a_stop(spark, tmp_path):
@@ -169,13 +171,15 @@ def test_a_summary_batch_counts_once_even_after_a_stop(spark, tmp_path):
     assert store.summary().collect() == [("ALFA", "SP", 4.0, 2.0, 1.41, 2, "updated")]
 
 
-def test_warehouse_load_replaces_only_the_tables_of_its_inputs(spark, tmp_path, database, configure):
+def test_a_load_replaces_only_the_tables_of_its_inputs(spark, tmp_path, database, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     header = ";".join(schemas.CONSOLIDATED_COLUMNS).upper()
     handovers = {
         "old/a.csv": f"{header}\n9;;OLD;SP;;4T2019;2019;5;x\n",
         "new/part-100000.csv": f"{header}\n01;3;THIRD;SP;;1T2025;2025;1;x\n",
-        "new/part-99999.csv": f"{header}\r\n01;007;N/A;SP;;N/A;avulso;2;x\r\n01;2;B;;;1T2025;2025;4;x\r\n",
+        "new/part-99999.csv": (
+            f"{header}\r\n01;007;N/A;SP;;N/A;avulso;2;x\r\n01;2;B;;;1T2025;2025;4;x\r\n"
+        ),
         "summary.csv": small_market.SUMMARY_CSV,
     }
     write_tree(tmp_path, {path: text.encode() for path, text in handovers.items()})
@@ -186,15 +190,20 @@ def test_warehouse_load_replaces_only_the_tables_of_its_inputs(spark, tmp_path,
     assert warehouse.read(COMPANIES).collect() == [("01", "007", None, "SP", None)]
     assert_same_rows(
         jobs.table_totals(warehouse),
-        [("operadoras", 1, 1, None), ("despesas", 3, 1, 7.0), ("despesas_agregadas", 4, 4, 22250.0)],
+        [
+            ("operadoras", 1, 1, None),
+            ("despesas", 3, 1, 7.0),
+            ("despesas_agregadas", 4, 4, 22250.0),
+        ],
     )
 
 
 def test_growth_report_reads_only_its_two_quarters(spark, tmp_path, database, capsys):
     warehouse = Warehouse(spark, database, f"{tmp_path}/it's here")
     warehouse.create_tables()
-    plan = plan_of(top_growth(quarter_totals(warehouse.read(FACTS)), warehouse.read(COMPANIES)), capsys)
-    assert any("PartitionFilters" in line and "IN (1T2025,3T2025)" in line for line in plan.split("\n"))
+    report = top_growth(quarter_totals(warehouse.read(FACTS)), warehouse.read(COMPANIES))
+    plan = plan_of(report, capsys).splitlines()
+    assert any("PartitionFilters" in line and "IN (1T2025,3T2025)" in line for line in plan)
 
 
 def test_replacing_quarters_is_repeatable_and_leaves_other_files_alone(spark, tmp_path):
@@ -217,7 +226,8 @@ def test_replacing_quarters_is_repeatable_and_leaves_other_files_alone(spark, tm
 
 def test_a_stopped_merge_leaves_the_old_companies_whole(spark, tmp_path):
     old = frame(spark, schemas.COMPANIES, [("1", "1", "A", "SP", "X"), ("2", "2", "B", "SP", "X")])
-    batch = frame(spark, schemas.COMPANIES, [("2", None, "B", "SP", "X"), ("3", "3", "C", "RJ", "X")])
+    changes = [("2", None, "B", "SP", "X"), ("3", "3", "C", "RJ", "X")]
+    batch = frame(spark, schemas.COMPANIES, changes)
     jobs.upsert_companies(old, str(tmp_path))
     jobs.upsert_companies(batch.withColumn("uf", F.lit("half-written")), str(tmp_path))
     (tmp_path / "table_version=2/_SUCCESS").unlink()
@@ -238,7 +248,8 @@ def test_a_rerun_replaces_both_accepted_and_quarantined_claims(spark, tmp_path):
         jobs.quarantine_invalid_tax_ids(claims, companies, str(tmp_path))
         (folder,) = tmp_path.glob("destination=*")
         assert folder.name == f"destination={destination}"
-        assert spark.read.parquet(str(folder)).select("row_id", "cnpj_status").collect() == [(1, status)]
+        stored = spark.read.parquet(str(folder))
+        assert stored.select("row_id", "cnpj_status").collect() == [(1, status)]
 
 
 def test_keyed_table_merges_across_snapshots_and_ignores_replays(spark, tmp_path):

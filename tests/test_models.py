@@ -119,7 +119,7 @@ def test_classifier_beats_the_keywords_on_held_out_rows(spark, data_dir, tables)
 
 
 def test_classifier_never_learns_from_held_out_rows(spark):
-    ledger = ledger_frame(spark, [{"descricao": text} for text in ["Eventos"] * 5 + ["Receita"] * 5])
+    ledger = ledger_frame(spark, [{"descricao": "Eventos"}] * 5 + [{"descricao": "Receita"}] * 5)
     verdicts = frame(spark, schemas.INPUT_TABLES["claim_labels"], [(5, False), (10, True)])
     scored = claim_classifier.classify_claims(ledger, verdicts)
     assert all(row.predicted == row.keyword_match for row in scored.collect())

@@ -21,8 +21,8 @@ def totals_frame(spark, rows):
     return frame(spark, TOTALS, [(*row, 1) for row in rows])
 
 
-def companies_frame(spark, **columns):
-    rows = [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
+def companies_frame(spark, keys, texts):
+    rows = [{"reg_ans": key, "razao_social": text} for key, text in zip(keys, texts, strict=True)]
     return frame(spark, schemas.COMPANIES, rows)
 
 
@@ -81,11 +81,12 @@ def test_growth_ties_are_those_of_the_rounded_value(spark):
         for label, total in zip(("1T2025", "3T2025"), span, strict=True)
         if total
     ]
-    totals, companies = totals_frame(spark, rows), companies_frame(spark, reg_ans="9", razao_social="N")
+    totals, companies = totals_frame(spark, rows), companies_frame(spark, ["9"], ["N"])
     lines = reports.top_growth(totals, companies).drop("valor_inicial", "valor_final")
     assert lines.collect() == [(1, "10", None, 50.0), (2, "9", "N", 50.0), (3, "8", None, -50.0)]
     backwards = ReportOptions(start="3T2025", end="1T2025", min_base=10, n_rows=1)
-    assert reports.top_growth(totals, companies, backwards).collect() == [(1, "8", None, 1e3, 2e3, 100)]
+    (line,) = reports.top_growth(totals, companies, backwards).collect()
+    assert line == (1, "8", None, 1000.0, 2000.0, 100.0)
 
 
 def test_a_total_equal_to_the_mean_is_not_above_it(spark):
@@ -131,7 +132,7 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch, threshold,
         for (key_a, a), (key_b, b) in itertools.combinations(zip(keys, sets, strict=True), 2)
         if a and b and len(a & b) / len(a | b) >= threshold
     ]
-    companies = companies_frame(spark, reg_ans=keys, razao_social=texts)
+    companies = companies_frame(spark, keys, texts)
     assert_same_rows(names.similar_company_names(companies, threshold, bucket_size), expected)
 
 

@@ -21,7 +21,8 @@ FILES = "path string, content binary"
 def test_files_are_written_and_listed_under_any_name(spark, tmp_path):
     paths = ["top.csv", "_old/.a.zip", "a b/ç%20:[1].gz", "a b/deeper/x"]
     root = files.write_files(frame(spark, FILES, [(p, b"abc") for p in paths]), f"{tmp_path}/z one")
-    assert_same_rows(files.list_files(spark, root).select("path", "n_bytes"), [(p, 3) for p in paths])
+    listed = files.list_files(spark, root)
+    assert_same_rows(listed.select("path", "n_bytes"), [(p, 3) for p in paths])
 
 
 def test_a_path_cannot_leave_its_folder(spark, tmp_path):
@@ -53,7 +54,8 @@ def test_a_large_archive_is_streamed_and_parsed_by_several_tasks(spark, tmp_path
     monkeypatch.setattr(unpacking, "LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(files, "_READ_BUFFER_BYTES", 1000)
     # The one byte that makes the whole file Latin-1 comes last.
-    large = (HEADER + "".join(f'{n};"Eventos\né";{n}\n' for n in range(2000))).encode() + b"1;\xe9;1"
+    lines = "".join(f'{n};"Eventos\né";{n}\n' for n in range(2000))
+    large = (HEADER + lines).encode() + b"1;\xe9;1"
     contents = {
         "2025_1T2025/large.zip": zipped({"a.csv": large, "b.csv": AWKWARD_CSV}),
         "_2T2025/small.zip": SOUND,

@@ -78,13 +78,18 @@ def test_state_report_resumes_and_counts_a_company_once(spark, ledger, tmp_path)
 def test_consolidation_resumes_and_reports_each_batch(spark, ledger, tmp_path):
     companies = frame(spark, schemas.COMPANIES, [COMPANY])
     job = stop_and_resume(lambda: claims.consolidated_claims(ledger, companies, str(tmp_path)))
-    assert_same_rows(job.table().select("row_id", "uf"), [(1, "SP"), (2, "SP"), (3, "ND"), (4, "SP")])
+    states = job.table().select("row_id", "uf")
+    assert_same_rows(states, [(1, "SP"), (2, "SP"), (3, "ND"), (4, "SP")])
     coverage = job.table("coverage").select("batch_id", "unmatched", "total")
     assert_same_rows(coverage, [(0, 0, 1), (1, 1, 2), (2, 0, 1)])
 
 
 def test_a_late_registry_line_never_overwrites_a_newer_one(spark, tmp_path):
-    for line in [(1, "1", "1", "A", "SP", "X"), (9, "01", "N/A", "B", "RJ", "X"), (5, "1", *"CCCC")]:
+    for line in (
+        (1, "1", "1", "A", "SP", "X"),
+        (9, "01", "N/A", "B", "RJ", "X"),
+        (5, "1", "3", "C", "MG", "Y"),
+    ):
         rows = frame(spark, schemas.INPUT_TABLES["registry_rows"], [line])
         rows.write.parquet(f"{tmp_path}/lines", mode="append")
     lines = row_stream(spark, f"{tmp_path}/lines", "registry_rows", files_per_batch=1)
