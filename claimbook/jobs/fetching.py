@@ -65,7 +65,8 @@ def crawl_listings(
         spread = urls.select("url").distinct().repartition(n_connections, "url")
         fetched = spread.mapInArrow(fetch, "url string, content binary, error string")
         html = decode(F.col("content"), encoding_of(F.col("content"))).alias("html")
-        return storage.checkpointed(fetched.select("url", html, "error"))
+        folder = storage.work_folder(starts.sparkSession, "pages")
+        return storage.save_table(fetched.select("url", html, "error"), folder)
 
     roots = pages_at(starts)
     years = pages_at(discovery.year_urls(roots).join(roots, "url", "left_anti"))

@@ -74,7 +74,7 @@ def salted_join(
     # hash of the row, it also spreads identical rows.
     spread = salted(facts, F.spark_partition_id() % n_salts)
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

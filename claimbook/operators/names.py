@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from claimbook.functions.text import repair_garbled, trigrams, wording
 from claimbook.operators.joins import LookupTable, lookup
 from claimbook.operators.ledger import identified
+from claimbook.session import task_count
 from claimbook.storage import checkpointed
 
 # A bucket that is still crowded after this many shared trigrams is spread over several tasks.
 _MAX_BUCKET_DEPTH = 4
-_COMPANIES_PER_TILE = 1000
+_COMPANIES_PER_TILE = 250
 
 
 def repair_company_names(consolidated: DataFrame) -> DataFrame:
@@ -55,16 +56,7 @@ def similar_company_names(
     similar = _verified(candidates.unionByName(equal_names), profiles, exact_threshold)
 
     tile = F.pmod(F.xxhash64("reg_ans"), F.col("n_tiles")).alias("tile")
-    bearers = names.attach_to(named).select("id", tile, "reg_ans")
-    for side in "ab":
-        tiled = similar.withColumn(f"tile_{side}", _each_tile(F.col(f"n_tiles_{side}")))
-        similar = tiled.join(_suffixed(bearers, side), [f"id_{side}", f"tile_{side}"])
-    key_a, key_b = F.col("reg_ans_a"), F.col("reg_ans_b")
-    return similar.filter((F.col("id_a") != F.col("id_b")) | (key_a < key_b)).select(
-        F.least(key_a, key_b).alias("reg_ans_a"),
-        F.greatest(key_a, key_b).alias("reg_ans_b"),
-        "similarity",
-    )
+    return _company_pairs(similar, bearers=names.attach_to(named).select("id", tile, "reg_ans"))
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
@@ -134,6 +126,23 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) -> Dat
     )
 
 
+def _company_pairs(name_pairs: DataFrame, bearers: DataFrame) -> DataFrame:
+    """Replace each name of a pair with the companies that bear it, one tile of them at a time."""
+    pairs = name_pairs
+    for side in "ab":
+        tile = [f"id_{side}", f"tile_{side}"]
+        tiled = pairs.withColumn(f"tile_{side}", _each_tile(F.col(f"n_tiles_{side}")))
+        # The join multiplies its input, so Spark must not merge the partitions for being small.
+        spread = tiled.repartition(task_count(pairs.sparkSession), *tile)
+        pairs = spread.join(_suffixed(bearers, side), tile)
+    key_a, key_b = F.col("reg_ans_a"), F.col("reg_ans_b")
+    return pairs.filter((F.col("id_a") != F.col("id_b")) | (key_a < key_b)).select(
+        F.least(key_a, key_b).alias("reg_ans_a"),
+        F.greatest(key_a, key_b).alias("reg_ans_b"),
+        "similarity",
+    )
+
+
 def _reaches(threshold: Fraction, shared: Column, both_sizes: Column) -> Column:
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 

@@ -50,13 +50,18 @@ def format_currency(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.withColumns({text: currency_text(F.col(source)) for text, source in columns.items()})
 
 
-def quarter_totals(facts: DataFrame) -> DataFrame:
-    """Sum and count the facts per company and quarter label. Null is a group in either."""
-    return facts.groupBy("reg_ans", "trimestre").agg(
+def company_totals(facts: DataFrame, *further_keys: str) -> DataFrame:
+    """Sum and count the facts' amounts per company, as ``total`` and ``n_rows``."""
+    return facts.groupBy("reg_ans", *further_keys).agg(
         F.sum("valor_despesa").alias("total"), F.count("valor_despesa").alias("n_rows")
     )
 
 
+def quarter_totals(facts: DataFrame) -> DataFrame:
+    """Sum and count the facts per company and quarter label. Null is a group in either."""
+    return company_totals(facts, "trimestre")
+
+
 def period_pairs(totals: DataFrame, start: str, end: str) -> DataFrame:
     """Set each company's totals of two quarters side by side. One that lacks either drops."""
     label, total = F.col("trimestre"), F.col("total")
@@ -94,7 +99,7 @@ def top_growth(
 def state_totals(totals: DataFrame, companies: DataFrame) -> DataFrame:
     """Total the expenses per state, with the means per ledger row and per company.
 
-    ``totals`` has ``reg_ans``, ``total`` and ``n_rows``. Companies without a known state drop.
+    ``totals`` are those per company, or per company and quarter. Those without a known state drop.
     """
     per_company = totals.groupBy("reg_ans").agg(
         F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows")

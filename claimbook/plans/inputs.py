@@ -13,6 +13,7 @@ from claimbook.operators.reports import quarter_totals
 from claimbook.operators.star import expense_fact
 from claimbook.operators.trends import calendar_totals
 from claimbook.schemas import COMPANY_COLUMNS
+from claimbook.session import task_count
 from claimbook.sources.files import write_files
 from claimbook.sources.tables import read_table
 from claimbook.storage import work_folder
@@ -168,4 +169,7 @@ STAGED_TOTALS_CTE = f"""{STAGED_CTE}, totals AS (
 
 def restored_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     """Lay out a table of files as the folder that it was taken from, and return its path."""
-    return write_files(read_table(spark, data_dir, table), work_folder(spark, table))
+    files = read_table(spark, data_dir, table)
+    if len(files.inputFiles()) < task_count(spark):
+        files = files.repartition(task_count(spark), "path")
+    return write_files(files, work_folder(spark, table))

@@ -70,8 +70,9 @@ FROM growth QUALIFY place <= 5
 
 def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's claim expenses, with the means per ledger row and per company."""
-    totals, companies = inputs.fact_totals(spark, data_dir), inputs.companies(spark, data_dir)
-    return as_doubles(reports.state_totals(totals, companies), "total_despesas")
+    totals = reports.company_totals(inputs.facts(spark, data_dir))
+    states = reports.state_totals(totals, inputs.companies(spark, data_dir))
+    return as_doubles(states, "total_despesas")
 
 
 STATE_TOTALS_SQL = f"""
@@ -87,8 +88,8 @@ def top_states(
     spark: SparkSession, data_dir: str, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The states with the highest claim expenses, with the amounts also as text."""
-    totals, companies = inputs.fact_totals(spark, data_dir), inputs.companies(spark, data_dir)
-    return reports.top_states(totals, companies, options)
+    totals = reports.company_totals(inputs.facts(spark, data_dir))
+    return reports.top_states(totals, inputs.companies(spark, data_dir), options)
 
 
 TOP_STATES_SQL = f"""

@@ -13,6 +13,8 @@ _FILE_BYTES_PER_TASK = 32 << 20
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run of all stages compiles several times more code than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,5 +54,5 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
-    """Return the number of tasks for work on files, whose size Spark can't see for itself."""
+    """Return the number of tasks for work whose size Spark can't see, such as that on files."""
     return max(spark.sparkContext.defaultParallelism, ceil(n_bytes / _FILE_BYTES_PER_TASK))

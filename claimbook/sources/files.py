@@ -42,8 +42,8 @@ class StorageFailure(Exception):
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Return ``path, uri, n_bytes, modified_ns`` of all files below ``root``.
 
-    Subfolders are listed in parallel. The listing is checkpointed, so that a job and its retried
-    tasks see the same files even while new ones land.
+    Subfolders are listed in parallel. The listing is stored as a table, so that Spark knows its
+    size, and so that a job and its retried tasks see the same files even while new ones land.
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"Input folder not found: {root}")
@@ -57,7 +57,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     entries = open_folders(top_level.repartition(task_count(spark), "path"), recursive=True)
     files = entries.filter(F.col("is_file") & ~F.col("path").endswith(_UNFINISHED_SUFFIX))
     uri = F.concat(F.lit(f"{root}/"), "path").alias("uri")
-    return storage.checkpointed(files.select("path", uri, "n_bytes", "modified_ns"))
+    listing = files.select("path", uri, "n_bytes", "modified_ns")
+    return storage.save_table(listing, storage.work_folder(spark, "listing"))
 
 
 def write_files(files: DataFrame, root: str) -> str:

@@ -66,11 +66,7 @@ def state_report(ledger: DataFrame, companies: DataFrame, folder: str) -> Stream
     report is summed from those after each batch.
     """
     spark, states = ledger.sparkSession, checkpointed(companies.select("reg_ans", "uf"))
-    changed = (
-        expense_fact(ledger_claims(ledger))
-        .groupBy("reg_ans")
-        .agg(F.sum("valor_despesa").alias("total"), F.count("*").alias("n_rows"))
-    )
+    changed = reports.company_totals(expense_fact(ledger_claims(ledger)))
     totals = KeyedTable(spark, posixpath.join(folder, "totals"), changed.schema, ["reg_ans"])
 
     def current_report() -> DataFrame:

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement must give the same table as DuckDB does for it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,19 +28,31 @@ SIZE_DEPENDENT = (
 )
 
 
-def assert_agrees(name, spark, data_dir, duck):
-    result, expected = QUERIES[name](spark, data_dir), duck.sql(STATEMENTS[name])
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert rows
-    assert_same_rows(result, rows)
+def run(name, spark, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    return result.columns, result.collect()
+
+
+def assert_agrees(name, duck, columns, rows):
+    expected = duck.sql(STATEMENTS[name])
+    assert rows and columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Run the selected queries side by side, since each mostly waits for small Spark jobs."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name, spark, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_statement(name, spark, data_dir, duck):
-    assert_agrees(name, spark, data_dir, duck)
+def test_query_agrees_with_its_statement(name, duck, results):
+    assert_agrees(name, duck, *results[name].result())
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_large_input_paths_give_the_same_rows(name, spark, data_dir, duck, as_at_scale):
-    assert_agrees(name, spark, data_dir, duck)
+    assert_agrees(name, duck, *run(name, spark, data_dir))
