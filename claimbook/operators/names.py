@@ -61,7 +61,8 @@ def similar_company_names(
 
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Give each name its ``trigrams``, in one order for all names: the rarest first."""
-    uses = names.select("id", "n_tiles", F.explode(trigrams(F.col("name"))).alias("trigram"))
+    spread = names.repartition(task_count(names.sparkSession), "id")
+    uses = spread.select("id", "n_tiles", F.explode(trigrams(F.col("name"))).alias("trigram"))
     counted = lookup(uses, uses.groupBy("trigram").count(), ["trigram"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
     return counted.groupBy("id", "n_tiles").agg(ordered.alias("trigrams"))

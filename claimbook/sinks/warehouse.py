@@ -36,12 +36,14 @@ class Warehouse:
             name = self._name(table)
             if self.spark.catalog.tableExists(name):
                 continue
+            if self.location:
+                storage.make_folder(self.spark, self._folder(table))
             layout = f"PARTITIONED BY ({', '.join(PERIOD)})" if table == FACTS else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'static') {layout} {self._located_at(table)}"
             )
-            if layout and self.location and storage.exists(self.spark, self._folder(table)):
+            if layout and self.location:
                 self.spark.catalog.recoverPartitions(name)
 
     def replace(self, table: str, rows: DataFrame) -> None:

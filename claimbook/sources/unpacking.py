@@ -114,8 +114,8 @@ def _spread_blocks(files: DataFrame, read: FileReader) -> DataFrame:
     """
     spark, block = files.sparkSession, ("path", "member", "records_before")
     if "content" in files.columns:
-        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return _map_files(files, read, _BLOCKS).repartition(n_partitions, *block)
+        n_tasks = max(task_count(spark), len(files.inputFiles()))
+        return _map_files(files, read, _BLOCKS).repartition(n_tasks, *block)
 
     is_large = F.col("n_bytes") > LARGE_FILE_BYTES
     sizes = dict(files.groupBy(is_large).sum("n_bytes").collect())

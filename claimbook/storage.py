@@ -69,6 +69,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]

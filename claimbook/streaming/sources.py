@@ -51,4 +51,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
         folder = storage.work_folder(spark, f"{table}-replay")
         pieces = rows.repartition(n_batches * task_count(spark), rows.columns[0])
         rows = storage.save_table(pieces, folder)
-    return row_stream(spark, folder, table, max(1, ceil(len(rows.inputFiles()) / n_batches)))
+    # A stream can't merge small partitions as it runs, and pays for each in every batch.
+    needed = task_count(spark, storage.stored_bytes(spark, folder))
+    n_partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(n_partitions)})
+    return row_stream(session, folder, table, max(1, ceil(len(rows.inputFiles()) / n_batches)))
