@@ -62,7 +62,7 @@ def consolidate(spark: SparkSession, args: Arguments) -> None:
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Add the claims of the archives that no earlier run has finished to a claim store."""
     store = ClaimStore(spark, args.store)
-    store.update(list_files(spark, args.raw_zone), store.next_run(), args.steps)
+    store.update(list_files(spark, args.raw_zone), store.next_run(), args.steps, args.retry_failed)
 
 
 def summarize(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -177,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(consolidate, "raw-zone", "registry", "output")
     extracting = add(extract, "raw-zone", "store")
     extracting.add_argument("--steps", type=int, default=1, help="commits to split the run into")
+    extracting.add_argument("--retry-failed", action="store_true", help="reopen damaged archives")
     add(summarize, "consolidated", "summary")
 
     loading = add(load_warehouse, "consolidated", "summary", "database")

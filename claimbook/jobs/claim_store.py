@@ -30,13 +30,17 @@ class ClaimStore:
         self._extracts = VersionedTable(spark, posixpath.join(path, "extracts"), ingestion.EXTRACT)
         self._journal = VersionedTable(spark, posixpath.join(path, "journal"), _JOURNAL)
 
-    def update(self, files: DataFrame, run: int, n_steps: int = 1) -> int:
+    def update(
+        self, files: DataFrame, run: int, n_steps: int = 1, retry_failed: bool = False
+    ) -> int:
         """Take in the archives that are new or that displace their folder's earlier one.
 
-        Finished and failed archives are not opened again; the others are entered under the number
-        ``run``, and counted in the result. With several ``n_steps``, a stop costs only one step.
+        They are entered under the number ``run``, and counted in the result. Finished archives are
+        never opened again, and failed ones only with ``retry_failed``, as after a new download.
+        With several ``n_steps``, a stop costs only the step under way.
         """
-        unfinished = archive_scan(files).join(self.archives(), "path", "left_anti")
+        done = self.archives().filter(~F.col("failed")) if retry_failed else self.archives()
+        unfinished = archive_scan(files).join(done, "path", "left_anti")
         step = F.pmod(F.xxhash64("path"), F.lit(n_steps)).alias("step")
         pending = checkpointed(unfinished.select("path", step))
         steps = dict(pending.groupBy("step").count().collect())

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from claimbook import storage
+
 
 class StreamJob:
     """A streaming query together with the tables that it maintains.
@@ -23,10 +25,14 @@ class StreamJob:
         write_batch: Callable[[DataFrame, int], None],
         **tables: Callable[[], DataFrame],
     ):
+        spark, checkpoint = rows.sparkSession, posixpath.join(folder, "checkpoint")
+        # Without its checkpoint a job would number batches anew, and its tables would skip them.
+        if not storage.exists(spark, checkpoint) and storage.matching_paths(spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} is neither empty nor has a checkpoint to go on from")
         self._tables = tables
         self._writer = (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", posixpath.join(folder, "checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch)
         )
 

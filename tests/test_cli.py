@@ -4,8 +4,9 @@ import uuid
 import pytest
 
 from claimbook import cli
+from claimbook.jobs.claim_store import ClaimStore
 from tests import small_market
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, ledger_frame, write_tree
 
 
 @pytest.fixture
@@ -32,6 +33,24 @@ def test_the_stages_one_by_one(run, tmp_path):
     assert "|50.0" in growth and "|-100.0" in growth and "BETA" not in growth
 
 
+def test_a_damaged_archive_is_extracted_once_it_has_been_fetched_again(run, spark, tmp_path):
+    raw_zone, _ = small_market.write_inputs(tmp_path)
+    run(f"extract --raw-zone {raw_zone} --store {tmp_path}/store")
+    write_tree(raw_zone, {"2025_4T2025/a.zip": small_market.ARCHIVES["2025_3T2025/a.zip"]})
+    run(f"extract --raw-zone {raw_zone} --store {tmp_path}/store --retry-failed")
+    claims = ClaimStore(spark, f"{tmp_path}/store").claims()
+    assert_same_rows(claims.groupBy("loaded_in").count(), [(1, 14), (2, 4)])
+
+
+def test_a_stream_is_enriched_from_the_loaded_registry(run, spark, tmp_path):
+    _, registry = small_market.write_inputs(tmp_path)
+    arrival = ledger_frame(spark, [{"reg_ans": "0303", "vl_saldo_final": "1.234,5"}])
+    arrival.write.parquet(f"{tmp_path}/in")
+    run(f"load-registry --registry {registry} --output {tmp_path}/registry")
+    folders = f"--input {tmp_path}/in --folder {tmp_path}/job --companies {tmp_path}/registry"
+    assert "|RJ |1234.5" in run(f"stream states {folders}")
+
+
 def test_discovery_takes_the_numbers_of_years_and_archives(run, spark, data_dir, tmp_path):
     inputs = f"--pages {data_dir}/listing_pages.parquet --landed {tmp_path}/nothing-yet"
     run(f"discover {inputs} --output {tmp_path}/plan --years 1 --archives 2")

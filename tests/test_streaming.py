@@ -113,6 +113,12 @@ def test_archives_are_taken_once_as_they_land(spark, tmp_path):
     )
 
 
+def test_tables_without_their_checkpoint_are_refused(ledger, tmp_path):
+    write_tree(tmp_path, {"claims/table_version=0/_SUCCESS": b""})
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        claims.distinct_claims(ledger, str(tmp_path))
+
+
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, data_dir, tables):
     sizes = []
     writer = replay_table(spark, data_dir, "registry_rows").writeStream.trigger(availableNow=True)
