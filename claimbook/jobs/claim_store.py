@@ -61,8 +61,8 @@ class ClaimStore:
         """Return the claims of the current archives, with their ``folder`` and ``loaded_in``."""
         stored = self._extracts.read(self._journal.versions(), version_as="version")
         current = self.archives().select("folder", "version", "loaded_in")
-        extract = lookup(stored, current, ["folder", "version"])
-        return ingestion.extracted_claims(extract, "folder", "loaded_in")
+        claims = ingestion.extracted_claims(stored, "folder", "version")
+        return lookup(claims, current, ["folder", "version"]).drop("version")
 
     def _take_in(self, archives: DataFrame, run: int) -> None:
         version = self._journal.next_version()

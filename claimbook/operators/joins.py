@@ -2,21 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from claimbook.functions.money import sum_or_zero
 from claimbook.storage import checkpointed
 
-# Session settings: the largest table to broadcast, and the rows of one key that a task may take.
 BROADCAST_BYTES_SETTING = "spark.claimbook.lookup.broadcastBytes"
-ROWS_PER_TASK_SETTING = "spark.claimbook.lookup.rowsPerTask"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_DEFAULT_ROWS_PER_TASK = 1_000_000
-_MAX_SALTED_KEYS = 100_000
 _FIELD_BYTES = 24
+# Salts are hashed to partitions, where many small pieces even out better than a few large ones.
+_SALTS_PER_PARTITION = 8
 
 
 class LookupTable:
@@ -34,12 +32,9 @@ class LookupTable:
 
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        settings = facts.sparkSession.conf
-        broadcast_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        if self.n_bytes <= broadcast_bytes:
+        if self.n_bytes <= _broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-        return salted_join(facts, self.rows, self.keys, how, rows_per_task)
+        return salted_join(facts, self.rows, self.keys, how)
 
 
 def lookup(
@@ -49,19 +44,17 @@ def lookup(
     return LookupTable(table, keys).attach_to(facts, how)
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_task: int
-) -> DataFrame:
-    """Join by shuffle, splitting each key of ``facts`` with over ``rows_per_task`` rows."""
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by shuffle, splitting each key that has more facts than an even partition would."""
     key_hash = F.xxhash64(*keys)
-    # Two numbers for each of a fixed number of keys, so this is safe to broadcast. A key beyond
-    # that number holds a negligible share of the rows and joins unsalted.
+    counts = facts.groupBy(key_hash.alias("_key_hash")).count()
+    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = F.col("count") * n_partitions / counts.agg(F.sum("count")).scalar()
+    # Fewer keys than there are partitions can each overfill one, so this is safe to broadcast.
     hot_keys = checkpointed(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_n_salts"))
-        .filter(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_key_hash")
-        .limit(_MAX_SALTED_KEYS)
+        counts.filter(filled > 1).select(
+            "_key_hash", F.ceil(filled * _SALTS_PER_PARTITION).alias("_n_salts")
+        )
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -77,6 +70,13 @@ def salted_join(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes to broadcast; none where the cluster has switched broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """Bound the memory that a value takes in a row."""
     overhead = F.lit(_FIELD_BYTES).cast("bigint")

@@ -109,8 +109,8 @@ def unpack_members(archives: DataFrame, root: str) -> DataFrame:
 def _spread_blocks(files: DataFrame, read: FileReader) -> DataFrame:
     """Read files into blocks, and deal out the blocks of large files to the whole cluster.
 
-    Only one task can inflate a member, but it need not parse it too. Listed files that are known
-    to be small skip that shuffle.
+    One task inflates an archive, but it need not parse it too. Listed files that are known to be
+    small skip that shuffle.
     """
     spark, block = files.sparkSession, ("path", "member", "records_before")
     if "content" in files.columns:

@@ -52,8 +52,6 @@ def as_at_scale(configure):
             "spark.sql.shuffle.partitions": "5",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.claimbook.lookup.broadcastBytes": "0",
-            "spark.claimbook.lookup.rowsPerTask": "20",
         }
     )
 

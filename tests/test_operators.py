@@ -46,7 +46,7 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, as_at_scale):
 
 
 def test_a_small_lookup_leaves_the_facts_unshuffled(skewed, capsys, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     plan = plan_of(lookup(*skewed, ["key"]), capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
