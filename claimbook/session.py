@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are kept for a few hundred groups; beyond this many, Spark sorts all their rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Streaming state grows with the companies and claims, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -91,10 +91,13 @@ class KeyedTable:
             self._snapshots.commit(self.read(), batch_id)
         return self._changes.read([batch_id])
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Return the current rows; with ``among``, only those that match it in its key columns."""
         snapshot = self._snapshots.versions()[-1:]
         since = [v for v in self._changes.versions() if v > max(snapshot, default=-1)]
         rows = self._snapshots.read(snapshot, version_as="batch_id").unionByName(
             self._changes.read(since, version_as="batch_id")
         )
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
         return last_per_key(rows, self.keys, "batch_id").drop("batch_id")

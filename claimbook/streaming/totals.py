@@ -93,9 +93,8 @@ def refilings(ledger: DataFrame, folder: str) -> StreamJob:
     refiled = KeyedTable(spark, posixpath.join(folder, "refiled"), schema, keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = totals.upsert(batch, batch_id).select(keys).distinct()
-        compared = filings.refiled_quarters(totals.read().join(touched, keys, "left_semi"))
-        refiled.upsert(compared, batch_id)
+        touched = totals.upsert(batch, batch_id).select(keys)
+        refiled.upsert(filings.refiled_quarters(totals.read(among=touched)), batch_id)
 
     return StreamJob(changed, folder, write_batch, refiled=refiled.read, filings=totals.read)
 
