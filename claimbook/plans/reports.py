@@ -22,7 +22,7 @@ _MARKET_CTE = f"""{FACT_TOTALS_CTE}, compared AS (
 
 
 def _sql_currency(cents: str) -> str:
-    whole, part = f"(abs({cents}) // 100)::BIGINT", f"(abs({cents}) % 100)::BIGINT"
+    whole, part = f"(abs({cents}) // 100)::HUGEINT", f"(abs({cents}) % 100)::BIGINT"
     return f"format('R$ {{}}{{:,}}.{{:02d}}', if({cents} < 0, '-', ''), {whole}, {part})"
 
 
