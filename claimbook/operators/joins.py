@@ -2,17 +2,27 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from claimbook.functions.money import sum_or_zero
-from claimbook.storage import checkpointed
+from claimbook.storage import checkpointed, materialized
 
 BROADCAST_BYTES_SETTING = "spark.claimbook.lookup.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _FIELD_BYTES = 24
+_ELEMENT_BYTES = 9
 # Salts are hashed to partitions, where many small pieces even out better than a few large ones.
 _SALTS_PER_PARTITION = 8
 
@@ -46,30 +56,59 @@ def lookup(
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join by shuffle, splitting each key that has more facts than an even partition would."""
-    key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("_key_hash")).count()
-    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filled = F.col("count") * n_partitions / counts.agg(F.sum("count")).scalar()
-    # Fewer keys than there are partitions can each overfill one, so this is safe to broadcast.
-    hot_keys = checkpointed(
-        counts.filter(filled > 1).select(
-            "_key_hash", F.ceil(filled * _SALTS_PER_PARTITION).alias("_n_salts")
-        )
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("n_rows"))
+    return _split_join(facts, table, keys, how, counts)
+
+
+def group_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, having: Column | None = None
+) -> DataFrame:
+    """Store the ``totals`` and the size ``n_rows`` of each group that meets ``having``."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *totals)
+    return materialized(groups if having is None else groups.filter(having), "groups")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to their :func:`group_totals`, salting the groups by their known sizes.
+
+    This does the work of a window over ``keys`` without gathering a group in one task.
+    """
+    counts = groups.select(F.xxhash64(*keys).alias("_key_hash"), "n_rows")
+    return _split_join(rows, groups, keys, "inner", counts)
+
+
+def _split_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counts: DataFrame
+) -> DataFrame:
+    salts_by_hash = _salts_of_hot_keys(counts)
+    if not salts_by_hash:
+        return facts.join(table.hint("merge"), list(keys), how)
+    hot_keys = facts.sparkSession.createDataFrame(
+        pa.table({"_key_hash": list(salts_by_hash), "_n_salts": list(salts_by_hash.values())})
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn("_key_hash", key_hash)
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
         marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # Unlike a random number, the input partition stays the same when a task is retried; unlike a
-    # hash of the row, it also spreads identical rows.
-    spread = salted(facts, F.spark_partition_id() % n_salts)
+    # Unlike a random number, this stays the same when a task is retried. The values spread the
+    # rows of one input partition, and the partition spreads identical rows.
+    lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    spread = salted(facts, F.pmod(lot, n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(counts: DataFrame) -> dict[int, int]:
+    """Size the keys that overfill a partition; there are fewer of them than partitions."""
+    n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = F.col("n_rows") * n_partitions / counts.agg(F.sum("n_rows")).scalar()
+    n_salts = F.least(F.ceil(filled * _SALTS_PER_PARTITION), "n_rows")
+    return dict(counts.filter(filled > 1).select("_key_hash", n_salts).collect())
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """Return the most bytes to broadcast; none where the cluster has switched broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -84,6 +123,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), overhead)
     if isinstance(kind, StringType | BinaryType):
         return overhead + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return overhead * 2 + F.coalesce(F.array_size(value), F.lit(0)) * _ELEMENT_BYTES
     if isinstance(kind, ArrayType | MapType):
         raise TypeError(f"A lookup table can't hold {kind.simpleString()}")
     return overhead

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's folder for intermediate results.
@@ -41,6 +43,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a compressed work table, and free the shuffle files that led to it.
+
+    Unlike a checkpoint, the table can be read by column and has a size that Spark plans with.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
     check_replaceable(df.sparkSession, path)

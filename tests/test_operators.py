@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimbook import schemas
-from claimbook.operators import groups, names, ordering, reports
+from claimbook.operators import components, names, ordering, reports
 from claimbook.operators.joins import lookup
 from claimbook.operators.reports import ReportOptions
 from claimbook.plans import market, registry
@@ -114,7 +114,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     least = {100: range(101, 164), 10: range(11, 90), 1: (2, 3)}
     assert_same_rows(
-        groups.connected_components(frame(spark, "node int, parent int", edges)),
+        components.connected_components(frame(spark, "node int, parent int", edges)),
         [(node, root) for root, nodes in least.items() for node in nodes],
     )
 
