@@ -28,6 +28,7 @@ _TEXT_END = "\ud800"
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 _NEIGHBOUR_BITS = 10
 _LONG_FRAGMENT = 48
+_GAP = -1
 
 
 def encode(
@@ -209,7 +210,7 @@ class Vocabulary:
 
     def _merge_by_heap(self, symbols: list[int]) -> list[int]:
         """Merge one long fragment, for which searching the whole agenda would be quadratic."""
-        symbols = [self._none, *symbols, self._none]
+        symbols = [_GAP, *symbols, _GAP]
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
         agenda = []
 
@@ -224,11 +225,11 @@ class Vocabulary:
             _, left, key = heapq.heappop(agenda)
             right = after[left]
             if _pair_key(symbols[left], symbols[right]) == key:
-                symbols[left], symbols[right] = self._merges[key], self._none
+                symbols[left], symbols[right] = self._merges[key], _GAP
                 after[left], before[after[right]] = after[right], left
                 offer(before[left])
                 offer(left)
-        return [symbol for symbol in symbols if symbol != self._none]
+        return [symbol for symbol in symbols if symbol != _GAP]
 
 
 def _pair_key(left, right):
