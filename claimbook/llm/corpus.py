@@ -46,18 +46,22 @@ def fold_of(doc_id: Column, n_folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds
 
 
-def bounded_sample(docs: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """Draw whole documents by a hash of their unique ids, until either bound is reached.
+def bounded_sample(
+    docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
+) -> DataFrame:
+    """Draw whole documents with their ``labels``, by a hash of the id, until a bound is reached.
 
-    A table within both bounds is returned whole. The draw doesn't depend on partitioning.
+    Both tables have one row per ``doc_id``. Within both bounds, all labelled documents are drawn.
+    The draw doesn't depend on partitioning, and no text is shuffled for it.
     """
-    share = min(1.0, (2 * max_documents + 100) / max(docs.count(), 1))
     lots = docs.select(
         "doc_id",
         F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)).alias("lot"),
         F.octet_length("text").alias("n_bytes"),
-    ).filter((F.col("lot") < share * _LOTS) & (F.col("n_bytes") <= max_bytes))
+    )
+    lots = materialized(lots.join(labels, "doc_id").filter(F.col("n_bytes") <= max_bytes), "lots")
+    share = (2 * max_documents + 100) / max(lots.count(), 1)
+    first = lots.filter(F.col("lot") < share * _LOTS).orderBy("lot", "doc_id").limit(max_documents)
     spent = F.sum("n_bytes").over(Window.orderBy("lot", "doc_id"))
-    first = lots.orderBy("lot", "doc_id").limit(max_documents).withColumn("spent", spent)
-    drawn = first.filter(F.col("spent") <= max_bytes).select("doc_id")
-    return materialized(docs.join(F.broadcast(drawn), "doc_id", "left_semi"), "sample")
+    drawn = first.withColumn("spent", spent).filter(F.col("spent") <= max_bytes)
+    return materialized(docs.join(F.broadcast(drawn.select(labels.columns)), "doc_id"), "sample")

@@ -1,8 +1,11 @@
 """Toxic documents and their offending sentences, learned from document labels alone.
 
-A document is a bag of sentences, and is toxic if any of them is (multiple-instance learning). A
-sentence offends with probability ``sigmoid(bias + the weights of its terms)``, and the document's
-score is the noisy-or of these: ``1 - product(1 - probability)``.
+A document is a bag of sentences, and is toxic if any of them is (multiple-instance learning). Its
+score is their noisy-or, ``1 - (1 - leak) * product(1 - probability of the sentence)``, where the
+leak stands for toxicity that no known term shows.
+
+A sentence's odds grow exponentially with the weights of its terms, and are 0 without any. The prior
+is shared among a text's sentences, so that a long text doesn't turn toxic by its length alone.
 """
 
 import math
@@ -23,46 +26,54 @@ THRESHOLD = 0.7
 _SENTENCE = re.compile(r"[^.!?。！？\s][^.!?。！？\n]*[.!?。！？]*")
 _WORD = re.compile(r"\w{1,64}")
 _STEM_LETTERS = 5
+_PRIOR_ODDS = 1 / 3
 _OFFENDING = 0.5
-_LEAST_LIFT = 1.5
-_LOGIT_BOUND = 20.0
-_TOLERANCE = 1e-4
+# The log-likelihood ratio, against chance, that a term's share of toxic texts must reach.
+_LEAST_EVIDENCE = 5.0
+_SMOOTHING_TEXTS = 3
+# Beyond this sum of weights, a probability is 1 in double precision anyway.
+_CERTAIN = 100.0
+_LOG_LEAK_RANGE = (-20.0, -1.0)
+_TOLERANCE = 1e-5
 _PATIENCE = 25
 _VERDICT = "struct<score:double, sentences:array<struct<start:int, end:int, probability:double>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence offends: ``bias`` plus the ``weights`` of its distinct terms."""
+    """The score of a text without known terms, and the weights of those terms."""
 
-    bias: float
+    leak: float
     weights: dict[str, float]
 
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Return a text's score, and the range and probability of each offending sentence."""
-        hazard, offending = 0.0, []
-        for sentence in _SENTENCE.finditer(text):
-            known = self.weights.keys() & terms_of(sentence[0])
-            logit = self.bias + math.fsum(map(self.weights.get, known))
-            own_hazard = max(logit, 0.0) + math.log1p(math.exp(-abs(logit)))
-            hazard += own_hazard
-            if (probability := -math.expm1(-own_hazard)) >= _OFFENDING:
-                offending.append((*sentence.span(), probability))
-        return abs(math.expm1(-hazard)), offending
+        sentences = list(_SENTENCE.finditer(text))
+        clean, offending = 1 - self.leak, []
+        for sentence in sentences:
+            if weight := sum(filter(None, map(self.weights.get, terms_of(sentence[0])))):
+                odds = float(_odds(weight, len(sentences)))
+                clean /= 1 + odds
+                if (probability := odds / (1 + odds)) >= _OFFENDING:
+                    offending.append((*sentence.span(), probability))
+        return 1 - clean, offending
 
     def verdict(self) -> Column:
         """Return :meth:`judge` of the column ``text``, as a struct of ``score, sentences``."""
         return of_text(self.judge, _VERDICT)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Return ``doc_id, score, sentences, toxic`` for each row, without a shuffle.
 
     ``sentences`` lists those that more likely offend than not, by their range of code points.
     ``toxic`` is whether the score reaches the threshold. Only the text enters a score.
 
-    Null and empty texts score 0, and long ones are scored whole. Repeated rows and rows without an
-    id each get their own result. Other columns are ignored, and no rows give no rows.
+    Null and empty texts score the model's leak, which is under a third, and long ones are scored
+    whole. Repeated rows and rows without an id each get their own result. Other columns are
+    ignored, and no rows give no rows.
     """
     judged = docs.select("doc_id", model.verdict().alias("verdict")).select("doc_id", "verdict.*")
     return judged.withColumn("toxic", F.col("score") >= threshold)
@@ -80,89 +91,108 @@ def fit_toxicity(
     max_documents: int = 40_000,
     max_bytes: int = 128 << 20,
     max_terms: int = 4096,
-    penalty: float = 0.2,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` of ``doc_id, toxic`` (0 or 1).
 
     It is fitted on a repeatable sample of at most ``max_documents`` labelled documents and
-    ``max_bytes`` of text. The ``max_terms`` terms most tied to the toxic ones get weights, which
-    can't be negative and cost ``penalty`` apiece, so that only terms with evidence keep one.
+    ``max_bytes`` of text. Up to ``max_terms`` terms that are clearly commoner in toxic texts get
+    weights, which can't be negative. ``penalty`` draws each towards the term's own log odds ratio,
+    so that a term isn't explained away by those that it happened to occur with.
 
-    Null labels, labels without a document and texts without a sentence teach nothing. Of several
-    labels for one id, the highest counts. Unless two toxic texts share a term, nothing is toxic.
+    Null labels and labels without a document teach nothing. Of several labels for one id, the
+    highest counts. If no term stands out, nothing is toxic.
     """
     known = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    labelled = keyed_texts(docs).join(known.dropna(), "doc_id")
-    sample = bounded_sample(labelled, max_documents, max_bytes)
+    sample = bounded_sample(keyed_texts(docs), known.dropna(), max_documents, max_bytes)
     terms = _telling_terms(sample, max_terms)
-    if not terms:
-        return ToxicityModel(-_LOGIT_BOUND, {})
+    expected = np.array([*terms.values()])
     numbers = {term: number for number, term in enumerate(terms)}
 
-    def bag_of(text: str) -> list[list[int]]:
-        found = (numbers.keys() & terms_of(sentence) for sentence in _SENTENCE.findall(text))
-        return [sorted(map(numbers.get, own)) for own in found]
+    def bag_of(text: str) -> tuple[int, list[list[int]]]:
+        sentences = map(terms_of, _SENTENCE.findall(text))
+        found = [[numbers[term] for term in own if term in numbers] for own in sentences]
+        return len(found), list(filter(None, found))
 
-    bags = sample.select("doc_id", "toxic", of_text(bag_of, "array<array<int>>").alias("bag"))
-    *weights, bias = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), len(terms), penalty).tolist()
-    return ToxicityModel(bias, {t: weight for t, weight in zip(terms, weights, strict=True) if weight})
+    bag = of_text(bag_of, "struct<n_sentences:int, suspects:array<array<int>>>").alias("bag")
+    bags = sample.select("doc_id", "toxic", bag).select("doc_id", "toxic", "bag.*").toArrow()
+    *weights, log_leak = _fit_noisy_or(bags.sort_by("doc_id"), expected, penalty).tolist()
+    weighted = {term: weight for term, weight in zip(terms, weights, strict=True) if weight}
+    return ToxicityModel(-math.expm1(-math.exp(log_leak)), weighted)
 
 
-def terms_of(text: str) -> set[str]:
+def terms_of(text: str) -> list[str]:
     """Return a text's lower-cased words and their first letters, which inflected forms share."""
     words = _WORD.findall(text.lower())
-    return {*words, *[word[:_STEM_LETTERS] for word in words]}
+    return words + [word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS]
+
+
+def _odds(weight: float | np.ndarray, n_sentences: int | np.ndarray) -> np.ndarray:
+    return np.expm1(np.minimum(weight, _CERTAIN)) * _PRIOR_ODDS / n_sentences
+
 
+def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """Give the terms least likely to be so toxic by chance their smoothed log odds ratio.
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """Rank the terms of two or more toxic texts by how far they exceed their expected number."""
+    Copies of a text count once.
+    """
     texts = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    share = texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if not share:
-        return []
-    terms = of_text(lambda text: list(terms_of(text)), "array<string>")
+    chance = min(texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0, 0.5)
+    if not chance:
+        return {}
+    terms = of_text(lambda text: list(set(terms_of(text))), "array<string>")
     counts = (
         texts.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_texts"))
+        .agg(F.avg(F.col("toxic").cast("int")).alias("share"), F.count("*").alias("n_texts"))
+    )
+    share = F.col("share")
+    of_clean = F.coalesce((1 - share) * F.log((1 - share) / (1 - chance)), F.lit(0.0))
+    evidence = F.col("n_texts") * (share * F.log(share / chance) + of_clean)
+    telling = counts.filter((share > 1.5 * chance) & (evidence >= _LEAST_EVIDENCE))
+    odds_ratio = (F.col("n_texts") * share / chance + _SMOOTHING_TEXTS) / (
+        F.col("n_texts") * (1 - share) / (1 - chance) + _SMOOTHING_TEXTS
     )
-    lift = F.col("n_toxic") / F.col("n_texts") / min(share, 0.5)
-    telling = counts.filter((F.col("n_toxic") >= 2) & (lift >= _LEAST_LIFT))
-    ranked = telling.orderBy(F.desc(F.col("n_toxic") * F.log(lift)), "term").limit(max_terms)
-    return [row.term for row in ranked.collect()]
+    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
+    return dict(sorted(best.select("term", F.log(odds_ratio)).collect()))
 
 
-def _fit_noisy_or(bags: pa.Table, n_terms: int, penalty: float) -> np.ndarray:
-    """Minimise the penalised log loss by resilient gradient steps; the bias comes last."""
-    sentences = pc.list_flatten(bags["bag"]).combine_chunks()
-    bag_of = pc.list_parent_indices(bags["bag"].combine_chunks()).to_numpy()
-    sentence_of, term_of = pc.list_parent_indices(sentences).to_numpy(), sentences.flatten().to_numpy()
-    toxic = bags["toxic"].to_numpy() & (np.bincount(bag_of, minlength=len(bags)) > 0)
+def _fit_noisy_or(bags: pa.Table, expected: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise the penalised log loss by resilient gradient steps, until it stops falling.
+
+    A probability ``p`` is handled as its hazard ``-log(1 - p)``, which noisy-or adds up. Returns
+    the weights, and last the log of the leak's hazard.
+    """
+    suspects, toxic = bags["suspects"].combine_chunks(), bags["toxic"].to_numpy()
+    sentences, bag_of = suspects.flatten(), pc.list_parent_indices(suspects).to_numpy()
+    term_of = sentences.flatten().to_numpy()
+    sentence_of = pc.list_parent_indices(sentences).to_numpy()
+    n_sentences, n_terms = bags["n_sentences"].to_numpy()[bag_of], len(expected)
 
     def loss_and_slope(values: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = values[-1] + np.bincount(sentence_of, values[term_of], len(sentences))
-        own_hazards = np.logaddexp(0, logits)
-        hazards = np.bincount(bag_of, own_hazards, len(bags))
-        scores = -np.expm1(-hazards[toxic])
-        loss = hazards[~toxic].sum() - np.log(scores).sum() + penalty * values[:-1].sum()
-        by_hazard = np.ones(len(bags))
-        by_hazard[toxic] = 1 - 1 / scores
-        by_logit = by_hazard[bag_of] * -np.expm1(-own_hazards)
-        by_weight = np.bincount(term_of, by_logit[sentence_of], n_terms) + penalty
-        return loss, np.append(by_weight, by_logit.sum())
-
-    values = np.append(np.zeros(n_terms), math.log(toxic.sum() / len(sentences)))
-    floor = np.append(np.zeros(n_terms), -_LOGIT_BOUND)
+        weights, leak = values[:-1], math.exp(values[-1])
+        odds = _odds(np.bincount(sentence_of, weights[term_of], len(sentences)), n_sentences)
+        hazards = leak + np.bincount(bag_of, np.log1p(odds), len(bags))
+        scores, strayed = -np.expm1(-hazards), weights - expected
+        loss = np.where(toxic, -np.log(scores), hazards).sum() + penalty / 2 * strayed @ strayed
+        by_hazard = np.where(toxic, 1 - 1 / scores, 1.0)
+        by_sum = by_hazard[bag_of] * (odds + _PRIOR_ODDS / n_sentences) / (1 + odds)
+        by_weight = np.bincount(term_of, by_sum[sentence_of], n_terms) + penalty * strayed
+        return loss, np.append(by_weight, leak * by_hazard.sum())
+
+    low = np.append(np.zeros(n_terms), _LOG_LEAK_RANGE[0])
+    high = np.append(np.full(n_terms, _CERTAIN), _LOG_LEAK_RANGE[1])
+    values = best = np.minimum(high, 0)
     steps, earlier_signs = np.full(n_terms + 1, 0.1), np.zeros(n_terms + 1)
-    best_loss, best, idle = math.inf, values, 0
+    best_loss, idle = math.inf, 0
     while idle < _PATIENCE:
         loss, slope = loss_and_slope(values)
         idle = 0 if loss < best_loss - _TOLERANCE * (1 + loss) else idle + 1
         if loss < best_loss:
             best_loss, best = loss, values
-        signs = np.sign(slope) * ((values > floor) | (slope < 0))
+        signs = np.sign(slope) * ((values > low) | (slope < 0))
         turned, kept_on = signs * earlier_signs < 0, signs * earlier_signs > 0
         steps = np.clip(steps * np.select([turned, kept_on], [0.5, 1.2], 1.0), 1e-4, 1.0)
         earlier_signs = np.where(turned, 0, signs)
-        values = np.clip(values - earlier_signs * steps, floor, _LOGIT_BOUND)
+        values = np.clip(values - earlier_signs * steps, low, high)
     return best

@@ -18,9 +18,9 @@ def test_invalid_bytes_read_as_replacement_characters(spark):
 
 
 def test_a_sample_keeps_its_bounds_whatever_the_partitioning(spark):
-    docs = documents(spark, ["ten bytes."] * 500)
-    assert bounded_sample(docs, 500, 5000).count() == 500
-    assert bounded_sample(docs, 500, 125).count() == 12
-    drawn = bounded_sample(docs, 20, 5000)
+    docs, labels = documents(spark, ["ten bytes."] * 600), spark.range(100, 700).toDF("doc_id")
+    assert bounded_sample(docs, labels, 500, 5000).count() == 500
+    assert bounded_sample(docs, labels, 500, 125).count() == 12
+    drawn = bounded_sample(docs, labels, 20, 5000)
     assert drawn.count() == 20
-    assert_same_rows(bounded_sample(docs.repartition(7), 20, 5000), drawn)
+    assert_same_rows(bounded_sample(docs.repartition(7), labels, 20, 5000), drawn)

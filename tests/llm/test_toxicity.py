@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame
 LABELS = "doc_id bigint, toxic int"
 # The insults are made up for these tests.
 INSULT = "You utter Blockhead!"
-MODEL = ToxicityModel(-6.0, {"blockhead": 9.0})
+MODEL = ToxicityModel(0.01, {"blockhead": math.log(82), "hmm": math.log(2)})
 
 
 def sentences(seed, count):
@@ -19,10 +19,9 @@ def sentences(seed, count):
 
 
 def test_a_score_is_the_noisy_or_of_the_sentences():
-    score, offending = MODEL.judge(f"Fine. {INSULT}\nFine again")
-    calm, rude = (1 / (1 + math.exp(-logit)) for logit in (-6, 3))
-    assert score == pytest.approx(1 - (1 - calm) ** 2 * (1 - rude))
-    assert offending == [(6, 6 + len(INSULT), pytest.approx(rude))]
+    score, offending = MODEL.judge(f"Fine. {INSULT}\nHmm again")
+    assert score == pytest.approx(1 - (1 - 0.01) * (1 - 0.9) * (1 - 0.1))
+    assert offending == [(6, 6 + len(INSULT), pytest.approx(0.9))]
 
 
 def test_document_labels_teach_which_sentence_offends(spark):
@@ -33,8 +32,8 @@ def test_document_labels_teach_which_sentence_offends(spark):
     docs = corpora.untidy(spark, [*texts, *corpora.ODD_TEXTS])
     model = fit_toxicity(docs, frame(spark, LABELS, labels + odd_labels))
 
-    calm = " ".join(sentences("long", 3000))
-    unseen = [f"{calm} What a blockhead. {calm}", f"{calm} You utter delight!", *corpora.ODD_TEXTS]
+    calm, long = (" ".join(sentences("unseen", count)) for count in (10, 3000))
+    unseen = [f"{calm} What a blockhead. {calm}", f"{long} You utter delight!", *corpora.ODD_TEXTS]
     scored = corpora.by_id(score_toxicity(corpora.documents(spark, unseen), model))
     assert [n for n, row in scored.items() if row.toxic or row.sentences] == [0]
     assert [unseen[0][own.start : own.end] for own in scored[0].sentences] == ["What a blockhead."]
