@@ -22,6 +22,7 @@ from claimbook.storage import materialized
 _CANDIDATE = (
     "doc_id bigint, kind string, start bigint, end bigint, strict boolean, features array<double>"
 )
+_SPAN = "struct<kind:string, start:bigint, end:bigint, strict:boolean, probability:double>"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     spans = accepted.select("doc_id", "kind", "start", "end", "strict", "probability")
     listed = spans_by_document(texts, spans, KINDS)
 
-    @F.arrow_udf(listed.schema["spans"].dataType.toNullable())
+    @F.arrow_udf(f"array<{_SPAN}>")
     def untangled(lists: pa.Array) -> pa.Array:
         return pa.array([_without_overlaps(own.as_py()) for own in lists], lists.type)
 

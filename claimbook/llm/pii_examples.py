@@ -61,9 +61,8 @@ _LOOK_ALIKES = (
     "19## 20## 19## 20## 20##",
     "%.#.%###.%##",
     "%.%#.9##.#",
-    "1.#.#.#.%#.#",
     "&&:&&:&&:&&:&&:&&",
-    "~@%.#.#",
+    "~@%#",
     "~ @~",
     "~ @ %#",
     "AB## #### ####",

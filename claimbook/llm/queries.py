@@ -144,8 +144,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBEDDING_COMPONENTS_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-        AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
     WHERE a.vec_id <> b.vec_id AND CASE WHEN len(a.vector) = len(b.vector)
