@@ -6,13 +6,20 @@ can reach, so that a job outlives the loss of any of them.
 
 import atexit
 import posixpath
+import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OUTPUT_FILE = re.compile(
+    r"/(\.?(_SUCCESS|part-\d[^/]*\.(csv|parquet))(\.crc)?|_temporary|\.spark-staging-[^/]+)\Z"
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="claimbook-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -50,12 +57,8 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -67,13 +70,28 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_figures(spark: SparkSession, path: str, **figures: int) -> None:
+    """Replace the table at ``path`` with one row of counts."""
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in figures.items())
+    save_table(spark.range(1, numPartitions=1).select(*columns), path)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds something Spark didn't write, such as a mistyped one."""
+    """Refuse an output path that holds anything Spark didn't write, such as a mistyped one."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
-        _, output_parts = _locate(spark, posixpath.join(path, "{_SUCCESS,_temporary,part-*,*=*}"))
-        if not file_system.globStatus(output_parts):
-            raise FileExistsError(f"Not replacing {path}, which holds no earlier output")
+    if file_system.exists(location) and not _holds_only_output(spark, path):
+        raise FileExistsError(f"Not replacing {path}, where something is no earlier output")
+
+
+def _holds_only_output(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    if not file_system.getFileStatus(location).isDirectory():
+        return False
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # One call fetches all names, however many files the folder has.
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\0")
+    others = (entry for entry in joined.split("\0") if entry and not _OUTPUT_FILE.search(entry))
+    return all("=" in posixpath.basename(own) and _holds_only_output(spark, own) for own in others)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -124,6 +142,19 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the clean-up on, and off again only if it was this thread that switched it on."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
