@@ -11,9 +11,11 @@ from claimbook.functions.text import strip
 
 # A quote opens a field only at its start, and an unclosed one runs to the end of the text. The
 # patterns never backtrack, and mean the same to Java and to Python.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_AFTER_QUOTE = r'(?:[^"]++|"")*+"?+'
+_QUOTED = f'"{_AFTER_QUOTE}'
+QUOTED_FIELD = rf'"(?<![^;\n]"){_AFTER_QUOTE}'
 _FIELD = rf"(?:{_QUOTED})?+[^;]*+"
-RECORD = rf'(?:[^"\r\n]++|(?<![^;\n]){_QUOTED}|"|\r(?!\n))++'
+RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|"|\r(?!\n))++'
 
 # A quoted field reads as quoted runs in a row, "a" and "b" in "a""b", with a quote between them.
 _QUOTED_RUN = r'\G"([^"]*+)(?:(")(?=")|"?)'

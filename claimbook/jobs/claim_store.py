@@ -10,7 +10,8 @@ from claimbook.operators import ingestion
 from claimbook.operators.joins import lookup
 from claimbook.operators.ordering import last_per_key
 from claimbook.sinks.versioned import VersionedTable
-from claimbook.sources.archives import BAD_ARCHIVE, archive_scan, ledger_records
+from claimbook.sources.archives import BAD_ARCHIVE, ENDLESS_RECORD, archive_scan, ledger_records
+from claimbook.sources.files import filter_paths
 from claimbook.storage import checkpointed
 
 log = logging.getLogger(__name__)
@@ -40,13 +41,13 @@ class ClaimStore:
         With several ``n_steps``, a stop costs only the step under way.
         """
         done = self.archives().filter(~F.col("failed")) if retry_failed else self.archives()
-        unfinished = archive_scan(files).join(done, "path", "left_anti")
+        unfinished = archive_scan(files.select("path")).join(done, "path", "left_anti")
         step = F.pmod(F.xxhash64("path"), F.lit(n_steps)).alias("step")
         pending = checkpointed(unfinished.select("path", step))
         steps = dict(pending.groupBy("step").count().collect())
         for number in sorted(steps):
             paths = pending.filter(F.col("step") == number)
-            self._take_in(files.join(paths, "path", "left_semi"), run)
+            self._take_in(filter_paths(files, paths, keep=True), run)
         log.info("%d archives taken in", sum(steps.values()))
         return sum(steps.values())
 
@@ -71,7 +72,7 @@ class ClaimStore:
             self._extracts.read([version])
             .groupBy("folder", "path")
             .agg(
-                F.bool_or(F.col("status") == BAD_ARCHIVE).alias("failed"),
+                F.bool_or(F.col("status").isin(BAD_ARCHIVE, ENDLESS_RECORD)).alias("failed"),
                 F.min("error").alias("error"),
                 F.count_if(F.col("kind") == "claim").alias("n_rows"),
                 F.lit(run).alias("loaded_in"),

@@ -3,40 +3,63 @@
 import logging
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook.operators import ingestion, star
 from claimbook.operators.quality import coverage_counts
+from claimbook.schemas import CONSOLIDATED
+from claimbook.session import side_by_side
 from claimbook.sinks.handover import csv_export
 from claimbook.sources.archives import archive_scan, ledger_records
 from claimbook.sources.unpacking import unpack_members
-from claimbook.storage import save_table
+from claimbook.storage import materialized, save_figures, save_table
 
 log = logging.getLogger(__name__)
 
 
 def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFrame:
-    """Select, clean and enrich the claims in each folder's archive, and return them.
+    """Select, clean and enrich the claims in each folder's archive, in one pass, and return them.
 
-    Replaces, below ``output``, the CSV hand-over ``consolidated``, the table ``file_report`` with
-    each file's kept rows or its error, and the ``extract`` that ties each claim to its record.
+    Replaces, below ``output``, the CSV hand-over ``consolidated`` and three tables: ``extract`` ties
+    each claim to its record, ``file_report`` has each file's kept rows or its error, and
+    ``coverage`` counts the ``unmatched`` and the ``total`` claims.
     """
-    extract = _stored_extract(files, output)
-    save_table(ingestion.ingest_report(extract), posixpath.join(output, "file_report"))
-    claims = ingestion.extracted_claims(extract)
-    enriched = star.enrich_ledger(claims, star.company_lookup(companies))
-    consolidated = star.consolidated_columns(enriched)
-    csv_export(consolidated, posixpath.join(output, "consolidated"))
-    log.info("%d of %d claims match no company", *enriched.agg(*coverage_counts()).first())
-    return consolidated
+    spark, known = files.sparkSession, star.company_lookup(companies)
+    extract = ingestion.ledger_extract(ledger_records(archive_scan(files)))
+    if not known.fits_broadcast(spark):
+        extract = materialized(extract, "extract")
+    stored = save_table(star.enrich_ledger(extract, known), posixpath.join(output, "extract"))
+    claims = read_claims(spark, output)
+
+    def export() -> None:
+        counts = Observation()
+        counted = claims.observe(counts, *coverage_counts())
+        csv_export(star.consolidated_columns(counted), posixpath.join(output, "consolidated"))
+        save_figures(spark, posixpath.join(output, "coverage"), **counts.get)
+        log.info("%(unmatched)d of %(total)d claims match no company", counts.get)
+
+    def report_on_files() -> None:
+        report = ingestion.ingest_report(ingestion.file_tallies(stored))
+        save_table(report, posixpath.join(output, "file_report"))
+
+    side_by_side(spark, export, report_on_files)
+    return star.consolidated_columns(claims)
+
+
+def read_claims(spark: SparkSession, output: str) -> DataFrame:
+    """Return the claims that :func:`consolidate` stored below ``output``, with their origin."""
+    further = "kind string, matched boolean, path string, member string, record_no bigint"
+    reader = spark.read.schema(f"{CONSOLIDATED}, {further}")
+    return reader.parquet(posixpath.join(output, "extract")).filter("kind = 'claim'").drop("kind")
 
 
 def inspect_archives(files: DataFrame, output: str) -> DataFrame:
     """Report on every ledger file, and write over-long records to ``<output>/quarantine``."""
-    extract = _stored_extract(files, output)
-    save_table(ingestion.skipped_records(extract), posixpath.join(output, "quarantine"))
-    return ingestion.ingest_report(extract)
+    notable = ingestion.notable_records(ledger_records(archive_scan(files)))
+    tallies = materialized(ingestion.file_tallies(notable), "tallies")
+    save_table(ingestion.skipped_records(tallies), posixpath.join(output, "quarantine"))
+    return ingestion.ingest_report(tallies)
 
 
 def unpack_archives(files: DataFrame, output: str) -> DataFrame:
@@ -49,9 +72,3 @@ def unpack_archives(files: DataFrame, output: str) -> DataFrame:
     listed = members.dropna(how="all", subset=["member", "error"])
     flagged = listed.withColumn("damaged", F.col("error").isNotNull())
     return save_table(flagged, posixpath.join(output, "members"))
-
-
-def _stored_extract(files: DataFrame, output: str) -> DataFrame:
-    """Unpack and parse each folder's archive once, into a table that several outputs can read."""
-    extract = ingestion.ledger_extract(ledger_records(archive_scan(files)))
-    return save_table(extract, posixpath.join(output, "extract"))

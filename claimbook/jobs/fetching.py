@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimbook import storage
 from claimbook.functions.text import decode, encoding_of
 from claimbook.operators import discovery
-from claimbook.sources.files import create_file
+from claimbook.sources.files import create_file, is_plain
 
 # Tasks receive this module's code, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,14 +79,17 @@ def download_files(
 ) -> DataFrame:
     """Stream each ``url`` of a fetch list to ``<root>/<site>/<target>``.
 
-    ``site`` is the host of ``root_url``, so that each site has a raw zone of its own. A file
-    appears only once it is whole. Returns ``root_url, target, n_bytes, error, landed_at``.
+    ``site`` is the host of ``root_url`` with any port and folders before ``/ledger/``, encoded as
+    one name, so that each site has a raw zone of its own. A file appears only once it is whole.
+    Returns ``root_url, target, n_bytes, error, landed_at``.
     """
     root = storage.qualified(fetch_list.sparkSession, root)
 
     def download(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
             try:
+                if not is_plain(file["path"]):
+                    raise ValueError(f"Not a plain relative path: {file['path']!r}")
                 with opener(file["url"]) as response, create_file(root, file["path"]) as target:
                     shutil.copyfileobj(response, target)
                     if getattr(response, "length", None):
@@ -96,7 +99,7 @@ def download_files(
                 file["error"] = repr(error)
             yield pa.RecordBatch.from_pylist([file], _DOWNLOAD)
 
-    site = F.regexp_extract("root_url", r"//(?:[^/@]*@)?([^/:]*)", 1)
+    site = F.url_encode(F.regexp_replace("root_url", r"^[^/]*//([^/@]*@)?|/ledger/\z", ""))
     spread = fetch_list.withColumn("path", F.concat_ws("/", site, "target"))
     outcomes = spread.repartition(n_connections, "path").mapInArrow(
         download, "root_url string, target string, n_bytes bigint, error string"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from claimbook import schemas
 from claimbook.operators.registry import dedupe_registry
-from claimbook.sources.registry_files import registry_blocks, registry_scan, resolve_columns
-from claimbook.storage import checkpointed, save_table
+from claimbook.session import side_by_side
+from claimbook.sources.registry_files import HEADER_RULES, registry_blocks, registry_scan
+from claimbook.storage import materialized, save_figures, save_table
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +24,25 @@ def registry_companies(blocks: DataFrame) -> DataFrame:
 def load_registry(files: DataFrame, output: str) -> DataFrame:
     """Read a table of registry files, each by its own header and encoding.
 
-    Writes two tables below ``output``: ``companies`` (also returned), and ``unusable_files`` with
-    the files that lack a key, tax ID or name column.
+    Writes three tables below ``output``: ``companies`` (also returned), ``load_report`` with their
+    number, and ``unusable_files`` with those that lack a key, tax ID or name column or that have an
+    ``error``.
     """
-    blocks = checkpointed(registry_blocks(files))
-    unusable = resolve_columns(blocks).filter(~F.col("usable"))
-    unusable = save_table(unusable, posixpath.join(output, "unusable_files"))
-    companies = save_table(registry_companies(blocks), posixpath.join(output, "companies"))
-    log.info("%d companies loaded; %d files are unusable", companies.count(), unusable.count())
-    return companies
+    spark, blocks = files.sparkSession, materialized(registry_blocks(files), "registry-blocks")
+
+    def store_companies() -> DataFrame:
+        companies = save_table(registry_companies(blocks), posixpath.join(output, "companies"))
+        n_companies = companies.count()
+        save_figures(spark, posixpath.join(output, "load_report"), n_companies=n_companies)
+        log.info("%d companies loaded", n_companies)
+        return companies
+
+    def store_unusable_files() -> None:
+        faulty = blocks.filter(~F.col("usable") | F.col("error").isNotNull())
+        report = faulty.select("path", *HEADER_RULES, "error").distinct()
+        save_table(report, posixpath.join(output, "unusable_files"))
+
+    return side_by_side(spark, store_companies, store_unusable_files)[0]
 
 
 def read_companies(spark: SparkSession, output: str) -> DataFrame:

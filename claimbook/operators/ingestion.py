@@ -14,20 +14,25 @@ EXTRACT = (
 )
 
 
-def ledger_extract(records: DataFrame) -> DataFrame:
+def notable_records(records: DataFrame) -> DataFrame:
     """Reduce ledger records to the rows that later steps need, so that unpacking happens once.
 
-    These are the claims (cleaned), the over-long records (as written) and the last row of each
-    block, which carries the file's status and its number of records. ``kind`` tells them apart.
+    These are the claims, the over-long records (with the ``record`` as written) and the last row of
+    each block, which carries the file's status and its number of records. ``kind`` tells them apart.
     """
     kind = (
         F.when(F.col("is_overlong"), "skipped")
         .when(is_claim(F.col("descricao")), "claim")
         .when(F.col("ends_block"), "tally")
     )
-    notable = clean_fields(records.withColumn("kind", kind).dropna(subset="kind"))
-    raw_record = F.when(F.col("is_overlong"), F.col("record")).alias("record")
-    return notable.select("kind", "folder", *ORIGIN, "status", "error", *FACT_COLUMNS, raw_record)
+    raw_record = F.when(F.col("is_overlong"), F.col("record"))
+    return records.withColumns({"kind": kind, "record": raw_record}).dropna(subset="kind")
+
+
+def ledger_extract(records: DataFrame) -> DataFrame:
+    """Return the :func:`notable_records` with their fields cleaned, as :data:`EXTRACT` declares."""
+    cleaned = clean_fields(notable_records(records))
+    return cleaned.select("kind", "folder", *ORIGIN, "status", "error", *FACT_COLUMNS, "record")
 
 
 def extracted_claims(extract: DataFrame, *further: str) -> DataFrame:
@@ -35,16 +40,28 @@ def extracted_claims(extract: DataFrame, *further: str) -> DataFrame:
     return extract.filter(F.col("kind") == "claim").select(*ORIGIN, *FACT_COLUMNS, *further)
 
 
-def skipped_records(extract: DataFrame) -> DataFrame:
+def file_tallies(notable: DataFrame) -> DataFrame:
+    """Count each file's notable records, keeping a row of its own for each skipped one."""
+    is_skipped = F.col("kind") == "skipped"
+    skipped_no = F.when(is_skipped, F.col("record_no")).alias("record_no")
+    return notable.groupBy("path", "member", "status", "error", skipped_no, "record").agg(
+        F.coalesce(F.max("record_no"), F.lit(0)).alias("n_records"),
+        F.count_if(is_skipped).alias("n_skipped"),
+        F.count_if(F.col("kind") == "claim").alias("kept_rows"),
+    )
+
+
+def skipped_records(tallies: DataFrame) -> DataFrame:
     """Return the records that had more fields than their header, as they were written."""
-    return extract.filter(F.col("kind") == "skipped").select(*ORIGIN, "record")
+    return tallies.filter(F.col("n_skipped") > 0).select(*ORIGIN, "record")
 
 
-def ingest_report(extract: DataFrame) -> DataFrame:
-    """Tell for each file how many records it had, skipped and kept, or why it gave none."""
-    kind = F.col("kind")
-    return extract.groupBy("path", "member", "status", "error").agg(
-        F.coalesce(F.max("record_no"), F.lit(0)).alias("n_records"),
-        F.count_if(kind == "skipped").alias("n_skipped"),
-        F.count_if(kind == "claim").alias("kept_rows"),
+def ingest_report(tallies: DataFrame) -> DataFrame:
+    """Tell for each file how many records it had, skipped and kept, and what went wrong with it."""
+    return tallies.groupBy("path", "member").agg(
+        F.max_by("status", F.isnotnull("error")).alias("status"),
+        F.max("error").alias("error"),
+        F.max("n_records").alias("n_records"),
+        F.sum("n_skipped").alias("n_skipped"),
+        F.sum("kept_rows").alias("kept_rows"),
     )

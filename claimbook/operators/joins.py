@@ -40,9 +40,13 @@ class LookupTable:
         row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema)
         self.n_rows, self.n_bytes = self.rows.agg(F.count("*"), sum_or_zero(row_bytes)).first()
 
+    def fits_broadcast(self, spark: SparkSession) -> bool:
+        """Tell whether joins need no shuffle. Otherwise they read the other side twice."""
+        return self.n_bytes <= _broadcast_limit(spark)
+
     def attach_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.n_bytes <= _broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(facts, self.rows, self.keys, how)
 

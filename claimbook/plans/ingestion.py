@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimbook.jobs import consolidation, end_to_end, registry
 from claimbook.jobs.claim_store import ClaimStore
 from claimbook.plans.inputs import restored_folder
+from claimbook.session import side_by_side
 from claimbook.sinks.warehouse import work_database
 from claimbook.sources import archives, csv_files, registry_files
 from claimbook.sources.files import list_files
@@ -38,8 +39,9 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive that counts for each raw-zone folder, with its size."""
-    chosen = archives.archive_scan(read_table(spark, data_dir, "raw_archives"))
-    return chosen.select("folder", "path", F.length("content").cast("bigint").alias("n_bytes"))
+    n_bytes = F.length("content").cast("bigint").alias("n_bytes")
+    sizes = read_table(spark, data_dir, "raw_archives").select("path", n_bytes)
+    return archives.archive_scan(sizes).select("folder", "path", "n_bytes")
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,11 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims from a raw zone and a folder of registry files."""
-    raw_zone = list_files(spark, restored_folder(spark, data_dir, "raw_archives"))
-    published = list_files(spark, restored_folder(spark, data_dir, "registry_files"))
+    raw_zone, published = side_by_side(
+        spark,
+        lambda: list_files(spark, restored_folder(spark, data_dir, "raw_archives")),
+        lambda: list_files(spark, restored_folder(spark, data_dir, "registry_files")),
+    )
     companies = registry.registry_companies(registry_files.registry_blocks(published))
     return consolidation.consolidate(raw_zone, companies, work_folder(spark, "consolidation"))
 

@@ -3,9 +3,11 @@
 No result depends on these settings; the jobs also run in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _FILE_BYTES_PER_TASK = 32 << 20
@@ -26,11 +28,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for a few hundred groups; beyond this many, Spark sorts all their rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
-    # Streaming state grows with the companies and claims, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -58,3 +55,10 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
     """Return the number of tasks for work whose size Spark can't see, such as that on files."""
     return max(spark.sparkContext.defaultParallelism, ceil(n_bytes / _FILE_BYTES_PER_TASK))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that a small one doesn't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

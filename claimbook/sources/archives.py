@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from claimbook.functions.periods import folder_of, folder_quarter
 from claimbook.operators.ledger import tag_period
 from claimbook.sources.csv_files import normalize_headers, read_records, well_formed
-from claimbook.sources.unpacking import zipped_blocks
+from claimbook.sources.files import filter_paths
+from claimbook.sources.unpacking import zipped_blocks, zipped_headers
 
 LEDGER_FIELDS = ("reg_ans", "descricao", "vl_saldo_final")
 
@@ -14,6 +15,7 @@ OK = "ok"
 MISSING_COLUMN = "missing_column"
 NO_CSV = "no_csv"
 BAD_ARCHIVE = "bad_archive"
+ENDLESS_RECORD = "endless_record"
 
 
 def delivered_archives(files: DataFrame) -> DataFrame:
@@ -25,8 +27,12 @@ def delivered_archives(files: DataFrame) -> DataFrame:
 def archive_scan(files: DataFrame) -> DataFrame:
     """Choose each folder's first archive in text order. The choice looks at paths alone."""
     archives = delivered_archives(files)
-    first_paths = archives.groupBy("folder").agg(F.min("path").alias("path")).select("path")
-    return archives.join(first_paths, "path", "left_semi")
+    if "content" not in archives.columns:
+        first = F.min_by(F.struct(*archives.columns), "path").alias("first")
+        return archives.groupBy("folder").agg(first).select("first.*")
+    first_paths = archives.groupBy("folder").agg(F.min("path").alias("path"))
+    passed_over = archives.select("path").join(first_paths, "path", "left_anti")
+    return filter_paths(archives, passed_over, keep=False)
 
 
 def ledger_records(archives: DataFrame) -> DataFrame:
@@ -37,9 +43,10 @@ def ledger_records(archives: DataFrame) -> DataFrame:
     be used gives a row that says so, and costs no other file its records.
     """
     status = (
-        F.when(F.col("error").isNotNull(), BAD_ARCHIVE)
+        F.when(F.col("member").isNull() & F.col("error").isNotNull(), BAD_ARCHIVE)
         .when(F.col("member").isNull(), NO_CSV)
         .when(F.size(_missing_headers()) > 0, MISSING_COLUMN)
+        .when(F.col("error").isNotNull(), ENDLESS_RECORD)
         .otherwise(OK)
     )
     lacking = F.concat(F.lit("The header lacks "), F.array_join(_missing_headers(), ", "))
@@ -61,15 +68,14 @@ def ledger_scan(archives: DataFrame) -> DataFrame:
 
 def header_layouts(archives: DataFrame) -> DataFrame:
     """Count the members per quarter, column layout and encoding. No record is parsed."""
-    blocks = normalize_headers(zipped_blocks(archives)).filter(F.col("member").isNotNull())
-    members = blocks.select(
+    headers = normalize_headers(zipped_headers(archives)).filter(F.col("member").isNotNull())
+    members = headers.select(
         "path",
-        "member",
         folder_quarter(folder_of(F.col("path"))).alias("trimestre"),
         F.array_join("names", ";").alias("layout"),
         "encoding",
         (F.size(_missing_headers()) == 0).alias("usable"),
-    ).distinct()
+    )
     return members.groupBy("trimestre", "layout", "encoding").agg(
         F.count("*").alias("n_files"),
         F.min("path").alias("first_path"),

@@ -4,34 +4,47 @@ A *table of files* has a relative ``path`` and either the file's ``content`` or
 ``n_bytes``. Every reader takes both kinds. With a listing, jobs choose among files by name and
 open only the chosen ones, at any size; Spark's ``binaryFile`` source would load them all, stop at
 2 GiB and hide names that start with a dot or an underscore.
+
+A path that a file system can't hold, such as an over-long one or one with ``..``, is stored in the
+folder ``.renamed`` under its hash, beside a note of the path. Listings give the true path.
 """
 
+import hashlib
 import io
 import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import storage
+from claimbook.operators.joins import lookup
 from claimbook.session import task_count
 
 # Tasks receive this module's code, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _READ_BUFFER_BYTES = 8 << 20
-_UNFINISHED_SUFFIX = ".partial"
-_ENTRY_COLUMNS = "path string, is_file boolean, n_bytes bigint, modified_ns bigint"
+_RENAMED = ".renamed"
+_NOTE_SUFFIX = ".path"
+_HASHED_NAME = re.compile(r"[0-9a-f]{64}(\.path)?")
+_MOST_PATHS_IN_FILTER = 2000
 _ENTRY_SCHEMA = pa.schema(
-    {"path": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64(), "modified_ns": pa.int64()}
+    {
+        "path": pa.string(),
+        "uri": pa.string(),
+        "is_file": pa.bool_(),
+        "n_bytes": pa.int64(),
+        "modified_ns": pa.int64(),
+    }
 )
 
 
@@ -45,20 +58,38 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     Subfolders are listed in parallel. The listing is stored as a table, so that Spark knows its
     size, and so that a job and its retried tasks see the same files even while new ones land.
     """
+    return storage.materialized(walk_files(spark, root), "listing")
+
+
+def walk_files(spark: SparkSession, root: str) -> DataFrame:
+    """Do as :func:`list_files`, but look at the folder anew whenever the result is computed."""
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"Input folder not found: {root}")
     root = storage.qualified(spark, root).rstrip("/")
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(lambda rows: _open_folders(rows, root, recursive), _ENTRY_COLUMNS)
+        return entries.mapInArrow(lambda rows: _open_folders(rows, root, recursive), entries.schema)
 
     start = pa.Table.from_pylist([{"path": "", "is_file": False}], _ENTRY_SCHEMA)
     top_level = open_folders(spark.createDataFrame(start), recursive=False)
     entries = open_folders(top_level.repartition(task_count(spark), "path"), recursive=True)
-    files = entries.filter(F.col("is_file") & ~F.col("path").endswith(_UNFINISHED_SUFFIX))
-    uri = F.concat(F.lit(f"{root}/"), "path").alias("uri")
-    listing = files.select("path", uri, "n_bytes", "modified_ns")
-    return storage.save_table(listing, storage.work_folder(spark, "listing"))
+    return entries.filter("is_file").drop("is_file")
+
+
+def filter_paths(files: DataFrame, paths: DataFrame, keep: bool) -> DataFrame:
+    """Keep just the files at ``paths``, or just the others, leaving their contents where they are.
+
+    A few paths become a filter that reaches the scan, and more of them a measured lookup.
+    """
+    few = [row.path for row in paths.select("path").limit(_MOST_PATHS_IN_FILTER + 1).collect()]
+    if len(few) > _MOST_PATHS_IN_FILTER:
+        return lookup(files, paths.select("path"), ["path"], "left_semi" if keep else "left_anti")
+    return files.filter(F.col("path").isin(few) if keep else ~F.col("path").isin(few))
+
+
+def is_plain(path: str) -> bool:
+    """Tell whether a relative path stays inside its folder, and names a file in only one way."""
+    return "\0" not in path and not {"", ".", "..", _RENAMED} & set(path.split("/"))
 
 
 def write_files(files: DataFrame, root: str) -> str:
@@ -95,13 +126,10 @@ def open_file(file: Mapping) -> Iterator[BinaryIO]:
 
 @contextmanager
 def create_file(root: str, path: str) -> Iterator[BinaryIO]:
-    """Within a task, write ``<root>/<path>``. The file gets its name only once it is complete."""
-    if {"", ".", ".."} & set(path.split("/")):
-        raise ValueError(f"Not a plain relative path: {path!r}")
-    file_system, target = _locate(posixpath.join(root, path))
-    folder = posixpath.dirname(target)
-    unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}{_UNFINISHED_SUFFIX}")
-    file_system.create_dir(folder)
+    """Within a task, write ``<root>/<path>``. Until complete, it lies in ``<root>.unfinished``."""
+    file_system, base = _locate(root.rstrip("/"))
+    unfinished = f"{base}.unfinished/{uuid.uuid4().hex}"
+    file_system.create_dir(posixpath.dirname(unfinished))
     stream = file_system.open_output_stream(unfinished, compression=None)
     try:
         with stream:
@@ -109,6 +137,16 @@ def create_file(root: str, path: str) -> Iterator[BinaryIO]:
     except Exception:
         file_system.delete_file(unfinished)
         raise
+    if is_plain(path):
+        # The file system has the last word on lengths, and on a file and a folder of one name.
+        with suppress(OSError):
+            file_system.create_dir(posixpath.dirname(f"{base}/{path}"))
+            file_system.move(unfinished, f"{base}/{path}")
+            return
+    target = f"{base}/{_RENAMED}/{hashlib.sha256(path.encode()).hexdigest()}"
+    file_system.create_dir(posixpath.dirname(target))
+    with file_system.open_output_stream(target + _NOTE_SUFFIX) as note:
+        note.write(path.encode())
     file_system.move(unfinished, target)
 
 
@@ -150,16 +188,25 @@ def _open_folders(
         yield batch.filter(batch["is_file"])
         for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
             selector = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-            entries = [
-                {
-                    "path": info.path[len(base) + 1 :],
-                    "is_file": info.is_file,
-                    "n_bytes": info.size,
-                    "modified_ns": info.mtime_ns,
-                }
-                for info in file_system.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+            infos = file_system.get_file_info(selector)
+            entries = (_entry(file_system, info, info.path[len(base) + 1 :], root) for info in infos)
+            yield pa.RecordBatch.from_pylist(list(filter(None, entries)), _ENTRY_SCHEMA)
+
+
+def _entry(file_system: FileSystem, info: FileInfo, stored_as: str, root: str) -> dict | None:
+    path = stored_as
+    if stored_as.startswith(f"{_RENAMED}/") and _HASHED_NAME.fullmatch(info.base_name):
+        if stored_as.endswith(_NOTE_SUFFIX):
+            return None
+        with file_system.open_input_stream(info.path + _NOTE_SUFFIX) as note:
+            path = note.read().decode()
+    return {
+        "path": path,
+        "uri": f"{root}/{stored_as}",
+        "is_file": info.is_file,
+        "n_bytes": info.size,
+        "modified_ns": info.mtime_ns,
+    }
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

@@ -6,6 +6,7 @@ into records and fields and all that follows are Spark expressions (see ``csv_fi
 
 import codecs
 import hashlib
+import io
 import lzma
 import re
 import struct
@@ -19,12 +20,12 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimbook import storage
-from claimbook.functions.csv_text import RECORD
+from claimbook.functions.csv_text import QUOTED_FIELD, RECORD
 from claimbook.functions.text import LATIN_1, UTF_8
 from claimbook.session import task_count
 from claimbook.sources.files import create_file, open_file
@@ -34,9 +35,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
 LARGE_FILE_BYTES = 4 << 20
+LONGEST_RECORD_BYTES = 64 << 20
 
 _ROWS_PER_BATCH = 32
-_RECORD = re.compile(RECORD.encode())
+_FILES_WORTH_A_JOB = 32
+_QUOTED_FIELD = re.compile(f"({QUOTED_FIELD})".encode())
+_FIRST_RECORD = re.compile(RECORD.encode())
 _BLOCKS = pa.schema(
     {
         "path": pa.string(),
@@ -80,6 +84,9 @@ def plain_blocks(files: DataFrame) -> DataFrame:
 
     A block has the file's ``path``, ``encoding`` and ``header`` record, its own bytes as ``body``,
     and the number of data records in earlier blocks as ``records_before``.
+
+    A record that outgrows :data:`LONGEST_RECORD_BYTES`, as one does after an unclosed quote, ends
+    its file with an empty block whose ``error`` says so.
     """
     return _spread_blocks(files, _read_plain)
 
@@ -93,38 +100,58 @@ def zipped_blocks(archives: DataFrame) -> DataFrame:
     return _spread_blocks(archives, partial(_read_archive, read_member=_cut_into_blocks))
 
 
+def zipped_headers(archives: DataFrame) -> DataFrame:
+    """Do as :func:`zipped_blocks`, but give just one row per member, without a ``body``."""
+    return _map_files(_dealt_out(archives), partial(_read_archive, read_member=_header_only), _BLOCKS)
+
+
+def first_records(spark: SparkSession, uris: list[str]) -> dict[str, bytes | None]:
+    """Read the first record of each UTF-8 file. Executors do so, unless the files are very few."""
+    if len(uris) <= _FILES_WORTH_A_JOB:
+        found = [row for uri in uris for row in _read_first_record({"path": uri, "uri": uri})]
+    else:
+        files = spark.createDataFrame(pa.table({"path": uris, "uri": uris}))
+        found = _map_files(files.repartition(task_count(spark)), _read_first_record, _BLOCKS).collect()
+    return {row["path"]: row["header"] for row in found}
+
+
 def unpack_members(archives: DataFrame, root: str) -> DataFrame:
     """Copy each CSV member to ``<root>/<path>/<member>``, giving its ``n_bytes`` and ``sha256``.
 
     The files are written as the result is computed. Other rows are as in :func:`zipped_blocks`.
     """
-    spark = archives.sparkSession
-    if "content" not in archives.columns:
-        (n_bytes,) = archives.agg(F.sum("n_bytes")).first()
-        archives = archives.repartition(task_count(spark, n_bytes or 0), "path")
-    copy = partial(_copy_member, root=storage.qualified(spark, root))
-    return _map_files(archives, partial(_read_archive, read_member=copy), _MEMBERS)
+    copy = partial(_copy_member, root=storage.qualified(archives.sparkSession, root))
+    return _map_files(_dealt_out(archives), partial(_read_archive, read_member=copy), _MEMBERS)
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Spread a listing over as many tasks as its files need. Contents stay where they are read."""
+    if "content" in files.columns:
+        return files
+    (n_bytes,) = files.agg(F.sum("n_bytes")).first()
+    return files.repartition(task_count(files.sparkSession, n_bytes or 0), "path")
 
 
 def _spread_blocks(files: DataFrame, read: FileReader) -> DataFrame:
     """Read files into blocks, and deal out the blocks of large files to the whole cluster.
 
-    One task inflates an archive, but it need not parse it too. Listed files that are known to be
-    small skip that shuffle.
+    One task inflates an archive, but it need not parse it too. Small files skip that shuffle.
     """
-    spark, block = files.sparkSession, ("path", "member", "records_before")
-    if "content" in files.columns:
-        n_tasks = max(task_count(spark), len(files.inputFiles()))
-        return _map_files(files, read, _BLOCKS).repartition(n_tasks, *block)
+    spark, is_listing = files.sparkSession, "content" not in files.columns
+    n_bytes = F.col("n_bytes") if is_listing else F.length("content")
+    is_large = n_bytes > LARGE_FILE_BYTES
+    sizes = dict(files.groupBy(is_large).agg(F.sum(n_bytes)).collect())
+    n_tasks = {large: task_count(spark, sizes.get(large, 0)) for large in (False, True)}
+
+    def blocks_of(large: bool) -> DataFrame:
+        chosen = files.filter(is_large == large)
+        spread = chosen.repartition(n_tasks[large], "path") if is_listing else chosen
+        return _map_files(spread, read, _BLOCKS)
 
-    is_large = F.col("n_bytes") > LARGE_FILE_BYTES
-    sizes = dict(files.groupBy(is_large).sum("n_bytes").collect())
-    n_small, n_large = (task_count(spark, sizes.get(large, 0)) for large in (False, True))
-    blocks = _map_files(files.filter(~is_large).repartition(n_small, "path"), read, _BLOCKS)
     if True not in sizes:
-        return blocks
-    large = _map_files(files.filter(is_large).repartition(n_large, "path"), read, _BLOCKS)
-    return blocks.unionByName(large.repartition(n_large, *block))
+        return blocks_of(large=False)
+    dealt = blocks_of(large=True).repartition(n_tasks[True], "path", "member", "records_before")
+    return blocks_of(large=False).unionByName(dealt)
 
 
 def _map_files(files: DataFrame, read: FileReader, schema: pa.Schema) -> DataFrame:
@@ -133,7 +160,7 @@ def _map_files(files: DataFrame, read: FileReader, schema: pa.Schema) -> DataFra
         for file in (file for batch in batches for file in batch.to_pylist()):
             for row in read(file):
                 rows.append(row)
-                if len(rows) == _ROWS_PER_BATCH:
+                if len(rows) == _ROWS_PER_BATCH or len(row.get("body", b"")) > 2 * BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -149,24 +176,35 @@ def _read_plain(file: Mapping) -> Iterator[dict]:
         yield from _cut_into_blocks(stream, {"path": file["path"], "encoding": encoding})
 
 
+def _read_first_record(file: Mapping) -> Iterator[dict]:
+    with open_file(file) as stream:
+        yield from _header_only(stream, {"path": file["path"], "encoding": UTF_8})
+
+
 def _read_archive(file: Mapping, read_member: MemberReader) -> Iterator[dict]:
     """Verify the whole archive first, so that a damaged one gives no partial rows."""
     with open_file(file) as stream:
         try:
-            archive = ZipFile(stream)
-            encodings = {
-                entry.filename: _read_for_encoding(archive.open(entry))
-                for entry in archive.infolist()
-            }
+            entries = _entry_openers(ZipFile(stream))
+            encodings = {name: _read_for_encoding(open_entry()) for name, open_entry in entries}
         except _DAMAGE as error:
             yield {"path": file["path"], "error": f"{type(error).__name__}: {error}"}
             return
-        members = [name for name in encodings if "/" not in name and name.lower().endswith(".csv")]
+        members = {n: own for n, own in entries if "/" not in n and n.lower().endswith(".csv")}
         if not members:
             yield {"path": file["path"]}
-        for name in members:
+        for name, open_entry in members.items():
             origin = {"path": file["path"], "member": name, "encoding": encodings[name]}
-            yield from read_member(archive.open(name), origin)
+            yield from read_member(open_entry(), origin)
+
+
+def _entry_openers(archive: ZipFile) -> list[tuple[str, Callable[[], BinaryIO]]]:
+    """Inflate a small archive once, into memory. A large one is streamed whenever it is opened."""
+    entries = archive.infolist()
+    if sum(entry.file_size for entry in entries) > 8 * LARGE_FILE_BYTES:
+        return [(entry.filename, partial(archive.open, entry)) for entry in entries]
+    inflated = ((entry.filename, b"".join(_chunks(archive.open(entry)))) for entry in entries)
+    return [(name, partial(io.BytesIO, content)) for name, content in inflated]
 
 
 def _chunks(stream: BinaryIO) -> Iterator[bytes]:
@@ -183,24 +221,52 @@ def _read_for_encoding(stream: BinaryIO) -> str:
     return UTF_8
 
 
-def _cut_into_blocks(stream: BinaryIO, origin: Mapping) -> Iterator[dict]:
+def _header_only(stream: BinaryIO, origin: Mapping) -> Iterator[dict]:
+    yield {**origin, "header": _split_header(stream, origin["encoding"])[0]}
+
+
+def _split_header(stream: BinaryIO, encoding: str) -> tuple[bytes | None, bytes]:
+    """Return the first record, if there is one of a bearable length, and what was read after it."""
     pending = stream.read(BLOCK_BYTES)
-    if origin["encoding"] == UTF_8:
+    if encoding == UTF_8:
         pending = pending.removeprefix(codecs.BOM_UTF8)
-    header, records_before = None, 0
-    while True:
-        upcoming = stream.read(max(BLOCK_BYTES, len(pending)))
-        # The last record may go on in the upcoming bytes, so it waits for them.
-        starts = [record.start() for record in _RECORD.finditer(pending)] if upcoming else []
-        cut = starts.pop() if starts else len(pending)
-        body, n_records = pending[:cut], len(starts)
-        if header is None and (first := _RECORD.search(body)):
-            header, body, n_records = first[0], body[first.end() :], n_records - 1
-        if header is not None or not upcoming:
-            yield {**origin, "header": header, "records_before": records_before, "body": body}
+    while len(pending) <= LONGEST_RECORD_BYTES + BLOCK_BYTES:
+        first = _FIRST_RECORD.search(pending)
+        is_whole = first and first.end() < len(pending)
+        upcoming = b"" if is_whole else stream.read(max(BLOCK_BYTES, len(pending)))
         if not upcoming:
+            return (first[0], pending[first.end() :]) if first else (None, b"")
+        pending = (pending if first else b"") + upcoming
+    return None, b""
+
+
+def _cut_into_blocks(stream: BinaryIO, origin: Mapping) -> Iterator[dict]:
+    header, pending = _split_header(stream, origin["encoding"])
+    block, n_waiting = {**origin, "header": header, "records_before": 0}, 0
+    # The last record may go on in the upcoming bytes, so it waits for them.
+    while header and (upcoming := stream.read(max(BLOCK_BYTES, n_waiting // 4))):
+        cut, n_records = _whole_records(pending)
+        n_waiting = len(pending) - cut
+        yield {**block, "body": pending[:cut]}
+        block["records_before"] += n_records
+        if n_waiting > LONGEST_RECORD_BYTES:
+            number = block["records_before"] + 1
+            error = f"Not read from record {number} on, which exceeds {LONGEST_RECORD_BYTES} bytes"
+            yield {**block, "body": b"", "error": error}
             return
-        pending, records_before = pending[cut:] + upcoming, records_before + n_records
+        pending = pending[cut:] + upcoming
+    yield {**block, "body": pending}
+
+
+def _whole_records(text: bytes) -> tuple[int, int]:
+    """Return where the last line end outside quotes lies, and how many records precede it."""
+    parts, cut = _QUOTED_FIELD.split(text), len(text)
+    for number, part in enumerate(reversed(parts)):
+        cut -= len(part)
+        if number % 2 == 0 and b"\n" in part:
+            *lines, _ = b'"'.join(parts[::2]).split(b"\n")
+            return cut + part.rindex(b"\n") + 1, len(lines) - lines.count(b"") - lines.count(b"\r")
+    return 0, 0
 
 
 def _copy_member(stream: BinaryIO, origin: Mapping, root: str) -> Iterator[dict]:

@@ -89,7 +89,7 @@ def _holds_only_output(spark: SparkSession, path: str) -> bool:
         return False
     entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     # One call fetches all names, however many files the folder has.
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\0")
+    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
     others = (entry for entry in joined.split("\0") if entry and not _OUTPUT_FILE.search(entry))
     return all("=" in posixpath.basename(own) and _holds_only_output(spark, own) for own in others)
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import zipfile
 from datetime import datetime
 from decimal import Decimal
@@ -70,6 +71,12 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_columns(df, capsys):
+    """Return the names of all columns that pass through a shuffle of the plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df, capsys))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def assert_same_rows(actual, expected):
     """Compare in any order: doubles to nine digits, everything else exactly."""
     actual, expected = (

@@ -139,6 +139,13 @@ def test_downloads_land_per_site_and_failures_are_reported(spark, tmp_path):
     assert [*tmp_path.rglob("*.zip")] == [tmp_path / "z/odd.example.org/2025_1T/a.zip"]
 
 
+def test_two_roots_of_one_host_keep_their_downloads_apart(spark, tmp_path):
+    rows = [(f"{SITE}{place}/ledger/", "2025_1T/a.zip", "found") for place in ("", "/north", ":81")]
+    fetch_list = frame(spark, "root_url string, target string, url string", rows)
+    fetching.download_files(fetch_list, f"{tmp_path}/z", 2, opener_of({"found": "abc"}))
+    assert len([*tmp_path.glob("z/*/2025_1T/a.zip")]) == 3
+
+
 def test_only_web_addresses_are_opened():
     with pytest.raises(ValueError, match="Not a web address"):
         fetching.open_url("file:///etc/hostname")

@@ -7,13 +7,13 @@ from unittest import mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 
 from claimbook import storage
+from claimbook.operators import ingestion
 from claimbook.sources import archives, files, unpacking
 from tests import plain
 from tests.odd_rows import AWKWARD_CSV, HEADER, SOUND
-from tests.support import assert_same_rows, frame, write_tree, zipped
+from tests.support import assert_same_rows, frame, shuffled_columns, write_tree, zipped
 
 FILES = "path string, content binary"
 
@@ -25,10 +25,44 @@ def test_files_are_written_and_listed_under_any_name(spark, tmp_path):
     assert_same_rows(listed.select("path", "n_bytes"), [(p, 3) for p in paths])
 
 
-def test_a_path_cannot_leave_its_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="Not a plain relative path"):
-        files.write_files(frame(spark, FILES, [("../outside", b"")]), f"{tmp_path}/zone")
-    assert not (tmp_path / "outside").exists()
+def test_paths_that_no_folder_can_hold_stay_inside_and_keep_their_name(spark, tmp_path):
+    paths = ["../outside", "/root", "a//b", "a", "a/b", "n" * 300, "\0", ".renamed/x", "s.partial"]
+    table = frame(spark, FILES, [(path, f"{number}\n".encode()) for number, path in enumerate(paths)])
+    listed = files.list_files(spark, files.write_files(table, f"{tmp_path}/zone"))
+    headers = unpacking.plain_blocks(listed).selectExpr("path", "int(string(header))")
+    assert_same_rows(headers, [(path, number) for number, path in enumerate(paths)])
+    assert all(tmp_path / "zone" in own.parents for own in tmp_path.rglob("*") if own.is_file())
+
+
+@pytest.mark.parametrize("read", [archives.ledger_scan, archives.header_layouts])
+def test_small_archives_are_chosen_and_read_without_a_shuffle(spark, read, as_at_scale, capsys):
+    table = frame(spark, FILES, [("a/1.zip", SOUND), ("a/2.zip", SOUND)])
+    result = read(archives.archive_scan(table))
+    assert not shuffled_columns(result, capsys) & {"content", "body"}
+    assert result.count() == 1
+
+
+def test_many_passed_over_archives_are_looked_up(spark, monkeypatch, configure, capsys):
+    monkeypatch.setattr(files, "_MOST_PATHS_IN_FILTER", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    chosen = archives.archive_scan(frame(spark, FILES, [(f"a/{n}.zip", SOUND) for n in range(4)]))
+    assert not shuffled_columns(chosen, capsys)
+    assert_same_rows(chosen.select("path"), [("a/0.zip",)])
+
+
+def test_an_endless_record_is_reported_and_costs_no_other_file(spark, monkeypatch):
+    monkeypatch.setattr(unpacking, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(unpacking, "LONGEST_RECORD_BYTES", 1000)
+    # Made-up damage: a quote that is never closed, after a long record that is.
+    unclosed = f'{HEADER}1;"Eventos{" " * 900}";1\n2;"Eventos;2\n' + "3;Eventos;3\n" * 500
+    content = zipped({"a.csv": unclosed, "b.csv": HEADER + "4;Eventos;4\n"})
+    records = archives.ledger_records(frame(spark, FILES, [("f/a.zip", content)]))
+    report = ingestion.ingest_report(ingestion.file_tallies(ingestion.notable_records(records)))
+    error = "Not read from record 2 on, which exceeds 1000 bytes"
+    assert_same_rows(
+        report.select("member", "status", "error", "kept_rows"),
+        [("a.csv", "endless_record", error, 1), ("b.csv", "ok", None, 1)],
+    )
 
 
 def test_a_missing_folder_is_a_clear_error(spark, tmp_path):
