@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import storage
-from claimbook.jobs.consolidation import consolidate
+from claimbook.jobs.consolidation import consolidate, read_claims
 from claimbook.jobs.registry import load_registry, read_companies
-from claimbook.jobs.summary import summarize_expenses
-from claimbook.jobs.warehouse import load_tables
+from claimbook.jobs.summary import VALIDATION_REPORT, ClaimTotals
+from claimbook.jobs.warehouse import load_claims, load_summary
+from claimbook.operators.ingestion import ORIGIN
+from claimbook.operators.ledger import markers_to_null
 from claimbook.operators.quality import load_counts
 from claimbook.operators.reports import DEFAULT_OPTIONS, ReportOptions, report_lines
+from claimbook.session import side_by_side
 from claimbook.sinks.warehouse import COMPANIES, FACTS, TABLE_SCHEMAS, Warehouse
 from claimbook.sources.files import list_files
 
@@ -30,19 +33,34 @@ def archives_to_reports(
     """Run every stage from the two input folders, and answer the reports from the loaded tables.
 
     Below ``output`` lie the ``registry``, the CSV hand-overs ``consolidated`` and ``summary``, the
-    ``warehouse``, and the tables ``file_report`` and ``row_counts``.
+    ``warehouse``, and the tables ``file_report``, ``coverage``, ``validation_report`` and
+    ``row_counts``. Later stages take the claims from Parquet, and don't parse their hand-over again.
 
     ``progress.txt`` there lists the finished stages. A later run over the same input files goes on
     after the last of them; if any file has changed, it starts from the first.
     """
-    archives, registry_files = list_files(spark, raw_zone), list_files(spark, registry_folder)
-    registry, consolidated, summary, progress = (
-        posixpath.join(output, name)
-        for name in ("registry", "consolidated", "summary", "progress.txt")
+    archives, registry_files = side_by_side(
+        spark, lambda: list_files(spark, raw_zone), lambda: list_files(spark, registry_folder)
+    )
+    registry, summary, progress = (
+        posixpath.join(output, name) for name in ("registry", "summary", "progress.txt")
     )
     warehouse = Warehouse(spark, database, posixpath.join(output, "warehouse"))
     warehouse.create_tables()
 
+    def claims() -> DataFrame:
+        return markers_to_null(read_claims(spark, output))
+
+    def summarize() -> None:
+        ClaimTotals(claims()).publish(summary, posixpath.join(output, VALIDATION_REPORT))
+
+    def load() -> None:
+        side_by_side(
+            spark,
+            lambda: load_claims(warehouse, claims(), ORIGIN),
+            lambda: load_summary(warehouse, summary),
+        )
+
     def count_rows() -> None:
         tables = {table: warehouse.read(table) for table in TABLE_SCHEMAS}
         counts = load_counts({"registry": read_companies(spark, registry), **tables})
@@ -52,8 +70,8 @@ def archives_to_reports(
     stages = {
         "registry": lambda: load_registry(registry_files, registry),
         "consolidation": lambda: consolidate(archives, read_companies(spark, registry), output),
-        "summary": lambda: summarize_expenses(spark, consolidated, summary),
-        "warehouse": lambda: load_tables(warehouse, consolidated, summary),
+        "summary": summarize,
+        "warehouse": load,
         "counts": count_rows,
     }
     heading = f"inputs {_fingerprint(archives.unionByName(registry_files))}"

@@ -1,15 +1,23 @@
 """Publishing the expense summary, in one go or batch by batch."""
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimbook import schemas, storage
-from claimbook.functions.moments import MOMENTS
+from claimbook.functions.moments import MOMENTS, merged_moments, moments_of
 from claimbook.operators import summary
+from claimbook.operators.quality import status_counts
+from claimbook.session import side_by_side
 from claimbook.sinks.handover import csv_export, staged_scan
 from claimbook.sinks.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+VALIDATION_REPORT = "validation_report"
+
 _STATS = f"razao_social string, uf string, moments {MOMENTS}, outcome string"
 
 
@@ -18,11 +26,65 @@ def summarize_expenses(spark: SparkSession, consolidated_csv: str, summary_csv:
 
     Taken in order of name, the folder's files run from the greatest total to the least.
     """
-    stats = summary.company_state_stats(staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED))
-    csv_export(summary.round_measures(summary.ranked_stats(stats)), summary_csv)
+    claims = staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED)
+    export_summary(summary.company_state_stats(claims), summary_csv)
     return staged_scan(spark, summary_csv, schemas.SUMMARY)
 
 
+def export_summary(stats: DataFrame, summary_csv: str) -> None:
+    """Replace the summary's CSV folder with these statistics, ranked and then rounded."""
+    csv_export(summary.round_measures(summary.ranked_stats(stats)), summary_csv)
+
+
+class ClaimTotals:
+    """Consolidated claims condensed in one pass, as the base of the summary and of its checks."""
+
+    def __init__(self, consolidated: DataFrame):
+        companies = consolidated.groupBy("reg_ans", "cnpj", *summary.SUMMARY_KEYS)
+        totals = F.count("*").alias("n_rows"), moments_of(F.col("valor_despesa")).alias("moments")
+        self._totals = storage.materialized(companies.agg(*totals), "claim-totals")
+
+    def publish(self, summary_csv: str, validation_table: str) -> DataFrame:
+        """Replace the summary and the report on tax IDs, and return that report as stored."""
+        return side_by_side(
+            self._totals.sparkSession,
+            lambda: storage.save_table(status_counts(self._totals), validation_table),
+            lambda: export_summary(self._stats(), summary_csv),
+        )[0]
+
+    def leaders(self, n_rows: int = 5) -> DataFrame:
+        """Return the summary's first lines, which go by the unrounded total."""
+        return summary.expense_summary(summary.ranked_stats(self._stats()).limit(n_rows))
+
+    def by_tax_status(self) -> DataFrame:
+        """Break each name and state down by tax-ID status, and tell whether it is ``summarized``."""
+        total = F.sum("moments.total").cast("double").alias("total")
+        return status_counts(self._totals, summary.SUMMARY_KEYS, total).select(
+            *summary.SUMMARY_KEYS,
+            "cnpj_status",
+            (F.isnotnull("razao_social") & F.isnotnull("uf")).alias("summarized"),
+            "n_rows",
+            "n_companies",
+            "total",
+        )
+
+    def _stats(self) -> DataFrame:
+        names = summary.named_rows(self._totals).groupBy(*summary.SUMMARY_KEYS)
+        return names.agg(merged_moments(F.col("moments")).alias("moments"))
+
+
+def validate_handover(spark: SparkSession, consolidated_csv: str, output: str) -> DataFrame:
+    """Summarise a hand-over whatever its files' layouts, and check its tax IDs in the same pass.
+
+    Replaces the CSV folder ``summary`` and the table ``validation_report`` below ``output``, and
+    returns :meth:`ClaimTotals.by_tax_status`. A bad tax ID removes nothing from the summary.
+    """
+    totals = ClaimTotals(staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED))
+    report = totals.publish(*(posixpath.join(output, own) for own in ("summary", VALIDATION_REPORT)))
+    log.info("Claims and companies by tax-ID status: %s", sorted(map(tuple, report.collect())))
+    return totals.by_tax_status()
+
+
 class SummaryStore:
     """An expense summary that takes in new claims without reading the old ones again.
 

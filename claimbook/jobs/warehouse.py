@@ -1,6 +1,7 @@
 """Loading and maintaining the warehouse's tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from claimbook import schemas, storage
 from claimbook.functions.identifiers import VALID, tax_id_status
 from claimbook.operators import star
 from claimbook.operators.registry import merge_companies
+from claimbook.session import side_by_side
 from claimbook.sinks.handover import FILE_ORDER, staged_scan
 from claimbook.sinks.versioned import VersionedTable
 from claimbook.sinks.warehouse import (
@@ -32,14 +34,30 @@ def load_tables(warehouse: Warehouse, consolidated_csv: str, summary_csv: str) -
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    if storage.exists(spark, consolidated_csv):
-        claims = staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED, in_order=True)
-        warehouse.replace(COMPANIES, star.company_dimension(claims, FILE_ORDER))
-        warehouse.replace(FACTS, claims)
-    else:
-        log.warning("%s is missing; %s and %s keep their rows", consolidated_csv, COMPANIES, FACTS)
-    if storage.exists(spark, summary_csv):
-        warehouse.replace(SUMMARY, staged_scan(spark, summary_csv, schemas.SUMMARY))
+
+    def load_consolidated() -> None:
+        if storage.exists(spark, consolidated_csv):
+            parsed = staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED, in_order=True)
+            load_claims(warehouse, storage.materialized(parsed, "parsed-claims"), FILE_ORDER)
+        else:
+            log.warning("%s is missing; companies and facts keep their rows", consolidated_csv)
+
+    side_by_side(spark, load_consolidated, lambda: load_summary(warehouse, summary_csv))
+
+
+def load_claims(warehouse: Warehouse, consolidated: DataFrame, order: Sequence[str]) -> None:
+    """Replace the facts, and the companies with the attributes of their first claim in ``order``."""
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(COMPANIES, star.company_dimension(consolidated, order)),
+        lambda: warehouse.replace(FACTS, consolidated),
+    )
+
+
+def load_summary(warehouse: Warehouse, summary_csv: str) -> None:
+    """Replace the summary table from its hand-over, unless that is missing."""
+    if storage.exists(warehouse.spark, summary_csv):
+        warehouse.replace(SUMMARY, staged_scan(warehouse.spark, summary_csv, schemas.SUMMARY))
     else:
         log.warning("%s is missing; %s keeps its rows", summary_csv, SUMMARY)
 

@@ -1,6 +1,6 @@
 """Data-quality reports: what is unmatched, invalid, repeated or dropped on the way."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,14 @@ CLAIM_IDENTITY = ("reg_ans", "trimestre", "cd_conta_contabil", "descricao", "val
 def validation_report(consolidated: DataFrame) -> DataFrame:
     """Count rows and companies per tax-ID status. Each company's tax ID is checked just once."""
     uses = consolidated.groupBy("reg_ans", "cnpj").agg(F.count("*").alias("n_rows"))
-    return (
-        validate_tax_ids(uses)
-        .groupBy("cnpj_status")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("reg_ans").alias("n_companies"))
-    )
+    return status_counts(uses)
+
+
+def status_counts(uses: DataFrame, keys: Sequence[str] = (), *further: Column) -> DataFrame:
+    """Add up ``n_rows`` per ``keys`` and tax-ID status, with the companies and ``further`` totals."""
+    n_companies = F.count_distinct("reg_ans").alias("n_companies")
+    statuses = validate_tax_ids(uses).groupBy(*keys, "cnpj_status")
+    return statuses.agg(F.sum("n_rows").alias("n_rows"), n_companies, *further)
 
 
 def coverage_counts() -> tuple[Column, Column]:

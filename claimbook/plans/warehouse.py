@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook import schemas
 from claimbook.jobs import warehouse as jobs
-from claimbook.jobs.summary import summarize_expenses
+from claimbook.jobs.summary import export_summary
 from claimbook.operators import quality, star, summary
 from claimbook.operators.ledger import identified
 from claimbook.plans import inputs
 from claimbook.plans.inputs import COMPANIES_CTE, FACTS_CTE, STAGED_CTE, sql_quarter
 from claimbook.plans.summary import SUMMARIZE_EXPENSES_SQL
+from claimbook.session import side_by_side
 from claimbook.sinks import warehouse
 from claimbook.sinks.handover import csv_export, staged_scan
 from claimbook.sources.tables import read_table
@@ -112,8 +113,12 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     consolidated_csv = work_folder(spark, "consolidated")
     summary_csv = work_folder(spark, "summary")
     in_file_order = read_table(spark, data_dir, "staged_claims").orderBy("line_no")
-    csv_export(star.consolidated_columns(in_file_order), consolidated_csv)
-    summarize_expenses(spark, consolidated_csv, summary_csv)
+    stats = summary.company_state_stats(inputs.staged(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: csv_export(star.consolidated_columns(in_file_order), consolidated_csv),
+        lambda: export_summary(stats, summary_csv),
+    )
     target = warehouse.Warehouse(spark, warehouse.work_database(), work_folder(spark, "warehouse"))
     jobs.load_tables(target, consolidated_csv, summary_csv)
     return jobs.table_totals(target)

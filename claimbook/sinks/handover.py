@@ -1,13 +1,21 @@
 """CSV hand-overs between stages: UTF-8, semicolons and an upper-case header."""
 
+import csv
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimbook import storage
 from claimbook.functions.text import null_if_marker
+from claimbook.sources.unpacking import first_records
 
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"', "header": True, "encoding": "UTF-8"}
+_GLOB_CHARACTER = re.compile(r"[\\\[\]{}*?]")
 
 # A field may hold a line break, so a file can't be split when read. This keeps each one small.
 RECORDS_PER_FILE = 1_000_000
@@ -16,8 +24,12 @@ RECORDS_PER_FILE = 1_000_000
 FILE_ORDER = ("file", "line_no")
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. An empty table leaves a file with just the header.
+class MissingColumn(ValueError):
+    """A hand-over file lacks a column that the job needs."""
+
+
+def csv_export(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace the CSV folder at ``path``, or ``append`` to it. No rows leave just a header.
 
     Texts are written as they are. Pass measures as decimals, which never get an exponent.
     """
@@ -28,35 +40,54 @@ def csv_export(df: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode=mode)
 
 
 def staged_scan(spark: SparkSession, path: str, schema: str, in_order: bool = False) -> DataFrame:
-    """Read a hand-over file or folder by a declared schema, with markers as null.
+    """Read the columns of a declared schema from a hand-over file or folder, with markers as null.
 
-    A header that differs from the schema or a measure that is no number stops the job, rather than
-    shifting columns or losing money. With ``in_order``, rows also get the columns of
-    :data:`FILE_ORDER`.
+    Each file is read by its own header, so neither the order of its columns nor further ones
+    matter. A missing column or a measure that is no number stops the job, rather than losing money.
+    With ``in_order``, rows also get the columns of :data:`FILE_ORDER`.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"Hand-over not found: {path}. Run the stage that writes it first.")
-    fields = StructType.fromDDL(schema).fields
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    texts = reader.csv(path, schema=", ".join(f"{field.name} string" for field in fields))
-    columns = [_typed(field).alias(field.name) for field in fields]
-    if in_order:
-        # Shorter names come first, so that part-100000 follows part-99999.
-        name = F.col("_metadata.file_name")
-        order = F.struct(F.length(name), name), F.monotonically_increasing_id()
-        columns += [column.alias(alias) for column, alias in zip(order, FILE_ORDER, strict=True)]
-    return texts.select(*columns)
-
-
-def _typed(field: StructField) -> Column:
-    text = null_if_marker(F.col(field.name))
+    declared = StructType.fromDDL(schema)
+    wanted = tuple(name.upper() for name in declared.names)
+    layouts = _files_by_header(spark, path) or {wanted: []}
+    # Shorter names come first, so that part-100000 follows part-99999.
+    name = F.col("_metadata.file_name")
+    order = F.struct(F.length(name), name), F.monotonically_increasing_id()
+    order_columns = list(map(Column.alias, order, FILE_ORDER)) if in_order else []
+
+    def scan(header: tuple[str, ...], files: list[str]) -> DataFrame:
+        if missing := [own for own in wanted if own not in header]:
+            raise MissingColumn(f"The header of {files[0]} lacks {', '.join(missing)}")
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", own) for own in files] if len(layouts) > 1 else path
+        reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+        texts = reader.csv(paths, schema=", ".join(f"c{n} string" for n in range(len(header))))
+        columns = (_typed(texts[header.index(own.name.upper())], own) for own in declared)
+        return texts.select(*columns, *order_columns)
+
+    return reduce(DataFrame.union, (scan(*layout) for layout in layouts.items()))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Group the files that Spark would read by their column names. Empty files have none."""
+    uris = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    layouts = defaultdict(list)
+    for uri, header in sorted(first_records(spark, uris).items()):
+        if header:
+            (names,) = csv.reader([header.decode(errors="replace")], delimiter=_DIALECT["sep"])
+            layouts[tuple(name.strip().upper() for name in names)].append(uri)
+    return layouts
+
+
+def _typed(written: Column, field: StructField) -> Column:
+    text = null_if_marker(written)
     value = text.try_cast(field.dataType)
     # The year stems from a folder name, and is null where that has none.
-    if isinstance(field.dataType, StringType) or field.name == "ano":
-        return value
-    complaint = F.concat(F.lit(f"Unreadable {field.name.upper()} in the hand-over: "), text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+    if not isinstance(field.dataType, StringType) and field.name != "ano":
+        complaint = F.concat(F.lit(f"Unreadable {field.name.upper()} in the hand-over: "), text)
+        value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+    return value.alias(field.name)

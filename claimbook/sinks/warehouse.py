@@ -3,7 +3,8 @@
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimbook import schemas, storage
@@ -15,6 +16,10 @@ SUMMARY = "despesas_agregadas"
 TABLE_SCHEMAS = {COMPANIES: schemas.COMPANIES, FACTS: schemas.FACTS, SUMMARY: schemas.SUMMARY}
 PERIOD = ("ano", "trimestre")
 
+# A label can be any text, so folders are named by a key that is derived from it.
+_PARTITIONS = ("ano", "quarter_key")
+_STORED_SCHEMAS = {**TABLE_SCHEMAS, FACTS: f"{schemas.FACTS}, quarter_key string"}
+
 
 class Warehouse:
     """The three tables of one database. Facts are partitioned by period.
@@ -32,13 +37,14 @@ class Warehouse:
     def create_tables(self) -> None:
         """Declare the database and those of its tables that are absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {self._located_at('')}")
-        for table, schema in TABLE_SCHEMAS.items():
+        for table, schema in _STORED_SCHEMAS.items():
             name = self._name(table)
             if self.spark.catalog.tableExists(name):
                 continue
             if self.location:
+                storage.check_replaceable(self.spark, self._folder(table))
                 storage.make_folder(self.spark, self._folder(table))
-            layout = f"PARTITIONED BY ({', '.join(PERIOD)})" if table == FACTS else ""
+            layout = f"PARTITIONED BY ({', '.join(_PARTITIONS)})" if table == FACTS else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
                 f"OPTIONS (partitionOverwriteMode 'static') {layout} {self._located_at(table)}"
@@ -56,6 +62,11 @@ class Warehouse:
         declared = StructType.fromDDL(TABLE_SCHEMAS[table]).fieldNames()
         return self.spark.table(self._name(table)).select(declared)
 
+    def read_quarters(self, *labels: str) -> DataFrame:
+        """Return the facts of the given quarter labels, opening no other partition."""
+        wanted = F.col("quarter_key").isin(*(_quarter_key(F.lit(label)) for label in labels))
+        return self.spark.table(self._name(FACTS)).filter(wanted).select(*schemas.FACT_COLUMNS)
+
     def _name(self, table: str) -> str:
         return f"`{self.database}`.{table}"
 
@@ -81,14 +92,21 @@ def replace_periods(facts: DataFrame, path: str) -> None:
     tasks have finished; after a stop at any point, running the same batch again gives the table
     of an uninterrupted run.
     """
-    writer = _by_period(facts.select(*schemas.FACT_COLUMNS)).write.partitionBy(*PERIOD)
+    storage.check_replaceable(facts.sparkSession, path)
+    writer = _by_period(facts.select(*schemas.FACT_COLUMNS)).write.partitionBy(*_PARTITIONS)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.FACTS).parquet(path).select(*schemas.FACT_COLUMNS)
+    return spark.read.schema(_STORED_SCHEMAS[FACTS]).parquet(path).select(*schemas.FACT_COLUMNS)
 
 
 def _by_period(facts: DataFrame) -> DataFrame:
     """Gather each period into few files, while letting Spark split a large one over many tasks."""
-    return facts.hint("rebalance", *PERIOD)
+    keyed = facts.withColumn("quarter_key", _quarter_key(F.col("trimestre")))
+    return keyed.hint("rebalance", *_PARTITIONS)
+
+
+def _quarter_key(label: Column) -> Column:
+    """Return a short label of capitals and digits as it is, and the hash of any other."""
+    return F.when(label.rlike(r"^[0-9A-Z]{1,32}\z"), label).otherwise(F.sha2(label, 256))

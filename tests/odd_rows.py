@@ -10,9 +10,12 @@ FIRST_ID = 10**12
 KEYS = (None, "", "N/A", " N/A", "0NA", "000", " ", "\xa00901\t", "901", "902", "9.0", "É", "😀")
 FOLDERS = (
     "2025_1T2025", "2025_3T2025_x", "2024_4T2024", "2025", "2025_", "_2T2025", "2025_NULL",
-    "1234567890_1T2025", "007_5T2025", "2025_1º tri=a%b", "0001_4T0001",
+    "1234567890_1T2025", "007_5T2025", "2025_1º tri=a%b", "0001_4T0001", "2025_" + "L" * 300,
+)
+LABELS = (
+    None, "", "N/A", "1T2021", "4T2021", "1T2022", "1t2022", "1T2022 ", "5T2022", "1T0999",
+    "L" * 300, "1T\0", "__HIVE_DEFAULT_PARTITION__",
 )
-LABELS = (None, "", "N/A", "1T2021", "4T2021", "1T2022", "1t2022", "1T2022 ", "5T2022", "1T0999")
 AMOUNTS = (
     None, "", "nan", " ", "0", "-0,0000005", "1.234", "1.234,5", "1,234.56", "+1.5", ",5", "5.",
     "1e3", "1.234.567", "100-", "R$ 5", "\xa012,5\n", "١٢", "1e18", "1000", "-2.000,00",
@@ -56,6 +59,14 @@ ARCHIVES = {
     "2025/a.zip": SOUND,
     "2025_3T2025_f/deeper/a.zip": SOUND,
     "loose.zip": SOUND,
+    "2025_2T2025//notes.txt": b"",
+    "2025_2T2025_g/a.zip": zipped({"m" * 300 + ".csv": HEADER + "901;Eventos;3\n"}),
+    "2025_2T2025_" + "h" * 300 + "/a.zip": SOUND,
+    "../a.zip": SOUND,
+    "loose.zip/a.zip": SOUND,
+    "_2T2025/a.zip": SOUND,
+    "x/_a.zip": SOUND,
+    "x/.a.zip": SOUND,
 }
 REGISTRY_FILES = {
     "z/late.csv": (
@@ -68,6 +79,8 @@ REGISTRY_FILES = {
     "marks.csv": b"\xef\xbb\xbf\xef\xbb\xbfUF;REGISTRO;CNPJ;NOME\nSP;904;1;\xf0\x9f\x98\x80\n",
     "mark_in_latin.csv": b"\xef\xbb\xbfA\xed\xa0\x80",
     "empty.csv": b"",
+    "s.partial": b"REGISTRO;CNPJ;NOME\n905;1;PARTIAL\n",
+    "z//" + "n" * 300: b"REGISTRO;CNPJ;NOME\n906;1;LONG\n",
 }
 SITE = "https://odd.example.org"
 PAGES = {

@@ -46,6 +46,7 @@ GAMA;RJ;9000.00;3000.00;2645.75;3
 FUNDAÇÃO BETA;SP;2500.00;833.33;1258.31;3
 ÉPSILON;MG;750.00;750.00;0.00;1
 """
+TAX_STATUSES = [("valid", 7, 2), ("bad_check_digit", 3, 1), ("bad_format", 1, 1), ("missing", 3, 2)]
 REPORT_LINES = [
     ("top_growth", 1, "101", "ALFA SAÚDE", 150.0),
     ("top_growth", 2, "999", None, 66.67),
