@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import storage
+from claimbook.functions.identifiers import VALID
 from claimbook.jobs import consolidation, discovery, end_to_end, fetching, registry, summary
 from claimbook.jobs.claim_store import ClaimStore
 from claimbook.jobs.warehouse import load_tables, table_totals
 from claimbook.operators import reports
 from claimbook.operators.reports import DEFAULT_OPTIONS, ReportOptions
 from claimbook.plans.catalog import all_queries
-from claimbook.schemas import INPUT_TABLES
+from claimbook.schemas import CONSOLIDATED, INPUT_TABLES
 from claimbook.session import build_session
+from claimbook.sinks.handover import MissingColumn, staged_scan
 from claimbook.sinks.warehouse import COMPANIES, FACTS, Warehouse
 from claimbook.sources.files import list_files
 from claimbook.streaming import claims, totals
-from claimbook.streaming.sources import file_stream, row_stream
+from claimbook.streaming.sources import row_stream
 
 Arguments = argparse.Namespace
 
@@ -65,10 +67,18 @@ def extract(spark: SparkSession, args: Arguments) -> None:
     store.update(list_files(spark, args.raw_zone), store.next_run(), args.steps, args.retry_failed)
 
 
-def summarize(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the expense summary of a consolidated hand-over, and show its five greatest lines."""
-    lines = summary.summarize_expenses(spark, args.consolidated, args.summary)
-    return lines.orderBy(F.desc("total_despesas"), "razao_social", "uf").limit(5)
+def summarize(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Write a hand-over's expense summary and tax-ID report; show the report and the top five."""
+    condensed = summary.ClaimTotals(staged_scan(spark, args.consolidated, CONSOLIDATED))
+    beside_summary = f"{args.summary.rstrip('/')}_{summary.VALIDATION_REPORT}"
+    return [condensed.publish(args.summary, args.validation or beside_summary), condensed.leaders()]
+
+
+def validate_handover(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Write a hand-over's summary and tax-ID report, and show the names with a faulty tax ID."""
+    names = summary.validate_handover(spark, args.consolidated, args.output)
+    faulty = names.filter(F.col("cnpj_status") != VALID).orderBy(F.desc("total"))
+    return [_validation_report(spark, args), faulty]
 
 
 def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -83,25 +93,28 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse = Warehouse(spark, args.database, args.location)
     if args.location and storage.exists(spark, args.location):
         warehouse.create_tables()
+    options = _report_options(args)
+    if args.name == "top_growth":
+        quarters = reports.quarter_totals(warehouse.read_quarters(options.start, options.end))
+        return reports.top_growth(quarters, warehouse.read(COMPANIES), options)
     quarters = reports.quarter_totals(warehouse.read(FACTS))
-    if args.name == "consistent_count":
-        return reports.consistent_count(quarters, _report_options(args))
-    ranking = reports.top_growth if args.name == "top_growth" else reports.top_states
-    return ranking(quarters, warehouse.read(COMPANIES), _report_options(args))
+    if args.name == "top_states":
+        return reports.top_states(quarters, warehouse.read(COMPANIES), options)
+    return reports.consistent_count(quarters, options)
 
 
-def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
+def run_all(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Run every stage from the published files to the reports, going on after the last finished."""
     lines = end_to_end.archives_to_reports(
         spark, args.raw_zone, args.registry, args.output, args.database, _report_options(args)
     )
-    return lines.orderBy("report", "place")
+    return [_validation_report(spark, args), lines.orderBy("report", "place")]
 
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from a folder that fills with archives or with Parquet rows."""
     if args.name == "archives":
-        job = claims.archive_claims(file_stream(spark, args.input, args.files), args.folder)
+        job = claims.archive_claims(spark, args.input, args.folder, args.files)
     elif args.name == "registry":
         lines = row_stream(spark, args.input, "registry_rows", args.files)
         job = totals.current_companies(lines, args.folder)
@@ -113,7 +126,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
             sources.append(registry.read_companies(spark, args.companies))
         job = {**_LEDGER_STREAMS, **_ENRICHING_STREAMS}[args.name](*sources, args.folder)
     if args.interval:
-        job.start(args.interval).awaitTermination()
+        job.keep_up(args.interval)
         return job.table()
     return job.catch_up()
 
@@ -178,7 +191,9 @@ def build_parser() -> argparse.ArgumentParser:
     extracting = add(extract, "raw-zone", "store")
     extracting.add_argument("--steps", type=int, default=1, help="commits to split the run into")
     extracting.add_argument("--retry-failed", action="store_true", help="reopen damaged archives")
-    add(summarize, "consolidated", "summary")
+    summarizing = add(summarize, "consolidated", "summary")
+    summarizing.add_argument("--validation", help="tax-ID report; by default beside the summary")
+    add(validate_handover, "consolidated", "output")
 
     loading = add(load_warehouse, "consolidated", "summary", "database")
     reporting = add(report, "database")
@@ -192,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=streams)
     streaming.add_argument("--companies", help="output folder of load-registry")
     streaming.add_argument("--files", type=int, default=1000, help="most input files per batch")
-    streaming.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+    streaming.add_argument("--interval", type=int, help="keep running, looking every so many seconds")
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
@@ -208,10 +223,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("claimbook").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumn) as error:
         raise SystemExit(str(error)) from error
-    if result is not None:
-        result.show(args.show, truncate=False)
+    for table in [result] if isinstance(result, DataFrame) else result or []:
+        table.show(args.show, truncate=False)
+
+
+def _validation_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.parquet(f"{args.output}/{summary.VALIDATION_REPORT}")
 
 
 def _add_report_options(command: argparse.ArgumentParser) -> None:

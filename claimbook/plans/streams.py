@@ -11,15 +11,15 @@ from claimbook.plans.reports import STATE_TOTALS_SQL
 from claimbook.sources.tables import read_table
 from claimbook.storage import work_folder
 from claimbook.streaming import claims, totals
-from claimbook.streaming.sources import file_stream, replay_table
+from claimbook.streaming.sources import replay_table
 
 
 def stream_archives(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """The claims of every archive in the raw zone, picked up as files and appended once each."""
     files_per_batch = max(1, ceil(read_table(spark, data_dir, "raw_archives").count() / n_batches))
     raw_zone = inputs.restored_folder(spark, data_dir, "raw_archives")
-    files = file_stream(spark, raw_zone, files_per_batch)
-    return claims.archive_claims(files, work_folder(spark, "archive-claims")).catch_up()
+    folder = work_folder(spark, "archive-claims")
+    return claims.archive_claims(spark, raw_zone, folder, files_per_batch).catch_up()
 
 
 def stream_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:

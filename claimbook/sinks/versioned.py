@@ -8,7 +8,7 @@ superseded versions are left to the storage's retention rules.
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,13 +16,21 @@ from claimbook import storage
 from claimbook.operators.ordering import last_per_key
 
 _VERSION = "table_version"
+_BUCKET = "key_bucket"
+_N_BUCKETS = 4096
 
 
 class VersionedTable:
     """A folder of versions, read one at a time (snapshots) or together (appends)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
 
     def versions(self) -> list[int]:
         """Return the numbers of the complete versions, oldest first."""
@@ -38,7 +46,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, in place of whatever an earlier attempt left there."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder(version), mode="overwrite")
+        writer.parquet(self.folder(version), mode="overwrite", partitionBy=self.partition_by)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store a stream's batch as ``version``, unless that is complete and this is a replay."""
@@ -69,7 +77,9 @@ class KeyedTable:
     """A table with upserts whose cost follows the changed rows rather than the table's size.
 
     Each batch is stored as it comes, and readers take the newest row of every key. Every
-    ``snapshot_every`` batches the merged table is stored too, which bounds a reader's work.
+    ``snapshot_every`` batches the merged table is stored too, which bounds a reader's work. With
+    ``bucket_by``, an expression of the keys, snapshots are partitioned by its hash, and reading some
+    keys opens only their buckets.
     """
 
     def __init__(
@@ -79,25 +89,33 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        bucket_by: Column | None = None,
     ):
         self.keys, self.snapshot_every = list(keys), snapshot_every
+        hashed = F.hash(F.lit(0) if bucket_by is None else bucket_by)
+        self._bucket = F.pmod(hashed, F.lit(_N_BUCKETS)).alias(_BUCKET)
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        bucketed = StructType([*fields]).add(_BUCKET, "integer")
         self._changes = VersionedTable(spark, posixpath.join(path, "changes"), schema)
-        self._snapshots = VersionedTable(spark, posixpath.join(path, "snapshots"), schema)
+        self._snapshots = VersionedTable(spark, posixpath.join(path, "snapshots"), bucketed, _BUCKET)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as stored."""
         self._changes.commit(rows, batch_id)
         if (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshots.commit(self.read(), batch_id)
+            bucketed = self.read().select("*", self._bucket).hint("rebalance", _BUCKET)
+            self._snapshots.commit(bucketed, batch_id)
         return self._changes.read([batch_id])
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """Return the current rows; with ``among``, only those that match it in its key columns."""
-        snapshot = self._snapshots.versions()[-1:]
-        since = [v for v in self._changes.versions() if v > max(snapshot, default=-1)]
-        rows = self._snapshots.read(snapshot, version_as="batch_id").unionByName(
-            self._changes.read(since, version_as="batch_id")
-        )
+        version = self._snapshots.versions()[-1:]
+        since = [v for v in self._changes.versions() if v > max(version, default=-1)]
+        snapshot = self._snapshots.read(version, version_as="batch_id")
+        if among is not None and version:
+            buckets = [bucket for (bucket,) in among.select(self._bucket).distinct().collect()]
+            snapshot = snapshot.filter(F.col(_BUCKET).isin(buckets))
+        rows = snapshot.drop(_BUCKET).unionByName(self._changes.read(since, version_as="batch_id"))
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         return last_per_key(rows, self.keys, "batch_id").drop("batch_id")

@@ -2,7 +2,7 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimbook import schemas
@@ -12,15 +12,18 @@ from claimbook.operators.quality import CLAIM_IDENTITY, coverage_counts
 from claimbook.sinks.versioned import VersionedTable
 from claimbook.sources.archives import OK, delivered_archives, ledger_records
 from claimbook.streaming.job import StreamJob
+from claimbook.streaming.sources import MANIFEST, FileManifest
 
 
-def archive_claims(files: DataFrame, folder: str) -> StreamJob:
-    """Unpack every archive in a stream of files, also a folder's second, as it lands.
+def archive_claims(
+    spark: SparkSession, raw_zone: str, folder: str, files_per_batch: int = 1000
+) -> StreamJob:
+    """Unpack every archive of the raw zone, also a folder's second, as it lands.
 
     Maintains ``claims``, and ``problems`` with the damaged archives and unusable members. Both are
     parts of one stored extract, so they can't get out of step.
     """
-    spark = files.sparkSession
+    manifest = FileManifest(spark, raw_zone, posixpath.join(folder, MANIFEST), files_per_batch)
     extracts = VersionedTable(spark, posixpath.join(folder, "extracts"), ingestion.EXTRACT)
 
     def write_batch(archives: DataFrame, batch_id: int) -> None:
@@ -31,9 +34,10 @@ def archive_claims(files: DataFrame, folder: str) -> StreamJob:
         return failures.select("path", "member", "status", "error").distinct()
 
     return StreamJob(
-        delivered_archives(files),
+        delivered_archives(manifest.stream()),
         folder,
         write_batch,
+        poll=manifest.enter_new_files,
         claims=lambda: ingestion.extracted_claims(extracts.read()),
         problems=problems,
     )

@@ -4,9 +4,9 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from claimbook import storage
+from claimbook.streaming.sources import MANIFEST
 
 
 class StreamJob:
@@ -15,7 +15,7 @@ class StreamJob:
     The checkpoint in ``folder`` remembers which input each batch number stands for, and every
     table takes a batch number once. A job that is built again on the same folder after a stop
     therefore neither loses nor doubles a row. There are no watermarks: filings come months late,
-    and must count all the same.
+    and must count all the same. ``poll`` makes new input visible to a source that needs help.
     """
 
     def __init__(
@@ -23,13 +23,15 @@ class StreamJob:
         rows: DataFrame,
         folder: str,
         write_batch: Callable[[DataFrame, int], None],
+        poll: Callable[[], None] = lambda: None,
         **tables: Callable[[], DataFrame],
     ):
         spark, checkpoint = rows.sparkSession, posixpath.join(folder, "checkpoint")
         # Without its checkpoint a job would number batches anew, and its tables would skip them.
-        if not storage.exists(spark, checkpoint) and storage.matching_paths(spark, f"{folder}/*"):
+        entries = set(map(posixpath.basename, storage.matching_paths(spark, f"{folder}/*")))
+        if entries - {MANIFEST} and not storage.exists(spark, checkpoint):
             raise FileExistsError(f"{folder} is neither empty nor has a checkpoint to go on from")
-        self._tables = tables
+        self._tables, self._poll = tables, poll
         self._writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -38,12 +40,19 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the main table."""
+        self._poll()
         self._writer.trigger(availableNow=True).start().awaitTermination()
         return self.table()
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing new input at the given interval."""
-        return self._writer.trigger(processingTime=interval).start()
+    def keep_up(self, seconds: int = 60) -> None:
+        """Process new input at the given interval, until the query is stopped or fails."""
+        self._poll()
+        query = self._writer.trigger(processingTime=f"{seconds} seconds").start()
+        try:
+            while not query.awaitTermination(seconds):
+                self._poll()
+        finally:
+            query.stop()
 
     def table(self, name: str | None = None) -> DataFrame:
         """Read one of the job's tables as it stands; by default the main one."""

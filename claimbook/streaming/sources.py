@@ -4,40 +4,59 @@ import posixpath
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook import storage
 from claimbook.schemas import INPUT_TABLES
 from claimbook.session import sibling_session, task_count
+from claimbook.sources.files import walk_files
 from claimbook.sources.tables import read_table
 
+# The name of the manifest in the folder of a job that streams files.
+MANIFEST = "manifest"
+
+# By default, Spark ignores a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
+# State grows with the companies and claims, so it is kept off the heap unless the caller objects.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def row_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``, by the declared schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that land in ``folder``, of any age, by the schema of ``table``."""
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    session = sibling_session(spark, settings)
+    return _parquet_stream(session, folder, INPUT_TABLES[table], files_per_batch)
 
 
-def file_stream(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
-    """Stream ``path, uri, n_bytes`` of the files that land below ``root``, without reading them.
+class FileManifest:
+    """A growing table of the files that have landed below ``root``, whatever their name or age.
 
-    As always in Spark, names that start with a dot or an underscore count as still being written.
+    Executors list the folder and pick out what is new. Spark's stream follows only the manifest,
+    each of whose own files makes one batch.
     """
-    root = storage.qualified(spark, root).rstrip("/")
-    # Left to itself, Spark lists with one task per folder or file, for every batch.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    landed = sibling_session(spark, listing).readStream.load(
-        root,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    return landed.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("path").alias("uri"),
-        F.col("length").alias("n_bytes"),
-    )
+
+    _SCHEMA = "path string, uri string, n_bytes bigint"
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, files_per_batch: int):
+        self._spark, self._folder, self._files_per_batch = spark, folder, files_per_batch
+        self._landed = walk_files(spark, root).select("path", "uri", "n_bytes")
+        storage.make_folder(spark, folder)
+
+    def enter_new_files(self) -> None:
+        entered = self._spark.read.schema(self._SCHEMA).parquet(self._folder)
+        new = storage.checkpointed(self._landed.join(entered, "path", "left_anti").hint("rebalance"))
+        if not new.isEmpty():
+            writer = new.write.option("maxRecordsPerFile", self._files_per_batch)
+            writer.parquet(self._folder, mode="append")
+
+    def stream(self) -> DataFrame:
+        """Stream ``path, uri, n_bytes`` of each entered file once, without reading it."""
+        return _parquet_stream(self._spark, self._folder, self._SCHEMA, files_per_batch=1)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
@@ -56,3 +75,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     n_partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(n_partitions)})
     return row_stream(session, folder, table, max(1, ceil(len(rows.inputFiles()) / n_batches)))
+
+
+def _parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(folder)

@@ -10,16 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.functions.money import sum_or_zero
+from claimbook.functions.money import ratio, sum_or_zero
 from claimbook.functions.periods import quarter_index, quarter_last_day
-from claimbook.operators import filings, reports
+from claimbook.operators import filings
+from claimbook.operators.joins import LookupTable
 from claimbook.operators.ledger import clean_ledger, ledger_claims, markers_to_null
 from claimbook.operators.registry import dedupe_registry
 from claimbook.operators.star import expense_fact
+from claimbook.schemas import NOT_DETERMINED
 from claimbook.sinks.versioned import KeyedTable, VersionedTable
-from claimbook.storage import checkpointed
+from claimbook.storage import materialized
 from claimbook.streaming.job import StreamJob
 
+_STATE_SUMS = "uf string, total decimal(38,6), n_rows bigint, n_companies bigint"
+_BUCKETS_PER_QUARTER = 32
+
 
 def current_companies(lines: DataFrame, folder: str) -> StreamJob:
     """Maintain ``companies`` from a stream of registry lines; the greatest ``line_no`` wins."""
@@ -62,23 +67,39 @@ def daily_intake(ledger: DataFrame, folder: str, days_allowed: int = 90) -> Stre
 def state_report(ledger: DataFrame, companies: DataFrame, folder: str) -> StreamJob:
     """Maintain ``states``: the expenses per state, with the exact mean per company.
 
-    A distinct count can't be kept incrementally, so the state is one total per company, and the
-    report is summed from those after each batch.
+    Each batch adds its own sums to those of the batch before. The state is the set of companies
+    seen so far, so that each adds one to its state's count just once.
     """
-    spark, states = ledger.sparkSession, checkpointed(companies.select("reg_ans", "uf"))
-    changed = reports.company_totals(expense_fact(ledger_claims(ledger)))
-    totals = KeyedTable(spark, posixpath.join(folder, "totals"), changed.schema, ["reg_ans"])
-
-    def current_report() -> DataFrame:
-        return reports.as_doubles(reports.state_totals(totals.read(), states), "total_despesas")
-
-    report = VersionedTable(spark, posixpath.join(folder, "states"), current_report().schema)
+    spark, facts = ledger.sparkSession, expense_fact(ledger_claims(ledger))
+    located = companies.filter(F.col("uf") != NOT_DETERMINED).select("reg_ans", "uf")
+    states = LookupTable(located, ["reg_ans"])
+    newcomers = facts.select("reg_ans").dropDuplicates().withColumn("is_new", F.lit(True))
+    amounts = facts.select("reg_ans", "valor_despesa")
+    sums = VersionedTable(spark, posixpath.join(folder, "states"), _STATE_SUMS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert(batch, batch_id)
-        report.commit(current_report(), batch_id)
+        per_company = batch.groupBy("reg_ans").agg(
+            F.sum("valor_despesa").alias("total"),
+            F.count("valor_despesa").alias("n_rows"),
+            F.count("is_new").alias("n_companies"),
+        )
+        added = states.attach_to(materialized(per_company, "batch-totals")).drop("reg_ans")
+        both = sums.read([batch_id - 1] if batch_id else []).unionByName(added)
+        totals = (F.sum(name).alias(name) for name in ("total", "n_rows", "n_companies"))
+        sums.commit(both.groupBy("uf").agg(*totals), batch_id)
+
+    def report() -> DataFrame:
+        total = F.col("total")
+        return sums.latest().select(
+            "uf",
+            total.cast("double").alias("total_despesas"),
+            "n_companies",
+            ratio(total, F.col("n_rows")).alias("media_por_lancamento"),
+            ratio(total, F.col("n_companies")).alias("media_por_operadora"),
+        )
 
-    return StreamJob(changed, folder, write_batch, states=report.latest)
+    changes = amounts.unionByName(newcomers, allowMissingColumns=True)
+    return StreamJob(changes, folder, write_batch, states=report)
 
 
 def refilings(ledger: DataFrame, folder: str) -> StreamJob:
@@ -88,7 +109,10 @@ def refilings(ledger: DataFrame, folder: str) -> StreamJob:
     """
     spark, keys = ledger.sparkSession, list(filings.COMPANY_QUARTER)
     changed = filings.filing_totals(clean_ledger(ledger))
-    totals = KeyedTable(spark, posixpath.join(folder, "filings"), changed.schema, filings.FILING)
+    # A batch touches many companies but few quarters, so each quarter has only a few buckets.
+    group = F.struct("trimestre", F.pmod(F.xxhash64("reg_ans"), F.lit(_BUCKETS_PER_QUARTER)))
+    path = posixpath.join(folder, "filings")
+    totals = KeyedTable(spark, path, changed.schema, filings.FILING, bucket_by=group)
     schema = filings.refiled_quarters(totals.read()).schema
     refiled = KeyedTable(spark, posixpath.join(folder, "refiled"), schema, keys)
 

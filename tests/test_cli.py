@@ -1,3 +1,4 @@
+import re
 import shlex
 import uuid
 
@@ -5,8 +6,10 @@ import pytest
 
 from claimbook import cli
 from claimbook.jobs.claim_store import ClaimStore
+from claimbook.operators.star import consolidated_columns
+from claimbook.sinks.handover import csv_export
 from tests import small_market
-from tests.support import assert_same_rows, ledger_frame, write_tree
+from tests.support import assert_same_rows, ledger_frame, staged_frame, write_tree
 
 
 @pytest.fixture
@@ -26,13 +29,31 @@ def test_the_stages_one_by_one(run, tmp_path):
         return f"--database test_{uuid.uuid4().hex} --location {tmp_path}/warehouse"
 
     run(f"consolidate --raw-zone {raw_zone} --registry {registry} --output {tmp_path}/out")
-    assert "1914.85" in run(f"summarize {handovers}")
+    shown = run(f"summarize {handovers}")
+    assert "1914.85" in shown and "|bad_check_digit|3 " in shown
+    assert (tmp_path / "summary_validation_report/_SUCCESS").exists()
     assert "30750.0" in run(f"load-warehouse {handovers} {in_a_new_catalog()}")
     assert "R$ 12,500.00" in run(f"report top_states {in_a_new_catalog()}")
     growth = run(f"report top_growth {in_a_new_catalog()} --end 2T2025 --min-base 10 --rows 2")
     assert "|50.0" in growth and "|-100.0" in growth and "BETA" not in growth
 
 
+def test_all_stages_and_the_handover_check_show_the_validation_report(run, tmp_path):
+    raw_zone, registry = small_market.write_inputs(tmp_path)
+    inputs = f"--raw-zone {raw_zone} --registry {registry} --database test_{uuid.uuid4().hex}"
+    shown = run(f"run-all {inputs} --output {tmp_path}/out")
+    assert "|bad_check_digit|3 " in shown and "top_growth" in shown
+    shown = run(f"validate-handover --consolidated {tmp_path}/out/consolidated --output {tmp_path}/v")
+    assert "|bad_check_digit|3 " in shown and "GAMA" in shown and "ALFA" not in shown
+
+
+def test_the_top_five_go_by_the_unrounded_total(run, spark, tmp_path):
+    rows = [{"razao_social": f"NAME{n}", "valor_despesa": f"1.000{n}"} for n in range(6)]
+    csv_export(consolidated_columns(staged_frame(spark, rows)), f"{tmp_path}/in")
+    shown = run(f"summarize --consolidated {tmp_path}/in --summary {tmp_path}/out")
+    assert re.findall(r"NAME(\d)", shown) == [*"54321"]
+
+
 def test_a_damaged_archive_is_extracted_once_it_has_been_fetched_again(run, spark, tmp_path):
     raw_zone, _ = small_market.write_inputs(tmp_path)
     run(f"extract --raw-zone {raw_zone} --store {tmp_path}/store")

@@ -13,11 +13,11 @@ from claimbook.jobs import consolidation, end_to_end, summary
 from claimbook.jobs import warehouse as jobs
 from claimbook.jobs.claim_store import ClaimStore
 from claimbook.operators.ledger import ledger_claims
-from claimbook.operators.reports import quarter_totals, top_growth
+from claimbook.operators.reports import ReportOptions, quarter_totals, top_growth
 from claimbook.operators.star import consolidated_columns
 from claimbook.sinks.handover import csv_export, staged_scan
 from claimbook.sinks.versioned import KeyedTable
-from claimbook.sinks.warehouse import COMPANIES, FACTS, Warehouse, read_facts
+from claimbook.sinks.warehouse import COMPANIES, FACTS, Warehouse, read_facts, replace_periods
 from claimbook.sources.files import list_files
 from claimbook.storage import save_table
 from tests import small_market
@@ -51,7 +51,7 @@ def test_all_stages_go_on_after_a_stop_and_start_over_for_new_input(spark, tmp_p
     def run():
         return end_to_end.archives_to_reports(spark, raw_zone, registry, str(output), database)
 
-    stopping = mock.patch.object(end_to_end, "load_tables", side_effect=RuntimeError(STOP))
+    stopping = mock.patch.object(end_to_end, "load_claims", side_effect=RuntimeError(STOP))
     with stopping, pytest.raises(RuntimeError, match=STOP):
         run()
     handed_over = {*output.glob("*/*.csv")}
@@ -64,6 +64,9 @@ def test_all_stages_go_on_after_a_stop_and_start_over_for_new_input(spark, tmp_p
     assert "999;N/A;N/A;ND;ND;1T2025;2025;3000.000000;EVENTOS" in consolidated
     counts = {"registry": 6, "operadoras": 6, "despesas": 14, "despesas_agregadas": 4}
     assert_same_rows(spark.read.parquet(f"{output}/row_counts"), counts.items())
+    assert spark.read.parquet(f"{output}/coverage").first().asDict() == {"unmatched": 2, "total": 14}
+    assert spark.read.parquet(f"{output}/registry/load_report").first().n_companies == 6
+    assert_same_rows(spark.read.parquet(f"{output}/validation_report"), small_market.TAX_STATUSES)
     assert spark.read.parquet(f"{output}/registry/unusable_files").first().path == "notes.csv"
     assert_same_rows(
         spark.read.parquet(f"{output}/file_report").select("kept_rows", "error"),
@@ -128,10 +131,45 @@ def test_handover_keeps_awkward_texts_and_extreme_amounts(spark, tmp_path):
     assert ";0.000001;" in csv_text(tmp_path) and ";0.000000;" in csv_text(tmp_path)
 
 
-@pytest.mark.parametrize("content", [b"AMOUNT;ANO\n1;2\n", b"ANO;AMOUNT\n2025;1,5\n"])
+@pytest.mark.parametrize("n_copies", [1, 20])
+def test_each_handover_file_is_read_by_its_own_header(spark, tmp_path, n_copies):
+    layouts = {
+        "plain": b"ANO;AMOUNT\n2021;1\n",
+        "turned [1] 50%": b'\xef\xbb\xbf amount ;"ANO"\r\n2;2022\r\n',
+        "wider": b"LINHA;ANO;AMOUNT;ANO\n9;2023;3;0\n",
+        "empty": b"",
+    }
+    files = {f"{name}{n}.csv": text for name, text in layouts.items() for n in range(n_copies)}
+    rows = staged_scan(spark, write_tree(tmp_path, files), "ano int, amount double")
+    assert_same_rows(rows, [(2021, 1.0), (2022, 2.0), (2023, 3.0)] * n_copies)
+
+
+def test_validating_a_handover_also_summarises_all_of_it(spark, tmp_path):
+    # Made-up tax IDs.
+    rows = [
+        {"cnpj": "11.222.333/0001-81", "valor_despesa": 1},
+        {"cnpj": "123", "valor_despesa": 3},
+        {"cnpj": "123", "reg_ans": None},
+        {"cnpj": "N/A", "razao_social": "N/A"},
+    ]
+    csv_export(consolidated_columns(staged_frame(spark, rows), "line_no"), f"{tmp_path}/in")
+    assert_same_rows(
+        summary.validate_handover(spark, f"{tmp_path}/in", f"{tmp_path}/out"),
+        [
+            ("ALFA", "SP", "valid", True, 1, 1, 1.0),
+            ("ALFA", "SP", "bad_format", True, 2, 1, 3.0),
+            (None, "SP", "missing", False, 1, 1, 0.0),
+        ],
+    )
+    assert csv_text(tmp_path / "out/summary").splitlines()[1:] == ["ALFA;SP;4.00;2.00;1.41;2"]
+    report = spark.read.parquet(f"{tmp_path}/out/validation_report")
+    assert_same_rows(report, [("valid", 1, 1), ("bad_format", 2, 1), ("missing", 1, 1)])
+
+
+@pytest.mark.parametrize("content", [b"SUM;ANO\n1;2\n", b"ANO;AMOUNT\n2025;1,5\n"])
 def test_a_wrong_handover_stops_the_job(spark, tmp_path, content):
     folder = write_tree(tmp_path, {"a.csv": content})
-    with pytest.raises(Exception, match="header does not conform|Unreadable AMOUNT"):
+    with pytest.raises(Exception, match="a.csv lacks AMOUNT|Unreadable AMOUNT"):
         staged_scan(spark, folder, "ano int, amount double").collect()
 
 
@@ -144,6 +182,15 @@ def test_only_earlier_output_is_replaced(spark, tmp_path, write, target):
     assert (tmp_path / "notes.txt").read_bytes() == b"keep"
 
 
+@pytest.mark.parametrize("write", [csv_export, save_table, replace_periods])
+@pytest.mark.parametrize("foreign", ["thesis.txt", "part-one.txt", "a=b", "ano=1/thesis.txt"])
+def test_output_beside_a_foreign_file_is_left_whole(spark, tmp_path, write, foreign):
+    contents = {"part-00000.parquet": b"old", "_SUCCESS": b"", foreign: b"keep"}
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        write(frame(spark, schemas.FACTS, []), write_tree(tmp_path, contents))
+    assert {name: (tmp_path / name).read_bytes() for name in contents} == contents
+
+
 def test_summary_needs_its_input(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Hand-over not found"):
         summary.summarize_expenses(spark, f"{tmp_path}/absent", f"{tmp_path}/summary")
@@ -201,9 +248,14 @@ def test_a_load_replaces_only_the_tables_of_its_inputs(spark, tmp_path, database
 def test_growth_report_reads_only_its_two_quarters(spark, tmp_path, database, capsys):
     warehouse = Warehouse(spark, database, f"{tmp_path}/it's here")
     warehouse.create_tables()
-    report = top_growth(quarter_totals(warehouse.read(FACTS)), warehouse.read(COMPANIES))
+    labels = {"1T2025": 2000, "2T2025": 1, "3º/25": 3000}
+    rows = [("1", label, 2025, amount, "x") for label, amount in labels.items()]
+    warehouse.replace(FACTS, frame(spark, schemas.FACTS, rows))
+    facts = warehouse.read_quarters("1T2025", "3º/25")
+    report = top_growth(quarter_totals(facts), warehouse.read(COMPANIES), ReportOptions(end="3º/25"))
     plan = plan_of(report, capsys).splitlines()
-    assert any("PartitionFilters" in line and "IN (1T2025,3T2025)" in line for line in plan)
+    assert any("PartitionFilters" in line and "IN (1T2025," in line for line in plan)
+    assert facts.count() == 2 and report.first().crescimento_pct == 50
 
 
 def test_replacing_quarters_is_repeatable_and_leaves_other_files_alone(spark, tmp_path):
@@ -261,3 +313,13 @@ def test_keyed_table_merges_across_snapshots_and_ignores_replays(spark, tmp_path
         table.upsert(frame(spark, schema, [("replayed", 0)]), batch_id)
         expected |= rows
         assert_same_rows(table.read(), expected.items())
+
+
+def test_reading_some_keys_opens_only_their_buckets(spark, tmp_path):
+    schema = "name string, amount int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["name"], 1, bucket_by=F.col("name"))
+    table.upsert(frame(spark, schema, [("wanted", 1), ("other", 2)]), 0)
+    # Made-up damage, which would show if the other bucket were opened.
+    (other,) = (f for f in tmp_path.glob("snapshots/*/*/*.parquet") if b"other" in f.read_bytes())
+    other.write_bytes(b"damaged")
+    assert table.read(among=frame(spark, "name string", [("wanted",)])).collect() == [("wanted", 1)]

@@ -1,15 +1,18 @@
 """Streaming jobs that are stopped halfway must end up where an unbroken run does."""
 
+import os
+import time
 from datetime import date, datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimbook import schemas
 from claimbook.sinks.versioned import VersionedTable
 from claimbook.streaming import claims, totals
-from claimbook.streaming.sources import file_stream, replay_table, row_stream
+from claimbook.streaming.sources import replay_table, row_stream
 from tests import plain, small_market
 from tests.support import assert_same_rows, frame, ledger_frame, write_tree
 
@@ -56,6 +59,10 @@ def stop_and_resume(build_job):
     return job
 
 
+def backdate(path):
+    os.utime(path, (time.time() - 400 * 24 * 3600,) * 2)
+
+
 @pytest.fixture(scope="module")
 def ledger(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("arrivals"))
@@ -99,10 +106,12 @@ def test_a_late_registry_line_never_overwrites_a_newer_one(spark, tmp_path):
 
 def test_archives_are_taken_once_as_they_land(spark, tmp_path):
     raw_zone, _ = small_market.write_inputs(tmp_path)
-    files = file_stream(spark, raw_zone, files_per_batch=2)
-    job = stop_and_resume(lambda: claims.archive_claims(files, f"{tmp_path}/job"))
-    later = {"2025_1T2025/second.ZIP": small_market.ARCHIVES["2025_1T2025/a.zip"]}
+    job = stop_and_resume(lambda: claims.archive_claims(spark, raw_zone, f"{tmp_path}/job", 2))
+    paths = ["2025_1T2025/second.ZIP", "_2T2025/a.zip", "x/_a.zip", "x/.a.zip"]
+    later = dict.fromkeys(paths, small_market.ARCHIVES["2025_1T2025/a.zip"])
     write_tree(raw_zone, later)
+    backdate(f"{raw_zone}/{paths[0]}")
+    job.catch_up()
     assert_same_rows(job.catch_up(), plain.claims(small_market.ARCHIVES | later))
     assert_same_rows(
         job.table("problems").drop("error"),
@@ -113,6 +122,37 @@ def test_archives_are_taken_once_as_they_land(spark, tmp_path):
     )
 
 
+def test_a_running_job_sees_archives_that_land_later(spark, tmp_path):
+    raw_zone, _ = small_market.write_inputs(tmp_path)
+    job, write = claims.archive_claims(spark, raw_zone, f"{tmp_path}/job"), VersionedTable.write
+    later = {"late/a.zip": small_market.ARCHIVES["2025_1T2025/a.zip"]}
+
+    def write_and_deliver(table, rows, version):
+        write(table, rows, version)
+        write_tree(raw_zone, later)
+        if version == 1:
+            raise RuntimeError(STOP)
+
+    delivering = mock.patch.object(VersionedTable, "write", write_and_deliver)
+    with delivering, pytest.raises(StreamingQueryException, match=STOP):
+        job.keep_up(seconds=1)
+    assert_same_rows(job.table(), plain.claims(small_market.ARCHIVES | later))
+
+
+def test_rows_with_an_old_date_count_once_and_state_is_off_the_heap(spark, tmp_path):
+    def catch_up():
+        rows = row_stream(spark, f"{tmp_path}/in", "ledger_rows", files_per_batch=5)
+        return totals.quarter_totals(rows, f"{tmp_path}/job").catch_up().select("total").collect()
+
+    ledger_frame(spark, BATCHES[0]).write.parquet(f"{tmp_path}/in")
+    assert catch_up() == [(10.0,)]
+    pq.write_table(ledger_frame(spark, BATCHES[2]).toArrow(), tmp_path / "in/late.parquet")
+    backdate(tmp_path / "in/late.parquet")
+    assert catch_up() == catch_up() == [(13.0,)]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+
+
 def test_tables_without_their_checkpoint_are_refused(ledger, tmp_path):
     write_tree(tmp_path, {"claims/table_version=0/_SUCCESS": b""})
     with pytest.raises(FileExistsError, match="checkpoint"):
