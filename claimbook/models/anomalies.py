@@ -11,8 +11,9 @@ from claimbook.operators.ordering import with_running_sums
 from claimbook.schemas import NOT_DETERMINED
 from claimbook.storage import checkpointed
 
-_HISTORY_QUARTERS = 4
-_MIN_PEERS = 10
+# How many filings' worth of weight the next wider group has in a quarter's and in a type's norm.
+_PULL_OF_ALL_QUARTERS = 1
+_PULL_OF_THE_MARKET = 10
 # Differences far below this amount are no anomaly, however large they are as a ratio.
 _MATERIAL_AMOUNT = 10_000
 # The least spread assumed among peers, which keeps a uniform group from magnifying trifles.
@@ -20,15 +21,19 @@ _LEAST_SPREAD = {"jump": 0.2, "claim_share": 0.1}
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
-def anomalous_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
+def anomalous_filings(
+    ledger: DataFrame, companies: DataFrame, history_quarters: int | None = None
+) -> DataFrame:
     """Rank every filing of a cleaned ledger by its ``score``, the most unusual in ``place`` 1.
 
     The score joins two robust z-scores among the filings of the same company type and quarter:
 
     - ``history_z``: the jump from ``expected_total``, which the company's earlier quarters imply,
       to its claim ``total``. A shift of the whole market cancels out. Null without a past.
-    - ``peer_z``: the share of claims in all the filing's balances. Null with too few peers.
+    - ``peer_z``: the share of claims in all the filing's balances. Null if these are all 0.
 
+    The smaller a group of peers, the more its norm is that of the whole market. The past is all the
+    quarters that a company has filed, or the last ``history_quarters`` of them.
     ``reason`` names the stronger of the two and its direction.
     """
     claimed = F.when(F.col("is_claim"), F.col("valor_despesa"))
@@ -42,13 +47,11 @@ def anomalous_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
         )
     )
     compared = checkpointed(
-        filings.join(_expected_totals(filings), list(COMPANY_QUARTER), "left")
+        filings.join(_expected_totals(filings, history_quarters), list(COMPANY_QUARTER), "left")
         .join(companies.select("reg_ans", "razao_social", "modalidade"), "reg_ans", "left")
         .fillna({"modalidade": NOT_DETERMINED})
         .withColumn("jump", _log_like(F.col("total")) - _log_like(F.col("expected_total")))
     )
-    peers = ["modalidade", "trimestre"]
-    norms = compared.groupBy(*peers).agg(*(_norm(signal) for signal in _LEAST_SPREAD))
     history_z, peer_z = (F.coalesce(z, F.lit(0.0)) for z in ("history_z", "peer_z"))
     reason = (
         F.when(history_z > F.abs(peer_z), "above_own_past")
@@ -57,8 +60,8 @@ def anomalous_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
         .when(peer_z < 0, "below_peers")
     )
     scored = (
-        lookup(compared, norms, peers)
-        .withColumns({"history_z": _z_score("jump", 0.0), "peer_z": _z_score("claim_share", None)})
+        lookup(compared, _peer_norms(compared), ["modalidade", "trimestre"])
+        .withColumns({"history_z": _z_score("jump"), "peer_z": _z_score("claim_share")})
         .select(
             *FILING,
             "razao_social",
@@ -76,10 +79,11 @@ def anomalous_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     return ranked.select(F.col("filings.so_far").alias("place"), *scored.columns)
 
 
-def _expected_totals(filings: DataFrame) -> DataFrame:
+def _expected_totals(filings: DataFrame, history_quarters: int | None) -> DataFrame:
     """Project onto each quarter the median pace of the company's earlier ones, as last filed."""
     quarters_so_far = quarter_of_year(F.col("quarter"))
-    before = Window.partitionBy("reg_ans").orderBy("quarter").rowsBetween(-_HISTORY_QUARTERS, -1)
+    earliest = -history_quarters if history_quarters else Window.unboundedPreceding
+    before = Window.partitionBy("reg_ans").orderBy("quarter").rowsBetween(earliest, -1)
     pace = F.percentile(F.col("total") / quarters_so_far, 0.5).over(before)
     return (
         filings.groupBy(*COMPANY_QUARTER)
@@ -95,15 +99,37 @@ def _log_like(amount: Column) -> Column:
     return F.asinh(amount / _MATERIAL_AMOUNT)
 
 
+def _peer_norms(compared: DataFrame) -> DataFrame:
+    """Shrink each quarter's norms towards those of all quarters, and each type's towards these."""
+
+    def norms(*keys: str) -> DataFrame:
+        return compared.groupBy(*keys).agg(F.struct(*map(_norm, _LEAST_SPREAD)).alias("norms"))
+
+    market = _shrunk(F.col("norms"), norms().scalar(), _PULL_OF_ALL_QUARTERS)
+    markets = norms("trimestre").select("trimestre", market.alias("market"))
+    shrunk = _shrunk(F.col("norms"), F.col("market"), _PULL_OF_THE_MARKET)
+    peers = norms("modalidade", "trimestre").join(markets, "trimestre")
+    return peers.select("modalidade", "trimestre", shrunk.alias("norms"))
+
+
 def _norm(signal: str) -> Column:
-    """Aggregate the peers' median and spread of a signal; null if too few of them have it."""
+    """Aggregate the median and spread of a signal, and the number of filings that have it."""
     quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75])
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
-    norm = F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
-    return F.when(F.count(signal) >= _MIN_PEERS, norm).alias(f"{signal}_norm")
+    parts = quartiles[1].alias("centre"), spread.alias("spread"), F.count(signal).alias("n")
+    return F.struct(*parts).alias(signal)
+
+
+def _shrunk(own: Column, wider: Column, pull: int) -> Column:
+    def blend(signal: str, part: str) -> Column:
+        n, prior = own[signal]["n"], wider[signal][part]
+        return F.coalesce((n * own[signal][part] + pull * prior) / (n + pull), prior).alias(part)
+
+    blends = (F.struct(blend(s, "centre"), blend(s, "spread")).alias(s) for s in _LEAST_SPREAD)
+    return F.struct(*blends)
 
 
-def _z_score(signal: str, default_centre: float | None) -> Column:
-    norm = F.col(f"{signal}_norm")
-    centre = F.coalesce(norm["centre"], F.lit(default_centre))
-    return (F.col(signal) - centre) / F.greatest(norm["spread"], F.lit(_LEAST_SPREAD[signal]))
+def _z_score(signal: str) -> Column:
+    norm = F.col("norms")[signal]
+    spread = F.greatest(norm["spread"], F.lit(_LEAST_SPREAD[signal]))
+    return (F.col(signal) - norm["centre"]) / spread

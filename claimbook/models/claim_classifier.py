@@ -14,6 +14,7 @@ from claimbook.operators.joins import lookup
 from claimbook.storage import checkpointed, work_folder
 
 _N_FEATURES = 1 << 14
+_UNLIMITED = 2**31 - 1
 
 
 def majority_labels(verdicts: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def classify_claims(ledger: DataFrame, verdicts: DataFrame, hold_out_every: int
     """Score every ledger row with the ``probability`` that it is a claim expense.
 
     Labelled rows whose ``row_id`` is divisible by ``hold_out_every`` are kept from the model, a
-    logistic regression on character trigrams. It trains on and scores each distinct description
-    once, however many rows bear it.
+    logistic regression on character trigrams. It trains on each distinct description once, and
+    scores rows where they are read, so that no description of an unlabelled row is shuffled.
     """
     description = F.col("description")
     rows = ledger.select(
@@ -36,12 +37,11 @@ def classify_claims(ledger: DataFrame, verdicts: DataFrame, hold_out_every: int
     labels = majority_labels(verdicts)
     held_out = F.col("label").isNotNull() & (F.col("row_id") % hold_out_every == 0)
     examples = checkpointed(
-        rows.join(labels.filter(~held_out), "row_id")
+        lookup(rows, labels.filter(~held_out), ["row_id"])
         .groupBy(description, F.col("label").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    # Scores replace the descriptions before the rows are shuffled to meet their labels.
-    scored = lookup(rows, _score(rows.select(description).distinct(), examples), ["description"])
+    scored = _score(rows, examples).drop("description")
     return scored.join(labels, "row_id", "left").select(
         "row_id",
         "label",
@@ -62,11 +62,18 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def _score(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``keyword_match`` and ``probability``. Without examples of both kinds, they are equal."""
+    """Add ``keyword_match`` and ``probability``.
+
+    Examples of one kind give every row their smoothed share, and none leave only the keywords.
+    """
     descriptions = descriptions.withColumn("keyword_match", is_claim(F.col("description")))
-    if examples.select("label").distinct().count() < 2:
+    counts = dict(examples.groupBy("label").sum("weight").collect())
+    if not counts:
         return descriptions.withColumn("probability", F.col("keyword_match").cast("double"))
-    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=10)
+    if len(counts) == 1:
+        share = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)
+        return descriptions.withColumn("probability", F.lit(share))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-6, maxIter=_UNLIMITED)
     # A freshly fitted model drags its training session into every task; a stored one does not.
     stored = work_folder(examples.sparkSession, "claim-model")
     regression.fit(_with_features(examples)).save(stored)

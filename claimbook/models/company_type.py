@@ -1,17 +1,17 @@
 """Inferring a company's type from the mix of accounts that it files."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import plain_capitals
+from claimbook.operators.joins import lookup
 from claimbook.operators.ledger import identified
 from claimbook.schemas import NOT_DETERMINED
-from claimbook.storage import checkpointed
+from claimbook.storage import checkpointed, materialized
 
-_N_FEATURES = 1 << 13
-_SHARE_STEPS = 10
+# Every company has this term, whose share is the sum of all its others.
+_ALL_TERMS = ""
+_SMOOTHING = 0.1
 
 
 def infer_company_type(
@@ -24,20 +24,25 @@ def infer_company_type(
     """
     known_type = F.nullif("modalidade", F.lit(NOT_DETERMINED)).alias("known_type")
     is_known = F.col("known_type").isNotNull()
-    profiles = checkpointed(
-        _account_mix(ledger)
+    shares = _account_mix(ledger)
+    keys = checkpointed(
+        shares.filter(F.col("term") == _ALL_TERMS)
+        .select("reg_ans")
         .join(companies.select("reg_ans", known_type), "reg_ans", "left")
         .withColumn("held_out", is_known & F.right("reg_ans", F.lit(1)).isin(*held_out_endings))
     )
-    training = profiles.filter(is_known & ~F.col("held_out"))
-    if training.isEmpty():
-        predicted = profiles.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        types = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
-        model = NaiveBayes().fit(types.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type")
-        predicted = naming.setLabels(types.labels).transform(model.transform(profiles))
-    return predicted.select("reg_ans", "known_type", "held_out", "predicted_type")
+    training = keys.filter(is_known & ~F.col("held_out"))
+    labelled = lookup(shares, training.select("reg_ans", F.col("known_type").alias("type")), ["reg_ans"])
+    # Nine places drop the noise that the order of summing leaves, so ties always fall alike.
+    cost = F.round(-F.sum(F.col("share") * F.col("weight") + F.col("prior")), 9)
+    predicted = (
+        lookup(shares, _term_weights(labelled), ["term"])
+        .groupBy("reg_ans", "type")
+        .agg(cost.alias("cost"))
+        .groupBy("reg_ans")
+        .agg(F.min_by("type", F.struct("cost", "type")).alias("predicted_type"))
+    )
+    return keys.join(predicted, "reg_ans", "left")
 
 
 def type_accuracy(predictions: DataFrame) -> DataFrame:
@@ -54,27 +59,37 @@ def type_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _account_mix(ledger: DataFrame) -> DataFrame:
-    """Describe each company by the share of its rows that bear each account code and each word.
+    """Store each account code's and each word's ``share`` of a company's commonest one.
 
-    Shares, rather than counts, keep a giant from outweighing the rest of its type. Terms are hashed
-    before they are gathered, which bounds a company's list however varied its wordings are.
+    Shares, rather than counts, keep a giant from outweighing the rest of its type.
     """
     accounts = identified(ledger).groupBy("reg_ans", "cd_conta_contabil", "descricao").count()
     words = F.regexp_extract_all(plain_capitals(F.col("descricao")), F.lit(r"\p{L}{3,}"), 0)
-    terms = F.concat(F.coalesce(F.array_distinct(words), F.array()), F.array("cd_conta_contabil"))
-    uses = F.collect_list(F.struct("slot", "n_rows"))
+    code = F.concat_ws(" ", F.lit("account"), "cd_conta_contabil")
+    terms = F.array_append(F.coalesce(F.array_distinct(words), F.array()), code)
+    uses = accounts.withColumn("term", F.explode(terms)).groupBy("reg_ans", "term")
+    counts = materialized(uses.agg(F.sum("count").alias("n_rows")), "account-terms")
+    sizes = counts.groupBy("reg_ans").agg(F.max("n_rows").alias("most"), F.sum("n_rows").alias("n_rows"))
+    own = lookup(counts, sizes.drop("n_rows"), ["reg_ans"])
+    both = own.unionByName(sizes.withColumn("term", F.lit(_ALL_TERMS)))
+    share = (F.col("n_rows") / F.col("most")).alias("share")
+    return materialized(both.select("reg_ans", "term", share), "account-mix")
 
-    def by_share(use: Column) -> Column:
-        steps = F.round(use["n_rows"] / F.col("most") * _SHARE_STEPS)
-        return F.array_repeat(use["slot"], steps.cast("int"))
 
-    slots = (
-        accounts.withColumn("term", F.explode(terms))
-        .groupBy("reg_ans", F.pmod(F.hash("term"), F.lit(_N_FEATURES)).alias("slot"))
-        .agg(F.sum("count").alias("n_rows"))
-        .groupBy("reg_ans")
-        .agg(uses.alias("uses"), F.max("n_rows").alias("most"))
-        .select("reg_ans", F.flatten(F.transform("uses", by_share)).alias("slots"))
+def _term_weights(labelled: DataFrame) -> DataFrame:
+    """Return ``term, type, weight, prior``, whose sums are a company's log-likelihoods.
+
+    A term weighs what it gains over one that the type never uses, so unseen pairs need no row. What
+    such an unused term costs goes on :data:`_ALL_TERMS`, and so does the type's prior.
+    """
+    mass, is_sum = F.col("mass") / _SMOOTHING, F.col("term") == _ALL_TERMS
+    uses = checkpointed(
+        labelled.groupBy("term", "type").agg(F.sum("share").alias("mass"), F.count("*").alias("n"))
+    )
+    n_terms = uses.select("term").distinct().count()
+    return uses.select(
+        "term",
+        "type",
+        F.when(is_sum, -F.log(mass + n_terms)).otherwise(F.log1p(mass)).alias("weight"),
+        F.when(is_sum, F.log("n")).otherwise(0.0).alias("prior"),
     )
-    counting = HashingTF(inputCol="slots", outputCol="features", numFeatures=_N_FEATURES)
-    return counting.transform(slots).drop("slots")

@@ -1,5 +1,8 @@
-"""Forecasting a company's next quarterly total from its last two years."""
+"""Forecasting a company's next quarterly total from its past."""
 
+import math
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -8,35 +11,33 @@ from pyspark.sql import functions as F
 from claimbook.functions.periods import quarter_index, quarter_of_year
 from claimbook.storage import checkpointed
 
-MIN_TRAINING_CASES = 100
-
-_HISTORY_QUARTERS = 8
-_RATIO_LIMITS = (0.5, 2.0)
-_REWEIGHTINGS = 2
-_SMALLEST_RESIDUAL = 0.05
+_SMALLEST_RESIDUAL = 0.03
+# The pull towards "as usual", counted in training cases. It fades as real cases accumulate.
+_PRIOR_CASES = 1.0
 
 
-def forecast_expenses(totals: DataFrame, target: str) -> DataFrame:
+def forecast_expenses(
+    totals: DataFrame, target: str, history_quarters: int = 8, tolerance: float = 0.005
+) -> DataFrame:
     """Forecast the quarter ``target`` for the companies with totals one and four quarters earlier.
 
-    One model serves all companies. It relates a quarter to the shape of the two years before it,
-    both as multiples of the company's usual size, and learns from the same season of earlier years.
-    It minimises the absolute error, so that a few wild filings don't steer it. ``baseline`` is the
-    total a year before the target, and is also the forecast if there is too little to learn from.
+    One model serves all companies. It relates a quarter to the ``history_quarters`` before it, all
+    as multiples of the company's usual size on a log-like scale, and learns from the same season of
+    earlier years. It minimises the absolute error, so that a few wild filings don't steer it, by
+    reweighting until no coefficient moves by ``tolerance``. ``baseline`` is the total a year before
+    the target, and is also the forecast if there is not one case to learn from.
     """
+    if history_quarters < 4:
+        raise ValueError("The history must cover at least the four quarters before the target")
     target_index = quarter_index(F.lit(target))
-    cases = checkpointed(_cases(totals, target_index))
+    cases = checkpointed(_cases(totals, target_index, history_quarters))
     training = cases.filter((F.col("origin") < target_index) & F.col("label").isNotNull())
+    forecast = F.col("baseline")
+    if n_cases := training.count():
+        fitted = _fitted(_least_absolute_fit(training, _PRIOR_CASES / n_cases, tolerance))
+        forecast = F.sinh(fitted + math.asinh(1)) * F.col("usual")
     current = cases.filter(F.col("origin") == target_index)
-    if training.count() < MIN_TRAINING_CASES:
-        return current.select("reg_ans", "baseline", "actual", F.col("baseline").alias("forecast"))
-
-    fitted = _weighted_fit(training, F.lit(1.0))
-    for _ in range(_REWEIGHTINGS):
-        residual = F.greatest(F.abs(F.col("label") - fitted), F.lit(_SMALLEST_RESIDUAL))
-        fitted = _weighted_fit(training, 1 / residual)
-    forecast = (_limited(fitted) * F.col("usual")).alias("forecast")
-    return current.select("reg_ans", "baseline", "actual", forecast)
+    return current.select("reg_ans", "baseline", "actual", forecast.alias("forecast"))
 
 
 def forecast_errors(forecasts: DataFrame, min_actual: float = 1000) -> DataFrame:
@@ -49,21 +50,32 @@ def forecast_errors(forecasts: DataFrame, min_actual: float = 1000) -> DataFrame
     return forecasts.filter(actual > min_actual).agg(F.count("*").alias("n_companies"), *errors)
 
 
-def _weighted_fit(training: DataFrame, weight: Column) -> Column:
-    """Fit ``label`` to ``shape`` by least squares, and return the fitted value as an expression."""
-    points = training.withColumns({"features": array_to_vector(F.col("shape")), "weight": weight})
-    model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(points)
-    # Six places drop the noise that the order of summing leaves, so forecasts repeat exactly.
-    intercept, *slopes = (round(float(c), 6) for c in (model.intercept, *model.coefficients))
+def _least_absolute_fit(training: DataFrame, penalty: float, tolerance: float) -> np.ndarray:
+    """Return the intercept and slopes of ``label`` on ``shape``, by reweighted least squares."""
+    points = training.withColumn("features", array_to_vector(F.col("shape")))
+    regression = LinearRegression(weightCol="weight", regParam=penalty, solver="normal")
+    weight, earlier = F.lit(1.0), math.inf
+    while True:
+        model = regression.fit(points.withColumn("weight", weight))
+        # Six places drop the noise that the order of summing leaves, so forecasts repeat exactly.
+        coefficients = np.round([model.intercept, *model.coefficients], 6)
+        if np.abs(coefficients - earlier).max() < tolerance:
+            return coefficients
+        residual = F.abs(F.col("label") - _fitted(coefficients))
+        weight, earlier = 1 / F.greatest(residual, F.lit(_SMALLEST_RESIDUAL)), coefficients
+
+
+def _fitted(coefficients: np.ndarray) -> Column:
+    intercept, *slopes = coefficients.tolist()
     terms = F.zip_with("shape", F.lit(slopes), lambda value, slope: value * slope)
     return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
 
 
-def _cases(totals: DataFrame, target: Column) -> DataFrame:
+def _cases(totals: DataFrame, target: Column, history_quarters: int) -> DataFrame:
     """Describe each company as seen from the target and from its season in each earlier year."""
     quarter, origin, total = F.col("quarter"), F.col("origin"), F.col("total").cast("double")
     next_origin = quarter + F.pmod(target - quarter, F.lit(4))
-    origins = F.sequence(next_origin, quarter + _HISTORY_QUARTERS, F.lit(4))
+    origins = F.sequence(next_origin, quarter + history_quarters, F.lit(4))
     histories = (
         totals.withColumn("origin", F.explode(origins))
         .filter(origin <= target)
@@ -73,7 +85,7 @@ def _cases(totals: DataFrame, target: Column) -> DataFrame:
     back = F.col("back")
     # Balances run from the start of the year; divided by the quarters so far, they are comparable.
     rates = F.transform(
-        F.sequence(F.lit(1), F.lit(_HISTORY_QUARTERS)),
+        F.sequence(F.lit(1), F.lit(history_quarters)),
         lambda lag: back[lag] / quarter_of_year(origin - lag),
     )
     last_year = F.sort_array(F.array_compact(F.slice("rates", 1, 4)))
@@ -83,7 +95,7 @@ def _cases(totals: DataFrame, target: Column) -> DataFrame:
     usual = usual_rate * quarter_of_year(origin)
 
     def as_multiple(rate: Column) -> Column:
-        return F.coalesce(_limited(F.try_divide(rate, usual_rate)), F.lit(1.0))
+        return F.coalesce(_log_like(F.try_divide(rate, usual_rate)), F.lit(0.0))
 
     return (
         histories.filter(back[1].isNotNull() & back[4].isNotNull())
@@ -95,12 +107,12 @@ def _cases(totals: DataFrame, target: Column) -> DataFrame:
             back[4].alias("baseline"),
             back[0].alias("actual"),
             usual.alias("usual"),
-            _limited(F.try_divide(back[0], usual)).alias("label"),
+            _log_like(F.try_divide(back[0], usual)).alias("label"),
             F.transform(shape, as_multiple).alias("shape"),
         )
     )
 
 
-def _limited(multiple: Column) -> Column:
-    low, high = _RATIO_LIMITS
-    return F.when(multiple < low, low).when(multiple > high, high).otherwise(multiple)
+def _log_like(multiple: Column) -> Column:
+    """Map the usual size to 0 and compress large multiples, allowing for zero and negative ones."""
+    return F.asinh(multiple) - math.asinh(1)

@@ -1,6 +1,12 @@
-"""Models fitted to the ledger and the consolidated claims. Their scores go to the log."""
+"""Models fitted to the ledger and the consolidated claims.
+
+Those with an ``output`` store their ``result`` and a ``report`` on it as tables in that folder, or
+else in a new work folder, and log the report.
+"""
 
 import logging
+import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,35 +36,32 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_level.market_index(inputs.staged_totals(spark, data_dir))
 
 
-def forecast_expenses(spark: SparkSession, data_dir: str, target: str = "1T2023") -> DataFrame:
+def forecast_expenses(
+    spark: SparkSession, data_dir: str, target: str = "1T2023", output: str | None = None
+) -> DataFrame:
     """Each company's forecast claim total for a held-back quarter, beside the actual one."""
     forecasts = forecast.forecast_expenses(inputs.staged_totals(spark, data_dir), target)
-    log.info("Median errors for %s: %s", target, forecast.forecast_errors(forecasts).first())
-    return forecasts
+    return _with_report(forecasts, forecast.forecast_errors, output)
 
 
-def classify_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every ledger row scored as claim expense or not, by a model trained on ``claim_labels``."""
     ledger = read_table(spark, data_dir, "ledger_rows")
     scored = claim_classifier.classify_claims(ledger, read_table(spark, data_dir, "claim_labels"))
-    scored = save_table(scored, work_folder(spark, "claim-scores"))
-    log.info("Held-out accuracy: %s", claim_classifier.held_out_accuracy(scored).first())
-    return scored
+    return _with_report(scored, claim_classifier.held_out_accuracy, output)
 
 
-def segment_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_companies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five peer groups of companies by the size and unsteadiness of their claim expenses."""
     segmented = segments.segment_companies(inputs.staged_totals(spark, data_dir))
-    log.info("Segments: %s", sorted(segments.segment_profiles(segmented).collect()))
-    return segmented
+    return _with_report(segmented, segments.segment_profiles, output)
 
 
-def infer_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_company_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every company's type as predicted from its accounts, to fill the registry's gaps."""
     ledger, companies = inputs.ledger(spark, data_dir), inputs.companies(spark, data_dir)
     predictions = company_type.infer_company_type(ledger, companies)
-    log.info("Held-out accuracy: %s", company_type.type_accuracy(predictions).first())
-    return predictions
+    return _with_report(predictions, company_type.type_accuracy, output)
 
 
 def anomalous_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,13 @@ def anomalous_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim description mapped to a common expense category and a standard wording."""
     return wordings.harmonize_descriptions(inputs.staged(spark, data_dir))
+
+
+def _with_report(
+    result: DataFrame, report_on: Callable[[DataFrame], DataFrame], output: str | None
+) -> DataFrame:
+    output = output or work_folder(result.sparkSession, "model")
+    stored = save_table(result, posixpath.join(output, "result"))
+    report = save_table(report_on(stored), posixpath.join(output, "report"))
+    log.info("Report in %s: %s", output, report.collect())
+    return stored

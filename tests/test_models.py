@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from claimbook import schemas
 from claimbook.models import (
@@ -21,8 +22,9 @@ from claimbook.models import (
 from claimbook.operators.ledger import clean_ledger
 from claimbook.operators.trends import calendar_totals
 from claimbook.plans import inputs, models
+from claimbook.sources.tables import read_table
 from tests import odd_rows, plain
-from tests.support import assert_same_rows, frame, ledger_frame, staged_frame
+from tests.support import assert_same_rows, frame, ledger_frame, shuffled_columns, staged_frame
 
 
 @pytest.fixture(scope="module")
@@ -76,8 +78,8 @@ def test_market_index_follows_chains_and_leaves_unlinked_quarters_null(spark):
     )
 
 
-def test_forecast_beats_the_baseline_without_seeing_the_target(spark, data_dir, totals):
-    result = models.forecast_expenses(spark, data_dir)
+def test_forecast_beats_the_baseline_without_seeing_the_target(spark, data_dir, totals, tmp_path):
+    result = models.forecast_expenses(spark, data_dir, output=str(tmp_path))
     known = {(key, label): float(total) for key, label, _, total in totals}
     expected = [
         (key, total, known.get((key, "1T2023")))
@@ -86,7 +88,7 @@ def test_forecast_beats_the_baseline_without_seeing_the_target(spark, data_dir,
     ]
     assert_same_rows(result.drop("forecast"), expected)
     assert np.isfinite([row.forecast for row in result.collect()]).all()
-    errors = forecast.forecast_errors(result).first()
+    errors = spark.read.parquet(f"{tmp_path}/report").first()
     assert errors.forecast_error < 0.85 * errors.baseline_error
 
     past = inputs.staged_totals(spark, data_dir).filter("trimestre != '1T2023'")
@@ -99,12 +101,32 @@ def test_forecast_falls_back_to_the_baseline_without_history(spark):
     assert forecast.forecast_expenses(history, "1T2023").collect() == [("a", 10.0, None, 10.0)]
 
 
-def test_classifier_beats_the_keywords_on_held_out_rows(spark, data_dir, tables):
+def test_a_few_cases_teach_a_season_of_five_times_the_usual_size(spark):
+    rows = [
+        (key, f"{quarter}T{year}", size * (5 if quarter == 1 else quarter))
+        for size, key in enumerate("abcde", 1)
+        for year in (2021, 2022)
+        for quarter in (1, 2, 3, 4)
+    ]
+    result = forecast.forecast_expenses(totals_of(spark, rows), "1T2023", history_quarters=4)
+    for row in result.collect():
+        assert row.forecast == pytest.approx(row.baseline, rel=0.01)
+
+
+def test_a_small_market_gets_a_fitted_forecast_and_peer_signals(spark, sample_root):
+    smallest = str(sample_root / "sf0.001")
+    assert all(row.forecast != row.baseline for row in models.forecast_expenses(spark, smallest).collect())
+    filings = models.anomalous_filings(spark, smallest).collect()
+    assert all(row.peer_z is not None for row in filings if row.total)
+
+
+def test_classifier_beats_the_keywords_on_held_out_rows(spark, data_dir, tables, tmp_path):
     lead = Counter()
     for verdict in tables["claim_labels"]:
         lead[verdict["row_id"]] += {True: 1, False: -1, None: 0}[verdict["is_claim"]]
     texts = {row["row_id"]: row["descricao"] for row in tables["ledger_rows"]}
-    result, probabilities = models.classify_claims(spark, data_dir).collect(), defaultdict(set)
+    result = models.classify_claims(spark, data_dir, str(tmp_path)).collect()
+    probabilities = defaultdict(set)
     assert sorted(row.row_id for row in result) == sorted(texts)
     for row in result:
         assert row.label == (lead[row.row_id] > 0 if lead[row.row_id] else None)
@@ -115,7 +137,31 @@ def test_classifier_beats_the_keywords_on_held_out_rows(spark, data_dir, tables)
     assert all(len(found) == 1 for found in probabilities.values())
     held_out = [row for row in result if row.held_out]
     model = statistics.mean(row.predicted == row.label for row in held_out)
-    assert model > 0.93 > statistics.mean(row.keyword_match == row.label for row in held_out)
+    keywords = statistics.mean(row.keyword_match == row.label for row in held_out)
+    assert model > 0.93 > keywords
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(held_out), model, keywords)])
+
+
+def test_classifier_converges_and_shuffles_no_description(spark, data_dir, monkeypatch, capsys):
+    fit, losses = LogisticRegression.fit, []
+
+    def fit_and_note(regression, examples):
+        model = fit(regression, examples)
+        losses.extend(model.summary.objectiveHistory)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit_and_note)
+    given = (read_table(spark, data_dir, name) for name in ("ledger_rows", "claim_labels"))
+    shuffled = shuffled_columns(claim_classifier.classify_claims(*given), capsys)
+    assert not shuffled & {"descricao", "description"}
+    assert losses[-1] == pytest.approx(losses[-2], rel=1e-6)
+
+
+def test_labels_of_one_kind_outweigh_the_keywords(spark):
+    ledger = ledger_frame(spark, [{"descricao": "Eventos"}] * 3)
+    verdicts = frame(spark, schemas.INPUT_TABLES["claim_labels"], [(1, False), (2, False)])
+    scored = claim_classifier.classify_claims(ledger, verdicts).select("probability", "predicted")
+    assert_same_rows(scored, [(0.25, False)] * 3)
 
 
 def test_classifier_never_learns_from_held_out_rows(spark):
@@ -126,7 +172,7 @@ def test_classifier_never_learns_from_held_out_rows(spark):
     assert claim_classifier.held_out_accuracy(scored).first() == (2, 0.0, 0.0)
 
 
-def test_segments_are_tight_and_ordered_by_size(spark, data_dir, totals):
+def test_segments_are_tight_and_ordered_by_size(spark, data_dir, totals, tmp_path):
     positive = defaultdict(list)
     for key, _, _, total in (row for row in totals if row[3] > 0):
         positive[key].append(float(total))
@@ -135,7 +181,9 @@ def test_segments_are_tight_and_ordered_by_size(spark, data_dir, totals):
         for key, found in positive.items()
         if len(found) >= 4
     ]
-    result = models.segment_companies(spark, data_dir).collect()
+    result = models.segment_companies(spark, data_dir, str(tmp_path)).collect()
+    sizes = [row[:2] for row in spark.read.parquet(f"{tmp_path}/report").collect()]
+    assert_same_rows(sizes, Counter(row[3] for row in result).items())
     assert_same_rows([row[:3] for row in result], expected)
 
     points, assigned = np.array([row[1:3] for row in result]), np.array([row[3] for row in result])
@@ -155,8 +203,8 @@ def test_segments_of_few_and_identical_companies(spark, keys):
     assert_same_rows(result, [(key, 0.0, 0.0, 0) for key in keys])
 
 
-def test_company_types_beat_the_commonest_guess(spark, sample_root):
-    predictions = models.infer_company_type(spark, str(sample_root / "sf0.1"))
+def test_company_types_beat_the_commonest_guess(spark, sample_root, tmp_path):
+    predictions = models.infer_company_type(spark, str(sample_root / "sf0.1"), str(tmp_path))
     rows = predictions.collect()
     training = Counter(row.known_type for row in rows if row.known_type and not row.held_out)
     assert {row.predicted_type for row in rows} <= training.keys()
@@ -165,7 +213,7 @@ def test_company_types_beat_the_commonest_guess(spark, sample_root):
     model = statistics.mean(row.predicted_type == row.known_type for row in held_out)
     guess = statistics.mean(row.known_type == training.most_common(1)[0][0] for row in held_out)
     assert model > guess + 0.4
-    assert_same_rows(company_type.type_accuracy(predictions), [(len(held_out), model, guess)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(held_out), model, guess)])
 
 
 @pytest.mark.parametrize(("known", "predicted"), [("ND", None), ("Cooperativa", "Cooperativa")])
@@ -176,6 +224,15 @@ def test_company_types_with_little_to_learn_from(spark, known, predicted):
     assert_same_rows(result, [("1", predicted, False, predicted), ("2", None, False, predicted)])
 
 
+def test_a_rare_account_can_decide_the_type(spark):
+    rare = {"1": "71", "2": "72", "3": "71", "4": "72"}
+    rows = [{"reg_ans": key, "cd_conta_contabil": code} for key in rare for code in ["4"] * 99 + [rare[key]]]
+    known = [{"reg_ans": "1", "modalidade": "A"}, {"reg_ans": "2", "modalidade": "B"}]
+    companies = frame(spark, schemas.COMPANIES, known)
+    result = company_type.infer_company_type(clean_ledger(ledger_frame(spark, rows)), companies)
+    assert_same_rows(result.select("reg_ans", "predicted_type"), zip(rare, "ABAB", strict=True))
+
+
 def test_planted_anomalies_rank_first_and_a_market_shift_does_not(spark):
     # Made-up filings: steady year-to-date balances, all tripled in the last quarter.
     rng, rows = random.Random(0), []
