@@ -16,6 +16,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Below this, an amount has at most 15 digits and comes back unchanged from a double.
 _EXACT_AS_DOUBLE = 1e9
 _LOT_BITS = 16
+_SKETCH_GROUPS = 512
 
 
 def company_sketches(consolidated: DataFrame, precision_bits: int = SKETCH_BITS) -> DataFrame:
@@ -64,17 +65,23 @@ def frequent_descriptions(
     """Find the wordings on at least ``min_share`` of the rows, shuffling only sketches.
 
     Counts are off by less than ``tolerance`` of all rows, and no wording appears whose share falls
-    short by more than that.
+    short by more than that. Sketches are merged in two levels, so that no task receives them all.
     """
     description = F.col("descricao")
     # A sketch of m items errs by less than 3.5 / m of all rows; here, by half the tolerance.
     n_reported, n_tracked = ceil(1 / (min_share - tolerance)), ceil(7 / tolerance)
-    top = F.call_function("approx_top_k", F.col("wording"), F.lit(n_reported), F.lit(n_tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("wording"), F.lit(n_tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_reported))
     return (
         ledger.filter(has_value(description))
-        .select(wording(description).alias("wording"))
-        .agg(top.alias("top"), F.count("*").alias("n_all"))
-        .select(F.inline("top").alias("wording", "n_rows"), "n_all")
+        .select(wording(description).alias("wording"), F.spark_partition_id().alias("split"))
+        .groupBy(F.col("split") % _SKETCH_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_all"))
+        # Without a grouping key, Spark would merge the sketches of empty partitions too, and fail.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n_all").alias("n_all"))
+        .select(F.inline(top).alias("wording", "n_rows"), "n_all")
         .filter(F.col("n_rows") >= F.col("n_all") * (min_share - tolerance / 2))
         .select("wording", "n_rows", is_claim(F.col("wording")).alias("is_claim"))
     )
@@ -86,34 +93,33 @@ def audit_sample(consolidated: DataFrame, one_in: int = 100, seed: int = 0) -> D
     Every row holds a ticket, a hash of its ``line_no``, and the lowest tickets win, so the sample
     doesn't depend on how the rows are stored. Each drawn row stands for ``weight`` rows.
 
-    No stratum is sorted. Tickets are counted by lot, a narrow range of their values, and only the
-    rows of the winning lots are ranked, each within its lot.
+    No stratum is sorted. Tickets are counted by lot, a narrow range of their values. Rows beyond
+    their stratum's last winning lot drop before any shuffle, and the others are ranked within their lot.
     """
     ticket, size = F.col("ticket"), F.col("size")
     # Only a tiny stratum can reach beyond four times the rate, so those tickets share one lot.
     last_lot = (4 << _LOT_BITS) // one_in
-    number = F.least(F.shiftright(ticket, 63 - _LOT_BITS), F.lit(last_lot)).alias("number")
+    lot = F.least(F.shiftright(ticket, 63 - _LOT_BITS), F.lit(last_lot))
     rows = consolidated.withColumn(
         "ticket", F.shiftrightunsigned(F.xxhash64("line_no", F.lit(seed)), 1)
-    ).withColumn("lot", F.struct("uf", "trimestre", number))
+    ).withColumns({"stratum": F.struct("uf", "trimestre"), "lot": lot})
 
-    stratum = Window.partitionBy("lot.uf", "lot.trimestre")
+    stratum = Window.partitionBy("stratum")
     n_rows = F.sum(size).over(stratum)
     quota = F.ceil(n_rows / one_in)
-    winning_lots = (
-        rows.groupBy("lot")
+    last_winning_lots = (
+        rows.groupBy("stratum", "lot")
         .agg(F.count("*").alias("size"))
-        .select(
-            "lot",
-            (quota - F.sum(size).over(stratum.orderBy("lot.number")) + size).alias("n_wanted"),
-            (n_rows / quota).alias("weight"),
-        )
-        .filter(F.col("n_wanted") > 0)
+        .withColumn("n_wanted", quota - F.sum(size).over(stratum.orderBy("lot")) + size)
+        .withColumn("weight", n_rows / quota)
+        .filter(F.col("n_wanted").between(1, size))
+        .select("stratum", F.col("lot").alias("last_lot"), "n_wanted", "weight")
     )
-    rank = F.row_number().over(Window.partitionBy("lot").orderBy(ticket, "line_no"))
+    rank = F.row_number().over(Window.partitionBy("stratum", "lot").orderBy(ticket, "line_no"))
     return (
-        lookup(rows, winning_lots, ["lot"])
+        lookup(rows, last_winning_lots, ["stratum"])
+        .filter(F.col("lot") <= F.col("last_lot"))
         .withColumn("rank", rank)
-        .filter(F.col("rank") <= F.col("n_wanted"))
+        .filter((F.col("lot") < F.col("last_lot")) | (F.col("rank") <= F.col("n_wanted")))
         .select("line_no", "reg_ans", "uf", "trimestre", "valor_despesa", "weight")
     )

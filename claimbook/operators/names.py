@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions.text import repair_garbled, trigrams, wording
-from claimbook.operators.joins import LookupTable, lookup
+from claimbook.operators.joins import LookupTable, lookup, salted_join
 from claimbook.operators.ledger import identified
 from claimbook.session import task_count
 from claimbook.storage import checkpointed
@@ -118,10 +118,11 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
     both_sizes = F.size("trigrams_a") + F.size("trigrams_b")
+    described = checkpointed(pairs)
+    for side in "ab":
+        described = salted_join(described, _suffixed(profiles, side), [f"id_{side}"], "inner")
     return (
-        pairs.join(_suffixed(profiles, "a"), "id_a")
-        .join(_suffixed(profiles, "b"), "id_b")
-        .filter(_reaches(threshold, shared, both_sizes))
+        described.filter(_reaches(threshold, shared, both_sizes))
         .withColumn("similarity", shared / (both_sizes - shared))
         .drop("trigrams_a", "trigrams_b")
     )

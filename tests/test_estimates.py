@@ -1,5 +1,6 @@
 """Estimates and samples, held to their error bounds."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -10,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimbook.operators import estimates
+from claimbook.operators.joins import BROADCAST_BYTES_SETTING
 from claimbook.plans import inputs, market
 from claimbook.plans.quality import EXPENSES_BY_DESCRIPTION_SQL
 from tests import plain
-from tests.support import assert_same_rows, staged_frame
+from tests.support import assert_same_rows, plan_of, staged_frame
 
 
 def grouped(tables, keys, column):
@@ -80,6 +82,22 @@ def test_frequent_descriptions_among_more_wordings_than_the_sketch_tracks(spark)
     assert wording == "IN" and n_rows == pytest.approx(1000, abs=200)
 
 
+def test_sketches_are_merged_in_two_levels(spark, as_at_scale, capsys):
+    ledger = spark.range(2, numPartitions=4).selectExpr("'a' AS descricao")
+    result = estimates.frequent_descriptions(ledger)
+    plan = plan_of(result, capsys)
+    assert plan.count(") Exchange") == 2 and "partial_approx_top_k_combine" in plan
+    assert result.collect() == [("A", 2, False)]
+    assert estimates.frequent_descriptions(ledger.filter("id < 0")).collect() == []
+
+
+def test_losing_tickets_drop_before_the_sample_is_shuffled(spark, data_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_BYTES_SETTING: "200000"})
+    tree, _, details = plan_of(market.audit_sample(spark, data_dir), capsys).partition("\n\n")
+    assert " Exchange" not in tree[tree.index("BroadcastHashJoin") :]
+    assert re.search(r"Join condition: \(lot#\w+ <= last_lot#", details)
+
+
 def test_audit_sample_has_exact_sizes_and_no_bias(spark, data_dir, tables):
     strata = grouped(tables, ("uf", "trimestre"), "line_no")
     sample = market.audit_sample(spark, data_dir).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook import schemas
 from claimbook.operators import components, names, ordering, reports
-from claimbook.operators.joins import lookup
+from claimbook.operators.joins import group_totals, join_groups, lookup
 from claimbook.operators.reports import ReportOptions
 from claimbook.plans import market, registry
 from claimbook.plans import reports as report_plans
@@ -45,6 +45,16 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed, as_at_scale):
     assert rows_per_task.total() == 300 and max(rows_per_task.values()) <= 150
 
 
+@pytest.mark.parametrize("with_totals", [False, True])
+def test_a_hot_key_is_split_even_from_one_input_partition(spark, as_at_scale, with_totals):
+    facts = spark.range(3000, numPartitions=1).withColumn("key", F.lit(0))
+    totals = group_totals(facts, ["key"], F.max("id").alias("last"))
+    joined = (join_groups if with_totals else lookup)(facts, totals, ["key"])
+    rows_per_task = Counter(joined.select("n_rows", "last", F.spark_partition_id()).collect())
+    assert {row[:2] for row in rows_per_task} == {(3000, 2999)}
+    assert rows_per_task.total() == 3000 and max(rows_per_task.values()) <= 1500
+
+
 def test_a_small_lookup_leaves_the_facts_unshuffled(skewed, capsys, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     plan = plan_of(lookup(*skewed, ["key"]), capsys)
