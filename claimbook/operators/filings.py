@@ -1,6 +1,6 @@
 """Filings: a company's rows for one quarter, delivered together. All take a cleaned ledger."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions.money import sum_or_zero
@@ -81,38 +81,45 @@ def filing_gaps(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def leaf_account_totals(ledger: DataFrame) -> DataFrame:
-    """Total each company's claims per quarter, with and without subtotal accounts.
+def account_totals(ledger: DataFrame, amount: Column) -> DataFrame:
+    """Give each ``code`` of a filing the ``total`` and ``n_rows`` of its amounts, and ``is_leaf``.
 
-    An account is a subtotal if its code is a proper prefix of another code in the same filing.
-    Every code announces itself to each of its prefixes, so that no filing is gathered in one task.
+    An account is a subtotal, and no leaf, if its code is a proper prefix of another code in the same
+    filing. Every code announces itself to each of its prefixes, so that no filing is gathered in one
+    task. Codes without a non-null ``amount`` do only that.
     """
-    claimed, code = F.when(F.col("is_claim"), F.col("valor_despesa")), F.col("code")
-    accounts = (
-        identified(ledger)
-        .groupBy(*FILING, F.coalesce(strip(F.col("cd_conta_contabil")), F.lit("")).alias("code"))
-        .agg(F.sum(claimed).alias("total"), F.count(claimed).alias("n_claims"))
+    code = F.col("code")
+    stripped = F.coalesce(strip(F.col("cd_conta_contabil")), F.lit(""))
+    accounts = ledger.groupBy(*FILING, stripped.alias("code")).agg(
+        F.sum(amount).alias("total"), F.count(amount).alias("n_rows")
     )
     lengths = F.sequence(F.least(F.length(code), F.lit(1)), F.length(code))
     is_itself = F.col("length") == F.length(code)
-    judged = (
+    return (
         accounts.withColumn("length", F.explode(lengths))
-        .filter(~is_itself | (F.col("n_claims") > 0))
-        .groupBy(*FILING, F.left(code, F.col("length")))
+        .filter(~is_itself | (F.col("n_rows") > 0))
+        .groupBy(*FILING, F.left(code, F.col("length")).alias("prefix"))
         .agg(
             F.sum(F.when(is_itself, F.col("total"))).alias("total"),
-            F.sum(F.when(is_itself, F.col("n_claims"))).alias("n_claims"),
+            F.sum(F.when(is_itself, F.col("n_rows"))).alias("n_rows"),
             F.bool_and(is_itself).alias("is_leaf"),
         )
+        .filter(F.col("n_rows") > 0)
+        .withColumnRenamed("prefix", "code")
     )
+
+
+def leaf_account_totals(ledger: DataFrame) -> DataFrame:
+    """Total each company's claims per quarter, with and without subtotal accounts."""
+    claimed = F.when(F.col("is_claim"), F.col("valor_despesa"))
     is_leaf = F.col("is_leaf")
     return (
-        judged.filter(F.col("n_claims") > 0)
+        account_totals(identified(ledger), claimed)
         .groupBy(*COMPANY_QUARTER)
         .agg(
             F.sum("total").cast("double").alias("total_all"),
             sum_or_zero(F.when(is_leaf, F.col("total"))).cast("double").alias("total_leaves"),
-            sum_or_zero(F.when(~is_leaf, F.col("n_claims"))).alias("n_subtotals"),
+            sum_or_zero(F.when(~is_leaf, F.col("n_rows"))).alias("n_subtotals"),
         )
     )
 

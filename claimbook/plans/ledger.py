@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.operators import filings, ledger, star
+from claimbook.operators import accounts, filings, ledger, star
 from claimbook.plans import inputs
 from claimbook.plans.inputs import CLAIMS_CTE, COMPANIES_CTE, LEDGER_CTE, sql_quarter, sql_strip
 from claimbook.schemas import FACT_COLUMNS
@@ -157,3 +157,55 @@ FROM balances b LEFT JOIN balances p
     ON p.reg_ans = b.reg_ans AND p.quarter = b.quarter - 1 AND p.trimestre NOT LIKE '4%'
 WHERE b.quarter IS NOT NULL
 """
+
+
+def loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's claim and administrative costs against its revenue, beside the market's."""
+    return accounts.loss_ratios(inputs.ledger(spark, data_dir))
+
+
+_FILED_CTE = f"""{LEDGER_CTE},
+    filed AS (SELECT * FROM ledger WHERE reg_ans <> '' AND {sql_quarter("trimestre")} IS NOT NULL)"""
+
+LOSS_RATIOS_SQL = f"""
+WITH {_FILED_CTE},
+latest AS (
+    SELECT reg_ans, trimestre, {sql_strip("cd_conta_contabil")} AS code, valor_despesa FROM filed
+    QUALIFY landed_at = max(landed_at) OVER (PARTITION BY reg_ans, trimestre)),
+leaves AS (
+    SELECT *, if(EXISTS (
+        FROM latest b WHERE (b.reg_ans, b.trimestre) = (a.reg_ans, a.trimestre)
+            AND b.code <> a.code AND starts_with(b.code, a.code)), 0, valor_despesa) AS counted
+    FROM latest a),
+sums AS (
+    SELECT reg_ans, trimestre, sum(if(code LIKE '31%', counted, 0)) AS r,
+        sum(if(code LIKE '41%', counted, 0)) AS c, sum(if(code LIKE '46%', counted, 0)) AS a
+    FROM leaves GROUP BY ALL)
+SELECT reg_ans, trimestre, r::DOUBLE AS revenue, c::DOUBLE AS claim_cost, a::DOUBLE AS admin_cost,
+    if(r > 0, c / r, NULL) AS loss_ratio, if(r > 0, (c + a) / r, NULL) AS combined_ratio,
+    sum(c) FILTER (r > 0) OVER market / sum(r) FILTER (r > 0) OVER market AS market_ratio
+FROM sums WINDOW market AS (PARTITION BY trimestre)
+"""
+
+
+def quarter_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's market total as it was known at past month ends, with its revisions."""
+    return accounts.quarter_vintages(inputs.ledger(spark, data_dir))
+
+
+QUARTER_VINTAGES_SQL = f"""
+WITH {_FILED_CTE},
+filings AS (
+    SELECT reg_ans, trimestre, landed_at, sum(if(is_claim, valor_despesa, 0)) AS claimed
+    FROM filed GROUP BY ALL),
+months AS (SELECT DISTINCT trimestre, last_day(landed_at) AS as_of FROM filings),
+in_force AS (
+    SELECT trimestre, as_of, reg_ans, arg_max(claimed, landed_at) AS claimed, count(*) AS n_filings
+    FROM months JOIN filings USING (trimestre) WHERE landed_at::DATE <= as_of GROUP BY ALL)
+SELECT trimestre, as_of, count(*) AS n_companies, count(*) FILTER (n_filings > 1) AS n_refiled,
+    sum(claimed)::DOUBLE AS total,
+    (sum(claimed) - lag(sum(claimed)) OVER (quarter ORDER BY as_of))::DOUBLE AS revision,
+    sum(claimed) / nullif(first_value(sum(claimed)) OVER (quarter ORDER BY as_of DESC), 0)
+        AS share_of_final
+FROM in_force GROUP BY trimestre, as_of WINDOW quarter AS (PARTITION BY trimestre)
+"""
