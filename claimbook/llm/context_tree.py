@@ -110,7 +110,7 @@ def _add_estimate(nodes: DataFrame, share: Column) -> DataFrame:
 
 
 def _ancestor(n_bytes: int) -> Column:
-    return F.col("node").bitwiseAND((1 << 8 * (n_bytes + 1)) - 1)
+    return F.col("node").bitwiseAND(_last_bytes(n_bytes + 1))
 
 
 def _log_block_estimate(zeros: Column, ones: Column) -> Column:
@@ -138,4 +138,8 @@ def _byte_grams(texts: pa.Array, depth: int) -> pa.Array:
         padded = _BOUNDARY * 7 + text.lower() + _BOUNDARY
         grams.append(np.ndarray(len(text) + 1, ">i8", padded, strides=(1,)))
     offsets = np.cumsum([0, *map(len, grams)])
-    return pa.LargeListArray.from_arrays(offsets, np.concatenate(grams) & (1 << 8 * (depth + 1)) - 1)
+    return pa.LargeListArray.from_arrays(offsets, np.concatenate(grams) & _last_bytes(depth + 1))
+
+
+def _last_bytes(count: int) -> int:
+    return (1 << 8 * count) - 1

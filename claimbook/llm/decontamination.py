@@ -29,7 +29,8 @@ class OverlapRule:
     """Texts overlap if ``window`` aligned tokens are equal but for at most ``substitutions``.
 
     An item too short for that must occur unchanged, and one under ``shortest_item`` never counts.
-    In the ``masks``, 1 selects a token and 0 ignores it; they are refused if they could miss a case.
+    In the ``masks``, 1 selects a token and 0 ignores it; they are refused if they could miss a
+    case.
     """
 
     window: int = 13
@@ -82,8 +83,8 @@ def find_overlaps(
 ) -> DataFrame:
     """Return ``doc_id, item_id, first_token, last_token, n_equal`` for each pair that overlaps.
 
-    Tokens are runs of letters and digits in any case, counted from 0 in the document. ``n_equal`` is
-    that of the best window. A passage that several items share is put down to the least of them.
+    Tokens are runs of letters and digits in any case, counted from 0 in the document. ``n_equal``
+    is that of the best window. A passage that several items share is put down to the least of them.
     """
     items = benchmark.select("item_id", "text").dropna()
     needed = F.least(F.col("n_tokens"), F.lit(rule.window - rule.substitutions))
@@ -112,7 +113,8 @@ def find_overlaps(
 def _seeds(rows: DataFrame, key: str, edge: int, rule: OverlapRule) -> DataFrame:
     """Return one ``seed`` per mask and token ``place``, beside the text's padded ``tokens``."""
     words = F.regexp_extract_all(F.upper(whole_text()), F.lit(_TOKEN), 0)
-    before, after = (F.array_repeat(F.lit(edge).cast("bigint"), n) for n in (rule.reach, rule.window))
+    padding = F.lit(edge).cast("bigint")
+    before, after = F.array_repeat(padding, rule.reach), F.array_repeat(padding, rule.window)
     hashes = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
     tokens, place = F.col("tokens"), F.col("place")
     n_tokens = F.size(tokens) - (rule.reach + rule.window)
@@ -150,7 +152,7 @@ def _through_bloom_filter(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare the tokens around each hit, and return the windows in which enough are equal."""
     equal_bits = sum(
-        F.when(F.col("in_document")[at] == F.col("in_item")[at], 1 << at).otherwise(0).cast("bigint")
+        (F.col("in_document")[at] == F.col("in_item")[at]).cast("bigint") * (1 << at)
         for at in range(rule.reach + rule.window)
     )
     shifted = F.call_function("shiftright", F.col("equal_bits"), F.col("shift"))

@@ -65,7 +65,9 @@ def near_duplicate_vectors(
     def verify(group: pa.Table) -> pa.Table:
         return _verify_tiles(group, threshold)
 
-    compared = tiles.groupBy("call").applyInArrow(verify, "node bigint, parent bigint, n_links bigint")
+    compared = tiles.groupBy("call").applyInArrow(
+        verify, "node bigint, parent bigint, n_links bigint"
+    )
     implied = join_groups(cliques, group_totals(cliques, ["clique"]), ["clique"]).select(
         "vec_id", "clique", F.col("n_rows") - 1
     )
@@ -132,11 +134,15 @@ def _cliques(signed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
         lengths, cosines = pc.list_value_length(left).to_numpy(), np.zeros(len(left))
         for start, end in equal_runs(lengths):
-            cosines[start:end] = np.vecdot(_unit_rows(left[start:end]), _unit_rows(right[start:end]))
+            cosines[start:end] = np.vecdot(
+                _unit_rows(left[start:end]), _unit_rows(right[start:end])
+            )
         return pa.array(cosines)
 
     half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    near = join_groups(placed, pivots, ["bucket"]).filter(cosine("embedding", "pivot") >= half_angle)
+    near = join_groups(placed, pivots, ["bucket"]).filter(
+        cosine("embedding", "pivot") >= half_angle
+    )
     return near.groupBy("vec_id").agg(F.min_by("clique", F.xxhash64("clique")).alias("clique"))
 
 

@@ -86,7 +86,8 @@ class TokenAutomaton:
                 self._shortcuts[open_regions.pop()] |= self._last
             elif part.startswith("var"):
                 counts = _WORD_COUNTS.search(part)
-                self._add_wildcards(*(map(int, counts.groups()) if counts else _DEFAULT_WORD_COUNTS))
+                fewest, most = map(int, counts.groups()) if counts else _DEFAULT_WORD_COUNTS
+                self._add_wildcards(fewest, most)
             else:
                 raise ValueError(f"Unexpected <<{part}>> in a license template")
         if open_regions or not self.mandatory:

@@ -81,9 +81,13 @@ def fit_detector(annotated: DataFrame, precision: float = 0.95, n_trees: int = 1
     cases = materialized(flat_map(rows, labelled, f"{_CANDIDATE}, label double"), "cases")
     cases = _with_vectors(cases)
     held_out = fold_of(F.col("doc_id"), 4) == 0
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=7, stepSize=0.5, minInstancesPerNode=3, seed=0)
+    booster = GBTClassifier(
+        maxIter=n_trees, maxDepth=7, stepSize=0.5, minInstancesPerNode=3, seed=0
+    )
     trees = booster.fit(cases.filter(~held_out)).setProbabilityCol("votes")
-    calibration = IsotonicRegression(featuresCol="votes", featureIndex=1, predictionCol="probability")
+    calibration = IsotonicRegression(
+        featuresCol="votes", featureIndex=1, predictionCol="probability"
+    )
     model = PipelineModel([trees, calibration.fit(trees.transform(cases.filter(held_out)))])
     return Detector(model, _thresholds(model.transform(cases.filter(held_out)), precision))
 

@@ -12,7 +12,7 @@ import regex
 STRICT_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*STRICT_KINDS, "ssn", "iban")
 
-# The formats that leave no doubt. The look-behinds only spare retries inside long words and numbers.
+# The formats that leave no doubt. The look-behinds only spare retries inside long runs.
 _STRICT_EMAIL = regex.compile(
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 )

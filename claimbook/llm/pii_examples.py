@@ -38,7 +38,9 @@ _FORMATS = {
         "0%# #### ####",
     ),
     "ssn": ("1##-%#-%###", "4##-%#-%###", "5## %# %###"),
-    "iban": ("DE?? #### #### #### #### ##", "ES??####################", "GB?? BANK #### #### #### ##"),
+    "iban": (
+        "DE?? #### #### #### #### ##", "ES??####################", "GB?? BANK #### #### #### ##"
+    ),
 }
 # These are personal data after a word that announces them, and look-alikes otherwise.
 _AMBIGUOUS_FORMATS = {

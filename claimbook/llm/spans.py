@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimbook.storage import materialized
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode("utf-32-be")
 
 
@@ -27,7 +29,7 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Overlapping spans go together, under the kind of the first. All rows and columns stay, and a
     column ``n_chars`` follows the texts that change.
     """
-    found = findings.filter(F.size("spans") > 0).select("doc_id", "spans")
+    found = materialized(findings.filter(F.size("spans") > 0).select("doc_id", "spans"), "findings")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
     has_spans, row = F.col("spans").isNotNull(), F.col("row")
     wide = F.when(has_spans, F.encode(F.make_valid_utf8(row["text"]), "UTF-32"))

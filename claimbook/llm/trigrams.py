@@ -28,7 +28,7 @@ class Query:
     parts: tuple["str | Query", ...]
 
     def trigrams(self) -> set[str]:
-        return {t for part in self.parts for t in ({part} if isinstance(part, str) else part.trigrams())}
+        return set().union(*({p} if isinstance(p, str) else p.trigrams() for p in self.parts))
 
     def bitmap(self, postings: Mapping[str, Column]) -> Column:
         maps = (postings[p] if isinstance(p, str) else p.bitmap(postings) for p in self.parts)

@@ -13,7 +13,10 @@ _END = "END"
 
 
 def unigram_scores(
-    docs: DataFrame, training: Column, smoothing: float = 0.1, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    training: Column,
+    smoothing: float = 0.1,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Return ``doc_id, n_tokens, n_known, train_tokens, log10_probability`` for all documents.
 

@@ -1,8 +1,8 @@
 """From raw documents to token ids: the stages that clean a training corpus, in their order.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they are
-given, whatever their names.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+are given, whatever their names.
 
 Every stage first leaves out rows without a ``doc_id``, and keeps the greatest text of rows that
 share one. Null and empty texts are clean, but are near duplicates of each other. Nulls in other
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with each secret replaced by the name of its kind."""
     docs = one_row_per_id(docs)
-    return spans.redact(docs, materialized(secret_scan.find_secrets(docs), "secrets"))
+    return spans.redact(docs, secret_scan.find_secrets(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, handing over through Parquet in shared storage."""
+    """Apply all stages to the folder's documents, handing over through Parquet tables."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)

@@ -52,7 +52,9 @@ def with_clashing_columns(rows):
 def prose(seed, n_words):
     """Return words that no other seed gives."""
     rng = random.Random(seed)
-    return ["".join(rng.choices("ghijklmnopqrstuvwxyzé", k=rng.randint(3, 7))) for _ in range(n_words)]
+    return [
+        "".join(rng.choices("ghijklmnopqrstuvwxyzé", k=rng.randint(3, 7))) for _ in range(n_words)
+    ]
 
 
 def write_tables(folder, **tables):
@@ -62,7 +64,9 @@ def write_tables(folder, **tables):
 
 
 def write_documents(folder, texts):
-    columns = {"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    columns = {
+        "doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())
+    }
     return write_tables(folder, documents=columns)
 
 

@@ -21,7 +21,9 @@ def plain_overlaps(texts, items):
         for (at, word), (there, other) in itertools.product(enumerate(words), enumerate(wanted)):
             if word == other and len(wanted) >= 8:
                 equal[at - there].append(at)
-        windows = [[p for p in own if 0 <= p - first < 13] for own in equal.values() for first in own]
+        windows = [
+            [p for p in own if 0 <= p - first < 13] for own in equal.values() for first in own
+        ]
         if good := [own for own in windows if len(own) >= min(11, len(wanted))]:
             yield doc_id, item_id, min(map(min, good)), max(map(max, good)), max(map(len, good))
 

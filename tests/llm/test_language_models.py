@@ -68,7 +68,9 @@ def test_code_lengths_follow_the_definition_of_the_weighting(spark, depth, broad
     scored = corpora.by_id(result)
     assert len(scored) == len(texts)
     for n, text in enumerate(texts):
-        expected, n_bytes = plain_log10_probability(text, texts[:4], depth), len((text or "").encode())
+        expected, n_bytes = plain_log10_probability(
+            text, texts[:4], depth
+        ), len((text or "").encode())
         per_byte = -expected / math.log10(2) / (n_bytes + 1)
         assert scored[n] == (n, n_bytes, pytest.approx(expected), pytest.approx(per_byte))
 
@@ -77,8 +79,12 @@ def test_the_query_counts_words_exactly_and_prefers_prose(spark, sample_texts, t
     texts = [*sample_texts, *corpora.ODD_TEXTS, "END end"]
     first, second = [n for n in range(len(sample_texts)) if corpora.fold(n, 10) == 0][:2]
     texts[second] = texts[first][::-1]
-    scored = corpora.by_id(queries.language_model_scores(spark, corpora.write_documents(tmp_path, texts)))
-    assert all(row.held_out == (corpora.fold(n, 10) == 0) and row.score < 0 for n, row in scored.items())
+    scored = corpora.by_id(
+        queries.language_model_scores(spark, corpora.write_documents(tmp_path, texts))
+    )
+    assert all(
+        row.held_out == (corpora.fold(n, 10) == 0) and row.score < 0 for n, row in scored.items()
+    )
     expected = plain_unigram_scores(texts, lambda n: corpora.fold(n, 10))
     assert_same_rows([(row.doc_id, *row[2:6]) for row in scored.values()], expected)
     assert 2 * scored[first].bits_per_byte < scored[second].bits_per_byte

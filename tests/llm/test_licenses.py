@@ -39,14 +39,18 @@ def test_the_query_finds_every_named_license(spark, sample_texts, tmp_path):
     tricky = ["CC cc-BY_cc by", "MIT\nLicense apache licenseé", "submit license", "mİt license"]
     texts = [*sample_texts, *tricky, *corpora.ODD_TEXTS]
     result = queries.license_labels(spark, corpora.write_documents(tmp_path, texts)).collect()
-    assert_same_rows([row[:6] for row in result], [(n, *plain_names(t)) for n, t in enumerate(texts)])
+    assert_same_rows(
+        [row[:6] for row in result], [(n, *plain_names(t)) for n, t in enumerate(texts)]
+    )
     for row in result:
         assert set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
         assert (0 < row.score <= 1) if row.labels else row.score == 0
 
 
 def test_mandatory_wording_must_match_exactly(spark):
-    texts = [MIT_GRANT, MIT_GRANT.replace("free of charge", "for a fee"), "Licensed under CC BY-NC 4.0"]
+    texts = [
+        MIT_GRANT, MIT_GRANT.replace("free of charge", "for a fee"), "Licensed under CC BY-NC 4.0"
+    ]
     assert_same_rows(
         scan_licenses(corpora.documents(spark, texts)).select("doc_id", "labels", "score"),
         [(0, ["mit"], 1.0), (1, [], 0.0), (2, ["cc-by", "cc-by-nc-4.0"], 0.8)],
@@ -60,7 +64,12 @@ def _optional(parts):
 
 PARTS = st.recursive(
     st.sampled_from(
-        [(" a ", "a"), (" b ", "b"), ('<<var;words="0,2">>', ".{0,2}"), ('<<var;words="1,3">>', ".{1,3}")]
+        [
+            (" a ", "a"),
+            (" b ", "b"),
+            ('<<var;words="0,2">>', ".{0,2}"),
+            ('<<var;words="1,3">>', ".{1,3}"),
+        ]
     ),
     lambda inner: st.lists(inner, min_size=1, max_size=3).map(_optional),
     max_leaves=4,
@@ -75,7 +84,9 @@ def test_an_automaton_accepts_what_the_same_regex_does(before, after, letters):
     assert dict(TokenAutomaton(markup).matches(words_of(" ".join(letters)))) == longest
 
 
-@pytest.mark.parametrize("markup", ["<<var>>", "a <<beginOptional>>", "a <<endOptional>>", "a <<b>>"])
+@pytest.mark.parametrize(
+    "markup", ["<<var>>", "a <<beginOptional>>", "a <<endOptional>>", "a <<b>>"]
+)
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError, match="template"):
         TokenAutomaton(markup)

@@ -23,7 +23,12 @@ def test_the_query_equals_the_library(spark, vocabulary, sample_texts, tmp_path)
     assert_same_rows(
         queries.piece_round_trip(spark, corpora.write_documents(tmp_path, texts)),
         [
-            (n, len(ids), corpora.sha256(",".join(map(str, ids))), corpora.sha256(library.decode(ids)))
+            (
+                n,
+                len(ids),
+                corpora.sha256(",".join(map(str, ids))),
+                corpora.sha256(library.decode(ids)),
+            )
             for n, ids in enumerate(encoded)
         ],
     )

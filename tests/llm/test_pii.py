@@ -24,7 +24,7 @@ REDACTIONS = {
     "both 4242424242424242 5555555555554444 work": "both [CARD] [CARD] work",
     "not 4242424242424241 though": "not 4242424242424241 though",
     "host 2001:db8::8a2e:73 is down": "host [IP] is down",
-    "2024-03-15 at 12:30:45, lib@21 sold 2 500 000": "2024-03-15 at 12:30:45, lib@21 sold 2 500 000",
+    "2024-03-15, 12:30:45, lib@21 sold 2 500 000": "2024-03-15, 12:30:45, lib@21 sold 2 500 000",
     "a strict format always goes: lib@2.1.0": "a strict format always goes: [EMAIL]",
 }
 

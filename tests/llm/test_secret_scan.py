@@ -22,7 +22,9 @@ SECRETS = {
     "bearer": "Bearer " + "X" * 24,
     "url_login": "://someone:madeup@",
 }
-FRAGMENTS = ("Token", "secret", "API_KEY", "toKen", "=", ": ", '"', " ", "AKIA", "X7X7X7X", "c0ffee00", "😀é")
+FRAGMENTS = (
+    "Token", "secret", "API_KEY", "toKen", "=", ": ", '"', " ", "AKIA", "X7X7X7X", "c0ffee00", "😀é"
+)
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
@@ -67,7 +69,9 @@ def test_only_candidates_of_the_index_are_verified(spark, tmp_path):
     trigrams.trigram_index(docs.filter("doc_id = 0")).write.parquet(str(tmp_path / "index"))
     rules = [Rule("indexed", "(?i)needle"), Rule("scanned", "[0-9]+")]
     found = find_secrets(docs, rules, spark.read.parquet(str(tmp_path / "index")))
-    assert_same_rows(found.select("doc_id", "spans.kind"), [(0, ["indexed", "scanned"]), (1, ["scanned"])])
+    assert_same_rows(
+        found.select("doc_id", "spans.kind"), [(0, ["indexed", "scanned"]), (1, ["scanned"])]
+    )
 
 
 def test_only_rules_without_mandatory_trigrams_scan_fully():
@@ -75,13 +79,17 @@ def test_only_rules_without_mandatory_trigrams_scan_fully():
     for pattern in ("ab", "abc|d", "(abc)*x", "[^a]bc", r"\p{L}abc", "[a[b]]cde", "(?iu)secret"):
         assert trigrams.trigram_query(pattern) is None
     query = trigrams.trigram_query("abcd.*(efg|hij)")
-    assert [meets(query, text) for text in ("hij bcd abc", "abcd", "abc efg")] == [True, False, False]
+    assert [
+        meets(query, text) for text in ("hij bcd abc", "abcd", "abc efg")
+    ] == [True, False, False]
 
 
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "cab", "é", ".", "[ab]", "[^a]", "[a-c]"]),
     lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "({}|{})", "({})?{}", "{}({})+", "({})*{}"]), inner, inner
+        str.format, st.sampled_from(
+            ["{}{}", "({}|{})", "({})?{}", "{}({})+", "({})*{}"]
+        ), inner, inner
     ),
     max_leaves=8,
 )
@@ -105,10 +113,14 @@ def test_every_match_meets_its_pattern_s_query(data, pattern):
 )
 def test_redaction_replaces_spans_and_keeps_the_rest(spark, text, expected):
     rows = [(text, 1, len(text)), ("clean", 2, 99), (None, 3, None)]
-    docs = corpora.with_clashing_columns(frame(spark, "text string, doc_id long, n_chars int", rows))
+    docs = corpora.with_clashing_columns(
+        frame(spark, "text string, doc_id long, n_chars int", rows)
+    )
     cleaned = redact(docs, find_secrets(docs))
     assert cleaned.dtypes == docs.dtypes
-    assert_same_rows([row[:3] for row in cleaned.collect()], [(expected, 1, len(expected)), *rows[1:]])
+    assert_same_rows(
+        [row[:3] for row in cleaned.collect()], [(expected, 1, len(expected)), *rows[1:]]
+    )
 
 
 def test_an_empty_table_has_no_findings(spark):

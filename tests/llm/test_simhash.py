@@ -48,13 +48,19 @@ def test_some_mask_hides_any_bits_within_the_radius(radius):
 def test_crowded_buckets_lose_no_link(spark, radius, max_bucket):
     rng = random.Random(radius)
     centre = rng.getrandbits(64)
-    flips = (sum(1 << bit for bit in rng.sample(range(38, 64), rng.randint(1, 6))) for _ in range(120))
+    flips = (
+        sum(1 << bit for bit in rng.sample(range(38, 64), rng.randint(1, 6))) for _ in range(120)
+    )
     prints = sorted({centre ^ flip for flip in flips})
     signed = [(own, value - (value >> 63 << 64)) for own, value in enumerate(prints)]
-    links = simhash.spanning_links(frame(spark, "node long, fingerprint long", signed), radius, max_bucket)
+    links = simhash.spanning_links(
+        frame(spark, "node long, fingerprint long", signed), radius, max_bucket
+    )
     least = plain_components(prints, radius)
     assert 1 < len(set(least.values())) < len(prints)
-    assert_same_rows(connected_components(links), [pair for pair in least.items() if len({*pair}) > 1])
+    assert_same_rows(
+        connected_components(links), [pair for pair in least.items() if len({*pair}) > 1]
+    )
 
 
 def test_untidy_and_empty_tables(spark, as_at_scale):

@@ -43,7 +43,9 @@ def test_held_out_labels_are_predicted(spark, sample_root):
     folder = sample_root / "sf0.1"
     scored = corpora.by_id(queries.toxicity_scores(spark, str(folder)))
     assert all(row.held_out == (corpora.fold(n, 3) == 1) for n, row in scored.items())
-    assert all(row.predicted == (row.score >= 0.7) and 0 <= row.score <= 1 for row in scored.values())
+    assert all(
+        row.predicted == (row.score >= 0.7) and 0 <= row.score <= 1 for row in scored.values()
+    )
     labels = pq.read_table(folder / "labels.parquet").to_pylist()
     held_out = [(own["toxic"], scored[own["doc_id"]]) for own in labels]
     outcomes = [(toxic, row.predicted) for toxic, row in held_out if row.held_out]
