@@ -1,3 +1,3 @@
 """Spark jobs that turn health-plan companies' quarterly ledgers into claim-expense reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

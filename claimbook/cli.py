@@ -207,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=streams)
     streaming.add_argument("--companies", help="output folder of load-registry")
     streaming.add_argument("--files", type=int, default=1000, help="most input files per batch")
-    streaming.add_argument("--interval", type=int, help="keep running, looking every so many seconds")
+    streaming.add_argument("--interval", type=int, help="keep running; seconds between batches")
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

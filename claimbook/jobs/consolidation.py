@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 def consolidate(files: DataFrame, companies: DataFrame, output: str) -> DataFrame:
     """Select, clean and enrich the claims in each folder's archive, in one pass, and return them.
 
-    Replaces, below ``output``, the CSV hand-over ``consolidated`` and three tables: ``extract`` ties
-    each claim to its record, ``file_report`` has each file's kept rows or its error, and
+    Replaces, below ``output``, the CSV hand-over ``consolidated`` and three tables: ``extract``
+    ties each claim to its record, ``file_report`` has each file's kept rows or its error, and
     ``coverage`` counts the ``unmatched`` and the ``total`` claims.
     """
     spark, known = files.sparkSession, star.company_lookup(companies)

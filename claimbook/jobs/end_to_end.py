@@ -34,7 +34,8 @@ def archives_to_reports(
 
     Below ``output`` lie the ``registry``, the CSV hand-overs ``consolidated`` and ``summary``, the
     ``warehouse``, and the tables ``file_report``, ``coverage``, ``validation_report`` and
-    ``row_counts``. Later stages take the claims from Parquet, and don't parse their hand-over again.
+    ``row_counts``. Later stages take the claims from Parquet, and don't parse their hand-over
+    again.
 
     ``progress.txt`` there lists the finished stages. A later run over the same input files goes on
     after the last of them; if any file has changed, it starts from the first.

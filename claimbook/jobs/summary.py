@@ -57,7 +57,7 @@ class ClaimTotals:
         return summary.expense_summary(summary.ranked_stats(self._stats()).limit(n_rows))
 
     def by_tax_status(self) -> DataFrame:
-        """Break each name and state down by tax-ID status, and tell whether it is ``summarized``."""
+        """Break each name and state down by tax-ID status, and tell if it is ``summarized``."""
         total = F.sum("moments.total").cast("double").alias("total")
         return status_counts(self._totals, summary.SUMMARY_KEYS, total).select(
             *summary.SUMMARY_KEYS,
@@ -80,7 +80,8 @@ def validate_handover(spark: SparkSession, consolidated_csv: str, output: str) -
     returns :meth:`ClaimTotals.by_tax_status`. A bad tax ID removes nothing from the summary.
     """
     totals = ClaimTotals(staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED))
-    report = totals.publish(*(posixpath.join(output, own) for own in ("summary", VALIDATION_REPORT)))
+    summary_csv = posixpath.join(output, "summary")
+    report = totals.publish(summary_csv, posixpath.join(output, VALIDATION_REPORT))
     log.info("Claims and companies by tax-ID status: %s", sorted(map(tuple, report.collect())))
     return totals.by_tax_status()
 

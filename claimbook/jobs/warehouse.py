@@ -46,7 +46,7 @@ def load_tables(warehouse: Warehouse, consolidated_csv: str, summary_csv: str) -
 
 
 def load_claims(warehouse: Warehouse, consolidated: DataFrame, order: Sequence[str]) -> None:
-    """Replace the facts, and the companies with the attributes of their first claim in ``order``."""
+    """Replace the facts, and the companies as of their first claim in ``order``."""
     side_by_side(
         warehouse.spark,
         lambda: warehouse.replace(COMPANIES, star.company_dimension(consolidated, order)),

@@ -32,7 +32,8 @@ def infer_company_type(
         .withColumn("held_out", is_known & F.right("reg_ans", F.lit(1)).isin(*held_out_endings))
     )
     training = keys.filter(is_known & ~F.col("held_out"))
-    labelled = lookup(shares, training.select("reg_ans", F.col("known_type").alias("type")), ["reg_ans"])
+    types = training.select("reg_ans", F.col("known_type").alias("type"))
+    labelled = lookup(shares, types, ["reg_ans"])
     # Nine places drop the noise that the order of summing leaves, so ties always fall alike.
     cost = F.round(-F.sum(F.col("share") * F.col("weight") + F.col("prior")), 9)
     predicted = (
@@ -69,7 +70,9 @@ def _account_mix(ledger: DataFrame) -> DataFrame:
     terms = F.array_append(F.coalesce(F.array_distinct(words), F.array()), code)
     uses = accounts.withColumn("term", F.explode(terms)).groupBy("reg_ans", "term")
     counts = materialized(uses.agg(F.sum("count").alias("n_rows")), "account-terms")
-    sizes = counts.groupBy("reg_ans").agg(F.max("n_rows").alias("most"), F.sum("n_rows").alias("n_rows"))
+    sizes = counts.groupBy("reg_ans").agg(
+        F.max("n_rows").alias("most"), F.sum("n_rows").alias("n_rows")
+    )
     own = lookup(counts, sizes.drop("n_rows"), ["reg_ans"])
     both = own.unionByName(sizes.withColumn("term", F.lit(_ALL_TERMS)))
     share = (F.col("n_rows") / F.col("most")).alias("share")

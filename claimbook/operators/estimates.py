@@ -94,7 +94,8 @@ def audit_sample(consolidated: DataFrame, one_in: int = 100, seed: int = 0) -> D
     doesn't depend on how the rows are stored. Each drawn row stands for ``weight`` rows.
 
     No stratum is sorted. Tickets are counted by lot, a narrow range of their values. Rows beyond
-    their stratum's last winning lot drop before any shuffle, and the others are ranked within their lot.
+    their stratum's last winning lot drop before any shuffle, and the others are ranked within their
+    lot.
     """
     ticket, size = F.col("ticket"), F.col("size")
     # Only a tiny stratum can reach beyond four times the rate, so those tickets share one lot.

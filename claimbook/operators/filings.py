@@ -84,9 +84,9 @@ def filing_gaps(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 def account_totals(ledger: DataFrame, amount: Column) -> DataFrame:
     """Give each ``code`` of a filing the ``total`` and ``n_rows`` of its amounts, and ``is_leaf``.
 
-    An account is a subtotal, and no leaf, if its code is a proper prefix of another code in the same
-    filing. Every code announces itself to each of its prefixes, so that no filing is gathered in one
-    task. Codes without a non-null ``amount`` do only that.
+    An account is a subtotal, and no leaf, if its code is a proper prefix of another code in the
+    same filing. Every code announces itself to each of its prefixes, so that no filing is gathered
+    in one task. Codes without a non-null ``amount`` do only that.
     """
     code = F.col("code")
     stripped = F.coalesce(strip(F.col("cd_conta_contabil")), F.lit(""))

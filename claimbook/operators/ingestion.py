@@ -18,7 +18,8 @@ def notable_records(records: DataFrame) -> DataFrame:
     """Reduce ledger records to the rows that later steps need, so that unpacking happens once.
 
     These are the claims, the over-long records (with the ``record`` as written) and the last row of
-    each block, which carries the file's status and its number of records. ``kind`` tells them apart.
+    each block, which carries the file's status and its number of records. ``kind`` tells them
+    apart.
     """
     kind = (
         F.when(F.col("is_overlong"), "skipped")

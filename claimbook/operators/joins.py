@@ -100,7 +100,7 @@ def _split_join(
     # Unlike a random number, this stays the same when a task is retried. The values spread the
     # rows of one input partition, and the partition spreads identical rows.
     lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    spread = salted(facts, F.pmod(lot, n_salts))
+    spread = salted(facts, F.when(n_salts > 1, F.pmod(lot, n_salts)).otherwise(0))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -21,7 +21,7 @@ def validation_report(consolidated: DataFrame) -> DataFrame:
 
 
 def status_counts(uses: DataFrame, keys: Sequence[str] = (), *further: Column) -> DataFrame:
-    """Add up ``n_rows`` per ``keys`` and tax-ID status, with the companies and ``further`` totals."""
+    """Add up ``n_rows`` per ``keys`` and tax-ID status, with companies and ``further`` totals."""
     n_companies = F.count_distinct("reg_ans").alias("n_companies")
     statuses = validate_tax_ids(uses).groupBy(*keys, "cnpj_status")
     return statuses.agg(F.sum("n_rows").alias("n_rows"), n_companies, *further)

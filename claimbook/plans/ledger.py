@@ -164,8 +164,8 @@ def loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.loss_ratios(inputs.ledger(spark, data_dir))
 
 
-_FILED_CTE = f"""{LEDGER_CTE},
-    filed AS (SELECT * FROM ledger WHERE reg_ans <> '' AND {sql_quarter("trimestre")} IS NOT NULL)"""
+_FILED_CTE = f"""{LEDGER_CTE}, filed AS (
+    SELECT * FROM ledger WHERE reg_ans <> '' AND {sql_quarter("trimestre")} IS NOT NULL)"""
 
 LOSS_RATIOS_SQL = f"""
 WITH {_FILED_CTE},

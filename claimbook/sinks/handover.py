@@ -63,7 +63,8 @@ def staged_scan(spark: SparkSession, path: str, schema: str, in_order: bool = Fa
     def scan(header: tuple[str, ...], files: list[str]) -> DataFrame:
         if missing := [own for own in wanted if own not in header]:
             raise MissingColumn(f"The header of {files[0]} lacks {', '.join(missing)}")
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", own) for own in files] if len(layouts) > 1 else path
+        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", own) for own in files]
+        paths = escaped if len(layouts) > 1 else path
         reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
         texts = reader.csv(paths, schema=", ".join(f"c{n} string" for n in range(len(header))))
         columns = (_typed(texts[header.index(own.name.upper())], own) for own in declared)

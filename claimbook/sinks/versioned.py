@@ -78,8 +78,8 @@ class KeyedTable:
 
     Each batch is stored as it comes, and readers take the newest row of every key. Every
     ``snapshot_every`` batches the merged table is stored too, which bounds a reader's work. With
-    ``bucket_by``, an expression of the keys, snapshots are partitioned by its hash, and reading some
-    keys opens only their buckets.
+    ``bucket_by``, an expression of the keys, snapshots are partitioned by its hash, and reading
+    some keys opens only their buckets.
     """
 
     def __init__(
@@ -97,7 +97,9 @@ class KeyedTable:
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         bucketed = StructType([*fields]).add(_BUCKET, "integer")
         self._changes = VersionedTable(spark, posixpath.join(path, "changes"), schema)
-        self._snapshots = VersionedTable(spark, posixpath.join(path, "snapshots"), bucketed, _BUCKET)
+        self._snapshots = VersionedTable(
+            spark, posixpath.join(path, "snapshots"), bucketed, _BUCKET
+        )
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as stored."""

@@ -189,7 +189,9 @@ def _open_folders(
         for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
             selector = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
             infos = file_system.get_file_info(selector)
-            entries = (_entry(file_system, info, info.path[len(base) + 1 :], root) for info in infos)
+            entries = (
+                _entry(file_system, info, info.path[len(base) + 1 :], root) for info in infos
+            )
             yield pa.RecordBatch.from_pylist(list(filter(None, entries)), _ENTRY_SCHEMA)
 
 

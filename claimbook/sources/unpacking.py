@@ -102,7 +102,8 @@ def zipped_blocks(archives: DataFrame) -> DataFrame:
 
 def zipped_headers(archives: DataFrame) -> DataFrame:
     """Do as :func:`zipped_blocks`, but give just one row per member, without a ``body``."""
-    return _map_files(_dealt_out(archives), partial(_read_archive, read_member=_header_only), _BLOCKS)
+    read = partial(_read_archive, read_member=_header_only)
+    return _map_files(_dealt_out(archives), read, _BLOCKS)
 
 
 def first_records(spark: SparkSession, uris: list[str]) -> dict[str, bytes | None]:
@@ -111,7 +112,8 @@ def first_records(spark: SparkSession, uris: list[str]) -> dict[str, bytes | Non
         found = [row for uri in uris for row in _read_first_record({"path": uri, "uri": uri})]
     else:
         files = spark.createDataFrame(pa.table({"path": uris, "uri": uris}))
-        found = _map_files(files.repartition(task_count(spark)), _read_first_record, _BLOCKS).collect()
+        spread = files.repartition(task_count(spark))
+        found = _map_files(spread, _read_first_record, _BLOCKS).collect()
     return {row["path"]: row["header"] for row in found}
 
 

@@ -49,7 +49,8 @@ class FileManifest:
 
     def enter_new_files(self) -> None:
         entered = self._spark.read.schema(self._SCHEMA).parquet(self._folder)
-        new = storage.checkpointed(self._landed.join(entered, "path", "left_anti").hint("rebalance"))
+        unknown = self._landed.join(entered, "path", "left_anti")
+        new = storage.checkpointed(unknown.hint("rebalance"))
         if not new.isEmpty():
             writer = new.write.option("maxRecordsPerFile", self._files_per_batch)
             writer.parquet(self._folder, mode="append")
@@ -77,6 +78,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     return row_stream(session, folder, table, max(1, ceil(len(rows.inputFiles()) / n_batches)))
 
 
-def _parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+def _parquet_stream(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int
+) -> DataFrame:
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.schema(schema).parquet(folder)

@@ -19,7 +19,7 @@ from claimbook.operators.registry import dedupe_registry
 from claimbook.operators.star import expense_fact
 from claimbook.schemas import NOT_DETERMINED
 from claimbook.sinks.versioned import KeyedTable, VersionedTable
-from claimbook.storage import materialized
+from claimbook.storage import checkpointed
 from claimbook.streaming.job import StreamJob
 
 _STATE_SUMS = "uf string, total decimal(38,6), n_rows bigint, n_companies bigint"
@@ -83,7 +83,7 @@ def state_report(ledger: DataFrame, companies: DataFrame, folder: str) -> Stream
             F.count("valor_despesa").alias("n_rows"),
             F.count("is_new").alias("n_companies"),
         )
-        added = states.attach_to(materialized(per_company, "batch-totals")).drop("reg_ans")
+        added = states.attach_to(checkpointed(per_company)).drop("reg_ans")
         both = sums.read([batch_id - 1] if batch_id else []).unionByName(added)
         totals = (F.sum(name).alias(name) for name in ("total", "n_rows", "n_companies"))
         sums.commit(both.groupBy("uf").agg(*totals), batch_id)

@@ -43,7 +43,9 @@ def test_all_stages_and_the_handover_check_show_the_validation_report(run, tmp_p
     inputs = f"--raw-zone {raw_zone} --registry {registry} --database test_{uuid.uuid4().hex}"
     shown = run(f"run-all {inputs} --output {tmp_path}/out")
     assert "|bad_check_digit|3 " in shown and "top_growth" in shown
-    shown = run(f"validate-handover --consolidated {tmp_path}/out/consolidated --output {tmp_path}/v")
+    shown = run(
+        f"validate-handover --consolidated {tmp_path}/out/consolidated --output {tmp_path}/v"
+    )
     assert "|bad_check_digit|3 " in shown and "GAMA" in shown and "ALFA" not in shown
 
 

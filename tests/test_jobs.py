@@ -64,7 +64,9 @@ def test_all_stages_go_on_after_a_stop_and_start_over_for_new_input(spark, tmp_p
     assert "999;N/A;N/A;ND;ND;1T2025;2025;3000.000000;EVENTOS" in consolidated
     counts = {"registry": 6, "operadoras": 6, "despesas": 14, "despesas_agregadas": 4}
     assert_same_rows(spark.read.parquet(f"{output}/row_counts"), counts.items())
-    assert spark.read.parquet(f"{output}/coverage").first().asDict() == {"unmatched": 2, "total": 14}
+    assert spark.read.parquet(f"{output}/coverage").first().asDict() == {
+        "unmatched": 2, "total": 14
+    }
     assert spark.read.parquet(f"{output}/registry/load_report").first().n_companies == 6
     assert_same_rows(spark.read.parquet(f"{output}/validation_report"), small_market.TAX_STATUSES)
     assert spark.read.parquet(f"{output}/registry/unusable_files").first().path == "notes.csv"
@@ -252,7 +254,9 @@ def test_growth_report_reads_only_its_two_quarters(spark, tmp_path, database, ca
     rows = [("1", label, 2025, amount, "x") for label, amount in labels.items()]
     warehouse.replace(FACTS, frame(spark, schemas.FACTS, rows))
     facts = warehouse.read_quarters("1T2025", "3º/25")
-    report = top_growth(quarter_totals(facts), warehouse.read(COMPANIES), ReportOptions(end="3º/25"))
+    report = top_growth(
+        quarter_totals(facts), warehouse.read(COMPANIES), ReportOptions(end="3º/25")
+    )
     plan = plan_of(report, capsys).splitlines()
     assert any("PartitionFilters" in line and "IN (1T2025," in line for line in plan)
     assert facts.count() == 2 and report.first().crescimento_pct == 50

@@ -115,7 +115,9 @@ def test_a_few_cases_teach_a_season_of_five_times_the_usual_size(spark):
 
 def test_a_small_market_gets_a_fitted_forecast_and_peer_signals(spark, sample_root):
     smallest = str(sample_root / "sf0.001")
-    assert all(row.forecast != row.baseline for row in models.forecast_expenses(spark, smallest).collect())
+    assert all(
+        row.forecast != row.baseline for row in models.forecast_expenses(spark, smallest).collect()
+    )
     filings = models.anomalous_filings(spark, smallest).collect()
     assert all(row.peer_z is not None for row in filings if row.total)
 
@@ -226,7 +228,11 @@ def test_company_types_with_little_to_learn_from(spark, known, predicted):
 
 def test_a_rare_account_can_decide_the_type(spark):
     rare = {"1": "71", "2": "72", "3": "71", "4": "72"}
-    rows = [{"reg_ans": key, "cd_conta_contabil": code} for key in rare for code in ["4"] * 99 + [rare[key]]]
+    rows = [
+        {"reg_ans": key, "cd_conta_contabil": code}
+        for key in rare
+        for code in ["4"] * 99 + [rare[key]]
+    ]
     known = [{"reg_ans": "1", "modalidade": "A"}, {"reg_ans": "2", "modalidade": "B"}]
     companies = frame(spark, schemas.COMPANIES, known)
     result = company_type.infer_company_type(clean_ledger(ledger_frame(spark, rows)), companies)

@@ -27,7 +27,9 @@ def test_files_are_written_and_listed_under_any_name(spark, tmp_path):
 
 def test_paths_that_no_folder_can_hold_stay_inside_and_keep_their_name(spark, tmp_path):
     paths = ["../outside", "/root", "a//b", "a", "a/b", "n" * 300, "\0", ".renamed/x", "s.partial"]
-    table = frame(spark, FILES, [(path, f"{number}\n".encode()) for number, path in enumerate(paths)])
+    table = frame(
+        spark, FILES, [(path, f"{number}\n".encode()) for number, path in enumerate(paths)]
+    )
     listed = files.list_files(spark, files.write_files(table, f"{tmp_path}/zone"))
     headers = unpacking.plain_blocks(listed).selectExpr("path", "int(string(header))")
     assert_same_rows(headers, [(path, number) for number, path in enumerate(paths)])

@@ -129,11 +129,20 @@ CASES = {
         ],
     ),
     "match_coverage": (
-        [*(entry(key, "1") for key in ("01", "0", "2", None)), *map(company, ("1", "1", "00", None))],
+        [
+            *(entry(key, "1") for key in ("01", "0", "2", None)),
+            *map(company, ("1", "1", "00", None)),
+        ],
         [(2, 4)],
     ),
     "unmatched_companies": (
-        [entry("1", "1"), entry(None, "2"), entry("NULL", "3", "2025"), entry("0", "x"), company("1")],
+        [
+            entry("1", "1"),
+            entry(None, "2"),
+            entry("NULL", "3", "2025"),
+            entry("0", "x"),
+            company("1"),
+        ],
         [(None, 2, 5.0, 2, 2), ("", 1, 0.0, 1, 4)],
     ),
     "reconcile_summary": (
@@ -160,11 +169,18 @@ CASES = {
         [(2, "1", "1T2025", 3, 2, 5.0)],
     ),
     "expenses_by_description": (
-        [entry("1", "1", text="eventos \xa0a"), entry("0", "2", text=" EVENTOS A"), entry("1", "4", text="NA")],
+        [
+            entry("1", "1", text="eventos \xa0a"),
+            entry("0", "2", text=" EVENTOS A"),
+            entry("1", "4", text="NA"),
+        ],
         [("EVENTOS A", True, 2, 1, 3.0), (None, False, 1, 1, 4.0)],
     ),
     "ranked_spenders": (
-        [claim("1", amount, name=name) for name, amount in zip("BACDEF", (4, 4, 3, 1, None, -2), strict=True)],
+        [
+            claim("1", amount, name=name)
+            for name, amount in zip("BACDEF", (4, 4, 3, 1, None, -2), strict=True)
+        ],
         [
             (1, "A", "SP", 4.0, True, 0.4),
             (2, "B", "SP", 4.0, True, 0.8),
@@ -227,11 +243,20 @@ CASES = {
         ],
     ),
     "market_average": (
-        [entry("1", "0.1"), entry("2", "0.2"), entry(None, "0.1"), entry("0", "0.2"), entry("1", "9", "x")],
+        [
+            entry("1", "0.1"),
+            entry("2", "0.2"),
+            entry(None, "0.1"),
+            entry("0", "0.2"),
+            entry("1", "9", "x"),
+        ],
         [("1T2025", 3, 0.6, 0.2, 1)],
     ),
     "quarterly_statistics": (
-        [*series("1", {"1T2022": 5, "4T2021": 5, "3T2022": 2, "1T2020": 0, "1T": 9}), claim("2", 7)],
+        [
+            *series("1", {"1T2022": 5, "4T2021": 5, "3T2022": 2, "1T2020": 0, "1T": 9}),
+            claim("2", 7),
+        ],
         [("1", 4, 3.0, 3.5, math.sqrt(6), "4T2021"), ("2", 1, 7.0, 7.0, 0.0, "1T2022")],
     ),
     "company_growth": (
@@ -261,7 +286,9 @@ CASES = {
         [("1", "4T2021", "1T2022", 2, 7.0)],
     ),
     "company_year_sheet": (
-        series("1", {"1T2020": 0, "2T2020": 2, "3T2020": 3, "4T2020": 4, "1T2021": 5, "2T2021": None}),
+        series(
+            "1", {"1T2020": 0, "2T2020": 2, "3T2020": 3, "4T2020": 4, "1T2021": 5, "2T2021": None}
+        ),
         [("1", 2020, 0.0, 2.0, 3.0, 4.0, True), ("1", 2021, 5.0, None, None, None, False)],
     ),
     "company_trends": (
@@ -298,7 +325,10 @@ CASES = {
         [("SP", "1T2022", 6, 10.0, 0.9, 0.3, 1)],
     ),
     "peer_comparison": (
-        [*(claim(str(key), amount) for key, amount in enumerate((1, 1, 2, 4))), claim("9", 9, kind="ND")],
+        [
+            *(claim(str(key), amount) for key, amount in enumerate((1, 1, 2, 4))),
+            claim("9", 9, kind="ND"),
+        ],
         [
             (str(key), "Coop", "1T2022", total, 4, 2.0, 1.5, below, total == 4)
             for key, (total, below) in enumerate([(1.0, 0.0), (1.0, 0.0), (2.0, 0.5), (4.0, 0.75)])
@@ -321,7 +351,9 @@ def run(name, spark, folder):
 def outcomes(spark, tmp_path_factory):
     """Run the queries side by side, since each mostly waits for small Spark jobs."""
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name, spark, tmp_path_factory.mktemp(name)) for name in CASES}
+        return {
+            name: pool.submit(run, name, spark, tmp_path_factory.mktemp(name)) for name in CASES
+        }
 
 
 @pytest.mark.parametrize("name", CASES)
