@@ -7,7 +7,8 @@ from claimbook.functions.money import ratio, sum_or_zero
 from claimbook.functions.periods import quarter_index, quarter_of_year
 from claimbook.operators.filings import COMPANY_QUARTER, FILING, filed_rows
 from claimbook.operators.joins import lookup
-from claimbook.operators.ordering import with_running_sums
+from claimbook.operators.ledger import normalize_amounts
+from claimbook.operators.ordering import last_per_key, with_running_sums
 from claimbook.schemas import NOT_DETERMINED
 from claimbook.storage import checkpointed
 
@@ -19,6 +20,8 @@ _MATERIAL_AMOUNT = 10_000
 # The least spread assumed among peers, which keeps a uniform group from magnifying trifles.
 _LEAST_SPREAD = {"jump": 0.2, "claim_share": 0.1}
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+# A drop in claims is mostly a partial filing, and less worth an audit than a rise.
+_SHORTFALL_WEIGHT = 0.5
 
 
 def anomalous_filings(
@@ -28,21 +31,24 @@ def anomalous_filings(
 
     The score joins two robust z-scores among the filings of the same company type and quarter:
 
-    - ``history_z``: the jump from ``expected_total``, which the company's earlier quarters imply,
-      to its claim ``total``. A shift of the whole market cancels out. Null without a past.
+    - ``history_z``: the jump from ``expected_total``, which the company's usual pace implies, to
+      its claim ``total``. It counts only as far as the quarter's own movement shows it too, so a
+      filing that just carries a fault forward, or corrects it, isn't blamed. A shift of the whole
+      market cancels out. Null without a second quarter to compare with.
     - ``peer_z``: the share of claims in all the filing's balances. Null if these are all 0.
 
-    The smaller a group of peers, the more its norm is that of the whole market. The past is all the
-    quarters that a company has filed, or the last ``history_quarters`` of them.
+    The smaller a group of peers, the more its norm is that of the whole market. The pace is that of
+    all the quarters that a company has filed, or of ``history_quarters`` on either side.
     ``reason`` names the stronger of the two and its direction.
     """
     claimed = F.when(F.col("is_claim"), F.col("valor_despesa"))
     filings = checkpointed(
-        filed_rows(ledger)
+        normalize_amounts(filed_rows(ledger), "vl_saldo_inicial", "opening")
         .groupBy(*FILING)
         .agg(
             F.count(claimed).alias("n_claims"),
             sum_or_zero(claimed).cast("double").alias("total"),
+            sum_or_zero(claimed - F.col("opening")).cast("double").alias("movement"),
             ratio(sum_or_zero(claimed), F.sum(F.abs("valor_despesa"))).alias("claim_share"),
         )
     )
@@ -50,7 +56,7 @@ def anomalous_filings(
         filings.join(_expected_totals(filings, history_quarters), list(COMPANY_QUARTER), "left")
         .join(companies.select("reg_ans", "razao_social", "modalidade"), "reg_ans", "left")
         .fillna({"modalidade": NOT_DETERMINED})
-        .withColumn("jump", _log_like(F.col("total")) - _log_like(F.col("expected_total")))
+        .withColumn("jump", _confirmed_jump())
     )
     history_z, peer_z = (F.coalesce(z, F.lit(0.0)) for z in ("history_z", "peer_z"))
     reason = (
@@ -71,7 +77,7 @@ def anomalous_filings(
             "expected_total",
             "history_z",
             "peer_z",
-            F.hypot(history_z, peer_z).alias("score"),
+            F.hypot(F.greatest(history_z, -history_z * _SHORTFALL_WEIGHT), peer_z).alias("score"),
             reason.alias("reason"),
         )
     )
@@ -80,18 +86,35 @@ def anomalous_filings(
 
 
 def _expected_totals(filings: DataFrame, history_quarters: int | None) -> DataFrame:
-    """Project onto each quarter the median pace of the company's earlier ones, as last filed."""
+    """Project onto each quarter the median pace of the company's quarters, as last filed."""
     quarters_so_far = quarter_of_year(F.col("quarter"))
-    earliest = -history_quarters if history_quarters else Window.unboundedPreceding
-    before = Window.partitionBy("reg_ans").orderBy("quarter").rowsBetween(earliest, -1)
-    pace = F.percentile(F.col("total") / quarters_so_far, 0.5).over(before)
+    history = Window.partitionBy("reg_ans")
+    if history_quarters:
+        history = history.orderBy("quarter").rowsBetween(-history_quarters, history_quarters)
+
+    def usual(value: Column) -> Column:
+        return F.when(F.count("*").over(history) > 1, F.percentile(value, 0.5).over(history))
+
     return (
-        filings.groupBy(*COMPANY_QUARTER)
-        .agg(F.max_by("total", "landed_at").alias("total"))
+        last_per_key(filings, COMPANY_QUARTER, "landed_at")
         .withColumn("quarter", quarter_index(F.col("trimestre")))
         .dropna(subset="quarter")
-        .select(*COMPANY_QUARTER, (pace * quarters_so_far).alias("expected_total"))
+        .select(
+            *COMPANY_QUARTER,
+            (usual(F.col("total") / quarters_so_far) * quarters_so_far).alias("expected_total"),
+            usual(F.col("movement")).alias("expected_movement"),
+        )
+    )
+
+
+def _confirmed_jump() -> Column:
+    """Return the geometric mean of the jumps in total and in movement, or 0 if they disagree."""
+    in_total, in_movement = (
+        _log_like(F.col(name)) - _log_like(F.col(f"expected_{name}"))
+        for name in ("total", "movement")
     )
+    agreement = (F.signum(in_total) + F.signum(in_movement)) / 2
+    return agreement * F.sqrt(F.abs(in_total * in_movement))
 
 
 def _log_like(amount: Column) -> Column:

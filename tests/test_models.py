@@ -262,6 +262,19 @@ def test_planted_anomalies_rank_first_and_a_market_shift_does_not(spark):
     assert {row.reason for row in ranked if row.reg_ans == "11"} == {"above_peers"}
 
 
+def test_the_filings_that_auditors_found_faulty_rank_first(spark, sample_root):
+    folder = sample_root / "sf0.1"
+    audits = spark.read.parquet(f"{folder}/filing_audits.parquet").orderBy("audit_id").collect()
+    is_faulty = {
+        (plain.key(audit.reg_ans), audit.trimestre, audit.landed_at): audit.finding != "clean"
+        for audit in audits
+        if plain.value(audit.finding)
+    }
+    ranked = sorted(models.anomalous_filings(spark, str(folder)).collect())
+    outcomes = [is_faulty[row[1:4]] for row in ranked if row[1:4] in is_faulty]
+    assert statistics.mean(outcomes[: sum(outcomes)]) > 2 / 3
+
+
 def test_every_filing_is_ranked_once(spark, data_dir, tables):
     filings = {
         (plain.key(row["reg_ans"]), plain.period(row["folder"])[0], row["landed_at"])
