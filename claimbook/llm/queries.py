@@ -166,6 +166,20 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+ALL = (
+    personal_data,
+    language_model_scores,
+    license_labels,
+    benchmark_overlap,
+    toxicity_scores,
+    simhash_components,
+    piece_round_trip,
+    repeated_passages,
+    secret_findings,
+    embedding_components,
+)
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Fit the toxicity model to a folder's documents, without the held-out third of its labels."""
     labels = read_corpus_table(spark, data_dir, "labels").filter(~_has_held_out_label())

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from claimbook.llm import queries
+from claimbook.llm.__main__ import main
 from claimbook.llm.licenses import TokenAutomaton, scan_licenses, words_of
 from tests.llm import corpora
 from tests.support import assert_same_rows
@@ -96,3 +97,8 @@ def test_untidy_and_empty_tables(spark):
     result = scan_licenses(corpora.untidy(spark, ["mit license"])).select("doc_id", "n_words")
     assert_same_rows(result, [(0, 2), (0, 2), (0, 0), (None, 2)])
     assert scan_licenses(corpora.documents(spark, [])).isEmpty()
+
+
+def test_the_scan_runs_from_the_command_line(spark, tmp_path):
+    main(["license_labels", corpora.write_documents(tmp_path, [MIT_GRANT]), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").first().labels == "mit"
