@@ -12,14 +12,13 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -34,7 +33,7 @@ _BASE = 0x9E3779B97F4A7C15
 _PAGE_WORDS = 256
 _ROW_BYTES = 64
 _AUTOMATON_BYTES = 1 << 20
-_SEGMENT = "doc_id bigint, anchor bigint, digest bigint, start bigint, n_windows bigint"
+_RUN = "doc_id bigint, anchor bigint, digest bigint, start bigint, n_windows bigint"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
     "removed array<struct<start:bigint, end:bigint>>, kept_text string"
@@ -67,53 +66,54 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2 << 20
 
 def recurring_passages(texts: DataFrame, window: int, n_shards: int) -> DataFrame:
     """Store ``shard, source_id, passage``: what the shard repeats of each earlier document."""
-    runs = materialized(_joined_runs(_confirmed(texts, window), window, n_shards), "passage-ranges")
-    pages = group_totals(runs, ["source_id", "page"])
-    sources = pages.groupBy("source_id").agg(F.collect_list(F.struct("page", "n_rows")).alias("pages"))
-    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
-    page_words = F.slice("words", F.col("page") * _PAGE_WORDS + 1, _PAGE_WORDS + 2 * window)
-    page_texts = (
-        texts.withColumnRenamed("doc_id", "source_id")
-        .join(sources, "source_id")
-        .select("source_id", "pages", words.alias("words"))
-        .select("source_id", "words", F.inline("pages"))
-        .select("source_id", "page", "n_rows", F.array_join(page_words, " ").alias("page_text"))
-    )
-    quoted = join_groups(runs, materialized(page_texts, "pages"), ["source_id", "page"])
-    up_to_end = F.call_function("substring_index", F.col("page_text"), F.lit(" "), F.col("end"))
-    passage = F.call_function("substring_index", up_to_end, F.lit(" "), F.col("start") - F.col("end"))
-    return materialized(quoted.select("shard", "source_id", passage.alias("passage")), "passages")
+    segments = _shared_segments(texts, window)
+    suspects = _suspects(texts, segments)
+    ranges = _joined_runs(_confirmed(segments, suspects, window), window, n_shards)
+    return materialized(_quoted(materialized(ranges, "ranges"), suspects, window), "passages")
 
 
-def _shard(n_shards: int):
+def _shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))
 
 
-def _confirmed(texts: DataFrame, window: int) -> DataFrame:
-    """Return the runs of windows that an earlier document has at ``source_id, source_start``."""
+def _recurring(runs: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
+    """Keep the runs whose ``keys`` occur in several documents, adding the first as ``source_id``."""
+    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    groups = group_totals(runs, keys, *ends, *totals, having=F.col("source_id") < F.col("last_id"))
+    return join_groups(runs, groups, keys).drop("n_rows", "last_id")
+
+
+def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
+    """Store the segments whose anchor recurs, and whether that anchor's segment ever ``varies``."""
 
     def segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield _Windows(batch, window).segments()
+        return (_Windows(batch, window).segments() for batch in text_slices(batches))
+
+    segments = materialized(texts.mapInArrow(segments_of, _RUN), "segments")
+    # A periodic text can keep one anchor for longer than a page holds, so it is split up too.
+    varies = (F.min("digest") != F.max("digest")) | (F.max("n_windows") > window)
+    return materialized(_recurring(segments, ["anchor"], varies.alias("varies")), "shared-segments")
+
+
+def _suspects(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """Store the texts that are needed again: sources, and those with ``anchors`` that vary."""
+    needed = segments.filter(F.col("varies") | (F.col("doc_id") == F.col("source_id")))
+    varying = F.collect_set(F.when(F.col("varies"), F.col("anchor"))).alias("anchors")
+    return materialized(texts.join(needed.groupBy("doc_id").agg(varying), "doc_id"), "suspects")
 
-    def chosen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _confirmed(segments: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """Return the runs of windows that an earlier document has at ``source_id, source_start``."""
+
+    def varying_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield _Windows(batch, window).singly(batch["anchors"].flatten().to_numpy())
+            yield _Windows(batch, window).singly(batch["anchors"].flatten())
 
-    earliest, latest = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id")
-    recurs = F.col("source_id") < F.col("latest_id")
-    segments = materialized(texts.mapInArrow(segments_of, _SEGMENT), "segments")
-    varies = (F.min("digest") != F.max("digest")) | (F.max("n_windows") > window)
-    anchors = group_totals(segments, ["anchor"], earliest, latest, varies.alias("varies"), having=recurs)
-    shared = join_groups(segments, anchors, ["anchor"]).select(*segments.columns, "varies")
-    shared = materialized(shared, "shared-segments")
-
-    doubtful = shared.filter("varies").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = texts.join(doubtful, "doc_id").mapInArrow(chosen_windows, _SEGMENT)
-    runs = materialized(shared.filter("not varies").drop("varies").unionByName(windows), "windows")
-    source_start = F.min_by("start", "doc_id").alias("source_start")
-    sources = group_totals(runs, ["anchor", "digest"], earliest, latest, source_start, having=recurs)
-    traced = join_groups(runs, sources, ["anchor", "digest"])
+    windows = suspects.filter(F.size("anchors") > 0).mapInArrow(varying_windows, _RUN)
+    runs = materialized(windows, "windows").union(
+        segments.filter(~F.col("varies")).select(windows.columns)
+    )
+    traced = _recurring(runs, ["anchor", "digest"], F.min_by("start", "doc_id").alias("source_start"))
     return traced.filter(F.col("doc_id") > F.col("source_id"))
 
 
@@ -148,6 +148,24 @@ def _joined_runs(confirmed: DataFrame, window: int, n_shards: int) -> DataFrame:
     return ranges.drop("passage")
 
 
+def _quoted(ranges: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """Cut each range's wording from its page, so that a long source isn't copied for every use."""
+    pages = group_totals(ranges, ["source_id", "page"]).groupBy("source_id")
+    wanted = pages.agg(F.collect_list(F.struct("page", "n_rows")).alias("pages"))
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    page_words = F.slice("words", F.col("page") * _PAGE_WORDS + 1, _PAGE_WORDS + 2 * window)
+    page_texts = (
+        suspects.withColumnRenamed("doc_id", "source_id")
+        .join(wanted, "source_id")
+        .select("source_id", "pages", words.alias("words"))
+        .select("source_id", "words", F.inline("pages"))
+        .select("source_id", "page", "n_rows", F.array_join(page_words, " ").alias("page_text"))
+    )
+    passage = F.expr("substring_index(substring_index(page_text, ' ', `end`), ' ', start - `end`)")
+    quoted = join_groups(ranges, materialized(page_texts, "pages"), ["source_id", "page"])
+    return quoted.select("shard", "source_id", passage.alias("passage"))
+
+
 class _Windows:
     """The windows of a batch of texts, with their anchors and a rolling hash of their words."""
 
@@ -179,9 +197,9 @@ class _Windows:
         firsts = np.flatnonzero((self._starts == 0) | (self._anchors != np.roll(self._anchors, 1)))
         return self._runs(firsts, np.diff(firsts, append=len(self._starts)))
 
-    def singly(self, anchors: np.ndarray) -> pa.RecordBatch:
+    def singly(self, anchors: pa.Array) -> pa.RecordBatch:
         """Return each window that has one of the ``anchors``, as a run of its own."""
-        chosen = np.flatnonzero(pc.is_in(self._anchors, pa.array(anchors)))
+        chosen = np.flatnonzero(pc.is_in(self._anchors, anchors))
         return self._runs(chosen, np.ones_like(chosen))
 
     def _runs(self, firsts: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
