@@ -40,7 +40,7 @@ _RESULT = (
 )
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 256 << 10) -> DataFrame:
     """Return ``doc_id, n_words, n_removed, removed, kept_text`` for all documents.
 
     Words end at ASCII white space and compare exactly. A word goes if it lies in ``window``
