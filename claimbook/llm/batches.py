@@ -6,14 +6,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from claimbook.llm.corpus import whole_text
 
-_SLICE_BYTES = 2 << 20
+Batches = Iterator[pa.RecordBatch]
+
+_SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 20_000
 
 
@@ -25,6 +29,7 @@ def of_text(function: Callable[[str], object], result_type: str) -> Column:
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], arrow_type)
 
+    _prefer_small_batches(SparkSession.active())
     return apply(whole_text())
 
 
@@ -32,7 +37,7 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     """Call ``function`` with each row's values, and return all the rows that it yields."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         made = (
             result
             for batch in batches
@@ -42,19 +47,30 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
         while chunk := list(itertools.islice(made, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into slices with at most 2 MiB of ``text`` and one more row."""
-    for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        slots = (np.cumsum(lengths) - lengths) // _SLICE_BYTES
-        for start, end in equal_runs(slots):
-            yield batch.slice(start, end - start)
+def map_slices(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Apply ``function`` to each partition, in slices of at most 1 MiB of ``text`` and one row."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_text_slices(batches)), schema)
 
 
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Yield the start and end of each run of equal neighbours."""
     changes = np.flatnonzero(values[1:] != values[:-1]) + 1
     return itertools.pairwise([0, *changes.tolist(), len(values)] if len(values) else [])
+
+
+def _text_slices(batches: Batches) -> Batches:
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        for start, end in equal_runs((np.cumsum(lengths) - lengths) // _SLICE_BYTES):
+            yield batch.slice(start, end - start)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's 64 MiB per batch of off-heap memory, unless the caller chose a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))

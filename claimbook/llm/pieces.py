@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.llm.batches import text_slices
+from claimbook.llm.batches import Batches, map_slices
 from claimbook.llm.corpus import whole_text
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -45,8 +45,8 @@ def encode(
     """
     vocabulary = Vocabulary.load(model_path)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def encode_batches(batches: Batches) -> Batches:
+        for batch in batches:
             ids = vocabulary.encode(batch["text"].to_pylist())
             if verify:
                 _verify(vocabulary, batch, ids)
@@ -57,7 +57,7 @@ def encode(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if decoded else "")
-    return texts.mapInArrow(encode_batches, schema)
+    return map_slices(texts, encode_batches, schema)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -99,7 +99,8 @@ class Vocabulary:
 
     @classmethod
     def load(cls, model_path: str | None = None) -> "Vocabulary":
-        return cls(Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        return cls(path.read_bytes())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Cut texts wherever no piece can bridge the cut, and merge each distinct fragment once."""

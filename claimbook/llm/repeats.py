@@ -1,7 +1,8 @@
 """Passages that recur across documents, located by sharded Aho-Corasick automata and removed.
 
 1. Each window of words has an anchor, the least hash of a shorter phrase in it. Neighbouring
-   windows mostly share theirs and form a segment. Only anchors of several documents are followed up.
+   windows mostly share theirs and form a segment. Only anchors of several documents are followed
+   up.
 2. Their windows are confirmed by hash, which tells the first document to hold each. Where all
    segments of an anchor are the same, they are confirmed whole.
 3. Confirmed windows that always occur together are joined into passages, whose wording is cut from
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from claimbook.llm.batches import equal_runs, text_slices
+from claimbook.llm.batches import Batches, equal_runs, map_slices
 from claimbook.llm.corpus import keyed_texts
 from claimbook.operators.joins import group_totals, join_groups
 from claimbook.storage import materialized
@@ -77,7 +78,7 @@ def _shard(n_shards: int) -> Column:
 
 
 def _recurring(runs: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-    """Keep the runs whose ``keys`` occur in several documents, adding the first as ``source_id``."""
+    """Keep the runs whose ``keys`` occur in several documents, the first being ``source_id``."""
     ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     groups = group_totals(runs, keys, *ends, *totals, having=F.col("source_id") < F.col("last_id"))
     return join_groups(runs, groups, keys).drop("n_rows", "last_id")
@@ -86,10 +87,10 @@ def _recurring(runs: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """Store the segments whose anchor recurs, and whether that anchor's segment ever ``varies``."""
 
-    def segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Windows(batch, window).segments() for batch in text_slices(batches))
+    def segments_of(batches: Batches) -> Batches:
+        return (_Windows(batch, window).segments() for batch in batches)
 
-    segments = materialized(texts.mapInArrow(segments_of, _RUN), "segments")
+    segments = materialized(map_slices(texts, segments_of, _RUN), "segments")
     # A periodic text can keep one anchor for longer than a page holds, so it is split up too.
     varies = (F.min("digest") != F.max("digest")) | (F.max("n_windows") > window)
     return materialized(_recurring(segments, ["anchor"], varies.alias("varies")), "shared-segments")
@@ -105,15 +106,17 @@ def _suspects(texts: DataFrame, segments: DataFrame) -> DataFrame:
 def _confirmed(segments: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """Return the runs of windows that an earlier document has at ``source_id, source_start``."""
 
-    def varying_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def varying_windows(batches: Batches) -> Batches:
+        for batch in batches:
             yield _Windows(batch, window).singly(batch["anchors"].flatten())
 
-    windows = suspects.filter(F.size("anchors") > 0).mapInArrow(varying_windows, _RUN)
+    windows = map_slices(suspects.filter(F.size("anchors") > 0), varying_windows, _RUN)
     runs = materialized(windows, "windows").union(
         segments.filter(~F.col("varies")).select(windows.columns)
     )
-    traced = _recurring(runs, ["anchor", "digest"], F.min_by("start", "doc_id").alias("source_start"))
+    traced = _recurring(
+        runs, ["anchor", "digest"], F.min_by("start", "doc_id").alias("source_start")
+    )
     return traced.filter(F.col("doc_id") > F.col("source_id"))
 
 
@@ -126,7 +129,9 @@ def _joined_runs(confirmed: DataFrame, window: int, n_shards: int) -> DataFrame:
     source_start, n_windows = F.col("source_start"), F.col("n_windows")
     group = ["shard", "source_id", "page"]
     runs = (
-        confirmed.withColumns({"shard": _shard(n_shards), "page": F.floor(source_start / _PAGE_WORDS)})
+        confirmed.withColumns(
+            {"shard": _shard(n_shards), "page": F.floor(source_start / _PAGE_WORDS)}
+        )
         .repartition(*group)
         .groupBy(*group, (source_start % _PAGE_WORDS).alias("first"), n_windows)
         .agg(

@@ -1,10 +1,11 @@
 """Counting the terms of a corpus, and summing a value per term over each document.
 
 Both work for any vocabulary size. Only the commonest terms are broadcast, up to a fixed number of
-bytes. The others are joined by shuffle, where they make no hot keys precisely because they are rare.
+bytes. The others are joined by shuffle, where they make no hot keys precisely because they are
+rare.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.llm.batches import text_slices
+from claimbook.llm.batches import Batches, map_slices
 from claimbook.storage import materialized
 
 BROADCAST_BYTES = 16 << 20
 
-_PENDING_BYTES = 24 << 20
+_PENDING_BYTES = 16 << 20
 _NUMBER_BYTES = 8
 
 
@@ -37,12 +38,14 @@ def count_terms(texts: DataFrame, splitter: Splitter) -> DataFrame:
         sums = groups.aggregate([("all", "sum"), ("training", "sum")])
         return sums.select(["term", "all_sum", "training_sum"]).to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         pending: list[pa.Table] = []
-        for batch in text_slices(batches):
+        for batch in batches:
             terms, numbers, lengths = _numbered(splitter.split(batch["text"]))
             training = np.repeat(batch["training"].to_numpy(zero_copy_only=False), lengths)
-            counts = [np.bincount(own, minlength=len(terms)) for own in (numbers, numbers[training])]
+            counts = [
+                np.bincount(own, minlength=len(terms)) for own in (numbers, numbers[training])
+            ]
             pending.append(pa.table([terms, *counts], ["term", "all", "training"]))
             if sum(part.nbytes for part in pending) > _PENDING_BYTES:
                 yield from summed(pending)
@@ -50,9 +53,8 @@ def count_terms(texts: DataFrame, splitter: Splitter) -> DataFrame:
         if pending:
             yield from summed(pending)
 
-    partial = texts.select("text", "training").mapInArrow(
-        count, f"term {splitter.term_type}, all_sum bigint, training_sum bigint"
-    )
+    schema = f"term {splitter.term_type}, all_sum bigint, training_sum bigint"
+    partial = map_slices(texts.select("text", "training"), count, schema)
     totals = partial.groupBy("term").agg(
         F.sum("all_sum").alias("n_all"), F.sum("training_sum").alias("n_training")
     )
@@ -73,8 +75,8 @@ def sum_over_terms(
     commonest = _commonest(table, values, broadcast_bytes)
     shared = texts.sparkSession.sparkContext.broadcast(commonest)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def look_up(batches: Batches) -> Batches:
+        for batch in batches:
             sums = _known_sums(splitter.split(batch["text"]), shared.value, values)
             yield pa.record_batch({"doc_id": batch["doc_id"], **sums})
 
@@ -84,7 +86,7 @@ def sum_over_terms(
             *(f"{name} double" for name in values),
         ]
     )
-    known = materialized(texts.select("doc_id", "text").mapInArrow(look_up, schema), "term-sums")
+    known = materialized(map_slices(texts.select("doc_id", "text"), look_up, schema), "term-sums")
     rare = known.select("doc_id", F.explode("rare").alias("term")).join(table, "term")
     parts = known.drop("rare").unionByName(rare.select("doc_id", *values), allowMissingColumns=True)
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_terms", *values)))
@@ -107,7 +109,9 @@ def _known_sums(lists: pa.Array, commonest: pa.Table, values: Sequence[str]) ->
     is_rare[places] = False
     rare = np.flatnonzero(is_rare[numbers])
     offsets = np.searchsorted(owners[rare], np.arange(len(lists) + 1)).astype(np.int32)
-    sums = {"n_terms": lengths, "rare": pa.ListArray.from_arrays(offsets, terms.take(numbers[rare]))}
+    sums = {
+        "n_terms": lengths, "rare": pa.ListArray.from_arrays(offsets, terms.take(numbers[rare]))
+    }
     for name in values:
         by_term = np.zeros(len(terms))
         by_term[places] = present[name].to_numpy()
