@@ -5,9 +5,11 @@ No result depends on these settings; the jobs also run in a session made elsewhe
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from math import ceil
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _FILE_BYTES_PER_TASK = 32 << 20
@@ -48,7 +50,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """Return a session like ``spark`` but for ``settings``, leaving the caller's as it is."""
     sibling = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # Settings of the whole application are refused, and hold for the sibling anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 
