@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -77,9 +78,9 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def _verify(vocabulary: "Vocabulary", batch: pa.RecordBatch, ids: list[np.ndarray]) -> None:
-    expected = vocabulary.library.encode(batch["text"].to_pylist(), num_threads=1)
+    expected = vocabulary.library.encode_as_numpy(batch["text"].to_pylist(), num_threads=1)
     for doc_id, ours, theirs in zip(batch["doc_id"], ids, expected, strict=True):
-        if ours.tolist() != theirs:
+        if not np.array_equal(ours, theirs):
             raise ValueError(f"The sentencepiece library encodes document {doc_id} differently")
 
 
@@ -134,8 +135,9 @@ class Vocabulary:
                 if piece[:cut] in ids and piece[cut:] in ids:
                     self._merges[_pair_key(ids[piece[:cut]], ids[piece[cut:]])] = number
                     self._may_join[_neighbour_slot(ids[piece[cut - 1]], ids[piece[cut]])] = True
-        pairs = [*sorted(self._merges.items()), (_pair_key(self._none, self._none), self._none)]
-        self._pair_keys, self._pair_pieces = np.array(pairs).T.copy()
+        self._pair_keys = pd.Index([*self._merges])
+        # The index gives -1 for a pair that forms no piece.
+        self._pair_pieces = np.array([*self._merges.values(), self._none], np.int32)
         scores = np.array([*map(self.library.get_score, range(self._none)), -np.inf])
         self._ranks = np.unique(-scores, return_inverse=True)[1]
 
@@ -204,10 +206,8 @@ class Vocabulary:
         """Return the piece that the symbol at each place forms with the next, if any."""
         following = np.minimum(places + 1, len(symbols) - 1)
         keys = _pair_key(symbols[places].astype(np.int64), symbols[following])
-        slots = np.searchsorted(self._pair_keys, keys)
         is_pair = (following > places) & (owners[following] == owners[places])
-        found = is_pair & (self._pair_keys[slots] == keys)
-        return np.where(found, self._pair_pieces[slots], self._none)
+        return np.where(is_pair, self._pair_pieces[self._pair_keys.get_indexer(keys)], self._none)
 
     def _merge_by_heap(self, symbols: list[int]) -> list[int]:
         """Merge one long fragment, for which searching the whole agenda would be quadratic."""
