@@ -4,8 +4,9 @@ A document is a bag of sentences, and is toxic if any of them is (multiple-insta
 score is their noisy-or, ``1 - (1 - leak) * product(1 - probability of the sentence)``, where the
 leak stands for toxicity that no known term shows.
 
-A sentence's odds grow exponentially with the weights of its terms, and are 0 without any. The prior
-is shared among a text's sentences, so that a long text doesn't turn toxic by its length alone.
+A sentence's odds grow exponentially with the weights of its distinct terms, and are 0 without any.
+They depend on that sentence alone, so an insult counts the same in a text of any length. Learned
+prior odds, and a floor under which a sentence counts as clean, hold long clean texts down.
 """
 
 import math
@@ -28,6 +29,8 @@ _WORD = re.compile(r"\w{1,64}")
 _STEM_LETTERS = 5
 _PRIOR_ODDS = 1 / 3
 _OFFENDING = 0.5
+# Sentences less likely than this to offend add nothing to a score, however many there are.
+_FAINT = 0.05
 # The log-likelihood ratio, against chance, that a term's share of toxic texts must reach.
 _LEAST_EVIDENCE = 5.0
 _SMOOTHING_TEXTS = 3
@@ -41,20 +44,21 @@ _VERDICT = "struct<score:double, sentences:array<struct<start:int, end:int, prob
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The score of a text without known terms, and the weights of those terms."""
+    """The score of a text without known terms, their weights, and a sentence's prior odds."""
 
     leak: float
     weights: dict[str, float]
+    prior_odds: float = 1 / 9
 
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Return a text's score, and the range and probability of each offending sentence."""
-        sentences = list(_SENTENCE.finditer(text))
         clean, offending = 1 - self.leak, []
-        for sentence in sentences:
+        for sentence in _SENTENCE.finditer(text):
             if weight := sum(filter(None, map(self.weights.get, terms_of(sentence[0])))):
-                odds = float(_odds(weight, len(sentences)))
-                clean /= 1 + odds
-                if (probability := odds / (1 + odds)) >= _OFFENDING:
+                odds = float(_odds(weight, self.prior_odds))
+                if (probability := odds / (1 + odds)) >= _FAINT:
+                    clean /= 1 + odds
+                if probability >= _OFFENDING:
                     offending.append((*sentence.span(), probability))
         return 1 - clean, offending
 
@@ -116,19 +120,21 @@ def fit_toxicity(
 
     bag = of_text(bag_of, "struct<n_sentences:int, suspects:array<array<int>>>").alias("bag")
     bags = sample.select("doc_id", "toxic", bag).select("doc_id", "toxic", "bag.*").toArrow()
-    *weights, log_leak = _fit_noisy_or(bags.sort_by("doc_id"), expected, penalty).tolist()
+    fitted = _fit_noisy_or(bags.sort_by("doc_id"), expected, penalty)
+    *weights, log_prior, log_leak = fitted.tolist()
     weighted = {term: weight for term, weight in zip(terms, weights, strict=True) if weight}
-    return ToxicityModel(-math.expm1(-math.exp(log_leak)), weighted)
+    return ToxicityModel(-math.expm1(-math.exp(log_leak)), weighted, math.exp(log_prior))
 
 
 def terms_of(text: str) -> list[str]:
-    """Return a text's lower-cased words and their first letters, which inflected forms share."""
+    """Return, once each, a text's lower-cased words and the stems that inflected forms share."""
     words = _WORD.findall(text.lower())
-    return words + [word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS]
+    stems = [word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS]
+    return list(dict.fromkeys(words + stems))
 
 
-def _odds(weight: float | np.ndarray, n_sentences: int | np.ndarray) -> np.ndarray:
-    return np.expm1(np.minimum(weight, _CERTAIN)) * _PRIOR_ODDS / n_sentences
+def _odds(weight: float | np.ndarray, prior_odds: float) -> np.ndarray:
+    return np.expm1(np.minimum(weight, _CERTAIN)) * prior_odds
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
@@ -140,7 +146,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
     chance = min(texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0, 0.5)
     if not chance:
         return {}
-    terms = of_text(lambda text: list(set(terms_of(text))), "array<string>")
+    terms = of_text(terms_of, "array<string>")
     counts = (
         texts.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
@@ -161,29 +167,33 @@ def _fit_noisy_or(bags: pa.Table, expected: np.ndarray, penalty: float) -> np.nd
     """Minimise the penalised log loss by resilient gradient steps, until it stops falling.
 
     A probability ``p`` is handled as its hazard ``-log(1 - p)``, which noisy-or adds up. Returns
-    the weights, and last the log of the leak's hazard.
+    the weights, then the log of the prior odds, and last the log of the leak's hazard.
+
+    The prior odds stay between those of a whole text and their share in a text of mean length. On
+    labels that separate cleanly they would otherwise sink until no single term could offend.
     """
     suspects, toxic = bags["suspects"].combine_chunks(), bags["toxic"].to_numpy()
     sentences, bag_of = suspects.flatten(), pc.list_parent_indices(suspects).to_numpy()
     term_of = sentences.flatten().to_numpy()
     sentence_of = pc.list_parent_indices(sentences).to_numpy()
-    n_sentences, n_terms = bags["n_sentences"].to_numpy()[bag_of], len(expected)
+    mean_sentences, n_terms = max(pc.mean(bags["n_sentences"]).as_py() or 0, 1), len(expected)
 
     def loss_and_slope(values: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, leak = values[:-1], math.exp(values[-1])
-        odds = _odds(np.bincount(sentence_of, weights[term_of], len(sentences)), n_sentences)
+        weights, prior, leak = values[:-2], math.exp(values[-2]), math.exp(values[-1])
+        odds = _odds(np.bincount(sentence_of, weights[term_of], len(sentences)), prior)
         hazards = leak + np.bincount(bag_of, np.log1p(odds), len(bags))
         scores, strayed = -np.expm1(-hazards), weights - expected
         loss = np.where(toxic, -np.log(scores), hazards).sum() + penalty / 2 * strayed @ strayed
         by_hazard = np.where(toxic, 1 - 1 / scores, 1.0)
-        by_sum = by_hazard[bag_of] * (odds + _PRIOR_ODDS / n_sentences) / (1 + odds)
+        by_odds = by_hazard[bag_of] / (1 + odds)
+        by_sum = by_odds * (odds + prior)
         by_weight = np.bincount(term_of, by_sum[sentence_of], n_terms) + penalty * strayed
-        return loss, np.append(by_weight, leak * by_hazard.sum())
+        return loss, np.append(by_weight, [(by_odds * odds).sum(), leak * by_hazard.sum()])
 
-    low = np.append(np.zeros(n_terms), _LOG_LEAK_RANGE[0])
-    high = np.append(np.full(n_terms, _CERTAIN), _LOG_LEAK_RANGE[1])
+    low = np.append(np.zeros(n_terms), [math.log(_PRIOR_ODDS / mean_sentences), _LOG_LEAK_RANGE[0]])
+    high = np.append(np.full(n_terms, _CERTAIN), [math.log(_PRIOR_ODDS), _LOG_LEAK_RANGE[1]])
     values = best = np.minimum(high, 0)
-    steps, earlier_signs = np.full(n_terms + 1, 0.1), np.zeros(n_terms + 1)
+    steps, earlier_signs = np.full(len(values), 0.1), np.zeros(len(values))
     best_loss, idle = math.inf, 0
     while idle < _PATIENCE:
         loss, slope = loss_and_slope(values)

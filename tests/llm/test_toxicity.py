@@ -24,6 +24,17 @@ def test_a_score_is_the_noisy_or_of_the_sentences():
     assert offending == [(6, 6 + len(INSULT), pytest.approx(0.9))]
 
 
+@pytest.mark.parametrize("n_calm", [11, 27, 999, 6000])
+def test_an_insult_counts_the_same_in_a_text_of_any_length(n_calm):
+    assert MODEL.judge(INSULT + " Fine." * n_calm) == MODEL.judge(INSULT)
+
+
+def test_faint_sentences_and_repeated_words_do_not_add_up():
+    model = ToxicityModel(0.01, {"hmm": 0.2})
+    for text in ("Hmm. " * 6000, "hmm " * 6000):
+        assert model.judge(text) == (pytest.approx(0.01), [])
+
+
 def test_document_labels_teach_which_sentence_offends(spark):
     endings = [INSULT, "You utter delight!", "", ""]
     texts = [" ".join([*sentences(n, 1 + n % 9), endings[n % 4]]) for n in range(120)]
@@ -32,8 +43,8 @@ def test_document_labels_teach_which_sentence_offends(spark):
     docs = corpora.untidy(spark, [*texts, *corpora.ODD_TEXTS])
     model = fit_toxicity(docs, frame(spark, LABELS, labels + odd_labels))
 
-    calm, long = (" ".join(sentences("unseen", count)) for count in (10, 3000))
-    unseen = [f"{calm} What a blockhead. {calm}", f"{long} You utter delight!", *corpora.ODD_TEXTS]
+    calm = " ".join(sentences("long", 3000))
+    unseen = [f"{calm} What a blockhead. {calm}", f"{calm} You utter delight!", *corpora.ODD_TEXTS]
     scored = corpora.by_id(score_toxicity(corpora.documents(spark, unseen), model))
     assert [n for n, row in scored.items() if row.toxic or row.sentences] == [0]
     assert [unseen[0][own.start : own.end] for own in scored[0].sentences] == ["What a blockhead."]
