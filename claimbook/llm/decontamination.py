@@ -28,9 +28,9 @@ _FILTER_PROBES = 4
 class OverlapRule:
     """Texts overlap if ``window`` aligned tokens are equal but for at most ``substitutions``.
 
-    An item too short for that must occur unchanged, and one under ``shortest_item`` never counts.
-    In the ``masks``, 1 selects a token and 0 ignores it; they are refused if they could miss a
-    case.
+    An item too short for that must occur unchanged. The ``masks`` find items from ``shortest_item``
+    tokens up, and shorter ones are hashed whole. In a mask, 1 selects a token and 0 ignores it;
+    masks are refused if they could miss a case.
     """
 
     window: int = 13
@@ -87,15 +87,21 @@ def find_overlaps(
     is that of the best window. A passage that several items share is put down to the least of them.
     """
     items = benchmark.select("item_id", "text").dropna()
-    needed = F.least(F.col("n_tokens"), F.lit(rule.window - rule.substitutions))
+    n_tokens = F.col("n_tokens")
+    lengths = items.select(F.size(_words()).alias("n_tokens"))
+    short = lengths.filter(n_tokens.between(1, rule.shortest_item - 1)).distinct()
+    masks = (*rule.masks, *sorted("1" * length for (length,) in short.collect()))
+    is_whole_item = (F.col("place") == 0) & (n_tokens == F.lit([*map(len, masks)])[F.col("mask")])
+    is_spaced = F.col("mask") < len(rule.masks)
+    needed = F.least(n_tokens, F.lit(rule.window - rule.substitutions))
     item_seeds = materialized(
-        _seeds(items, "item_id", _ITEM_EDGE, rule)
-        .filter(F.col("n_tokens") >= rule.shortest_item)
+        _seeds(items, "item_id", _ITEM_EDGE, rule, masks)
+        .filter(F.when(is_spaced, n_tokens >= rule.shortest_item).otherwise(is_whole_item))
         .groupBy("seed", _surroundings(rule).alias("in_item"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id")),
         "item-seeds",
     )
-    likely = _through_bloom_filter(_seeds(docs, "doc_id", _DOCUMENT_EDGE, rule), item_seeds)
+    likely = _through_bloom_filter(_seeds(docs, "doc_id", _DOCUMENT_EDGE, rule, masks), item_seeds)
     hits = materialized(
         likely.select("doc_id", "place", "seed", _surroundings(rule).alias("in_document")), "hits"
     )
@@ -110,12 +116,17 @@ def find_overlaps(
     )
 
 
-def _seeds(rows: DataFrame, key: str, edge: int, rule: OverlapRule) -> DataFrame:
-    """Return one ``seed`` per mask and token ``place``, beside the text's padded ``tokens``."""
-    words = F.regexp_extract_all(F.upper(whole_text()), F.lit(_TOKEN), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(F.upper(whole_text()), F.lit(_TOKEN), 0)
+
+
+def _seeds(
+    rows: DataFrame, key: str, edge: int, rule: OverlapRule, masks: tuple[str, ...]
+) -> DataFrame:
+    """Return one ``seed`` per ``mask`` and token ``place``, beside the text's padded ``tokens``."""
     padding = F.lit(edge).cast("bigint")
     before, after = F.array_repeat(padding, rule.reach), F.array_repeat(padding, rule.window)
-    hashes = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
+    hashes = F.concat(before, F.transform(_words(), lambda word: F.xxhash64(word)), after)
     tokens, place = F.col("tokens"), F.col("place")
     n_tokens = F.size(tokens) - (rule.reach + rule.window)
     seeds = [
@@ -123,12 +134,12 @@ def _seeds(rows: DataFrame, key: str, edge: int, rule: OverlapRule) -> DataFrame
             F.lit(number),
             *(F.get(tokens, place + (rule.reach + at)) for at, on in enumerate(mask) if on == "1"),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
         rows.select(key, hashes.alias("tokens"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(n_tokens - 1, F.lit(0)))))
-        .withColumn("seed", F.explode(F.array(*seeds)))
+        .select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
         .withColumn("n_tokens", n_tokens)
     )
 

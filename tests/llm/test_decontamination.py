@@ -19,7 +19,7 @@ def plain_overlaps(texts, items):
         words, wanted = (re.findall(r"[^\W_]+", (own or "").upper()) for own in (text, item))
         equal = defaultdict(list)
         for (at, word), (there, other) in itertools.product(enumerate(words), enumerate(wanted)):
-            if word == other and len(wanted) >= 8:
+            if word == other:
                 equal[at - there].append(at)
         windows = [
             [p for p in own if 0 <= p - first < 13] for own in equal.values() for first in own
@@ -56,6 +56,15 @@ def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
     assert_same_rows(result, [(n, len(places) == 2) for n, places in enumerate(cases)])
 
 
+def test_short_items_are_found_where_they_occur_whole(spark):
+    items = [corpora.prose(n, n + 1) for n in range(7)]
+    quotes = [" ".join(["as", "in", *item]) for item in items]
+    parts = [" ".join(part) for item in items for part in (item[1:], item[:-1])]
+    benchmark = frame(spark, ITEMS, enumerate([*map(" ".join, items), "", "?!"]))
+    found = find_overlaps(corpora.documents(spark, quotes + parts), benchmark)
+    assert_same_rows(found, [(n, n, 2, 2 + n, n + 1) for n in range(7)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask avoids"):
         OverlapRule(masks=("1111111",))
