@@ -84,7 +84,7 @@ def find_overlaps(
     """Return ``doc_id, item_id, first_token, last_token, n_equal`` for each pair that overlaps.
 
     Tokens are runs of letters and digits in any case, counted from 0 in the document. ``n_equal``
-    is that of the best window. A passage that several items share is put down to the least of them.
+    is that of the best window. A passage that several items share counts for each of them.
     """
     items = benchmark.select("item_id", "text").dropna()
     n_tokens = F.col("n_tokens")
@@ -94,25 +94,29 @@ def find_overlaps(
     is_whole_item = (F.col("place") == 0) & (n_tokens == F.lit([*map(len, masks)])[F.col("mask")])
     is_spaced = F.col("mask") < len(rule.masks)
     needed = F.least(n_tokens, F.lit(rule.window - rule.substitutions))
-    item_seeds = materialized(
+    seeded = materialized(
         _seeds(items, "item_id", _ITEM_EDGE, rule, masks)
         .filter(F.when(is_spaced, n_tokens >= rule.shortest_item).otherwise(is_whole_item))
-        .groupBy("seed", _surroundings(rule).alias("in_item"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id")),
+        .select("item_id", "seed", _surroundings(rule).alias("in_item"), needed.alias("needed"))
+        .withColumn("passage", F.xxhash64("in_item", "needed")),
         "item-seeds",
     )
-    likely = _through_bloom_filter(_seeds(docs, "doc_id", _DOCUMENT_EDGE, rule, masks), item_seeds)
+    likely = _through_bloom_filter(_seeds(docs, "doc_id", _DOCUMENT_EDGE, rule, masks), seeded)
     hits = materialized(
         likely.select("doc_id", "place", "seed", _surroundings(rule).alias("in_document")), "hits"
     )
-    return (
-        _verified(lookup(hits, item_seeds, ["seed"]), rule)
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.min("first_token").alias("first_token"),
-            F.max("last_token").alias("last_token"),
-            F.max("n_equal").alias("n_equal"),
-        )
+    # A passage is verified once, however many items share it.
+    pairs = lookup(hits, seeded.drop("item_id").distinct(), ["seed"])
+    quoted = materialized(_extents(_verified(pairs, rule), "passage"), "quoted")
+    owners = seeded.select("passage", "item_id").distinct()
+    return _extents(lookup(quoted, owners, ["passage"]), "item_id")
+
+
+def _extents(windows: DataFrame, key: str) -> DataFrame:
+    return windows.groupBy("doc_id", key).agg(
+        F.min("first_token").alias("first_token"),
+        F.max("last_token").alias("last_token"),
+        F.max("n_equal").alias("n_equal"),
     )
 
 
@@ -174,7 +178,7 @@ def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
     )
     return windows.filter(F.bit_count(bits) >= F.col("needed")).select(
         "doc_id",
-        "item_id",
+        "passage",
         (before_window + F.length(F.bin(bits.bitwiseAND(-bits)))).alias("first_token"),
         (before_window + F.length(F.bin(bits))).alias("last_token"),
         F.bit_count(bits).alias("n_equal"),

@@ -65,6 +65,16 @@ def test_short_items_are_found_where_they_occur_whole(spark):
     assert_same_rows(found, [(n, n, 2, 2 + n, n + 1) for n in range(7)])
 
 
+def test_a_shared_passage_names_all_its_items(spark):
+    shared = corpora.prose("shared", 60)
+    items = [" ".join([*corpora.prose(n, 5), *shared]) for n in (0, 0, 1)]
+    texts = [" ".join(shared[20:35]), items[0]]
+    expected = list(plain_overlaps(texts, items))
+    assert len(expected) == 6
+    found = find_overlaps(corpora.documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
+    assert_same_rows(found, expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask avoids"):
         OverlapRule(masks=("1111111",))
@@ -77,7 +87,7 @@ def test_the_query_names_the_items_at_the_end_of_a_long_text(spark, tmp_path):
     texts = [f"{'word ' * 50_000}{second}\n{first}", *corpora.ODD_TEXTS]
     assert_same_rows(
         queries.benchmark_overlap(spark, corpora.write_documents(tmp_path, texts)),
-        [(0, True, 2, "4,7"), *((n, False, 0, "") for n in range(1, len(texts)))],
+        [(0, True, 3, "4,7,9"), *((n, False, 0, "") for n in range(1, len(texts)))],
     )
 
 
