@@ -32,7 +32,7 @@ _LOOSE_FORMATS = (
     ("iban", re.compile(r"[A-Z][A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?")),
 )
 _DIGITS_BY_KIND = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
-_MOST_NUMBERS = 6
+_MOST_DIGITS = max(map(max, _DIGITS_BY_KIND.values()))
 
 # Words that announce each kind of personal data, and words that announce other numbers.
 CUES = {
@@ -90,15 +90,21 @@ def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, pattern in _LOOSE_FORMATS:
         for match in pattern.finditer(text):
             yield kind, *match.span()
-    run: list[re.Match] = []
+    # The start and the number of digits of each stretch that ends with the latest number.
+    stretches, end = [], 0
     for number in _NUMBER.finditer(text):
-        goes_on = run and text[run[-1].end() : number.start()] in ("", " ", ".", "-", "/")
-        run = [*run[1 - _MOST_NUMBERS :], number] if goes_on else [number]
-        for first in run:
-            n_digits = len(_digits(text[first.start() : number.end()]))
+        if text[end : number.start()] not in ("", " ", ".", "-", "/"):
+            stretches = []
+        added, end = len(_digits(number[0])), number.end()
+        stretches = [
+            (start, n_digits + added)
+            for start, n_digits in (*stretches, (number.start(), 0))
+            if n_digits + added <= _MOST_DIGITS
+        ]
+        for start, n_digits in stretches:
             for kind, allowed in _DIGITS_BY_KIND.items():
                 if n_digits in allowed:
-                    yield kind, first.start(), number.end()
+                    yield kind, start, end
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:

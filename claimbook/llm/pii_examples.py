@@ -26,6 +26,7 @@ _FORMATS = {
         "4###-####-####-###!",
         "37## ###### ####!",
         "4###########!",
+        "4# ## ## ## ## ## ## #!",
     ),
     "phone": (
         "+1 (%##) %##-####",
@@ -36,6 +37,7 @@ _FORMATS = {
         "%##.%##.####",
         "0% ## ## ## ##",
         "0%# #### ####",
+        "00 %# # ## ## ## ##",
     ),
     "ssn": ("1##-%#-%###", "4##-%#-%###", "5## %# %###"),
     "iban": (
@@ -60,6 +62,8 @@ _LOOK_ALIKES = (
     "1############",
     "%#######",
     "%# %## %# 1# %## %#",
+    "%# # %# 1# # %# %# # 1# %#",
+    "%" + " #" * 17,
     "19## 20## 19## 20## 20##",
     "%.#.%###.%##",
     "%.%#.9##.#",

@@ -81,6 +81,21 @@ def test_generators_propose_overlapping_spans():
     assert {("phone", 0, 12), ("phone", 0, 15), ("phone", 4, 15), ("ssn", 4, 15)} <= spans
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"), [("phone", "00 33 1 23 45 67 89"), ("card", " ".join("42" * 9 + "8"))]
+)
+def test_a_number_in_many_groups_is_proposed_whole(kind, value):
+    assert (kind, 0, len(value)) in {found[:3] for found in candidates(value)}
+
+
+def test_a_number_in_many_groups_is_redacted_whole(spark, detector):
+    scores = "scores 3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 3 2 3 8 4 6"
+    texts = ["call 00 33 1 23 45 67 89 today", "card 42 42 42 42 42 42 42 42 works", scores]
+    docs = corpora.documents(spark, texts)
+    cleaned = redact(docs, pii.find_personal_data(docs, detector))
+    assert_same_rows(cleaned, [(0, "call [PHONE] today"), (1, "card [CARD] works"), (2, scores)])
+
+
 def test_format_and_context_decide_what_is_redacted(spark, detector):
     docs = corpora.documents(spark, list(REDACTIONS))
     cleaned = redact(docs, pii.find_personal_data(docs, detector))
