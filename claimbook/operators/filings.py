@@ -1,5 +1,7 @@
 """Filings: a company's rows for one quarter, delivered together. All take a cleaned ledger."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from claimbook.operators.ledger import identified, normalize_amounts
 from claimbook.operators.ordering import top_per_group
 from claimbook.operators.reports import as_doubles
 from claimbook.schemas import NOT_AVAILABLE
+from claimbook.session import task_count
 from claimbook.storage import checkpointed
 
 COMPANY_QUARTER = ("reg_ans", "trimestre")
 FILING = (*COMPANY_QUARTER, "landed_at")
 
+# Spark sizes tasks by compressed bytes, which gives each one millions of these narrow rows.
+_ROWS_PER_TASK = 250_000
+
 
 def filed_rows(ledger: DataFrame) -> DataFrame:
     """Keep the rows that belong to a filing: those with a key and a quarter label."""
@@ -85,18 +91,44 @@ def account_totals(ledger: DataFrame, amount: Column) -> DataFrame:
     """Give each ``code`` of a filing the ``total`` and ``n_rows`` of its amounts, and ``is_leaf``.
 
     An account is a subtotal, and no leaf, if its code is a proper prefix of another code in the
-    same filing. Every code announces itself to each of its prefixes, so that no filing is gathered
-    in one task. Codes without a non-null ``amount`` do only that.
+    same filing. Codes without a non-null ``amount`` count for that, but are not returned.
+
+    The filings are measured first, so that a larger ledger makes more tasks and not larger ones.
+    A filing that fits a task is settled there, and any other is spread over several.
     """
+    code = F.coalesce(strip(F.col("cd_conta_contabil")), F.lit(""))
+    rows = ledger.select(*FILING, code.alias("code"), amount.alias("amount"))
+    filing, size = F.xxhash64(*FILING), F.col("count")
+    overfills = size > _ROWS_PER_TASK
+    sizes = rows.groupBy(filing.alias("filing")).count()
+    # There are fewer large filings than tasks.
+    large_filings, n_large_rows, n_small_rows = sizes.agg(
+        F.collect_list(F.when(overfills, F.col("filing"))),
+        sum_or_zero(F.when(overfills, size)),
+        sum_or_zero(F.when(~overfills, size)),
+    ).first()
+    is_large = filing.isin(large_filings)
+    small = _leaves_by_order(rows.filter(~is_large), n_small_rows)
+    large = _leaves_by_prefix(rows.filter(is_large), n_large_rows)
+    return small.unionByName(large).filter(F.col("n_rows") > 0)
+
+
+def _leaves_by_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Sort each filing's codes, which puts a subtotal right before one of its own accounts."""
+    code = F.col("code")
+    following = F.lead(code, default="").over(Window.partitionBy(*FILING).orderBy(code))
+    accounts = _summed_accounts(_in_tasks(rows, n_rows, *FILING))
+    return accounts.withColumn("is_leaf", (code == "") | ~following.startswith(code))
+
+
+def _leaves_by_prefix(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Let each code announce itself to its prefixes, so that no filing is gathered in one task."""
     code = F.col("code")
-    stripped = F.coalesce(strip(F.col("cd_conta_contabil")), F.lit(""))
-    accounts = ledger.groupBy(*FILING, stripped.alias("code")).agg(
-        F.sum(amount).alias("total"), F.count(amount).alias("n_rows")
-    )
     lengths = F.sequence(F.least(F.length(code), F.lit(1)), F.length(code))
     is_itself = F.col("length") == F.length(code)
     return (
-        accounts.withColumn("length", F.explode(lengths))
+        _in_tasks(_summed_accounts(rows), n_rows, *FILING, "code")
+        .withColumn("length", F.explode(lengths))
         .filter(~is_itself | (F.col("n_rows") > 0))
         .groupBy(*FILING, F.left(code, F.col("length")).alias("prefix"))
         .agg(
@@ -104,11 +136,19 @@ def account_totals(ledger: DataFrame, amount: Column) -> DataFrame:
             F.sum(F.when(is_itself, F.col("n_rows"))).alias("n_rows"),
             F.bool_and(is_itself).alias("is_leaf"),
         )
-        .filter(F.col("n_rows") > 0)
         .withColumnRenamed("prefix", "code")
     )
 
 
+def _summed_accounts(rows: DataFrame) -> DataFrame:
+    accounts = rows.groupBy(*FILING, "code")
+    return accounts.agg(F.sum("amount").alias("total"), F.count("amount").alias("n_rows"))
+
+
+def _in_tasks(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    return df.repartition(max(task_count(df.sparkSession), ceil(n_rows / _ROWS_PER_TASK)), *keys)
+
+
 def leaf_account_totals(ledger: DataFrame) -> DataFrame:
     """Total each company's claims per quarter, with and without subtotal accounts."""
     claimed = F.when(F.col("is_claim"), F.col("valor_despesa"))
