@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimbook.operators import accounts, filings
 from claimbook.operators.ledger import clean_ledger
-from tests.support import LANDED, assert_same_rows, ledger_frame
+from tests.support import LANDED, assert_same_rows, ledger_frame, plan_of
 
 JULY = datetime(2025, 7, 1)
 
@@ -69,3 +69,18 @@ def test_loss_ratios_follow_the_latest_filing_whatever_its_size(spark, small_tas
         ],
     )
     assert accounts.loss_ratios(ledger_of(spark, [])).collect() == []
+
+
+def test_leaf_totals_of_small_filings_expand_no_prefixes(spark, capsys):
+    rows = [("1", LANDED, "41", "5"), ("1", LANDED, "41101", "3"), ("1", JULY, "41", "2")]
+    totals = filings.leaf_account_totals(ledger_of(spark, rows))
+    assert "Generate" not in plan_of(totals, capsys)
+    assert totals.collect() == [("1", "1T2025", 10.0, 5.0, 1)]
+
+
+def test_leaf_totals_add_a_spread_filing_to_a_small_one(spark, small_tasks, as_at_scale):
+    large = [("1", LANDED, code, "1") for code in ("4", "4", None, *map(str, range(4000, 4400)))]
+    small = [("1", JULY, "4", "7"), ("1", JULY, "40", "9", "Receita"), ("1", JULY, "5", "2")]
+    ledger = ledger_of(spark, large + small)
+    assert max(accounts_per_task(ledger).values()) <= 150
+    assert filings.leaf_account_totals(ledger).collect() == [("1", "1T2025", 412.0, 403.0, 3)]
