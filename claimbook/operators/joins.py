@@ -21,6 +21,7 @@ from claimbook.storage import checkpointed, materialized
 BROADCAST_BYTES_SETTING = "spark.claimbook.lookup.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 << 20
+_HASHED_BYTES_PER_PARTITION = 64 << 20
 _FIELD_BYTES = 24
 _ELEMENT_BYTES = 9
 # Salts are hashed to partitions, where many small pieces even out better than a few large ones.
@@ -33,10 +34,13 @@ class LookupTable:
     If it proves small it is broadcast, and the other side isn't shuffled at all. If not, the other
     side's hot keys are salted: their rows spread over as many tasks as they need, and only the
     matching rows of this table are copied.
+
+    A ``unique`` table, with one row per key, divides evenly among tasks. While the shares are
+    small, each task holds its own in memory and streams the other side past it, unsorted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, self.keys = checkpointed(rows), list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], unique: bool = False):
+        self.rows, self.keys, self.unique = checkpointed(rows), list(keys), unique
         row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema)
         self.n_rows, self.n_bytes = self.rows.agg(F.count("*"), sum_or_zero(row_bytes)).first()
 
@@ -48,7 +52,9 @@ class LookupTable:
         """Join ``facts`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.fits_broadcast(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        share = self.n_bytes / _partition_count(facts.sparkSession)
+        method = "shuffle_hash" if self.unique and share <= _HASHED_BYTES_PER_PARTITION else "merge"
+        return salted_join(facts, self.rows, self.keys, how, method)
 
 
 def lookup(
@@ -58,10 +64,12 @@ def lookup(
     return LookupTable(table, keys).attach_to(facts, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, method: str = "merge"
+) -> DataFrame:
     """Join by shuffle, splitting each key that has more facts than an even partition would."""
     counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("n_rows"))
-    return _split_join(facts, table, keys, how, counts)
+    return _split_join(facts, table, keys, how, counts, method)
 
 
 def group_totals(
@@ -78,15 +86,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     This does the work of a window over ``keys`` without gathering a group in one task.
     """
     counts = groups.select(F.xxhash64(*keys).alias("_key_hash"), "n_rows")
-    return _split_join(rows, groups, keys, "inner", counts)
+    return _split_join(rows, groups, keys, "inner", counts, "merge")
 
 
 def _split_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counts: DataFrame
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counts: DataFrame,
+    method: str,
 ) -> DataFrame:
     salts_by_hash = _salts_of_hot_keys(counts)
     if not salts_by_hash:
-        return facts.join(table.hint("merge"), list(keys), how)
+        return facts.join(table.hint(method), list(keys), how)
     hot_keys = facts.sparkSession.createDataFrame(
         pa.table({"_key_hash": list(salts_by_hash), "_n_salts": list(salts_by_hash.values())})
     )
@@ -102,17 +115,21 @@ def _split_join(
     lot = F.xxhash64(F.spark_partition_id(), *facts.columns)
     spread = salted(facts, F.when(n_salts > 1, F.pmod(lot, n_salts)).otherwise(0))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(counts: DataFrame) -> dict[int, int]:
     """Size the keys that overfill a partition; there are fewer of them than partitions."""
-    n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = _partition_count(counts.sparkSession)
     filled = F.col("n_rows") * n_partitions / counts.agg(F.sum("n_rows")).scalar()
     n_salts = F.least(F.ceil(filled * _SALTS_PER_PARTITION), "n_rows")
     return dict(counts.filter(filled > 1).select("_key_hash", n_salts).collect())
 
 
+def _partition_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """Return the most bytes to broadcast; none where the cluster has switched broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -34,7 +34,8 @@ _STRETCH_BITS = 16
 def company_lookup(companies: DataFrame, *further: str) -> LookupTable:
     """Prepare the companies' attributes, and any ``further`` columns, for any number of joins."""
     matched = F.lit(True).alias("matched")
-    return LookupTable(companies.select(*COMPANY_COLUMNS, *further, matched), ["reg_ans"])
+    attributes = companies.select(*COMPANY_COLUMNS, *further, matched)
+    return LookupTable(attributes, ["reg_ans"], unique=True)
 
 
 def enrich_ledger(claims: DataFrame, companies: LookupTable) -> DataFrame:

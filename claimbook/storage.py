@@ -11,12 +11,15 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open Parquet file buffers a row group, so a task keeps only a few.
+_MOST_OPEN_FILES = 4
 _OUTPUT_FILE = re.compile(
     r"/(\.?(_SUCCESS|part-\d[^/]*\.(csv|parquet))(\.crc)?|_temporary|\.spark-staging-[^/]+)\Z"
 )
@@ -57,17 +60,22 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    with _shuffle_cleanup(spark):
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows."""
-    check_replaceable(df.sparkSession, path)
+    """Replace the Parquet table at ``path`` with ``df`` and return the stored rows.
+
+    A task writes a few partitions side by side, and sorts its rows only if it meets more.
+    """
+    spark = df.sparkSession
+    check_replaceable(spark, path)
     writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with _setting(spark, _OPEN_FILES, str(_MOST_OPEN_FILES)) if partition_by else nullcontext():
+        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def save_figures(spark: SparkSession, path: str, **figures: int) -> None:
@@ -143,16 +151,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Switch the clean-up on, and off again only if it was this thread that switched it on."""
-    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
-    if not was_on:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting, and change it back only if it was this thread that changed it."""
+    earlier = spark.conf.get(key)
+    if earlier != value:
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        if earlier != value:
+            spark.conf.set(key, earlier)
 
 
 def _locate(spark: SparkSession, path: str):

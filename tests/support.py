@@ -71,6 +71,13 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+def last_plan(spark):
+    """Return the plan of the query that ran last, also of a write, which has no ``explain``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return executions.last().physicalPlanDescription()
+
+
 def shuffled_columns(df, capsys):
     """Return the names of all columns that pass through a shuffle of the plan."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df, capsys))

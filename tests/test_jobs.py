@@ -24,6 +24,7 @@ from tests import small_market
 from tests.support import (
     assert_same_rows,
     frame,
+    last_plan,
     ledger_frame,
     plan_of,
     staged_frame,
@@ -308,6 +309,21 @@ def test_a_rerun_replaces_both_accepted_and_quarantined_claims(spark, tmp_path):
         assert stored.select("row_id", "cnpj_status").collect() == [(1, status)]
 
 
+def test_claims_pass_to_both_destinations_without_being_sorted(spark, tmp_path, as_at_scale):
+    # A made-up tax ID.
+    companies = frame(spark, schemas.COMPANIES, [{"reg_ans": "1", "cnpj": "11222333000181"}])
+    claims = ledger_claims(ledger_frame(spark, [{"reg_ans": key} for key in ("1", "2", None) * 20]))
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    stored = jobs.quarantine_invalid_tax_ids(claims, companies, str(tmp_path))
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "ShuffledHashJoin" in plan and ") Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+    assert_same_rows(
+        stored.select("row_id", "destination"),
+        [(row_id, "accepted" if row_id % 3 == 1 else "quarantine") for row_id in range(1, 61)],
+    )
+
+
 def test_keyed_table_merges_across_snapshots_and_ignores_replays(spark, tmp_path):
     schema, expected = "name string, amount int", {}
     table = KeyedTable(spark, str(tmp_path), schema, ["name"], snapshot_every=2)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimbook import schemas
-from claimbook.operators import components, names, ordering, reports
-from claimbook.operators.joins import group_totals, join_groups, lookup
+from claimbook.operators import components, joins, names, ordering, reports
+from claimbook.operators.joins import LookupTable, group_totals, join_groups, lookup
 from claimbook.operators.reports import ReportOptions
 from claimbook.plans import market, registry
 from claimbook.plans import reports as report_plans
@@ -39,6 +39,17 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, as_at_scale, how):
     assert_same_rows(lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize(("limit", "method"), [(10_000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_a_unique_table_is_hashed_only_while_its_shares_are_small(
+    skewed, as_at_scale, capsys, monkeypatch, limit, method
+):
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_PARTITION", limit)
+    facts, table = skewed[0], skewed[1].withColumn("double", F.col("key") * 2)
+    joined = LookupTable(table, ["key"], unique=True).attach_to(facts, "left")
+    assert method in plan_of(joined, capsys)
+    assert_same_rows(joined, facts.join(table, "key", "left"))
+
+
 def test_a_salted_lookup_spreads_the_hot_key(skewed, as_at_scale):
     joined = lookup(*skewed, ["key"]).select("key", F.spark_partition_id()).collect()
     rows_per_task = Counter(task for key, task in joined if key == 0)
