@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ class Warehouse:
         """Replace all rows of a table, keeping its declaration."""
         name = self._name(table)
         arranged = _by_period(rows) if table == FACTS else rows
-        arranged.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        with storage.unsorted_writes(self.spark) if table == FACTS else nullcontext():
+            arranged.select(self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
     def read(self, table: str) -> DataFrame:
         declared = StructType.fromDDL(TABLE_SCHEMAS[table]).fieldNames()

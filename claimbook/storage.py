@@ -11,7 +11,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +78,11 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task write a few partitions side by side, and sort its rows only if it meets more."""
+    return _setting(spark, _OPEN_FILES, str(_MOST_OPEN_FILES))
+
+
 def save_figures(spark: SparkSession, path: str, **figures: int) -> None:
     """Replace the table at ``path`` with one row of counts."""
     columns = (F.lit(value).cast("bigint").alias(name) for name, value in figures.items())
