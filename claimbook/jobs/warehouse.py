@@ -25,31 +25,51 @@ from claimbook.sinks.warehouse import (
 
 log = logging.getLogger(__name__)
 
+# One task reads a CSV file whole. Up to this size it holds no more claims than a Parquet split.
+_MOST_CSV_BYTES_PER_TASK = 256 << 20
+
 
 def load_tables(warehouse: Warehouse, consolidated_csv: str, summary_csv: str) -> None:
     """Replace the warehouse's tables from the two hand-overs, creating those that are absent.
 
     A company's attributes are those of its first row, by file name and then by place in the file.
     A missing hand-over skips only its own tables, which keep their rows.
+
+    Companies and facts each take their columns straight from the CSV, which costs less than storing
+    a parsed copy. Only a hand-over with a huge file is copied first, to spread it over many tasks.
     """
     spark = warehouse.spark
     warehouse.create_tables()
 
     def load_consolidated() -> None:
-        if storage.exists(spark, consolidated_csv):
-            parsed = staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED, in_order=True)
+        if not storage.exists(spark, consolidated_csv):
+            log.warning("%s is missing; companies and facts keep their rows", consolidated_csv)
+            return
+        parsed = staged_scan(spark, consolidated_csv, schemas.CONSOLIDATED, in_order=True)
+        if storage.largest_file_bytes(spark, consolidated_csv) > _MOST_CSV_BYTES_PER_TASK:
             load_claims(warehouse, storage.materialized(parsed, "parsed-claims"), FILE_ORDER)
         else:
-            log.warning("%s is missing; companies and facts keep their rows", consolidated_csv)
+            load_claims(warehouse, parsed, FILE_ORDER, check_first=True)
 
     side_by_side(spark, load_consolidated, lambda: load_summary(warehouse, summary_csv))
 
 
-def load_claims(warehouse: Warehouse, consolidated: DataFrame, order: Sequence[str]) -> None:
-    """Replace the facts, and the companies as of their first claim in ``order``."""
+def load_claims(
+    warehouse: Warehouse, consolidated: DataFrame, order: Sequence[str], check_first: bool = False
+) -> None:
+    """Replace the facts, and the companies as of their first claim in ``order``.
+
+    With ``check_first``, the pass that finds the companies also reads every amount, and ends before
+    either table is touched. An unreadable claim then leaves both as they were.
+    """
+    if check_first:
+        checked = consolidated.observe("amounts", F.count("valor_despesa"))
+        companies = storage.materialized(star.company_dimension(checked, order), "companies")
+    else:
+        companies = star.company_dimension(consolidated, order)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace(COMPANIES, star.company_dimension(consolidated, order)),
+        lambda: warehouse.replace(COMPANIES, companies),
         lambda: warehouse.replace(FACTS, consolidated),
     )
 

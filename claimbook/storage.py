@@ -123,6 +123,15 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    sizes = (
+        entry.getLen() if entry.isFile() else largest_file_bytes(spark, entry.getPath().toString())
+        for entry in file_system.listStatus(location)
+    )
+    return max(sizes, default=0)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

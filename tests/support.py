@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import uuid
 import zipfile
 from datetime import datetime
 from decimal import Decimal
@@ -78,6 +79,21 @@ def last_plan(spark):
     return executions.last().physicalPlanDescription()
 
 
+def stages_of(spark, action):
+    """Run a function, and return Spark's counters for each stage that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = map(engine.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def shuffled_columns(df, capsys):
     """Return the names of all columns that pass through a shuffle of the plan."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df, capsys))

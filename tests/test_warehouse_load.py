@@ -3,8 +3,12 @@
 import pytest
 
 from claimbook import schemas
-from claimbook.sinks.warehouse import FACTS, Warehouse, work_database
-from tests.support import assert_same_rows, frame, last_plan
+from claimbook.jobs import warehouse as jobs
+from claimbook.sinks.warehouse import COMPANIES, FACTS, Warehouse, work_database
+from tests.support import assert_same_rows, frame, last_plan, stages_of, write_tree
+
+HEADER = ";".join(schemas.CONSOLIDATED_COLUMNS).upper()
+CLAIM = "1;;ALFA;SP;;1T2025;2025;5;x"
 
 
 @pytest.fixture
@@ -14,6 +18,17 @@ def warehouse(spark, tmp_path):
     return empty
 
 
+@pytest.fixture(params=["small files", "huge files"])
+def any_file_size(request, monkeypatch):
+    if request.param == "huge files":
+        monkeypatch.setitem(vars(jobs), "_MOST_CSV_BYTES_PER_TASK", 0)
+
+
+def load(warehouse, folder, **files):
+    contents = {f"{name}.csv": "\n".join([HEADER, *own]).encode() for name, own in files.items()}
+    jobs.load_tables(warehouse, write_tree(folder, contents), f"{folder}-absent")
+
+
 @pytest.mark.parametrize("n_years", [1, 9])
 def test_facts_of_mixed_periods_are_written_without_a_planned_sort(spark, warehouse, n_years):
     periods = [(None, None), ("3º/25", 2025), *((f"1T{y}", y) for y in range(2000, 2000 + n_years))]
@@ -21,3 +36,53 @@ def test_facts_of_mixed_periods_are_written_without_a_planned_sort(spark, wareho
     warehouse.replace(FACTS, frame(spark, schemas.FACTS, rows))
     assert "Sort" not in last_plan(spark)
     assert_same_rows(warehouse.read(FACTS), rows)
+
+
+def test_a_load_keeps_no_copy_of_the_claims(spark, warehouse, tmp_path):
+    claims = [CLAIM] * 100
+    stages = stages_of(spark, lambda: load(warehouse, tmp_path / "in", a=claims))
+    assert [stage.inputRecords() for stage in stages].count(len(claims)) == 2
+    assert [stage.outputRecords() for stage in stages].count(len(claims)) == 1
+
+
+def test_a_huge_file_is_parsed_once_and_not_shuffled_by_its_task(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(vars(jobs), "_MOST_CSV_BYTES_PER_TASK", 200_000)
+    stages = stages_of(spark, lambda: load(warehouse, tmp_path / "in", a=[], b=[CLAIM] * 10_000))
+    (parsing,) = (stage for stage in stages if stage.inputBytes() > 200_000)
+    assert parsing.shuffleWriteRecords() == 0
+
+
+def test_null_keys_repeats_and_empty_handovers_load(warehouse, tmp_path, any_file_size):
+    first = ["N/A;01;FIRST;;;;;;", CLAIM, CLAIM]
+    second = [";02;LATER;RJ;;1T;avulso;-1;y", "1;;BETA;RJ;;1T2025;2025;NaN;x"]
+    load(warehouse, tmp_path / "odd", a=[], b=first, c=second)
+    assert_same_rows(
+        warehouse.read(COMPANIES),
+        [(None, "01", "FIRST", None, None), ("1", None, "ALFA", "SP", None)],
+    )
+    assert_same_rows(
+        warehouse.read(FACTS),
+        [
+            (None, None, None, None, None),
+            (None, "1T", None, -1, "y"),
+            *(("1", "1T2025", 2025, amount, "x") for amount in (5, 5, None)),
+        ],
+    )
+    load(warehouse, tmp_path / "empty", a=[])
+    assert warehouse.read(COMPANIES).isEmpty() and warehouse.read(FACTS).isEmpty()
+
+
+# Records that were damaged for this test.
+@pytest.mark.parametrize("damaged", ["2;;B;RJ;;1T2025;2025;1,5;x", "2;;B;RJ;", f"{CLAIM};more"])
+def test_a_damaged_handover_leaves_both_tables_as_they_were(
+    warehouse, tmp_path, configure, any_file_size, damaged
+):
+    # Without adaptive execution, an overwrite empties its table before it reads the first row.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    load(warehouse, tmp_path / "old", a=[CLAIM])
+    with pytest.raises(Exception, match="Unreadable VALOR_DESPESA|MALFORMED_RECORD"):
+        load(warehouse, tmp_path / "new", a=["2;;B;RJ;;1T2025;2025;1;x", damaged])
+    assert warehouse.read(COMPANIES).collect() == [("1", None, "ALFA", "SP", None)]
+    assert warehouse.read(FACTS).collect() == [("1", "1T2025", 2025, 5, "x")]
