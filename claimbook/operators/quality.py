duplicate_claims: shuffle the claims once instead of twice

Symptom: Finding copies in 0.07 GB of ledger wrote and read 173 MB of shuffle.
Evidence: Claims were grouped per delivery and then per set. Nearly all are unique, so both shuffles carried 1.68 million rows, 88 and 86 MB.
Fix: One grouping collects each set's delivery times. It sorts by the long texts first, which compresses the shuffle, and still condenses copies before they are sent. The result is stored at once, so that sorting is chosen for this query only. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 318 -> 344 s, shuffle 1.83 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 1220 -> 1374 s, shuffle 10.97 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.08 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 263 -> 328 s, shuffle 1.86 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimbook.functions.text import is_claim, wording
 from claimbook.operators.ledger import AMOUNT_OK
 from claimbook.operators.registry import validate_tax_ids
+from claimbook.storage import materialized, sorted_aggregates
 
 # Two claims are copies of each other if they agree in all of these.
 CLAIM_IDENTITY = ("reg_ans", "trimestre", "cd_conta_contabil", "descricao", "valor_despesa")
@@ -81,19 +82,26 @@ def reconcile_summary(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def duplicate_claims(claims: DataFrame) -> DataFrame:
-    """Return one row per set of copies, with the ``excess`` that they add to the totals."""
-    deliveries = claims.groupBy(*CLAIM_IDENTITY, "landed_at").agg(
-        F.min("row_id").alias("first_row_id"), F.count("*").alias("n_rows")
-    )
-    copies = deliveries.groupBy(*CLAIM_IDENTITY).agg(
-        F.min("first_row_id").alias("first_row_id"),
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_deliveries"),
+    """Return one row per set of copies, with the ``excess`` that they add to the totals.
+
+    An unknown ``landed_at`` counts as one delivery. The sets are found at once, with one shuffle of
+    the claims, and kept in a work table.
+    """
+    # A distinct count would shuffle every claim a second time.
+    n_deliveries = F.size(F.collect_set("landed_at")) + F.max(F.isnull("landed_at")).cast("bigint")
+    # Rows enter the shuffle sorted by these keys, and equal texts compress well side by side.
+    keys = dict.fromkeys(("descricao", "cd_conta_contabil", "trimestre", *CLAIM_IDENTITY))
+    copies = claims.groupBy(*keys).agg(
+        F.min("row_id").alias("first_row_id"),
+        F.count("*").alias("n_rows"),
+        n_deliveries.alias("n_deliveries"),
     )
     excess = (F.col("valor_despesa") * (F.col("n_rows") - 1)).cast("double")
-    return copies.filter(F.col("n_rows") > 1).select(
+    repeated = copies.filter(F.col("n_rows") > 1).select(
         "first_row_id", "reg_ans", "trimestre", "n_rows", "n_deliveries", excess.alias("excess")
     )
+    with sorted_aggregates(claims.sparkSession):
+        return materialized(repeated, "duplicate-claims")
 
 
 def expenses_by_description(ledger: DataFrame) -> DataFrame:

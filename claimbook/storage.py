@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OBJECT_HASHING = "spark.sql.execution.useObjectHashAggregateExec"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Each open Parquet file buffers a row group, so a task keeps only a few.
 _MOST_OPEN_FILES = 4
@@ -83,6 +84,14 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, _OPEN_FILES, str(_MOST_OPEN_FILES))
 
 
+def sorted_aggregates(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a query that collects sets for very many groups sort its rows from the start.
+
+    Spark would soon give up hashing them and sort anyway, but with every key in memory twice.
+    """
+    return _setting(spark, _OBJECT_HASHING, "false")
+
+
 def save_figures(spark: SparkSession, path: str, **figures: int) -> None:
     """Replace the table at ``path`` with one row of counts."""
     columns = (F.lit(value).cast("bigint").alias(name) for name, value in figures.items())
